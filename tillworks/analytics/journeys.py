@@ -88,20 +88,22 @@ def product_transitions(events: DataFrame, slot_seconds: int = 600) -> DataFrame
         .distinct()
         .withColumn("slot", time_slot("timestamp", slot_seconds))
     )
-    next_view = F.lead("product_id").over(
-        Window.partitionBy("session_id", "slot").orderBy(*sequence)
+    in_slot = Window.partitionBy("session_id", "slot").orderBy(*sequence)
+    linked = views.withColumns(
+        {"previous": F.lag("product_id").over(in_slot), "next": F.lead("product_id").over(in_slot)}
     )
-    within_slots = views.select(F.col("product_id").alias("src"), next_view.alias("dst"))
-    next_slot = F.lead("first.product_id").over(Window.partitionBy("session_id").orderBy("slot"))
+    # The first and last views of the slots are all that the steps between slots depend on.
+    in_session = Window.partitionBy("session_id").orderBy(*sequence)
     between_slots = (
-        views.groupBy("session_id", "slot")
-        .agg(F.min(F.struct(*sequence)).alias("first"), F.max(F.struct(*sequence)).alias("last"))
-        .select(F.col("last.product_id").alias("src"), next_slot.alias("dst"))
+        linked.where(F.isnull("previous") | F.isnull("next"))
+        .withColumn("dst", F.lead("product_id").over(in_session))
+        .where(F.isnull("next"))
     )
     return (
-        within_slots.unionByName(between_slots)
-        .where(F.col("src") != F.col("dst"))
-        .groupBy("src", "dst")
+        linked.withColumn("dst", F.col("next"))
+        .unionByName(between_slots)
+        .where(F.col("product_id") != F.col("dst"))
+        .groupBy(F.col("product_id").alias("src"), "dst")
         .agg(F.count("*").alias("weight"))
     )
 

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,6 +33,11 @@ def constant_rows(spark: SparkSession, records: Iterable[Column]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(rows_of(records))
 
 
+def measure(df: DataFrame, **aggregates: Column) -> Row:
+    """Whole-table aggregates, fetched as one row."""
+    return df.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items())).first()
+
+
 def grand_total(df: DataFrame, column: str) -> Column:
     """The sum over all rows, as a subquery. ``sum() over ()`` would move every row to one task."""
     return df.agg(F.sum(column)).scalar()

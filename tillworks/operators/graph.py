@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.skew import splittable
 from tillworks.session import shuffle_partitions
-from tillworks.workspace import materialize, materialize_measured, spill
+from tillworks.workspace import cached, materialize, spill
+
+_ITERATIONS_PER_CHECKPOINT = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,15 +16,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     its neighbourhood, which shrinks the graph by a constant factor. A chain of n nodes therefore
     takes about log n steps, and each step is cheaper than the last.
     """
-    edges, remaining = spill(_without_loops_and_copies(edges))
     steps = []
-    while remaining:
-        leaders, _ = spill(_leaders(edges, step=len(steps)))
+    while not (edges := spill(_without_loops_and_copies(edges))).isEmpty():
+        leaders = spill(_leaders(edges, step=len(steps)))
         steps.append(leaders)
         for end in ("src", "dst"):
             moved = edges.join(leaders.withColumnRenamed("node", end), end)
             edges = moved.withColumn(end, F.col("leader")).drop("leader")
-        edges, remaining = spill(_without_loops_and_copies(edges))
 
     components = edges.toDF("node", "component")
     for leaders in reversed(steps):
@@ -42,60 +41,73 @@ def page_rank(
     Scores start even and sum to 1. A node passes its score along its edges in proportion to their
     weight, or evenly to all nodes if it has none.
 
-    The edges are partitioned once and stay put; only scores are shuffled. The edges of a hub are
+    The links are partitioned once and stay put; only scores are shuffled. The links of a hub are
     dealt into lanes of about ``lane_size``, and its score is sent to each lane.
     """
-    edges = materialize(edges)
+    matrix = materialize(_links(materialize(edges), damping, lane_size))
+    has_hubs = not matrix.where(F.col("lanes") > 1).isEmpty()
+    with cached(matrix.repartition(shuffle_partitions(edges.sparkSession), "lane")) as links:
+        # The even start is what the pool gives out when it holds everything.
+        scores = _collect_scores(links.where(F.isnull("lane.node")).withColumn("score", F.lit(1.0)))
+        for done in range(1, iterations + 1):
+            if has_hubs:
+                number = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+                scores = scores.withColumn("number", number).withColumn("lane", _lane("lane.node"))
+            sent = scores.select("lane", "score").hint("shuffle_hash")
+            scores = _collect_scores(links.join(sent, "lane"))
+            if done % _ITERATIONS_PER_CHECKPOINT == 0 and done < iterations:
+                scores = materialize(scores)
+        return materialize(scores.select("lane.node", "score").dropna(subset="node"))
+
+
+def _links(edges: DataFrame, damping: float, lane_size: int) -> DataFrame:
+    """One iteration as a sparse matrix: the ``share`` of a ``lane``'s score that goes to ``node``.
+
+    What is spread evenly (the undamped part, and all that dead ends hold) passes through a pool,
+    the null node. Each sender also pays into the pool what its receivers will spread in the next
+    iteration, so no iteration has to wait for a total over all nodes.
+    """
     ends = edges.select(F.col("src").alias("node"), "weight").unionByName(
         edges.select(F.col("dst").alias("node")), allowMissingColumns=True
     )
-    nodes, counts = materialize_measured(
+    nodes = materialize(
         ends.groupBy("node").agg(
             F.sum("weight").alias("out_weight"),
-            F.ceil(F.count("weight") / lane_size).alias("lanes"),
-        ),
-        nodes=F.count("*"),
-        dead_ends=F.count_if(F.col("lanes") == 0),
-    )
-    size = max(counts["nodes"], 1)
-    scores = nodes.select("node", "lanes", F.lit(1 / size).alias("score"))
-    stranded = counts["dead_ends"] / size
-    links = (
-        edges.join(splittable(nodes), F.col("src") == F.col("node"))
-        .select(
-            "node",
-            F.pmod(F.xxhash64("dst"), "lanes").alias("lane"),
-            "dst",
-            (F.col("weight") / F.col("out_weight")).alias("share"),
+            (F.floor(F.count("weight") / lane_size) + 1).alias("lanes"),
+            F.when(F.count("weight") == 0, 1.0).otherwise(1 - damping).alias("spreads"),
         )
-        .repartition(shuffle_partitions(edges.sparkSession), "node", "lane")
-        .persist()
     )
-    try:
-        for _ in range(iterations if counts["nodes"] else 0):
-            floor = (1 - damping + damping * stranded) / size
-            scores, totals = materialize_measured(
-                _pass_scores(scores, links, floor, damping),
-                stranded=F.sum(F.when(F.col("lanes") == 0, F.col("score")).otherwise(0.0)),
-            )
-            stranded = totals["stranded"]
-    finally:
-        links.unpersist()
-    return scores.select("node", "score")
-
-
-def _pass_scores(scores: DataFrame, links: DataFrame, floor: float, damping: float) -> DataFrame:
-    senders = scores.where(F.col("lanes") > 0).select(
-        "node", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"), "score"
+    size = max(nodes.count(), 1)
+    pool_lanes = F.lit(size // lane_size + 1)
+    senders = nodes.select("node", "out_weight", "lanes").toDF("src", "src_weight", "src_lanes")
+    along_edges = (
+        edges.join(senders, "src")
+        .join(nodes, F.col("dst") == F.col("node"))
+        .withColumn("share", damping * F.col("weight") / F.col("src_weight"))
     )
-    received = links.join(senders.hint("shuffle_hash"), ["node", "lane"]).select(
-        F.col("dst").alias("node"), (F.col("score") * F.col("share")).alias("received")
+    from_pool = nodes.withColumns({"src_lanes": pool_lanes, "share": F.lit(1 / size)})
+    to_nodes = (
+        along_edges.unionByName(from_pool, allowMissingColumns=True)
+        .withColumn("number", F.pmod(F.xxhash64("node"), "src_lanes"))
+        .select(_lane("src"), "node", "lanes", "share", "spreads")
     )
-    every_node = scores.select("node", F.lit(0.0).alias("received"), "lanes")
+    to_pool = to_nodes.groupBy("lane").agg(
+        pool_lanes.alias("lanes"), F.sum(F.col("share") * F.col("spreads")).alias("share")
+    )
+    return to_nodes.drop("spreads").unionByName(to_pool, allowMissingColumns=True)
+
+
+def _lane(sender: str) -> Column:
+    """As a struct, the key of a lane also matches when its node is the pool's null."""
+    return F.struct(F.col(sender).alias("node"), "number").alias("lane")
+
+
+def _collect_scores(paid: DataFrame) -> DataFrame:
+    """Sum what each node receives, under the key of its first lane."""
     return (
-        received.unionByName(every_node, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(F.max("lanes").alias("lanes"), (floor + damping * F.sum("received")).alias("score"))
+        paid.withColumn("number", F.lit(0).cast("bigint"))
+        .groupBy(_lane("node"))
+        .agg(F.max("lanes").alias("lanes"), F.sum(F.col("score") * F.col("share")).alias("score"))
     )
 
 

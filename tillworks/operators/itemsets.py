@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.frames import union_all
 from tillworks.operators.skew import splittable
-from tillworks.workspace import materialize_measured, spill
+from tillworks.workspace import materialize, spill
 
 _MASK_BITS = 63
 
@@ -34,14 +34,14 @@ def frequent_itemsets(
     every frequent set is also proposed by an ordinary one. Each item carries a bit mask of the large
     baskets it is in, from which their part of a set's count is added exactly.
     """
-    contents, _ = spill(df.select(basket, item).toDF("basket", "item").dropna().distinct())
-    sizes, counts = materialize_measured(contents.groupBy("basket").count(), baskets=F.count("*"))
-    total = max(counts["baskets"], 1)
+    contents = spill(df.select(basket, item).toDF("basket", "item").dropna().distinct())
+    sizes = materialize(contents.groupBy("basket").count())
+    total = max(sizes.count(), 1)
     needed = max(min_baskets, math.ceil(total * Fraction(str(min_share))), 1)
     largest = sizes.orderBy(F.desc("count"), "basket").limit(min(needed - 1, _MASK_BITS))
     set_aside = [row.basket for row in largest.collect()]
 
-    items, found = spill(_frequent_items(contents, set_aside, needed))
+    items = spill(_frequent_items(contents, set_aside, needed))
     sets = items.select(
         F.array("item").alias("items"),
         F.col("item_baskets").alias("baskets"),
@@ -50,13 +50,9 @@ def frequent_itemsets(
     )
     levels = [sets]
     tails = _whole_baskets(contents.where(~F.col("basket").isin(set_aside)), items)
-    while found:
-        tails, remaining = spill(_grow(tails))
-        if not remaining:
-            break
+    while not (tails := spill(_grow(tails))).isEmpty():
         proposed = _proposals(tails).where(F.col("weight") >= needed - len(set_aside))
-        extended = _extend(proposed, sets, items, total).where(F.col("baskets") >= needed)
-        sets, found = spill(extended)
+        sets = spill(_extend(proposed, sets, items, total).where(F.col("baskets") >= needed))
         levels.append(sets)
         tails = _keep_extensions(tails, sets)
     return union_all(levels).select(

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators.cleaning import RECIPES, drop_exact_duplicates
@@ -46,12 +46,11 @@ def export_clean_layer(
     """
 
     def export(table: str) -> DataFrame:
-        kept = Observation()
-        repaired = RECIPES[table].repair(raw[table]).observe(kept, F.count("*").alias("rows"))
+        repaired = RECIPES[table].repair(raw[table])
         stored = write_parquet(drop_exact_duplicates(repaired), clean_path(clean_dir, table))
         csv_path = clean_path(clean_dir, table, "csv")
         write_csv(stored, csv_path)
-        raw_rows, kept_rows, parquet_rows = raw[table].count(), kept.get["rows"], stored.count()
+        raw_rows, kept_rows, parquet_rows = raw[table].count(), repaired.count(), stored.count()
         counts = {
             "raw_rows": F.lit(raw_rows),
             "dropped_rows": F.lit(raw_rows - kept_rows),

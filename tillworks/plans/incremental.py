@@ -12,7 +12,8 @@ from tillworks.operators.cleaning import drop_missing, parse_timestamps, rows_be
 from tillworks.operators.skew import salted_join
 from tillworks.operators.upsert import upsert_by_key
 from tillworks.schemas import loaded_schema
-from tillworks.sources.keyed_table import IdBlocks, KeyedTable, Years
+from tillworks.sources.keyed_table import KeyedTable
+from tillworks.sources.sharding import Days, IdBlocks
 from tillworks.workspace import materialize
 
 
@@ -26,7 +27,7 @@ class RollingAverageMart:
         schema = StructType.fromDDL(
             "sales_date date, daily_revenue double, rolling_7day_avg double, written_by_run int"
         )
-        self.table = KeyedTable(spark, path, schema, "sales_date", Years())
+        self.table = KeyedTable(spark, path, schema, "sales_date", Days(365))
 
     def read(self) -> DataFrame:
         """The mart as stored."""
@@ -102,7 +103,7 @@ class CustomerRevenueSummary:
                 )
             )
 
-        self.table.merge(delta, add, load_id)
+        self.table.rewrite(self.table.shards_of(delta), add, load_id)
 
 
 class OrderStore:
@@ -134,7 +135,7 @@ class OrderStore:
             labelled = labelled.fillna("inserted", ["row_state"])
             return upsert_by_key(stored, materialize(labelled), "order_id")
 
-        self.table.merge(updates, upsert)
+        self.table.rewrite(self.table.shards_of(updates), upsert)
 
     @staticmethod
     def _keyed(orders: DataFrame) -> DataFrame:

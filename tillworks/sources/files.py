@@ -20,6 +20,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The names directly under a folder; none if it does not exist."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
 def write_note(spark: SparkSession, path: str, note: dict) -> None:
     """Replace a small JSON file."""
     file_system, location = _resolve(spark, path)

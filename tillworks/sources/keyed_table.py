@@ -1,143 +1,81 @@
-"""A partitioned Parquet dataset that is updated by key.
+"""A Parquet dataset that is updated by key.
 
-Plain Parquet has no ``MERGE``. A change is applied by rewriting the partitions ("shards") that its
-keys fall in, so its cost follows the change and not the size of the table.
+Plain Parquet has no ``MERGE``. A change is applied by overwriting the shards that its keys fall in,
+so its cost follows the change and not the size of the table.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql import DataFrame
 
-from tillworks.operators.frames import empty_frame
 from tillworks.operators.upsert import upsert_by_key
 from tillworks.sources import files
-from tillworks.sources.parquet import read_parquet, replace_partitions, write_parquet
+from tillworks.sources.parquet import replace_partitions, write_parquet
+from tillworks.sources.sharding import SHARD, ShardedDataset
 
-SHARD = "shard"
-_NULL_KEY_SHARD = -1
 
+class KeyedTable(ShardedDataset):
+    """A table with one writer at a time, whose rows are ordinary Parquet in the folder ``current``.
 
-@dataclass(frozen=True)
-class IdBlocks:
-    """Shard by blocks of consecutive ids, dealt out in turn to a fixed number of shards.
-
-    Any ids work. Ids that grow with time work best, since recent ones then touch few shards.
-    """
-
-    block_size: int = 1 << 20
-    shards: int = 1024
-
-    def __call__(self, key: Column) -> Column:
-        return F.pmod(F.floor(key / self.block_size), F.lit(self.shards))
-
-
-@dataclass(frozen=True)
-class Years:
-    """Shard by the calendar year of a date or time key."""
-
-    def __call__(self, key: Column) -> Column:
-        return F.year(key)
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table under ``path`` with one writer at a time.
-
-    The rows are ordinary Parquet in ``current``, which any tool can read. Overwriting partitions is
-    not atomic, so new shards are first written to ``staged``. If a run stops while they are being
-    copied over, the next writer repeats the copy before it does anything else.
+    Overwriting partitions is not atomic, so new shards are first written to ``staged``. If a run
+    stops while they are being copied over, the next writer repeats the copy before anything else.
     """
 
-    spark: SparkSession
-    path: str
-    schema: StructType
-    key: str
-    sharding: IdBlocks | Years = IdBlocks()
-
     def read(self) -> DataFrame:
         """All rows; none before the first write."""
-        if self._note("pending"):
-            raise RuntimeError(f"{self.path} has an unfinished write; rerun the job that feeds it.")
-        return self._current().drop(SHARD)
+        if files.read_note(self.spark, self._pending_note):
+            raise RuntimeError(f"{self.path} is being written, or its last write has to be rerun.")
+        return self._read("current", None).drop(SHARD)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self.recover()
-        self._commit(rows, {"whole": True, "load_id": None})
+        self._commit(rows, whole=True)
 
     def upsert(self, updates: DataFrame) -> None:
         """Replace all rows of each key in ``updates``, add its new keys and keep the rest."""
-        self.merge(updates, lambda stored: upsert_by_key(stored, updates, self.key))
+        self.rewrite(self.shards_of(updates), lambda stored: upsert_by_key(stored, updates, self.key))
 
-    def merge(
+    def rewrite(
         self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
+        shards: set[int],
+        change: Callable[[DataFrame], DataFrame],
         load_id: int | None = None,
     ) -> None:
-        """Rewrite the shards that the keys of ``changes`` fall in.
+        """Pass the stored rows of ``shards`` through ``change``, which adds keys but drops none.
 
-        ``combine`` gets all stored rows of those shards and returns their new rows; it may not drop
-        a key altogether. A merge with a ``load_id`` is applied once, however often it is offered.
+        A change with a ``load_id`` is applied once, however often it is offered.
         """
-        if load_id is not None and self.has_load(load_id):
-            return
         self.recover()
-        stored_sharding = self._note("layout").get("sharding", repr(self.sharding))
-        if stored_sharding != repr(self.sharding):
-            raise ValueError(f"{self.path} is sharded by {stored_sharding}, not {self.sharding}.")
-        touched = self.shards_of(changes)
-        if touched:
-            stored = self._current().where(F.col(SHARD).isin(touched)).drop(SHARD)
-            self._commit(combine(stored), {"whole": False, "load_id": load_id})
+        if shards and not (load_id is not None and self.has_load(load_id)):
+            stored = self._read("current", shards).drop(SHARD)
+            self._commit(change(stored), whole=False, load_id=load_id)
 
     def has_load(self, load_id: int) -> bool:
-        """Whether a merge with this ``load_id`` has been applied."""
-        self.recover()
-        return files.exists(self.spark, f"{self.path}/loads/{load_id}.json")
+        """Whether the change with this ``load_id`` has been applied in full."""
+        return files.exists(self.spark, self._load_note(load_id))
 
     def recover(self) -> None:
         """Finish a write that an earlier run left half done."""
-        if pending := self._note("pending"):
-            self._publish(pending)
-
-    def shards_of(self, rows: DataFrame) -> list[int]:
-        """The shards that the keys of ``rows`` fall in. The sharding bounds their number."""
-        return [row[SHARD] for row in rows.select(self._shard()).distinct().collect()]
-
-    def _commit(self, rows: DataFrame, pending: dict) -> None:
-        sharded = rows.to(self.schema).select("*", self._shard()).hint("rebalance", SHARD)
-        write_parquet(sharded.sortWithinPartitions(SHARD, self.key), f"{self.path}/staged", SHARD)
-        self._write_note("pending", {**pending, "sharding": repr(self.sharding)})
-        self.recover()
-
-    def _publish(self, pending: dict) -> None:
-        staged = self._read_shards("staged")
-        write = write_parquet if pending["whole"] else replace_partitions
-        write(staged, f"{self.path}/current", SHARD)
-        self._write_note("layout", {"sharding": pending["sharding"]})
-        if pending["load_id"] is not None:
-            self._write_note(f"loads/{pending['load_id']}", {})
-        self._write_note("pending", {})
-
-    def _shard(self) -> Column:
-        shard = self.sharding(F.col(self.key)).cast("int")
-        return F.coalesce(shard, F.lit(_NULL_KEY_SHARD)).alias(SHARD)
-
-    def _current(self) -> DataFrame:
-        return self._read_shards("current")
-
-    def _read_shards(self, folder: str) -> DataFrame:
-        schema = StructType([*self.schema, StructField(SHARD, IntegerType())])
-        if not files.exists(self.spark, f"{self.path}/{folder}"):
-            return empty_frame(self.spark, schema)
-        return read_parquet(self.spark, f"{self.path}/{folder}", schema)
-
-    def _note(self, name: str) -> dict:
-        return files.read_note(self.spark, f"{self.path}/{name}.json")
-
-    def _write_note(self, name: str, note: dict) -> None:
-        files.write_note(self.spark, f"{self.path}/{name}.json", note)
+        if pending := files.read_note(self.spark, self._pending_note):
+            self._publish(**pending)
+
+    def _commit(self, rows: DataFrame, whole: bool, load_id: int | None = None) -> None:
+        self._check_sharding()
+        write_parquet(self._arranged(rows), f"{self.path}/staged", SHARD)
+        files.write_note(self.spark, self._pending_note, {"whole": whole, "load_id": load_id})
+        self._publish(whole, load_id)
+
+    def _publish(self, whole: bool, load_id: int | None) -> None:
+        write = write_parquet if whole else replace_partitions
+        write(self._read("staged", None), f"{self.path}/current", SHARD)
+        if load_id is not None:
+            files.write_note(self.spark, self._load_note(load_id), {})
+        files.write_note(self.spark, self._pending_note, {})
+
+    @property
+    def _pending_note(self) -> str:
+        return f"{self.path}/pending.json"
+
+    def _load_note(self, load_id: int) -> str:
+        return f"{self.path}/loads/{load_id}.json"

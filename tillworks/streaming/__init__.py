@@ -1 +1,7 @@
-"""Structured Streaming jobs that keep stored tables current as files arrive."""
+"""Structured Streaming jobs that keep stored tables current as files arrive.
+
+Rows count however late they are, so no watermark could ever clear Spark's state store, and a hot key
+would stay in one of its partitions. These jobs keep what they need to remember in sharded Parquet
+instead. A batch reads only the shards it touches, with the same skew handling as any batch job.
+Batch boundaries, arrival order and restarts change no result.
+"""

@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.sources.parquet import write_parquet
 
@@ -37,21 +38,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize_measured(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """Materialize ``df`` and take whole-table aggregates of it in the same pass."""
-    observation = Observation()
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    stored = materialize(df.observe(observation, *named))
-    return stored, observation.get
-
-
-def spill(df: DataFrame) -> tuple[DataFrame, int]:
-    """Store ``df`` as Parquet in the shared folder; return it, read back, and its row count.
+def spill(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet files.
 
     This is for loops that join a result with itself. A checkpoint keeps the planner's size
     estimate, which such a loop squares in every step, whereas files have a true size.
     """
-    observation = Observation()
-    counted = df.observe(observation, F.count("*").alias("rows"))
-    stored = write_parquet(counted, scratch_folder(df.sparkSession, "spill"))
-    return stored, observation.get["rows"]
+    return write_parquet(df, scratch_folder(df.sparkSession, "spill"))
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors for a block. Its lineage stays, so lost parts are recomputed."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
