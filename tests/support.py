@@ -4,9 +4,14 @@ import math
 import os
 from collections.abc import Iterable
 from datetime import datetime
+from types import ModuleType
 
 import duckdb
+import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillworks.schemas import DECLARED, LOADED_AT, loaded_schema
 
@@ -36,6 +41,16 @@ def sql_rows(folder: str, statement: str) -> list[tuple]:
     return duck(folder).sql(statement).fetchall()
 
 
+def queries_with_sql(*modules: ModuleType) -> list:
+    """A test case for each public ``<QUERY>_SQL`` constant: the query and its statement."""
+    return [
+        pytest.param(getattr(module, query), statement, id=query)
+        for module in modules
+        for name, statement in vars(module).items()
+        if name.endswith("_SQL") and hasattr(module, query := name.removesuffix("_SQL").lower())
+    ]
+
+
 def assert_matches_sql(df: DataFrame, folder: str, statement: str) -> None:
     """Same column names, types and rows as the statement gives."""
     connection = duck(folder)
@@ -60,9 +75,11 @@ def table(spark: SparkSession, name: str, columns: str, rows: Iterable[tuple]) -
     return frame(spark, schema, [tuple(map(row.get, schema.names)) for row in given])
 
 
-def frame(spark: SparkSession, schema, rows: Iterable[tuple]) -> DataFrame:
-    """A small DataFrame."""
-    return spark.createDataFrame(list(rows), schema)
+def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[tuple]) -> DataFrame:
+    """A small DataFrame. Going through Arrow spares every later action a Python worker."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
 def at(text: str) -> datetime:
