@@ -41,7 +41,10 @@ EDGE_TIMES = [
     "2025-12-04 00:00:00",
 ]
 AMOUNTS = [0.0, -12.5, 0.004, 0.005, 0.333, 1.005, 2.675, -1.005, 10.0, 10.0, 30.0, 99.99, NAN]
-NAMES = ["Ann", "Ann", "ann", " Ann ", "", "NA", 'Bo "B", Jr', "C:\\d\\", "two\r\nlines", "ルヴォ", "😀", "～"]
+NAMES = [
+    *["Ann", "Ann", "ann", " Ann ", "", "NA"],
+    *['Bo "B", Jr', "C:\\d\\", "two\r\nlines", "ルヴォ", "😀", "～"],
+]
 COUNTRIES = ["US", "us", " us", "us\t", "\u00a0US", "", " ", "NA", "é"]
 DEVICES = ["mobile", "mobile", "desktop", "Mobile", "tablet ", "", "😀", "～"]
 SOURCES = ["email", "paid", "Paid", "", "😀", "～"]

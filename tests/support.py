@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from types import ModuleType
 
@@ -14,6 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillworks.schemas import DECLARED, LOADED_AT, loaded_schema
+from tillworks.sources import keyed_table
+from tillworks.sources.parquet import replace_partitions
 
 SHOP_TABLES = (*DECLARED, "shipments", "inventory", "tickets", "csv_files")
 
@@ -87,6 +90,23 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
+class Stopped(Exception):
+    """Stands in for a crash."""
+
+
+@contextmanager
+def stop_while_publishing() -> Iterator[None]:
+    """Crash the next update of a keyed table when its shards are only half overwritten."""
+
+    def overwrite_partly(df: DataFrame, path: str, *partition_by: str) -> None:
+        replace_partitions(df.limit(1), path, *partition_by)
+        raise Stopped
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(keyed_table, "replace_partitions", overwrite_partly)
+        yield
+
+
 def plan_of(df: DataFrame) -> str:
     """The physical plan; after an action on ``df``, the one that adaptive execution settled on."""
     plan = df._jdf.queryExecution().executedPlan().toString()

@@ -8,11 +8,13 @@ from tillworks.functions.columns import is_known
 from tillworks.functions.money import dollars
 from tillworks.functions.times import SECONDS_PER_HOUR, epoch_seconds
 from tillworks.operators.as_of import as_of_join
-from tillworks.operators.cleaning import drop_missing, parse_timestamps
+from tillworks.operators.cleaning import dated_rows, drop_missing
 from tillworks.operators.frames import record, rows_of
 
 
-def source_attribution(orders: DataFrame, sessions: DataFrame, window_hours: int = 168) -> DataFrame:
+def source_attribution(
+    orders: DataFrame, sessions: DataFrame, window_hours: int = 168
+) -> DataFrame:
     """Orders and revenue per marketing ``source``, under the first_touch and last_touch models.
 
     A touch is a visit by the customer that began in the ``window_hours`` up to the order, both ends
@@ -27,7 +29,7 @@ def source_attribution(orders: DataFrame, sessions: DataFrame, window_hours: int
         F.count("*").alias("order_count"), total_cents().alias("cents")
     )
     touches = (
-        drop_missing(parse_timestamps(sessions, ["start_time"]), ["start_time", "source"])
+        drop_missing(dated_rows(sessions, "start_time"), ["source"])
         .where(is_known("customer_id"))
         .groupBy("customer_id", epoch_seconds("start_time").alias("second"))
         .agg(F.min("source").alias("source"))
@@ -45,7 +47,7 @@ def source_attribution(orders: DataFrame, sessions: DataFrame, window_hours: int
 
 
 def _both_models(look_back_from: Column, look_ahead_from: Column) -> Column:
-    """The first touch after a window opens is the last one before it on a clock that runs backwards."""
+    """The first touch after a window opens is the last before it, if the clock runs backwards."""
     return rows_of(
         [
             record(model="last_touch", clock=look_back_from),

@@ -1,13 +1,14 @@
-"""Traffic reports. ``events`` have a typed ``timestamp``, and only events with an id are counted."""
+"""Traffic reports. They take cleaned ``events``, and count only those that have an id."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import percentage
 from tillworks.functions.times import day_of, month_start
-from tillworks.operators.cleaning import drop_missing
+from tillworks.operators.cleaning import dated_rows, drop_missing
 from tillworks.operators.frames import grand_total, record, rows_of
 from tillworks.operators.heavy_hitters import heavy_hitters
+from tillworks.workspace import materialize
 
 # The event types of the shop. They are compared exactly.
 PAGE_VIEW = "page_view"
@@ -73,7 +74,7 @@ def device_traffic(sizes: DataFrame, sessions: DataFrame) -> DataFrame:
     """
     listings = sessions.groupBy("session_id", "device").agg(F.count("*").alias("listings"))
     weight = F.col("event_count") * F.coalesce("listings", F.lit(1))
-    traffic = (
+    traffic = materialize(
         sizes.join(listings, "session_id", "left")
         .groupBy("device")
         .agg(F.sum(weight).alias("device_events"))
@@ -88,9 +89,9 @@ def session_devices(sessions: DataFrame) -> DataFrame:
 
 
 def daily_session_sketches(events: DataFrame) -> DataFrame:
-    """One HyperLogLog ``sketch`` of session ids per ``day``, small enough to keep for good."""
+    """One HyperLogLog ``sketch`` of session ids per ``day``, from raw or cleaned events."""
     return (
-        drop_missing(events, ["session_id", "timestamp"])
+        drop_missing(dated_rows(events, "timestamp"), ["session_id", "event_type"])
         .groupBy(day_of("timestamp").alias("day"))
         .agg(F.hll_sketch_agg("session_id", _SKETCH_REGISTER_BITS).alias("sketch"))
     )

@@ -78,7 +78,7 @@ def repeat_customer_rate(orders: DataFrame) -> DataFrame:
 
 
 def revenue_concentration(orders: DataFrame) -> DataFrame:
-    """The cumulative share of revenue, over all known customers with a positive total, best first."""
+    """The cumulative share of revenue over known customers with a positive total, best first."""
     spend = _spend(orders.where(is_known("customer_id"))).where(F.col("cents") > 0)
     curve = with_running_totals(
         spend.select("customer_id", "cents"),

@@ -12,7 +12,7 @@ from tillworks.functions.times import (
     micros_between,
     month_start,
 )
-from tillworks.operators.cleaning import RECIPES, drop_missing, rows_between
+from tillworks.operators.cleaning import RECIPES, dated_rows, drop_missing, rows_between
 from tillworks.operators.median import exact_medians
 from tillworks.operators.skew import salted_join
 from tillworks.workspace import materialize
@@ -60,7 +60,7 @@ def delivery_times(orders: DataFrame, shipments: DataFrame, tickets: DataFrame)
     before the order is a data error and does not count as a delivery.
     """
     placed = (
-        drop_missing(orders, ["order_id", "order_time"])
+        drop_missing(dated_rows(orders, "order_time"), ["order_id"])
         .groupBy("order_id")
         .agg(F.min("order_time").alias("placed"))
     )

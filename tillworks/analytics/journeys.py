@@ -1,4 +1,4 @@
-"""Reports that depend on the order of events within a session.
+"""Reports that depend on the order of events within a session, from raw or cleaned events.
 
 A crawler's session can hold a large share of all events, so none of these sorts a whole session.
 They work through short slots of it in parallel and then connect one summary per slot.
@@ -16,7 +16,7 @@ from tillworks.analytics.clickstream import (
 )
 from tillworks.functions.columns import is_known, percentage
 from tillworks.functions.times import SECONDS_PER_HOUR, epoch_seconds, time_slot
-from tillworks.operators.cleaning import drop_missing
+from tillworks.operators.cleaning import dated_rows, drop_missing
 from tillworks.operators.graph import page_rank
 
 # The steps of the funnel in order: the column that counts each, and the event that reaches it.
@@ -55,7 +55,7 @@ def funnel_depths(events: DataFrame) -> DataFrame:
     steps = len(FUNNEL)
     step = F.array_position(F.lit(list(FUNNEL.values())), F.col("event_type")) - 1
     marks = (
-        drop_missing(events, ["session_id", "timestamp"])
+        drop_missing(dated_rows(events, "timestamp"), ["session_id"])
         .where(F.col("event_type").isin(*FUNNEL.values()))
         .select("session_id", (epoch_seconds("timestamp") * steps + step).alias("mark"))
     )
@@ -82,7 +82,7 @@ def product_transitions(events: DataFrame, slot_seconds: int = 600) -> DataFrame
     """How often (``weight``) a view of product ``src`` is followed by one of another, ``dst``."""
     sequence = ["timestamp", "event_id", "product_id"]
     views = (
-        drop_missing(events, ["session_id", *sequence])
+        drop_missing(dated_rows(events, "timestamp"), ["session_id", "event_id"])
         .where((F.col("event_type") == PAGE_VIEW) & is_known("product_id"))
         .select("session_id", *sequence)
         .distinct()

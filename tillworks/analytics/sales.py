@@ -21,12 +21,14 @@ def total_cents() -> Column:
 
 
 def monthly_sales(orders: DataFrame) -> DataFrame:
-    """``total_sales`` per ``sales_year`` and ``sales_month``; undated orders form one null month."""
+    """``total_sales`` per ``sales_year`` and ``sales_month``; undated orders form a null month."""
     return (
         orders.groupBy(month_start("order_time").alias("month"))
         .agg(dollars(total_cents()).alias("total_sales"))
         .select(
-            F.year("month").alias("sales_year"), F.month("month").alias("sales_month"), "total_sales"
+            F.year("month").alias("sales_year"),
+            F.month("month").alias("sales_month"),
+            "total_sales",
         )
     )
 

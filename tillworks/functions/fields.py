@@ -1,4 +1,4 @@
-"""Typing CSV fields. A field that does not convert becomes null; nothing here raises."""
+"""Splitting CSV text and typing its fields. A field that does not convert becomes null."""
 
 from collections.abc import Sequence
 
@@ -9,12 +9,36 @@ from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType
 # The ways in which spreadsheets and data tools write a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "None")
 
+# A field is an optional quoted part, which may hold commas, line breaks and doubled quotes, and
+# then anything up to a comma or a line end. Possessive repeats keep the match linear.
+_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_BYTE_ORDER_MARK = r"\A\uFEFF"
+
 _INTEGER = r"\A-?[0-9]+\z"
 _WHOLE_DECIMAL = r"\A-?[0-9]+(\.0+)?\z"
 _PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 _BOOLEAN = r"(?i)\A(true|false)\z"
 
 
+def split_records(content: Column) -> Column:
+    """The records of a CSV text, without a leading byte order mark and without empty lines."""
+    text = F.regexp_replace(content, _BYTE_ORDER_MARK, "")
+    return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), "")
+
+
+def split_fields(record: Column) -> Column:
+    """The fields of a record, still quoted."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
+
+
+def unquote(field: Column) -> Column:
+    """The text that a field stands for."""
+    inside = F.substring(field, 2, F.length(field) - 2)
+    quoted = field.startswith('"') & field.endswith('"') & (field != '"')
+    return F.when(quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
 def null_if_missing(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     """Turn the spellings of a missing value into null."""
     return F.when(~text.isin(*tokens), text) if tokens else text

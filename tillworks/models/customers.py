@@ -59,7 +59,8 @@ def value_forecast(bought: DataFrame, as_of: date, horizon_days: int = 90) -> Da
             family="poisson", labelCol="next_purchases", regParam=_RIDGE, tol=1e-3
         )
         usual = current.agg(F.sum("cents") / F.sum("purchases")).first()[0]
-        order_value = (F.col("cents") + _PRIOR_ORDERS * usual) / (F.col("purchases") + _PRIOR_ORDERS)
+        orders = F.col("purchases") + _PRIOR_ORDERS
+        order_value = (F.col("cents") + _PRIOR_ORDERS * usual) / orders
         current = regression.fit(training).transform(current)
         predicted = dollars(F.col("prediction") * order_value)
     return current.select(
@@ -75,7 +76,8 @@ def segment_customers(
 ) -> DataFrame:
     """Cluster customers by k-means on the standardised logarithms of recency, frequency and spend.
 
-    k-means can settle in a poor optimum, so the tightest of several ``starts`` is kept.
+    k-means can settle in a poor optimum, so the tightest of several ``starts`` is kept. If
+    all customers are alike, they form segment 0.
     """
     measures = {
         "recency_days": F.col("recency_days"),
@@ -85,14 +87,15 @@ def segment_customers(
     profiles = materialize(
         snapshots(bought, [as_of]).withColumns(measures).select("customer_id", *measures)
     )
-    if profiles.isEmpty():
+    if not any(profiles.agg(*(F.min(name) < F.max(name) for name in measures)).first()):
         return profiles.withColumn("segment", F.lit(0))
     logs = with_features(profiles, [F.log1p(name) for name in measures])
     scaler = StandardScaler(inputCol="features", outputCol="point", withMean=True)
     points = scaler.fit(logs).transform(logs)
 
     def cluster(seed: int):
-        return KMeans(featuresCol="point", predictionCol="segment", k=segments, seed=seed).fit(points)
+        k_means = KMeans(featuresCol="point", predictionCol="segment", k=segments, seed=seed)
+        return k_means.fit(points)
 
     models = run_together(bought.sparkSession, cluster, range(starts)).values()
     best = min(models, key=lambda model: model.summary.trainingCost)

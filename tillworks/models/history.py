@@ -17,7 +17,7 @@ QUARTER_DAYS = 90
 
 
 def purchases(clean_orders: DataFrame) -> DataFrame:
-    """``customer_id``, ``day`` and ``cents`` of dated orders by known customers with a positive total."""
+    """``customer_id``, ``day`` and ``cents`` of known customers' dated orders above zero."""
     counts = is_known("customer_id") & (F.col("total_usd") > 0) & F.col("order_time").isNotNull()
     return clean_orders.where(counts).select(
         "customer_id", day_of("order_time").alias("day"), cents("total_usd").alias("cents")

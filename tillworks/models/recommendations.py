@@ -1,6 +1,6 @@
 """Recommend products from what customers bought.
 
-The model is a set of rules "buyers of A also buy B", learned from products that stand close together
+The model is a set of rules "buyers of A also buy B", learned from products that lie close together
 in a customer's purchase history. A product's score for a customer is the mean confidence of the
 rules that lead to it from their history, plus a share of its popularity.
 """
@@ -47,7 +47,7 @@ def recommend(history: DataFrame, n: int = 10, lane_size: int = 100_000) -> Data
     """Each customer's ``n`` best-scoring products of those that others bought and they did not.
 
     The result is exact over the whole catalogue. Products that no rule leads to score by popularity
-    alone, so for a customer who owns h products only the n + h most popular can matter. A reseller's
+    alone, so for a customer who owns h products only the n + h most popular can matter. A long
     history is dealt into lanes of about ``lane_size`` products, which are handled in parallel.
     """
     history = materialize(history)
@@ -100,12 +100,13 @@ def _popularity(history: DataFrame) -> DataFrame:
 
 
 def _rules(owned: DataFrame) -> DataFrame:
-    """(``product_id``, ``also_bought``, ``confidence``), from a fixed number of rows per purchase."""
+    """(``product_id``, ``also_bought``, ``confidence``), from a few rows per purchase."""
     in_order = Window.partitionBy("customer_id", F.pmod(F.xxhash64("product_id"), "lanes")).orderBy(
         "first_bought", F.xxhash64("customer_id", "product_id")
     )
     steps = [step for step in range(-_REACH, _REACH + 1) if step]
-    nearby = F.array_compact(F.array(*(F.lead("product_id", step).over(in_order) for step in steps)))
+    neighbours = (F.lead("product_id", step).over(in_order) for step in steps)
+    nearby = F.array_compact(F.array(*neighbours))
     together = (
         owned.withColumn("nearby", nearby)
         .select("product_id", F.explode("nearby").alias("also_bought"))

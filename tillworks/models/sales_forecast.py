@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +33,6 @@ def forecast_daily_sales(orders: DataFrame, start: date, days: int = 28) -> Data
         history,
         baseline=dollars(F.zeroifnull(recent_cents)) / days,
         trading_days=F.count_if(traded),
-        typical=F.avg(F.when(traded, F.col("daily_revenue"))),
         newest_age=F.min(F.when(traded, age)),
     )
     calendar = F.sequence(F.lit(start), F.lit(start + timedelta(days=days - 1)))
@@ -42,16 +41,7 @@ def forecast_daily_sales(orders: DataFrame, start: date, days: int = 28) -> Data
     if past.trading_days >= _MIN_TRADING_DAYS:
         # The trend is held at its last observed level, so that it cannot run away.
         years_old = F.greatest(age - past.newest_age, F.lit(0)) / YEAR_DAYS
-        features = [years_old, *_calendar_indicators()]
-        training = history.where(traded).withColumns(
-            {"label": F.col("daily_revenue") / past.typical, "weight": F.pow(0.5, years_old)}
-        )
-        regression = GeneralizedLinearRegression(
-            family="poisson", weightCol="weight", regParam=0.01, tol=1e-3
-        )
-        model = regression.fit(with_features(training, features))
-        horizon = model.transform(with_features(horizon, features))
-        forecast = F.col("prediction") * past.typical
+        horizon, forecast = _predict(history.where(traded), horizon, years_old), F.col("forecast")
     return horizon.join(history, "sales_date", "left").select(
         "sales_date",
         F.zeroifnull("daily_revenue").alias("actual_sales"),
@@ -60,6 +50,20 @@ def forecast_daily_sales(orders: DataFrame, start: date, days: int = 28) -> Data
     )
 
 
+def _predict(days: DataFrame, horizon: DataFrame, years_old: Column) -> DataFrame:
+    """Add a ``forecast`` to ``horizon``. Fitting logarithms keeps a bulk order from bending it."""
+    features = [years_old, *_calendar_indicators()]
+    training = with_features(days, features).withColumns(
+        {"label": F.log("daily_revenue"), "weight": F.pow(0.5, years_old)}
+    )
+    model = LinearRegression(weightCol="weight", regParam=0.01, solver="normal").fit(training)
+    # That predicts a typical day, which is below the mean one; scale it to match past totals.
+    typical, weight = F.exp("prediction"), F.col("weight")
+    shortfall = F.sum(weight * F.col("daily_revenue")) / F.sum(weight * typical)
+    scale = measure(model.transform(training), scale=shortfall).scale
+    return model.transform(with_features(horizon, features)).withColumn("forecast", typical * scale)
+
+
 def _calendar_indicators() -> list[Column]:
     weekdays = [F.weekday("sales_date") == weekday for weekday in range(7)]
     months = [F.month("sales_date") == month for month in range(1, 13)]

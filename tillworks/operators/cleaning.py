@@ -3,12 +3,12 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import column_named, nan_to_null
 from tillworks.functions.text import strip_white_space
-from tillworks.functions.times import Moment, as_datetime, parse_timestamp, timestamp_literal
+from tillworks.functions.times import Moment, parse_timestamp, timestamp_literal
 from tillworks.schemas import MISSING_ID
 
 
@@ -26,31 +26,37 @@ def normalize_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def parse_timestamps(
     df: DataFrame, columns: Sequence[str], pattern: str | None = None
 ) -> DataFrame:
-    """Parse text times. A bad value becomes null and its row stays; typed columns are left alone."""
+    """Parse text times. A bad value becomes null and its row stays; typed columns stay too."""
     text = [name for name in columns if _is_text(df, name)]
     return df.withColumns({name: parse_timestamp(name, pattern) for name in text})
 
 
+def dated_rows(df: DataFrame, column: str) -> DataFrame:
+    """Rows with a valid time in ``column``, which is parsed if it is text."""
+    if _is_text(df, column):
+        # The optimizer cannot copy a generator into the filter, so each value is parsed only once.
+        df = df.withColumn(column, F.explode(F.array(parse_timestamp(column))))
+    return drop_missing(df, [column])
+
+
 def rows_between(
     df: DataFrame, column: str, start: Moment | None = None, end: Moment | None = None
 ) -> DataFrame:
-    """Rows with a valid time from ``start`` until before ``end``, with ``column`` parsed.
+    """The ``dated_rows`` from ``start`` until before ``end``.
 
     Valid time text sorts like the time itself, so a text column is narrowed before it is parsed.
     That comparison reaches the Parquet scan and skips row groups, which the parsed one cannot.
     """
-    time = F.col(column)
-    if _is_text(df, column):
-        if start is not None:
-            df = df.where(time >= as_datetime(start).isoformat(" "))
-        if end is not None:
-            df = df.where(time < as_datetime(end).isoformat(" "))
-        return parse_timestamps(df, [column]).where(time.isNotNull())
+
+    def bound(moment: Moment) -> Column:
+        literal = timestamp_literal(moment)
+        return literal.cast("string") if _is_text(df, column) else literal
+
     if start is not None:
-        df = df.where(time >= timestamp_literal(start))
+        df = df.where(F.col(column) >= bound(start))
     if end is not None:
-        df = df.where(time < timestamp_literal(end))
-    return df.where(time.isNotNull())
+        df = df.where(F.col(column) < bound(end))
+    return dated_rows(df, column)
 
 
 def drop_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:

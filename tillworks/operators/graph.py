@@ -7,6 +7,7 @@ from tillworks.session import shuffle_partitions
 from tillworks.workspace import cached, materialize, spill
 
 _ITERATIONS_PER_CHECKPOINT = 5
+_SENDER = ["src", "src_is_pool", "lane"]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -45,26 +46,27 @@ def page_rank(
     dealt into lanes of about ``lane_size``, and its score is sent to each lane.
     """
     matrix = materialize(_links(materialize(edges), damping, lane_size))
-    has_hubs = not matrix.where(F.col("lanes") > 1).isEmpty()
-    with cached(matrix.repartition(shuffle_partitions(edges.sparkSession), "lane")) as links:
+    has_hubs = not matrix.where(F.col("dst_lanes") > 1).isEmpty()
+    sender = _SENDER if has_hubs else _SENDER[:-1]
+    with cached(matrix.repartition(shuffle_partitions(edges.sparkSession), *sender)) as links:
         # The even start is what the pool gives out when it holds everything.
-        scores = _collect_scores(links.where(F.isnull("lane.node")).withColumn("score", F.lit(1.0)))
+        scores = _received(links.where("src_is_pool").withColumn("score", F.lit(1.0)))
         for done in range(1, iterations + 1):
             if has_hubs:
-                number = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
-                scores = scores.withColumn("number", number).withColumn("lane", _lane("lane.node"))
-            sent = scores.select("lane", "score").hint("shuffle_hash")
-            scores = _collect_scores(links.join(sent, "lane"))
+                scores = scores.withColumn("lane", F.explode(F.sequence(F.lit(1), "lanes")))
+            sent = scores.select(*sender, "score").hint("shuffle_hash")
+            scores = _received(links.join(sent, sender))
             if done % _ITERATIONS_PER_CHECKPOINT == 0 and done < iterations:
                 scores = materialize(scores)
-        return materialize(scores.select("lane.node", "score").dropna(subset="node"))
+        of_nodes = scores.where(~F.col("src_is_pool"))
+        return materialize(of_nodes.select(F.col("src").alias("node"), "score"))
 
 
 def _links(edges: DataFrame, damping: float, lane_size: int) -> DataFrame:
-    """One iteration as a sparse matrix: the ``share`` of a ``lane``'s score that goes to ``node``.
+    """One iteration as a sparse matrix: the ``share`` of the score of ``src`` that ``dst`` gets.
 
-    What is spread evenly (the undamped part, and all that dead ends hold) passes through a pool,
-    the null node. Each sender also pays into the pool what its receivers will spread in the next
+    What is spread evenly (the undamped part, and all that dead ends hold) passes through an extra
+    node, the pool. Each sender also pays into it what its receivers will spread in the next
     iteration, so no iteration has to wait for a total over all nodes.
     """
     ends = edges.select(F.col("src").alias("node"), "weight").unionByName(
@@ -78,36 +80,36 @@ def _links(edges: DataFrame, damping: float, lane_size: int) -> DataFrame:
         )
     )
     size = max(nodes.count(), 1)
-    pool_lanes = F.lit(size // lane_size + 1)
-    senders = nodes.select("node", "out_weight", "lanes").toDF("src", "src_weight", "src_lanes")
+
+    def pool(end: str) -> dict[str, Column]:
+        lanes = F.lit(size // lane_size + 1)
+        return {end: F.lit(0), f"{end}_is_pool": F.lit(True), f"{end}_lanes": lanes}
+
+    senders = nodes.select("node", "lanes", "out_weight").toDF("src", "src_lanes", "out_weight")
+    receivers = nodes.select("node", "lanes", "spreads").toDF("dst", "dst_lanes", "spreads")
+    share = damping * F.col("weight") / F.col("out_weight")
     along_edges = (
         edges.join(senders, "src")
-        .join(nodes, F.col("dst") == F.col("node"))
-        .withColumn("share", damping * F.col("weight") / F.col("src_weight"))
+        .join(receivers, "dst")
+        .withColumns({"src_is_pool": F.lit(False), "share": share})
+        .drop("weight", "out_weight")
     )
-    from_pool = nodes.withColumns({"src_lanes": pool_lanes, "share": F.lit(1 / size)})
-    to_nodes = (
-        along_edges.unionByName(from_pool, allowMissingColumns=True)
-        .withColumn("number", F.pmod(F.xxhash64("node"), "src_lanes"))
-        .select(_lane("src"), "node", "lanes", "share", "spreads")
+    from_pool = receivers.withColumns(pool("src") | {"share": F.lit(1 / size)})
+    to_nodes = along_edges.unionByName(from_pool).withColumns(
+        {"dst_is_pool": F.lit(False), "lane": F.pmod(F.xxhash64("dst"), "src_lanes") + 1}
     )
-    to_pool = to_nodes.groupBy("lane").agg(
-        pool_lanes.alias("lanes"), F.sum(F.col("share") * F.col("spreads")).alias("share")
+    to_pool = (
+        to_nodes.groupBy(*_SENDER)
+        .agg(F.sum(F.col("share") * F.col("spreads")).alias("share"))
+        .withColumns(pool("dst"))
     )
-    return to_nodes.drop("spreads").unionByName(to_pool, allowMissingColumns=True)
-
+    return to_pool.unionByName(to_nodes.select(*to_pool.columns))
 
-def _lane(sender: str) -> Column:
-    """As a struct, the key of a lane also matches when its node is the pool's null."""
-    return F.struct(F.col(sender).alias("node"), "number").alias("lane")
 
-
-def _collect_scores(paid: DataFrame) -> DataFrame:
-    """Sum what each node receives, under the key of its first lane."""
-    return (
-        paid.withColumn("number", F.lit(0).cast("bigint"))
-        .groupBy(_lane("node"))
-        .agg(F.max("lanes").alias("lanes"), F.sum(F.col("score") * F.col("share")).alias("score"))
+def _received(paid: DataFrame) -> DataFrame:
+    """Sum what each receiver gets, and make it a sender of the next iteration."""
+    return paid.groupBy(F.col("dst").alias("src"), F.col("dst_is_pool").alias("src_is_pool")).agg(
+        F.max("dst_lanes").alias("lanes"), F.sum(F.col("score") * F.col("share")).alias("score")
     )
 
 

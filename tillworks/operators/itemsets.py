@@ -2,7 +2,7 @@
 
 MLlib's FP-growth builds one tree per task and overflows the stack on a basket of some 500 items.
 Here the conditional databases are rows instead: a frequent ``prefix`` with the ``tail`` of items
-that follow it in a basket, equal rows merged under a ``weight``. Each level counts the tails' items,
+that follow it in a basket, equal rows merged under a ``weight``. A level counts the tails' items,
 keeps the frequent extensions and cuts the tails down to them.
 
 A basket is only gathered after its infrequent items are gone, and at most (mean basket size /
@@ -31,7 +31,7 @@ def frequent_itemsets(
     the set's share of baskets over the product of its members' shares. Null ids are ignored.
 
     The largest baskets are never expanded. Fewer of them are set aside than a set needs baskets, so
-    every frequent set is also proposed by an ordinary one. Each item carries a bit mask of the large
+    every frequent set is also proposed by an ordinary one. Each item has a bit mask of the large
     baskets it is in, from which their part of a set's count is added exactly.
     """
     contents = spill(df.select(basket, item).toDF("basket", "item").dropna().distinct())

@@ -15,7 +15,7 @@ _SMALLEST_HOT_SHARE = 0.001
 
 
 def hot_key_hashes(df: DataFrame, key: str, min_share: float) -> list[int]:
-    """The ``xxhash64`` of each value of ``key``, null too, with about ``min_share`` or more rows."""
+    """The ``xxhash64`` of each ``key``, null too, that has about ``min_share`` or more rows."""
     min_share = max(min_share, _SMALLEST_HOT_SHARE)
     hot = heavy_hitters(df, F.xxhash64(key), min_share, max_error=min_share / 2)
     return [row.item for row in hot.collect()]

@@ -33,7 +33,11 @@ def read_clean_layer(
     spark: SparkSession, clean_dir: str, tables: Iterable[str]
 ) -> dict[str, DataFrame]:
     """The stored clean tables, by name."""
-    return run_together(spark, lambda name: read_parquet(spark, clean_path(clean_dir, name)), tables)
+
+    def read(table: str) -> DataFrame:
+        return read_parquet(spark, clean_path(clean_dir, table))
+
+    return run_together(spark, read, tables)
 
 
 def export_clean_layer(
@@ -66,7 +70,7 @@ def export_clean_layer(
 
 
 def format_footprint(df: DataFrame, folder: str) -> DataFrame:
-    """Write ``df`` as uncompressed CSV and as Parquet, and compare the rows and bytes of the two."""
+    """Write ``df`` as uncompressed CSV and as Parquet, and compare their rows and bytes."""
     spark = df.sparkSession
     parquet = write_parquet(df, f"{folder}/parquet")
     write_csv(parquet, f"{folder}/csv")

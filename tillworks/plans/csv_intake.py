@@ -15,7 +15,7 @@ DROP_SCHEMAS = {dataset: DECLARED[dataset] for dataset in ("customers", "orders"
 
 @dataclass(frozen=True)
 class Intake:
-    """The stored records: those ``accepted`` in the declared schema, and those set aside as text."""
+    """The stored records: ``accepted`` ones in the declared schema, ``rejected`` ones as text."""
 
     accepted: DataFrame
     rejected: DataFrame
@@ -24,7 +24,7 @@ class Intake:
 def ingest_drops(files: DataFrame, dataset: str, output_dir: str) -> Intake:
     """Parse the files of one dataset once, and replace ``output_dir`` with their records.
 
-    Records with more fields than their header go to the folder ``outcome=rejected``, with their file
+    Records with more fields than their header go to ``outcome=rejected``, with their file
     and their number in it, so that the store can be asked to send them again.
     """
     records = parse_records(files.where(F.col("dataset") == dataset), DROP_SCHEMAS[dataset])

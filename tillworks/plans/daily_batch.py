@@ -72,7 +72,7 @@ class DailyBatch:
         stages: Sequence[str] | None = None,
         notify: Callable[[BatchStatus], None] | None = None,
     ) -> BatchStatus:
-        """Run ``stages`` in order and pass the status to ``notify``; raise ``BatchFailed`` on error.
+        """Run ``stages`` in order and ``notify`` of the status; raise ``BatchFailed`` on error.
 
         By default all stages run. If the last run cleaned this same delivery and then stopped, only
         the report stage does.
@@ -134,7 +134,7 @@ class DailyBatch:
         return stages
 
     def _delivery(self) -> dict:
-        """Tell deliveries apart by the sizes and times of their files, since the names never change."""
+        """Tell deliveries apart by the sizes and times of their files, whose names never change."""
         listing = files.data_files(self.spark, *map(self._raw_path, TABLES))
         return {
             "files": listing.agg(F.bit_xor(F.xxhash64(*listing.columns))).first()[0],
@@ -167,5 +167,5 @@ class DailyBatch:
 def run_daily_batch(
     spark: SparkSession, raw_dir: str, clean_dir: str, report_dir: str, strict: bool = True
 ) -> BatchStatus:
-    """Run, or resume, the whole batch. Nothing is written if an input is missing or the gate stops it."""
+    """Run or resume the batch. Nothing is written if an input is missing or the gate stops it."""
     return DailyBatch(spark, raw_dir, clean_dir, report_dir, strict).run()

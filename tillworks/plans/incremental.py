@@ -1,7 +1,5 @@
 """Stored tables that are kept current load by load, without recomputing history."""
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -41,28 +39,20 @@ class RollingAverageMart:
         """
         self.table.recover()
         stored = self.table.read()
-        newest, last_run = stored.agg(F.max("sales_date"), F.max("written_by_run")).first()
+        lookback_start = F.date_sub(F.max("sales_date"), lookback_days)
+        cutoff, last_run = stored.agg(lookback_start, F.max("written_by_run")).first()
         derived = {
             "rolling_7day_avg": rolling_average("daily_revenue"),
             "written_by_run": F.lit((last_run or 0) + 1),
         }
-        if full or newest is None:
+        if full or cutoff is None:
             days = daily_revenue(parse_timestamps(orders, ["order_time"]))
             self.table.replace(days.withColumns(derived))
             return
-        cutoff = newest - min(timedelta(days=lookback_days), newest - date.min)
         fresh = daily_revenue(rows_between(orders, "order_time", cutoff))
-        updates = (
-            stored.select("sales_date", F.col("daily_revenue").alias("stored_revenue"))
-            .join(fresh.withColumn("is_fresh", F.lit(True)), "sales_date", "full")
-            .withColumn(
-                "daily_revenue",
-                F.when(F.col("is_fresh"), F.col("daily_revenue")).otherwise(F.col("stored_revenue")),
-            )
-            .withColumns(derived)
-            .where("is_fresh")
-        )
-        self.table.upsert(materialize(updates.select(*stored.columns)))
+        context = stored.where(F.col("sales_date") < cutoff).select(*fresh.columns)
+        recomputed = context.unionByName(fresh).withColumns(derived)
+        self.table.upsert(materialize(recomputed.where(F.col("sales_date") >= cutoff)))
 
 
 class CustomerRevenueSummary:
@@ -77,7 +67,10 @@ class CustomerRevenueSummary:
     def read(self) -> DataFrame:
         """The summary as stored, with revenue in dollars."""
         return self.table.read().select(
-            "customer_id", "order_rows", dollars("revenue_cents").alias("total_revenue"), "last_load"
+            "customer_id",
+            "order_rows",
+            dollars("revenue_cents").alias("total_revenue"),
+            "last_load",
         )
 
     def add_load(self, load_id: int, orders: DataFrame) -> None:

@@ -44,7 +44,7 @@ class Reports:
     kpis: Mapping[str, float | None]
 
     def long_form(self) -> DataFrame:
-        """All of it as (``report``, ``item``, ``value``) rows for a dashboard; a KPI's item is all."""
+        """Everything as (``report``, ``item``, ``value``) rows; the item of a KPI is all."""
         figures = {}
         for name, df in self.stored.items():
             item, value = REPORTS[name]

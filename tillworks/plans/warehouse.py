@@ -10,7 +10,7 @@ from tillworks.analytics import customers, products, retention, sales
 from tillworks.operators import staging
 from tillworks.operators.frames import constant_rows, record
 from tillworks.plans.incremental import RollingAverageMart
-from tillworks.quality.checks import Relationship, RowCheck, check_suite
+from tillworks.quality.checks import Check, Relationship, RowCheck, check_suite
 from tillworks.quality.rules import MODEL_CHECKS
 from tillworks.session import run_together
 from tillworks.sources.catalog import Catalog, publish_view, read_table
@@ -21,7 +21,11 @@ LAYERS = ("staging", "intermediate", "marts")
 
 @dataclass(frozen=True)
 class Model:
-    """A named result: ``transform`` applied to its ``inputs``, which are sources or earlier layers."""
+    """A named result: ``transform`` applied to ``inputs``, which are sources or earlier models.
+
+    A staging transform also takes ``strict``. An incremental one stores its own result, so it also
+    takes the catalog, its name and whether to rebuild in full.
+    """
 
     layer: str
     materialized: str
@@ -41,10 +45,10 @@ def _mart(transform: Callable[..., DataFrame], *inputs: str) -> Model:
     return Model("marts", "table", transform, inputs)
 
 
-def _refresh_rolling_average(orders: DataFrame, path: str, full_refresh: bool) -> DataFrame:
-    mart = RollingAverageMart(orders.sparkSession, path)
-    mart.refresh(orders, full=full_refresh)
-    return mart.read().drop("written_by_run")
+def _rolling_average(orders: DataFrame, catalog: Catalog, name: str, full: bool) -> DataFrame:
+    mart = RollingAverageMart(catalog.spark, catalog.path(name))
+    mart.refresh(orders, full=full)
+    return mart.table.register(catalog, name).drop("written_by_run")
 
 
 _CATALOGUE_AND_LINES = ("stg_products", "stg_order_items")
@@ -67,9 +71,7 @@ MODELS = {
     "mart_running_total_sales_month": _mart(sales.running_monthly_sales, "int_monthly_sales"),
     "mart_highest_selling_product": _mart(products.top_product_per_category, *_CATALOGUE_AND_LINES),
     # Fed from the source, where the lookback is a filter that the scan can use.
-    "mart_rolling_average_seven_days": Model(
-        "marts", "incremental", _refresh_rolling_average, ("orders",)
-    ),
+    "mart_rolling_average_seven_days": Model("marts", "incremental", _rolling_average, ("orders",)),
 }
 
 
@@ -134,8 +136,11 @@ class Warehouse:
         inputs = [self._input(input_name) for input_name in model.inputs]
         if model.layer == "staging":
             result = model.transform(*inputs, strict=self.strict)
+            if self.strict:
+                # A view converts only what is read from it, so read all before anything is stored.
+                result.write.format("noop").mode("overwrite").save()
         elif model.materialized == "incremental":
-            result = model.transform(*inputs, self.catalog.path(name), full_refresh)
+            result = model.transform(*inputs, self.catalog, name, full_refresh)
         elif model.materialized == "table":
             result = self.catalog.publish_table(model.transform(*inputs), name)
         else:
@@ -147,7 +152,7 @@ class Warehouse:
             return read_table(self.catalog.spark, self.sources[name])
         return self.published[name]
 
-    def _count_failures(self, rules: Mapping[str, list]) -> DataFrame:
+    def _count_failures(self, rules: Mapping[str, list[Check]]) -> DataFrame:
         parents = {
             check.parent
             for checks in rules.values()

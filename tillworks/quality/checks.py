@@ -37,7 +37,7 @@ class Unique:
 
 @dataclass(frozen=True)
 class Relationship:
-    """Every value occurs in the same column of the table named ``parent``. Its failures are rows."""
+    """Every value occurs in the same column of the table ``parent``. Its failures are rows."""
 
     column: str
     parent: str
@@ -87,7 +87,7 @@ def check_unique(df: DataFrame, column: str) -> DataFrame:
 def check_relationship(
     child: DataFrame, column: str, parent: DataFrame, field: str | None = None
 ) -> DataFrame:
-    """Child rows whose non-null ``column`` is absent from the parent's ``field`` (or ``column``)."""
+    """Child rows whose non-null ``column`` is not in the parent's ``field`` (or ``column``)."""
     known = parent.select(F.col(field or column).alias(column)).distinct()
     return salted_join(child.where(F.col(column).isNotNull()), known, column, "left_anti")
 
@@ -127,7 +127,7 @@ def count_failures(
 
 
 def check_suite(tables: Mapping[str, DataFrame], rules: Mapping[str, Sequence[Check]]) -> DataFrame:
-    """``count_failures`` for every ``model`` in ``rules``; ``tables`` holds them and their parents."""
+    """``count_failures`` for each ``model`` in ``rules``; ``tables`` has them and their parents."""
     counts = {name: count_failures(tables[name], checks, tables) for name, checks in rules.items()}
     return union_labelled("model", counts)
 

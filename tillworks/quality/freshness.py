@@ -1,11 +1,20 @@
-"""How recently each source table was loaded."""
+"""How recently each source table was loaded, and how late its rows come."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.times import SECONDS_PER_HOUR, Moment, micros_between, timestamp_literal
+from tillworks.functions.columns import percentage
+from tillworks.functions.money import cents, dollars
+from tillworks.functions.times import (
+    SECONDS_PER_HOUR,
+    Moment,
+    day_of,
+    micros_between,
+    timestamp_literal,
+)
+from tillworks.operators.cleaning import dated_rows
 from tillworks.operators.frames import union_labelled
 from tillworks.schemas import LOADED_AT
 
@@ -29,3 +38,21 @@ def source_freshness(
         .otherwise("pass")
     )
     return union_labelled("source", newest).withColumns({"age_hours": age, "status": status})
+
+
+def order_lateness(orders: DataFrame) -> DataFrame:
+    """Raw order rows and sales by ``days_late``, the calendar days from ordering to loading.
+
+    ``loaded_pct`` is the share of rows that are in by then. It shows how long a lookback an
+    incremental table needs, and how much is left for a full rebuild to pick up.
+    """
+    days_late = F.datediff(day_of(LOADED_AT), day_of("order_time")).alias("days_late")
+    # Both windows run over one row per number of days.
+    so_far = F.sum("order_rows").over(Window.orderBy("days_late"))
+    in_all = F.sum("order_rows").over(Window.partitionBy())
+    return (
+        dated_rows(orders, "order_time")
+        .groupBy(days_late)
+        .agg(F.count("*").alias("order_rows"), dollars(F.sum(cents("total_usd"))).alias("sales"))
+        .withColumn("loaded_pct", percentage(so_far, in_all))
+    )

@@ -23,7 +23,7 @@ GATE_CHECKS = (
 
 
 def duplicate_rows(df: DataFrame, key: str) -> DataFrame:
-    """Every row whose ``key`` occurs more than once, with its number of ``copies``. Nulls are equal."""
+    """Every row of a repeated ``key``, with its number of ``copies``. Nulls equal each other."""
     repeated = df.groupBy(key).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
     return salted_join(df, repeated, key, nulls_match=True)
 
@@ -92,7 +92,7 @@ class Gate:
         self._orders = conform(orders, DECLARED["orders"])
 
     def report(self) -> DataFrame:
-        """Every check in order, with its ``failures``; ``stops_run`` marks the first that has any."""
+        """Every check in order, with its ``failures``; ``stops_run`` marks the first with any."""
         rows = F.count("*").alias("rows")
         repeated = F.sum(F.when(F.col("rows") > 1, F.col("rows")))
         by_id = self._customers.groupBy("customer_id").agg(

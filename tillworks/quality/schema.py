@@ -20,7 +20,7 @@ def schema_violations(df: DataFrame, expected: StructType) -> DataFrame:
 
 
 def text_schema_violations(text: DataFrame, expected: StructType) -> DataFrame:
-    """The same for a CSV read as text: a type is wrong if any value that is there does not convert."""
+    """The same for a CSV read as text: a type is wrong if any given value does not convert."""
 
     def actual_type(field: StructField) -> Column:
         if field.name not in text.columns:

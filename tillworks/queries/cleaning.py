@@ -26,7 +26,7 @@ CLEAN_CUSTOMERS_SQL = f"SELECT * FROM {sql.CLEAN_CUSTOMERS}"
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders that have an id and a total, with a parsed time, guests as customer 0 and no copies."""
+    """Orders with an id and a total: the time parsed, guests as customer 0 and no exact copies."""
     return cleaned(spark, data_dir, "orders")
 
 
@@ -105,7 +105,8 @@ def sales_kpi_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         total = F.sum(F.col(amount).cast("decimal(38,2)")).cast("double")
         totals[name] = df.agg(F.count("*").alias("row_count"), total.alias("total"))
     for name, value in result.kpis.items():
-        totals[name] = constant_rows(spark, [record(row_count=1, total=F.lit(value).cast("double"))])
+        kpi = record(row_count=1, total=F.lit(value).cast("double"))
+        totals[name] = constant_rows(spark, [kpi])
     return union_labelled("report", totals)
 
 

@@ -63,7 +63,7 @@ WHERE device IS NOT NULL
 def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions through view, cart, checkout and purchase in time order, per device."""
     return journeys.conversion_funnel(
-        repaired(spark, data_dir, "events"), raw(spark, data_dir, "sessions")
+        raw(spark, data_dir, "events"), raw(spark, data_dir, "sessions")
     )
 
 
@@ -95,12 +95,12 @@ GROUP BY device
 
 def product_browse_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product pages scored by how browsing flows into them from other product pages."""
-    return journeys.product_browse_rank(repaired(spark, data_dir, "events"))
+    return journeys.product_browse_rank(raw(spark, data_dir, "events"))
 
 
 def approx_session_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated sessions per day, per month and overall, from stored daily sketches."""
-    sketches = clickstream.daily_session_sketches(repaired(spark, data_dir, "events"))
+    sketches = clickstream.daily_session_sketches(raw(spark, data_dir, "events"))
     stored = write_parquet(sketches, scratch_folder(spark, "session-sketches"))
     return clickstream.estimate_sessions(stored)
 

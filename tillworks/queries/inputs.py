@@ -22,7 +22,7 @@ def raw_tables(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, Da
 
 
 def repaired(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A cleaned extract that still has its copies, for reports that need no shuffle to ignore them."""
+    """A cleaned extract with its copies, which spares a shuffle where they do not matter."""
     return RECIPES[table].repair(raw(spark, data_dir, table))
 
 
@@ -41,10 +41,15 @@ def new_catalog(spark: SparkSession) -> Catalog:
     return Catalog(spark, scratch_folder(spark, "warehouse"), database="tillworks_queries")
 
 
-def new_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
-    """An empty, lenient warehouse over ``tables`` (by default all four), named ``raw_<table>``."""
+def name_sources(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, str]:
+    """Publish extracts (by default the warehouse's four) as views, and return the name of each."""
     extracts = raw_tables(spark, data_dir, *(tables or SOURCES))
-    for table, df in extracts.items():
-        publish_view(df, f"raw_{table}")
-    sources = {table: f"raw_{table}" for table in extracts}
-    return Warehouse(new_catalog(spark), sources, strict=False)
+    names = {table: f"raw_{table}" for table in extracts}
+    for table, name in names.items():
+        publish_view(extracts[table], name)
+    return names
+
+
+def new_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
+    """An empty, lenient warehouse over the extracts."""
+    return Warehouse(new_catalog(spark), name_sources(spark, data_dir, *tables), strict=False)

@@ -120,7 +120,8 @@ WITH RECURSIVE contents AS (
     WHERE order_id IS NOT NULL AND product_id IS NOT NULL
 ),
 members AS (
-    SELECT *, count(*) OVER (PARTITION BY product_id) AS n, count(DISTINCT order_id) OVER () AS total
+    SELECT *, count(*) OVER (PARTITION BY product_id) AS n,
+        count(DISTINCT order_id) OVER () AS total
     FROM contents QUALIFY n >= 5 AND n * 10000 >= total
 ),
 occurrences(order_id, ids, expected, baskets, total) AS (
@@ -172,7 +173,7 @@ FROM held LEFT JOIN sold USING (product_id)
 def delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery speed and support contacts per month of ordering."""
     return fulfilment.delivery_times(
-        staged(spark, data_dir, "orders"),
+        raw(spark, data_dir, "orders"),
         raw(spark, data_dir, "shipments"),
         raw(spark, data_dir, "tickets"),
     )

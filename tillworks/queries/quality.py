@@ -136,12 +136,14 @@ _GATE_OFFENDERS = {
 }
 
 _GATE_COUNTS = sql.union_all(
-    f"SELECT {place} AS check_order, '{name}' AS check_name, count(*) AS failures FROM ({offenders})"
+    f"""SELECT {place} AS check_order, '{name}' AS check_name, count(*) AS failures
+    FROM ({offenders})"""
     for place, (name, offenders) in enumerate(_GATE_OFFENDERS.items(), start=1)
 )
 
 RAW_VALIDATION_GATE_SQL = f"""
-SELECT *, check_order IS NOT DISTINCT FROM min(check_order) FILTER (failures > 0) OVER () AS stops_run
+SELECT *,
+    check_order IS NOT DISTINCT FROM min(check_order) FILTER (failures > 0) OVER () AS stops_run
 FROM ({_GATE_COUNTS})
 """
 
@@ -187,6 +189,27 @@ RELATIONSHIP_VIOLATIONS_SQL = sql.union_all(
 )
 
 
+def orphan_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole order lines whose order or product is unknown, once per missing parent."""
+    tables = raw_tables(spark, data_dir, "order_items", "orders", "products")
+    orphans = {
+        parent: checks.check_relationship(tables[child], column, tables[parent])
+        for child, column, parent in _FOREIGN_KEYS
+        if child == "order_items"
+    }
+    return union_labelled("missing_from", orphans)
+
+
+ORPHAN_ORDER_LINES_SQL = sql.union_all(
+    f"""
+    SELECT '{parent}' AS missing_from, * FROM shop_{child} ANTI JOIN shop_{parent} USING ({column})
+    WHERE {column} IS NOT NULL
+    """
+    for child, column, parent in _FOREIGN_KEYS
+    if child == "order_items"
+)
+
+
 def order_line_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines that fail a not-null or range check, once per check, with the price in cents."""
     lines = _declared(spark, data_dir, "order_items")
@@ -232,6 +255,21 @@ SOURCE_FRESHNESS_SQL = sql.union_all(
 )
 
 
+def order_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after they are placed orders are loaded, for choosing a lookback."""
+    return freshness.order_lateness(raw(spark, data_dir, "orders"))
+
+
+ORDER_LATENESS_SQL = f"""
+SELECT *,
+    100 * sum(order_rows) OVER (ORDER BY days_late) / sum(order_rows) OVER () AS loaded_pct
+FROM (
+    SELECT CAST(date_diff('day', order_time::DATE, ingestion_timestamp::DATE) AS INT) AS days_late,
+        count(*) AS order_rows, CAST({sql.SALES} AS DOUBLE) AS sales
+    FROM {sql.TIMED_ORDERS} WHERE order_time IS NOT NULL GROUP BY 1)
+"""
+
+
 def _check_design(spark: SparkSession, data_dir: str, table: str, *parents: str) -> DataFrame:
     tables = raw_tables(spark, data_dir, table, *parents)
     return checks.count_failures(tables[table], TABLE_DESIGNS[table], tables)
@@ -267,7 +305,7 @@ INVENTORY_DESIGN_CHECK_SQL = sql.check_counts(
 
 
 def tickets_design_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tickets against their design: keys, a required customer, an optional order, statuses, lengths."""
+    """Tickets against their design: keys, customer, optional order, statuses and lengths."""
     return _check_design(spark, data_dir, "tickets", "customers", "orders")
 
 

@@ -127,6 +127,6 @@ CLEAN_TABLES = {
     "sessions": CLEAN_SESSIONS,
 }
 
-SESSION_DEVICES = "(SELECT session_id, min(device) AS device FROM shop_sessions GROUP BY session_id)"
+SESSION_DEVICES = "(SELECT session_id, min(device) AS device FROM shop_sessions GROUP BY 1)"
 
 SALES = f"sum({money('total_usd')})"

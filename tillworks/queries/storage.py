@@ -8,6 +8,7 @@ from tillworks.analytics.sales import total_cents
 from tillworks.functions.money import dollars
 from tillworks.functions.times import Moment
 from tillworks.operators.cleaning import parse_timestamps
+from tillworks.operators.frames import union_labelled
 from tillworks.plans import clean_layer
 from tillworks.plans.csv_intake import DROP_SCHEMAS, Intake, ingest_drops
 from tillworks.queries import sql_parts as sql
@@ -24,7 +25,7 @@ def _timed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_month_partitioned(
     spark: SparkSession, data_dir: str, since: Moment = "2025-01-01"
 ) -> DataFrame:
-    """Store orders by month; give each month's rows and sales, and what a read ``since`` fetches."""
+    """Store orders by month; give each month's rows and sales, and what a dated read fetches."""
     path = scratch_folder(spark, "orders-by-month")
     stored = layouts.write_time_partitioned(_timed_orders(spark, data_dir), path, "order_time")
     fetched = layouts.read_time_range(spark, path, "order_time", since, schema=stored.schema)
@@ -48,7 +49,7 @@ FROM {sql.TIMED_ORDERS} GROUP BY 1
 def orders_clustered_by_customer(
     spark: SparkSession, data_dir: str, since: Moment = "2025-01-01"
 ) -> DataFrame:
-    """Store orders by customer and time, then take each account's revenue ``since`` from that table."""
+    """Store orders by customer and time, then take each account's recent revenue from there."""
     catalog, table, buckets = new_catalog(spark), "orders_by_customer", shuffle_partitions(spark)
     layouts.write_clustered(
         _timed_orders(spark, data_dir), catalog, table, "customer_id", "order_time", buckets
@@ -86,6 +87,12 @@ def csv_ingest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest(spark, data_dir, "customers").accepted
 
 
+def csv_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records set aside for having more fields than their header, with file and number."""
+    rejected = {dataset: _ingest(spark, data_dir, dataset).rejected for dataset in DROP_SCHEMAS}
+    return union_labelled("dataset", rejected)
+
+
 def csv_schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing columns and wrongly typed values of each dropped file."""
     return csv_drops.schema_violations(raw(spark, data_dir, "csv_files"), DROP_SCHEMAS)

@@ -125,7 +125,9 @@ INTERMEDIATE_CHECK_SUITE_SQL = _suite_sql(
     int_category_revenue=dict(not_null="category total_sales"),
     int_consecutive_month_customers=dict(_CUSTOMER_KEY, not_null="customer_id"),
     int_customer_revenue=dict(
-        _CUSTOMER_KEY, not_null="customer_id total_revenue", accepted_range={"total_revenue": ">= 0"}
+        _CUSTOMER_KEY,
+        not_null="customer_id total_revenue",
+        accepted_range={"total_revenue": ">= 0"},
     ),
     int_monthly_sales=_MONTHLY_TOTALS,
     int_products_never_ordered=dict(
@@ -167,7 +169,8 @@ SELECT model,
         ELSE 'table' END AS materialized,
     row_count, CAST(sum(failures) AS BIGINT) AS failures
 FROM ({_ROW_COUNTS})
-JOIN ({sql.union_all([STAGING_CHECK_SUITE_SQL, INTERMEDIATE_CHECK_SUITE_SQL, MART_CHECK_SUITE_SQL])})
+JOIN (
+    {sql.union_all([STAGING_CHECK_SUITE_SQL, INTERMEDIATE_CHECK_SUITE_SQL, MART_CHECK_SUITE_SQL])})
     USING (model)
 GROUP BY model, row_count
 """

@@ -3,6 +3,9 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
+
+from tillworks.sources import files
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
@@ -25,8 +28,8 @@ class Catalog:
     database: str = "tillworks"
 
     def path(self, table: str) -> str:
-        """The folder of a table."""
-        return f"{self.location}/{table}"
+        """The folder of a table. Spark would resolve a relative one against its own warehouse."""
+        return files.absolute(self.spark, f"{self.location}/{table}")
 
     def name(self, table: str) -> str:
         """The name of a table for SQL."""
@@ -42,5 +45,18 @@ class Catalog:
         writer.saveAsTable(self.name(table), "parquet", "overwrite", path=self.path(table))
         return read_table(self.spark, self.name(table))
 
+    def register(self, table: str, path: str, schema: StructType, partition_by: str) -> DataFrame:
+        """Name partitioned Parquet that a job maintains itself; call again when it adds folders."""
+        self._create_database()
+        name = self.name(table)
+        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
+        self.spark.sql(
+            f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) USING parquet"
+            f" PARTITIONED BY ({partition_by}) LOCATION :path",
+            {"name": name, "path": path},
+        )
+        self.spark.catalog.recoverPartitions(name)
+        return read_table(self.spark, name)
+
     def _create_database(self) -> None:
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [self.database])

@@ -5,7 +5,7 @@ For many small files whose headers differ, see ``csv_drops``.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
@@ -15,7 +15,10 @@ from tillworks.functions.fields import (
     convert_exported,
     narrowest_type,
     null_if_missing,
+    split_fields,
+    unquote,
 )
+from tillworks.sources.csv_splits import read_records
 from tillworks.sources.files import data_files
 
 # RFC 4180: a quote is doubled, a backslash is ordinary, and white space belongs to the field.
@@ -34,7 +37,7 @@ _SPLIT_FILES_ABOVE_BYTES = 256 * 1024 * 1024
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replace an uncompressed export with headers. Null is an empty field and empty text is ``""``."""
+    """Replace an uncompressed export with headers. Null is an empty field; empty text is quoted."""
     # The writer's own format for times would cut them to milliseconds.
     times = [name for name, kind in df.dtypes if kind == "timestamp_ntz"]
     text = df.withColumns({name: column_named(name).cast("string") for name in times})
@@ -63,13 +66,17 @@ def read_csv_text(
     A file with another header, or a record with the wrong number of fields, fails the read, since
     its values would land in the wrong columns.
     """
-    text = spark.read.options(
-        **_DIALECT,
-        multiLine=not _should_split(spark, path, split_above_bytes),
-        nullValue=_UNUSED_NULL_MARKER,
-        enforceSchema=False,
-        mode="FAILFAST",
-    ).csv(path)
+    reader = spark.read.options(
+        **_DIALECT, nullValue=_UNUSED_NULL_MARKER, enforceSchema=False, mode="FAILFAST"
+    )
+    # This reader allows line breaks in fields, but takes one task per file.
+    text = reader.csv(path, multiLine=True)
+    if not data_files(spark, path).where(F.col("length") > split_above_bytes).isEmpty():
+        records = read_records(spark, path)
+        if records is None:
+            text = reader.csv(path, multiLine=False)
+        else:
+            text = _as_columns(records, text.columns)
     return text.select(
         *(null_if_missing(column_named(name), missing_tokens).alias(name) for name in text.columns)
     )
@@ -82,7 +89,7 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """
     present = {field.name: field.dataType for field in df.schema}
 
-    def typed(field: StructField):
+    def typed(field: StructField) -> Column:
         if field.name not in present:
             return F.lit(None).cast(field.dataType)
         if isinstance(present[field.name], StringType):
@@ -104,9 +111,16 @@ def infer_schema(text: DataFrame) -> StructType:
     return StructType([StructField(name, kind) for name, kind in zip(text.columns, types)])
 
 
-def _should_split(spark: SparkSession, path: str, above_bytes: int) -> bool:
-    """Whether a file is too large for one task and can safely be cut at any line break."""
-    if data_files(spark, path).where(F.col("length") > above_bytes).isEmpty():
-        return False
-    quotes = F.regexp_count("value", F.lit('"'))
-    return spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+def _as_columns(records: DataFrame, names: list[str]) -> DataFrame:
+    """Split the output of ``read_records`` by the same rules as Spark's reader follows above."""
+    fields = F.col("fields")
+    sound = F.when(F.col("is_header"), F.transform(fields, unquote) == F.lit(names)).otherwise(
+        (F.size(fields) == len(names)) & (F.array_join(fields, ",") == F.col("record"))
+    )
+    complaint = F.raise_error(F.concat(F.lit("Malformed CSV record or header: "), "record"))
+    return (
+        records.withColumn("fields", F.explode(F.array(split_fields(F.col("record")))))
+        .where(F.when(sound, ~F.col("is_header")).otherwise(complaint))
+        .select(*(unquote(F.nullif(fields[i], F.lit(""))) for i in range(len(names))))
+        .toDF(*names)
+    )

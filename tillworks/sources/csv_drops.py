@@ -1,8 +1,8 @@
 """CSV files as franchise stores drop them: many, small, and each with a header of its own.
 
 Spark's CSV reader applies one header to every file, so these are taken from a DataFrame with one
-row per file (``file_id``, ``dataset``, ``content``) and bound to their own headers row by row. It
-all runs in the scanning task, without a shuffle.
+row per file (``file_id``, ``dataset``, ``content``) and bound to their own headers. A file is
+cut into chunks of records first, so that the costly work on the fields of a large one is shared.
 """
 
 from collections.abc import Mapping
@@ -11,14 +11,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tillworks.functions.fields import convert_plain, narrowest_type, null_if_missing
+from tillworks.functions.fields import (
+    convert_plain,
+    narrowest_type,
+    null_if_missing,
+    split_fields,
+    split_records,
+    unquote,
+)
 from tillworks.operators.frames import record, rows_of, union_all
+from tillworks.session import shuffle_partitions
 
-# A field is an optional quoted part, which may hold commas, line breaks and doubled quotes, and
-# then anything up to a comma or a line end. Possessive repeats keep the match linear.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-_BYTE_ORDER_MARK = r"\A\uFEFF"
+_CHUNK_RECORDS = 1_000
 
 
 def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +39,7 @@ def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_records(files: DataFrame, schema: StructType) -> DataFrame:
-    """One row per record: ``file_id``, ``record_number``, the columns of ``schema`` and ``rejected``.
+    """Per record: ``file_id``, ``record_number``, the columns of ``schema`` and ``rejected``.
 
     Columns bind by exact header name. Absent columns, missing trailing fields, missing-value tokens
     and fields that do not convert are null. A record with more fields than its header cannot be
@@ -52,7 +56,7 @@ def parse_records(files: DataFrame, schema: StructType) -> DataFrame:
 
 
 def schema_violations(files: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
-    """Per file and expected column: a ``missing_column``, or a ``wrong_type`` and its bad values."""
+    """Per file and expected column: a ``missing_column``, or a ``wrong_type`` and how often."""
     return union_all(
         _violations(files.where(F.col("dataset") == dataset), schema)
         for dataset, schema in schemas.items()
@@ -66,9 +70,12 @@ def inferred_types(files: DataFrame) -> DataFrame:
         F.array_distinct(header),
         lambda name: record(column_name=name, place=_place(header, name)),
     )
-    cells = _records(files, places).select("file_id", "dataset", "fields", F.inline("binding"))
+    # For a plain ``inline``, the optimizer would add a filter that parses every file once more.
     return (
-        cells.withColumn("value", _value_at(F.col("place")))
+        _records(files, places)
+        .select("file_id", "dataset", "fields", F.inline_outer("binding"))
+        .where(F.col("column_name").isNotNull())
+        .withColumn("value", _value_at(F.col("place")))
         .groupBy("file_id", "dataset", "column_name")
         .agg(narrowest_type(F.col("value")).alias("inferred_type"))
     )
@@ -127,30 +134,32 @@ def _records(files: DataFrame, binding: Column) -> DataFrame:
     ``binding`` is computed from the file's ``header`` once. ``fields`` is null when the record has
     too many, and ``rejected`` is then its text.
     """
-    text = F.regexp_replace("content", _BYTE_ORDER_MARK, "")
-    lines = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), "")
-    table = F.transform(
-        lines, lambda line: F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
-    )
-    fits = F.size("fields") <= F.col("width")
-    return (
-        files.select("file_id", "dataset", table.alias("table"))
-        .withColumn("header", F.transform(F.get("table", 0), _unquote))
-        .withColumns({"binding": binding, "width": F.size("header")})
+    starts = F.sequence(F.lit(1), F.greatest(F.size("lines") - 1, F.lit(1)), F.lit(_CHUNK_RECORDS))
+    chunks = (
+        files.withColumn("lines", split_records(F.col("content")))
+        .withColumn("start", F.explode(starts))
         .select(
             "file_id",
             "dataset",
-            "binding",
-            "width",
-            F.posexplode_outer(F.slice("table", 2, F.size("table"))).alias("offset", "fields"),
+            "start",
+            F.get("lines", 0).alias("header"),
+            F.slice("lines", F.col("start") + 1, _CHUNK_RECORDS).alias("lines"),
         )
+        .repartition(shuffle_partitions(files.sparkSession), "file_id", "start")
+    )
+    fits = F.size("fields") <= F.size("header")
+    return (
+        chunks.withColumn("header", F.transform(split_fields(F.col("header")), unquote))
+        .withColumn("binding", binding)
+        .select("*", F.posexplode_outer("lines").alias("offset", "line"))
+        .withColumn("fields", split_fields(F.col("line")))
         .select(
             "file_id",
             "dataset",
             "binding",
-            (F.col("offset") + 1).alias("record_number"),
+            (F.col("start") + F.col("offset")).alias("record_number"),
             F.when(fits, F.col("fields")).alias("fields"),
-            F.when(~fits, F.array_join("fields", ",")).alias("rejected"),
+            F.when(~fits, F.col("line")).alias("rejected"),
         )
     )
 
@@ -161,10 +170,4 @@ def _place(header: Column, name: Column) -> Column:
 
 
 def _value_at(place: Column) -> Column:
-    return null_if_missing(_unquote(F.try_element_at("fields", place)))
-
-
-def _unquote(field: Column) -> Column:
-    inside = F.substring(field, 2, F.length(field) - 2)
-    quoted = field.startswith('"') & field.endswith('"') & (field != '"')
-    return F.when(quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    return null_if_missing(unquote(F.try_element_at("fields", place)))

@@ -1,0 +1,67 @@
+"""Read a CSV file that is too large for one task, although its quoted fields hold line breaks.
+
+Spark's reader either cuts a file at any line break or gives all of it to one task. But a line break
+ends a record exactly when an even number of quotes come before it, and that can be counted in
+parallel.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tillworks.workspace import materialize
+
+# The line-by-line reader takes a lone carriage return for a line end, and drops a NUL.
+_MISREAD_BY_LINE = r"\r(?!\z)|\x00"
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame | None:
+    """The text of every ``record``, and whether it ``is_header``.
+
+    Returns ``None`` when each line is a record that Spark's faster line-by-line reader can take.
+    """
+    flips = F.regexp_count("value", F.lit('"')) % 2
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        flips.alias("flips"),
+        "value",
+    )
+    is_awkward = (F.col("flips") == 1) | F.col("value").rlike(_MISREAD_BY_LINE)
+    splits = materialize(
+        lines.groupBy("file", "split").agg(
+            F.sum("flips").alias("flips"), F.bool_or(is_awkward).alias("is_awkward")
+        )
+    )
+    if splits.where("is_awkward").isEmpty():
+        return None
+
+    in_file = Window.partitionBy("file").orderBy("split")
+    in_split = Window.partitionBy("file", "split").orderBy("place")
+    starts = splits.select(
+        "file", "split", (F.sum("flips").over(in_file) - F.col("flips")).alias("at_start")
+    )
+    counted = lines.join(starts, ["file", "split"]).withColumns(
+        {
+            "earlier": F.col("at_start") + F.sum("flips").over(in_split) - F.col("flips"),
+            "is_header": (F.col("split") == 0) & (F.row_number().over(in_split) == 1),
+        }
+    )
+    is_whole = (F.col("flips") == 0) & (F.col("earlier") % 2 == 0)
+    # A record that spans lines flips twice, on its first line and on its last.
+    pieces = F.array_sort(F.collect_list(F.struct("split", "place", "value")))
+    joined = (
+        counted.where(~is_whole)
+        .groupBy("file", F.floor(F.col("earlier") / 2))
+        .agg(
+            F.array_join(pieces["value"], "\n").alias("value"),
+            F.bool_or("is_header").alias("is_header"),
+        )
+    )
+    return (
+        counted.where(is_whole)
+        .select("value", "is_header")
+        .unionByName(joined.select("value", "is_header"))
+        .select(F.regexp_replace("value", r"\r\z", "").alias("record"), "is_header")
+        .where(F.col("is_header") | (F.col("record") != ""))
+    )

@@ -14,6 +14,12 @@ def data_files(spark: SparkSession, *paths: str) -> DataFrame:
     return reader.load(list(paths)).drop("content")
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with the scheme of its file system."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _resolve(spark, path)

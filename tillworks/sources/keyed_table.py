@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from tillworks.operators.upsert import upsert_by_key
 from tillworks.sources import files
+from tillworks.sources.catalog import Catalog
 from tillworks.sources.parquet import replace_partitions, write_parquet
 from tillworks.sources.sharding import SHARD, ShardedDataset
 
@@ -27,6 +28,11 @@ class KeyedTable(ShardedDataset):
             raise RuntimeError(f"{self.path} is being written, or its last write has to be rerun.")
         return self._read("current", None).drop(SHARD)
 
+    def register(self, catalog: Catalog, name: str) -> DataFrame:
+        """Make the table as it now stands available to SQL, and return it through that name."""
+        schema = self._read("current", shards=()).schema
+        return catalog.register(name, f"{self.path}/current", schema, SHARD).drop(SHARD)
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self.recover()
@@ -34,7 +40,8 @@ class KeyedTable(ShardedDataset):
 
     def upsert(self, updates: DataFrame) -> None:
         """Replace all rows of each key in ``updates``, add its new keys and keep the rest."""
-        self.rewrite(self.shards_of(updates), lambda stored: upsert_by_key(stored, updates, self.key))
+        shards = self.shards_of(updates)
+        self.rewrite(shards, lambda stored: upsert_by_key(stored, updates, self.key))
 
     def rewrite(
         self,

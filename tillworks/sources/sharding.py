@@ -1,4 +1,4 @@
-"""Parquet partitions ("shards") that follow from a key, so that a change needs only some of them."""
+"""Parquet partitions ("shards") that follow from a key, so that a change needs only a few."""
 
 from collections.abc import Container
 from dataclasses import dataclass
@@ -67,13 +67,13 @@ class ShardedDataset:
         return F.coalesce(number, F.lit(_NULL_KEY_SHARD)).cast("bigint").alias(SHARD)
 
     def shards_of(self, rows: DataFrame) -> set[int]:
-        """The shards that ``rows`` fall in. Their number is bounded by the sharding or the calendar."""
+        """The shards that ``rows`` fall in. The sharding or the calendar bounds their number."""
         return {row[SHARD] for row in rows.select(self.shard()).distinct().collect()}
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Sorted by key, with one file for a small shard and many tasks for a large one."""
+        """``rows`` laid out to give one file for a small shard and many tasks for a large one."""
         sharded = rows.to(self.schema).select("*", self.shard())
-        return sharded.hint("rebalance", SHARD).sortWithinPartitions(SHARD, self.key)
+        return sharded if isinstance(self.sharding, OneShard) else sharded.hint("rebalance", SHARD)
 
     def _read(self, folder: str, shards: Container[int] | None, *partitions: str) -> DataFrame:
         """Read some or all shards. The files of the others are not even listed."""
@@ -81,7 +81,8 @@ class ShardedDataset:
         wanted = [
             f"{root}/{name}"
             for name in files.children(self.spark, root)
-            if name.startswith(f"{SHARD}=") and (shards is None or int(name.split("=")[1]) in shards)
+            if name.startswith(f"{SHARD}=")
+            if shards is None or int(name.removeprefix(f"{SHARD}=")) in shards
         ]
         columns = [StructField(name, LongType()) for name in (SHARD, *partitions)]
         schema = StructType([*self.schema, *columns])

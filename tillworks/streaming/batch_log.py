@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillworks.sources.parquet import replace_partitions
 from tillworks.sources.sharding import SHARD, ShardedDataset
-from tillworks.workspace import cached
 
 BATCH = "batch"
 
@@ -35,13 +34,24 @@ class BatchLog(ShardedDataset):
 
     def append_unseen(self, rows: DataFrame, batch_id: int) -> set[int]:
         """Store one copy of each row that no earlier batch had; return the shards looked at."""
-        whole_row = F.struct(*self.schema.names).alias("row")
-        with cached(rows.select(*self.schema.names).distinct()) as distinct:
-            shards = self.shards_of(distinct)
-            offered = distinct.select(whole_row)
-            # Going through the matches lets a small batch be broadcast, and the log stay unshuffled.
-            seen = self.added_before(batch_id, shards).select(whole_row).join(offered, "row", "semi")
-            self.append(offered.join(seen, "row", "anti").select("row.*"), batch_id)
+        columns = self.schema.names
+        shards = self.shards_of(rows)
+        # Hashes are small enough to be broadcast, which leaves the log unshuffled. They only pick
+        # the candidates; whole rows are compared below.
+        row_hash = F.xxhash64(*columns).alias("_hash")
+        candidates = (
+            self.added_before(batch_id, shards)
+            .select("*", row_hash)
+            .join(rows.select(row_hash).distinct(), "_hash", "semi")
+        )
+        unseen = (
+            rows.select(*columns, F.lit(False).alias("_seen"))
+            .unionByName(candidates.select(*columns, F.lit(True).alias("_seen")))
+            .groupBy(*columns)
+            .agg(F.bool_or("_seen").alias("_seen"))
+            .where(~F.col("_seen"))
+        )
+        self.append(unseen, batch_id)
         return shards
 
     def _batches(self, shards: Container[int] | None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Streaming jobs on the clickstream. ``sharding`` trades the files per batch against the rows reread."""
+"""Streaming jobs on the clickstream."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,8 +6,9 @@ from pyspark.sql.types import StructType
 
 from tillworks.analytics.clickstream import PAGE_VIEW
 from tillworks.functions.times import hour_start
-from tillworks.operators.cleaning import RECIPES, drop_missing
+from tillworks.operators.cleaning import RECIPES, dated_rows
 from tillworks.operators.ordering import top_per_group
+from tillworks.operators.skew import splittable
 from tillworks.sources.keyed_table import KeyedTable
 from tillworks.sources.sharding import Days
 from tillworks.streaming.batch_log import BatchLog
@@ -17,7 +18,9 @@ from tillworks.streaming.job import StreamJob
 class CleanEvents(StreamJob):
     """Cleans events and stores each once, however far apart its copies and retries arrive."""
 
-    def __init__(self, spark: SparkSession, folder: str, sharding: Days = Days(7)):
+    tables = ("events",)
+
+    def __init__(self, spark: SparkSession, folder: str, sharding: Days = Days()):
         super().__init__(spark, folder)
         # Without the load time, which is all that a retry differs in.
         schema = StructType.fromDDL(
@@ -34,9 +37,15 @@ class CleanEvents(StreamJob):
 
 
 class HourlyTopProducts(StreamJob):
-    """Keeps the ``n`` products with the most distinct page views of each clock hour."""
+    """Keeps the ``n`` products with the most distinct page views of each clock hour.
+
+    Counts only ever rise, so an hour's new leaders are among its stored leaders and the products
+    that the batch added views to. Only those are counted again.
+    """
+
+    tables = ("events",)
 
-    def __init__(self, spark: SparkSession, folder: str, n: int = 10, sharding: Days = Days(7)):
+    def __init__(self, spark: SparkSession, folder: str, n: int = 10, sharding: Days = Days()):
         super().__init__(spark, folder)
         self.n = n
         views = StructType.fromDDL("hour_start timestamp_ntz, product_id bigint, event_id bigint")
@@ -48,23 +57,30 @@ class HourlyTopProducts(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         views = (
-            drop_missing(RECIPES["events"].repair(batch), ["event_id", "timestamp"])
-            .where(F.col("event_type") == PAGE_VIEW)
+            RECIPES["events"]
+            .repair(dated_rows(batch, "timestamp"))
+            .where(F.col("event_id").isNotNull() & (F.col("event_type") == PAGE_VIEW))
             .withColumn("hour_start", hour_start("timestamp"))
         )
         shards = self.views.append_unseen(views, batch_id)
-        hours = self.views.added_by(batch_id, shards).select("hour_start").distinct()
-        counts = (
+        entry = ["hour_start", "product_id"]
+        risen = self.views.added_by(batch_id, shards).select(*entry).distinct()
+        recounted = (
             self.views.read(shards)
-            .join(hours, "hour_start", "semi")
-            .groupBy("hour_start", "product_id")
-            .agg(F.count("*").alias("views"))
-        )
-        order = [F.desc("views"), F.asc("product_id")]
-        revised = top_per_group(counts, ["hour_start"], order, self.n, "view_rank")
-        self.top.rewrite(
-            shards, lambda stored: stored.join(hours, "hour_start", "anti").unionByName(revised)
+            .join(splittable(risen), entry, "semi")
+            .select(*entry, F.lit(1).alias("new_views"))
         )
 
+        def revise(stored: DataFrame) -> DataFrame:
+            contenders = (
+                recounted.unionByName(stored, allowMissingColumns=True)
+                .groupBy(*entry)
+                .agg(F.coalesce(F.sum("new_views"), F.max("views")).alias("views"))
+            )
+            order = [F.desc("views"), F.asc("product_id")]
+            return top_per_group(contenders, ["hour_start"], order, self.n, "view_rank")
+
+        self.top.rewrite(shards, revise)
+
     def read(self) -> DataFrame:
         return self.top.read()

@@ -25,23 +25,35 @@ class StreamJob(ABC):
     more under the same id, so ``process`` has to be safe to repeat.
     """
 
+    # The raw tables that the job reads as streams.
+    tables: tuple[str, ...]
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Process a batch every ``interval``, or by default all that is there and then stop."""
+    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Run on one stream per entry of ``tables``.
+
+        With an ``interval`` the job keeps running; by default it stops once it has caught up.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(self.process)
+            self.combine(*streams)
+            .writeStream.foreachBatch(self.process)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
         )
 
+    def combine(self, *streams: DataFrame) -> DataFrame:
+        """The one stream whose batches ``process`` gets."""
+        (stream,) = streams
+        return stream
+
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Take one batch of raw rows into the stored result."""
+        """Take one batch into the stored result."""
 
     @abstractmethod
     def read(self) -> DataFrame:

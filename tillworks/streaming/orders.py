@@ -38,6 +38,8 @@ class OrderQuarantine(StreamJob):
     ``customers`` is read once, when the job is made.
     """
 
+    tables = ("orders",)
+
     def __init__(self, spark: SparkSession, folder: str, customers: DataFrame):
         super().__init__(spark, folder)
         self.known_ids = spill(customers.select("customer_id").distinct())
@@ -75,7 +77,9 @@ class DailySales(StreamJob):
     Copies share their load time, so they are looked for only among orders loaded around it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, sharding: Days = Days(32)):
+    tables = ("orders",)
+
+    def __init__(self, spark: SparkSession, folder: str, sharding: Days = Days()):
         super().__init__(spark, folder)
         day = StructType.fromDDL(
             "sales_date date, order_count bigint, daily_sales double, rolling_7day_avg double,"
@@ -111,12 +115,15 @@ class DailySales(StreamJob):
 class CurrentOrders(StreamJob):
     """Keeps the most recently loaded version of every order, even if an older one arrives later."""
 
+    tables = ("orders",)
+
     def __init__(self, spark: SparkSession, folder: str, sharding: IdBlocks = IdBlocks()):
         super().__init__(spark, folder)
         self.orders = KeyedTable(spark, f"{folder}/orders", _TIMED_ORDER, "order_id", sharding)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        versions = parse_timestamps(nans_to_nulls(drop_missing(batch, ["order_id"])), ["order_time"])
+        keyed = drop_missing(batch, ["order_id"])
+        versions = parse_timestamps(nans_to_nulls(keyed), ["order_time"])
         self.orders.rewrite(
             self.orders.shards_of(versions),
             lambda stored: latest_per_key(stored.unionByName(versions), "order_id", LOADED_AT),
@@ -129,10 +136,12 @@ class CurrentOrders(StreamJob):
 class EnrichedOrderLines(StreamJob):
     """Pairs each line with the rows of its order that were loaded within ``tolerance`` of it.
 
-    Start it on ``arrivals(orders, items)``. A pair is written by the batch that brings its second
-    half. A join on watermarks would lose the pairs of a file that turns up late; this one does not.
+    A pair is written by the batch that brings its second half. A join on watermarks would lose the
+    pairs of a file that turns up late; this one does not.
     """
 
+    tables = ("orders", "order_items")
+
     _HEADER = ("order_id", "customer_id", "order_time")
     _LINE = ("order_id", "product_id", "quantity", "unit_price_usd")
 
@@ -141,7 +150,7 @@ class EnrichedOrderLines(StreamJob):
         spark: SparkSession,
         folder: str,
         tolerance: timedelta = timedelta(hours=72),
-        sharding: Days = Days(32),
+        sharding: Days = Days(),
     ):
         super().__init__(spark, folder)
         self.tolerance = tolerance
@@ -155,13 +164,12 @@ class EnrichedOrderLines(StreamJob):
             spark, f"{folder}/pairs", StructType.fromDDL(pair), "order_id", OneShard()
         )
 
-    @classmethod
-    def arrivals(cls, orders: DataFrame, items: DataFrame) -> DataFrame:
-        """The two raw streams as one, so that a single checkpoint tracks both."""
+    def combine(self, *streams: DataFrame) -> DataFrame:
+        orders, items = streams
         headers = parse_timestamps(orders, ["order_time"]).select(
-            *cls._HEADER, LOADED_AT, F.lit(False).alias("is_line")
+            *self._HEADER, LOADED_AT, F.lit(False).alias("is_line")
         )
-        lines = nans_to_nulls(items).select(*cls._LINE, LOADED_AT, F.lit(True).alias("is_line"))
+        lines = nans_to_nulls(items).select(*self._LINE, LOADED_AT, F.lit(True).alias("is_line"))
         return drop_missing(headers.unionByName(lines, allowMissingColumns=True), ["order_id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from tillworks.analytics.clickstream import PURCHASE, session_devices
 from tillworks.functions.times import epoch_seconds, time_slot
-from tillworks.operators.cleaning import RECIPES, drop_missing
+from tillworks.operators.cleaning import dated_rows, drop_missing
 from tillworks.sources.keyed_table import KeyedTable
 from tillworks.sources.sharding import IdBlocks
 from tillworks.streaming.batch_log import BatchLog
@@ -26,6 +26,8 @@ class SessionVisits(StreamJob):
     The rare ids seen at several times are listed apart, and their surplus is subtracted.
     """
 
+    tables = ("events",)
+
     def __init__(
         self,
         spark: SparkSession,
@@ -48,7 +50,7 @@ class SessionVisits(StreamJob):
         self.visits = KeyedTable(spark, f"{folder}/visits", visit, "session_id", sharding)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        usable = drop_missing(RECIPES["events"].repair(batch), [*_EVENT, "timestamp"]).select(
+        usable = drop_missing(dated_rows(batch, "timestamp"), [*_EVENT, "event_type"]).select(
             *_EVENT, "timestamp", (F.col("event_type") == PURCHASE).alias("purchased")
         )
         with cached(usable) as events:
@@ -70,13 +72,14 @@ class SessionVisits(StreamJob):
         """Log and return the new sightings. Of an id that now has several, all are listed apart."""
         shards = self.sightings.append_unseen(events, batch_id)
         unseen = self.sightings.added_by(batch_id, shards)
-        related = self.sightings.read(shards).join(unseen.select(*_EVENT).distinct(), _EVENT, "semi")
+        ids = unseen.select(*_EVENT).distinct()
+        related = self.sightings.read(shards).join(ids, _EVENT, "semi")
         several = related.groupBy(*_EVENT).count().where(F.col("count") > 1)
         self.repeats.append(related.join(several, _EVENT, "semi"), batch_id)
         return unseen
 
     def _spans(self, events: DataFrame, unseen: DataFrame) -> DataFrame:
-        """A sighting that is not new can still tell of a purchase, but must not be counted again."""
+        """A sighting that is not new can still tell of a purchase, but is not counted again."""
         news = unseen.withColumns({"purchased": F.lit(False), "sightings": F.lit(1)}).unionByName(
             events.where("purchased").withColumn("sightings", F.lit(0))
         )
@@ -111,7 +114,8 @@ class SessionVisits(StreamJob):
     def _count_events(self, visits: DataFrame, repeats: DataFrame) -> DataFrame:
         """Two visits of a session never share a slot, so a sighting's slot finds its visit."""
         first, last, own = (
-            time_slot(time, self.pause_seconds) for time in ("visit_start", "visit_end", "timestamp")
+            time_slot(time, self.pause_seconds)
+            for time in ("visit_start", "visit_end", "timestamp")
         )
         surplus = (
             visits.select("session_id", "visit", F.explode(F.sequence(first, last)).alias("slot"))
