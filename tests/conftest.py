@@ -50,7 +50,7 @@ def empty_dir(tmp_path_factory):
     return odd_shop.write(tmp_path_factory.mktemp("empty"), no_rows)
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
 def shop_dir(request):
     """Each kind of extract folder in turn."""
     if request.param == "sample":

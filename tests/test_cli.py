@@ -25,6 +25,22 @@ def test_a_query_result_can_be_stored(spark, tmp_path, odd_dir):
     assert spark.read.parquet(str(tmp_path)).count() == 10
 
 
+def test_reports_can_be_rebuilt_from_an_exported_layer(spark, tmp_path, odd_dir, capsys):
+    clean, reports = f"--clean-dir={tmp_path}/clean", f"--report-dir={tmp_path}/reports"
+    assert main(["export-clean", "--data-dir", odd_dir, clean]) == 0
+    assert len(printed(capsys)) == 6
+    assert main(["reports", "--only", "sales", clean, reports]) == 0
+    assert list(printed(capsys)[0]) == ["repeat_customer_rate"]
+    assert len(list((tmp_path / "reports").iterdir())) == 3
+
+
+@pytest.mark.parametrize("command", [["upsert-orders"], ["add-revenue", "--load-id=1"]])
+def test_a_first_load_starts_its_table(spark, tmp_path, odd_dir, command):
+    load = f"--load-dir={odd_dir}/shop_orders.parquet"
+    assert main([*command, load, f"--table-dir={tmp_path}"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/current").count() > 0
+
+
 def test_a_stale_source_fails_the_freshness_command(spark, odd_dir, capsys):
     assert main(["freshness", "--data-dir", odd_dir, "--as-of", "2025-12-25 12:00"]) == 0
     assert {row["status"] for row in printed(capsys)} == {"pass"}

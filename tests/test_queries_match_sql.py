@@ -17,6 +17,21 @@ from tillworks.queries import (
 MODULES = (cleaning, clickstream, customers, products, quality, sales, storage, warehouse)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, shop_dir):
+    """Start the selected comparisons together, since one tiny query leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    statements = {case["query"]: case["statement"] for case in cases}
+
+    def compare(query):
+        assert_matches_sql(query(spark, shop_dir), shop_dir, statements[query])
+
+    # The warehouse queries replace the same tables, so they take turns.
+    with ThreadPoolExecutor(3) as together, ThreadPoolExecutor(1) as in_turn:
+        pools = {warehouse.__name__: in_turn}
+        yield {q: pools.get(q.__module__, together).submit(compare, q) for q in statements}
+
+
 @pytest.mark.parametrize(("query", "statement"), queries_with_sql(*MODULES))
-def test_query_matches_its_sql(spark, shop_dir, query, statement):
-    assert_matches_sql(query(spark, shop_dir), shop_dir, statement)
+def test_query_matches_its_sql(comparisons, query, statement):
+    comparisons[query].result()

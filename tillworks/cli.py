@@ -13,6 +13,8 @@ from tillworks.functions.fields import MISSING_TOKENS
 from tillworks.plans.clean_layer import export_clean_layer
 from tillworks.plans.csv_intake import DROP_SCHEMAS, ingest_drops
 from tillworks.plans.daily_batch import STAGES, BatchFailed, DailyBatch
+from tillworks.plans.incremental import CustomerRevenueSummary, OrderStore
+from tillworks.plans.reports import run_clickstream_reports, run_reports, run_sales_reports
 from tillworks.plans.warehouse import MODELS, SOURCES, Warehouse
 from tillworks.quality.freshness import source_freshness
 from tillworks.queries import (
@@ -31,7 +33,7 @@ from tillworks.schemas import TABLES
 from tillworks.session import build_session
 from tillworks.sources.catalog import Catalog
 from tillworks.sources.csv_drops import read_drop_folder
-from tillworks.sources.parquet import write_parquet
+from tillworks.sources.parquet import read_parquet, write_parquet
 from tillworks.streaming.events import CleanEvents, HourlyTopProducts
 from tillworks.streaming.job import read_feed
 from tillworks.streaming.orders import (
@@ -53,6 +55,12 @@ QUERIES = {
     if function.__module__ == area.__name__ and not name.startswith("_")
 }
 
+REPORT_JOBS = {
+    "all": run_reports,
+    "sales": run_sales_reports,
+    "clickstream": run_clickstream_reports,
+}
+
 # Each streaming job, and the extract that it looks rows up in, if any.
 STREAMS = {
     "clean-events": (CleanEvents, None),
@@ -106,6 +114,25 @@ def _export_clean(spark: SparkSession, args: argparse.Namespace) -> bool:
     return True
 
 
+def _reports(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Rebuild reports from the stored clean layer, and print their KPIs."""
+    _print_json(REPORT_JOBS[args.only](spark, args.clean_dir, args.report_dir).kpis)
+    return True
+
+
+def _upsert_orders(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Upsert a Parquet load of new and corrected orders into a stored table."""
+    OrderStore(spark, args.table_dir).apply(read_parquet(spark, args.load_dir))
+    return True
+
+
+def _add_revenue(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Add a Parquet load of orders to the stored revenue per customer, unless it is in already."""
+    orders = read_parquet(spark, args.load_dir)
+    CustomerRevenueSummary(spark, args.table_dir).add_load(args.load_id, orders)
+    return True
+
+
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Build the warehouse models and run their checks."""
     catalog = Catalog(spark, args.warehouse_dir, args.database)
@@ -184,6 +211,14 @@ def _parser() -> argparse.ArgumentParser:
 
     command("export-clean", _export_clean, "data", "clean")
 
+    option = command("reports", _reports, "clean", "report")
+    option("--only", choices=REPORT_JOBS, default="all")
+
+    command("upsert-orders", _upsert_orders, "load", "table")
+
+    option = command("add-revenue", _add_revenue, "load", "table")
+    option("--load-id", type=int, required=True)
+
     option = command("warehouse", _warehouse, "data", "warehouse")
     option("--database", default=Catalog.database)
     option("--select", nargs="+", choices=MODELS, metavar="MODEL", help="these and their inputs")

@@ -7,6 +7,7 @@ from tillworks.session import shuffle_partitions
 from tillworks.workspace import cached, materialize, spill
 
 _ITERATIONS_PER_CHECKPOINT = 5
+_MIN_LINKS_PER_TASK = 25_000
 _SENDER = ["src", "src_is_pool", "lane"]
 
 
@@ -46,9 +47,10 @@ def page_rank(
     dealt into lanes of about ``lane_size``, and its score is sent to each lane.
     """
     matrix = materialize(_links(materialize(edges), damping, lane_size))
-    has_hubs = not matrix.where(F.col("dst_lanes") > 1).isEmpty()
+    size, has_hubs = matrix.agg(F.count("*"), F.bool_or(F.col("dst_lanes") > 1)).first()
+    partitions = min(size // _MIN_LINKS_PER_TASK + 1, shuffle_partitions(edges.sparkSession))
     sender = _SENDER if has_hubs else _SENDER[:-1]
-    with cached(matrix.repartition(shuffle_partitions(edges.sparkSession), *sender)) as links:
+    with cached(matrix.repartition(partitions, *sender)) as links:
         # The even start is what the pool gives out when it holds everything.
         scores = _received(links.where("src_is_pool").withColumn("score", F.lit(1.0)))
         for done in range(1, iterations + 1):

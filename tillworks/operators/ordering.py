@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.operators.frames import record, rows_of
 from tillworks.workspace import materialize
 
 
@@ -44,24 +45,34 @@ def with_rank(df: DataFrame, value: str, key: str, name: str) -> DataFrame:
     """
     highest_first = F.col(value).desc_nulls_last()
     sliced = _slices(df, [highest_first, F.col(key)])
-    ties = sliced.groupBy("_slice", value).agg(F.count("*").alias("rows"))
-    summary = (
-        ties.groupBy("_slice")
-        .agg(F.sum("rows").alias("rows"), F.min(F.struct(value, "rows")).alias("last_tie"))
+    before = F.col("_before_slice")
+    outer_ties = [
+        record(is_first=True, tie=F.col("first")[value], start=before),
+        record(
+            is_first=False,
+            tie=F.col("last")[value],
+            start=before + F.col("rows") - F.col("last.rows"),
+        ),
+    ]
+    # A slice's first tie may have begun as the last of an earlier slice, and keeps that rank.
+    offsets = (
+        sliced.groupBy("_slice", value)
+        .agg(F.count("*").alias("rows"))
+        .groupBy("_slice")
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.max(F.struct(value)).alias("first"),
+            F.min(F.struct(value, "rows")).alias("last"),
+        )
         .withColumn("_before_slice", _sum_of_earlier("rows"))
+        .select("_slice", before, rows_of(outer_ties))
+        .withColumn("_before_tie", F.min("start").over(Window.partitionBy("tie")))
+        .where("is_first")
+        .select("_slice", before, "_before_tie")
     )
-    # Only the last tie of a slice can run on into later ones, and it keeps the rank it began with.
-    before_tie = F.col("_before_slice") + F.col("rows") - F.col("last_tie.rows")
-    open_ties = summary.groupBy(F.col("last_tie")[value].alias("_tied_value")).agg(
-        F.min(before_tie).alias("_before_tie")
-    )
-    rank_in_slice = F.rank().over(Window.partitionBy("_slice").orderBy(highest_first))
-    rank = F.coalesce(F.col("_before_tie") + 1, F.col("_before_slice") + rank_in_slice)
-    return (
-        sliced.join(F.broadcast(summary.select("_slice", "_before_slice")), "_slice")
-        .join(F.broadcast(open_ties), F.col(value).eqNullSafe(F.col("_tied_value")), "left")
-        .select(*df.columns, rank.alias(name))
-    )
+    in_slice = F.rank().over(Window.partitionBy("_slice").orderBy(highest_first))
+    rank = F.when(in_slice == 1, F.col("_before_tie")).otherwise(before) + in_slice
+    return sliced.join(F.broadcast(offsets), "_slice").select(*df.columns, rank.alias(name))
 
 
 def top_per_group(

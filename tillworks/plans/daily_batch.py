@@ -82,7 +82,9 @@ class DailyBatch:
         status = BatchStatus()
         stage = "inputs"
         try:
-            for stage in self._stages_to_run(stages):
+            if set(stages or STAGES) != {"report"}:
+                self._require_inputs()
+            for stage in sorted(stages or self._outstanding_stages(), key=STAGES.index):
                 if stage == "validate":
                     status.gate_failures = self.validate()
                 elif stage == "clean":
@@ -122,16 +124,14 @@ class DailyBatch:
         files.write_note(self.spark, self._progress_path, {"state": "reported"})
         return reports
 
-    def _stages_to_run(self, asked: Sequence[str] | None) -> list[str]:
-        stages = [stage for stage in STAGES if asked is None or stage in asked]
-        if stages != ["report"]:
-            paths = map(self._raw_path, TABLES)
-            if missing := [path for path in paths if not files.exists(self.spark, path)]:
-                raise FileNotFoundError(f"Missing inputs: {', '.join(missing)}")
+    def _require_inputs(self) -> None:
+        paths = map(self._raw_path, TABLES)
+        if missing := [path for path in paths if not files.exists(self.spark, path)]:
+            raise FileNotFoundError(f"Missing inputs: {', '.join(missing)}")
+
+    def _outstanding_stages(self) -> Sequence[str]:
         cleaned_from = files.read_note(self.spark, self._progress_path).get("from")
-        if asked is None and cleaned_from and cleaned_from == self._delivery():
-            return ["report"]
-        return stages
+        return ("report",) if cleaned_from and cleaned_from == self._delivery() else STAGES
 
     def _delivery(self) -> dict:
         """Tell deliveries apart by the sizes and times of their files, whose names never change."""

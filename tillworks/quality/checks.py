@@ -6,6 +6,8 @@ check except ``not_null``.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,7 +103,7 @@ def missing_parents(child: DataFrame, column: str, parent: DataFrame) -> DataFra
 def failing_rows(df: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
     """Each row once per check that it fails, led by that ``column_name`` and ``check_name``."""
     failed = F.array_compact(F.array(*(F.when(check.fails(), _label(check)) for check in checks)))
-    fails_any = F.greatest(F.lit(False), *(check.fails() for check in checks))
+    fails_any = reduce(or_, (check.fails() for check in checks))
     return df.where(fails_any).select(F.inline(failed), "*")
 
 

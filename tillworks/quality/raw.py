@@ -2,12 +2,13 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from tillworks.functions.columns import column_named
 from tillworks.operators.cleaning import nans_to_nulls
 from tillworks.operators.frames import record, rows_of, union_all
 from tillworks.operators.skew import salted_join
-from tillworks.quality.schema import schema_violations, text_schema_violations
+from tillworks.quality.schema import schema_violations, text_schema_violations, unreadable_columns
 from tillworks.schemas import DECLARED
 from tillworks.sources.csv import conform
 
@@ -77,6 +78,30 @@ class ValidationFailed(Exception):
         self.offending_rows = offending_rows
 
 
+class _Delivered:
+    """One table as the gate sees it. Its ``rows`` are typed even if its schema is wrong."""
+
+    def __init__(self, df: DataFrame, expected: StructType, from_text: bool):
+        self._df, self._expected, self._from_text = df, expected, from_text
+        unreadable = unreadable_columns(df, expected) if from_text else F.lit(0)
+        self.flagged = conform(df.withColumn("_unreadable", unreadable), expected)
+        self.rows = self.flagged.drop("_unreadable")
+
+    def misfit_columns(self) -> Column:
+        """Aggregate over ``flagged``: the number of ``schema_violations``."""
+        actual = {field.name: field.dataType for field in self._df.schema}
+        evident = sum(
+            actual.get(field.name) != (StringType() if self._from_text else field.dataType)
+            for field in self._expected
+        )
+        return evident + F.zeroifnull(F.bit_count(F.bit_or("_unreadable")))
+
+    def schema_violations(self) -> DataFrame:
+        """The columns that are missing or have the wrong type."""
+        find = text_schema_violations if self._from_text else schema_violations
+        return find(self._df, self._expected)
+
+
 class Gate:
     """The seven checks that decide whether a delivery of customers and orders may be processed.
 
@@ -84,29 +109,33 @@ class Gate:
     """
 
     def __init__(self, customers: DataFrame, orders: DataFrame, from_text: bool = False):
-        violations = text_schema_violations if from_text else schema_violations
-        self._customers_schema = violations(customers, DECLARED["customers"])
-        self._orders_schema = violations(orders, DECLARED["orders"])
-        # Conforming lets the later checks report even when a schema check fails.
-        self._customers = conform(customers, DECLARED["customers"])
-        self._orders = conform(orders, DECLARED["orders"])
+        self._customers = _Delivered(customers, DECLARED["customers"], from_text)
+        self._orders = _Delivered(orders, DECLARED["orders"], from_text)
 
     def report(self) -> DataFrame:
-        """Every check in order, with its ``failures``; ``stops_run`` marks the first with any."""
+        """Every check in order, with its ``failures``; ``stops_run`` marks the first with any.
+
+        The orders are read once, and the customers once for each of their two keys.
+        """
+        customers, orders = self._customers, self._orders
         rows = F.count("*").alias("rows")
         repeated = F.sum(F.when(F.col("rows") > 1, F.col("rows")))
-        by_id = self._customers.groupBy("customer_id").agg(
-            rows, F.count_if(is_incomplete()).alias("incomplete")
+        by_id = customers.flagged.groupBy("customer_id").agg(
+            rows,
+            F.count_if(is_incomplete()).alias("incomplete"),
+            F.bit_or("_unreadable").alias("_unreadable"),
         )
         counts = [
-            _failures(self._customers_schema, customers_schema=F.count("*")),
-            _failures(self._orders_schema, orders_schema=F.count("*")),
             _failures(
-                by_id, duplicate_customer_id=repeated, incomplete_customers=F.sum("incomplete")
+                by_id,
+                customers_schema=customers.misfit_columns(),
+                duplicate_customer_id=repeated,
+                incomplete_customers=F.sum("incomplete"),
             ),
-            _failures(self._customers.groupBy("email").agg(rows), duplicate_email=repeated),
+            _failures(customers.rows.groupBy("email").agg(rows), duplicate_email=repeated),
             _failures(
-                self._orders,
+                orders.flagged,
+                orders_schema=orders.misfit_columns(),
                 invalid_order_amounts=F.count_if(has_invalid_amount()),
                 orders_without_customer=F.count_if(has_no_customer()),
             ),
@@ -117,14 +146,15 @@ class Gate:
 
     def offending_rows(self, check_name: str) -> DataFrame:
         """What one check objects to."""
+        customers, orders = self._customers, self._orders
         finders = {
-            "customers_schema": lambda: self._customers_schema,
-            "orders_schema": lambda: self._orders_schema,
-            "duplicate_customer_id": lambda: duplicate_rows(self._customers, "customer_id"),
-            "duplicate_email": lambda: duplicate_rows(self._customers, "email"),
-            "invalid_order_amounts": lambda: invalid_order_amounts(self._orders),
-            "orders_without_customer": lambda: orders_without_customer(self._orders),
-            "incomplete_customers": lambda: incomplete_customers(self._customers),
+            "customers_schema": customers.schema_violations,
+            "orders_schema": orders.schema_violations,
+            "duplicate_customer_id": lambda: duplicate_rows(customers.rows, "customer_id"),
+            "duplicate_email": lambda: duplicate_rows(customers.rows, "email"),
+            "invalid_order_amounts": lambda: invalid_order_amounts(orders.rows),
+            "orders_without_customer": lambda: orders_without_customer(orders.rows),
+            "incomplete_customers": lambda: incomplete_customers(customers.rows),
         }
         return finders[check_name]()
 
@@ -143,7 +173,7 @@ def _failures(df: DataFrame, **counts: Column) -> DataFrame:
             record(
                 check_order=GATE_CHECKS.index(name) + 1,
                 check_name=name,
-                failures=F.zeroifnull(count),
+                failures=F.zeroifnull(count).cast("bigint"),
             )
             for name, count in counts.items()
         )

@@ -25,16 +25,30 @@ def text_schema_violations(text: DataFrame, expected: StructType) -> DataFrame:
     def actual_type(field: StructField) -> Column:
         if field.name not in text.columns:
             return F.lit(None)
-        if isinstance(field.dataType, StringType):
-            return F.lit("string")
-        value = null_if_missing(column_named(field.name))
-        unreadable = value.isNotNull() & convert_exported(value, field.dataType).isNull()
-        return F.when(F.bool_or(unreadable), "string").otherwise(field.dataType.simpleString())
+        declared = field.dataType.simpleString()
+        return F.when(F.bool_or(_is_unreadable(field)), "string").otherwise(declared)
 
     findings = F.array(*(_finding(field, actual_type(field)) for field in expected))
     return _problems(text.agg(findings.alias("findings")).select(F.inline("findings")))
 
 
+def unreadable_columns(text: DataFrame, expected: StructType) -> Column:
+    """Per row of text, a bit for each expected column (of up to 63) whose value does not convert.
+
+    This lets a pass that is made for other checks count the wrong types as well.
+    """
+    present = [field for field in expected if field.name in text.columns]
+    bits = (_is_unreadable(field).cast("bigint") * 2**place for place, field in enumerate(present))
+    return sum(bits, F.lit(0))
+
+
+def _is_unreadable(field: StructField) -> Column:
+    if isinstance(field.dataType, StringType):
+        return F.lit(False)
+    value = null_if_missing(column_named(field.name))
+    return value.isNotNull() & convert_exported(value, field.dataType).isNull()
+
+
 def _finding(field: StructField, actual: Column) -> Column:
     return record(
         column_name=field.name, expected=field.dataType.simpleString(), actual=actual.cast("string")

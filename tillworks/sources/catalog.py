@@ -42,6 +42,7 @@ class Catalog:
     def save(self, writer: DataFrameWriter, table: str) -> DataFrame:
         """Like ``publish_table``, for a writer that already carries a layout."""
         self._create_database()
+        files.ensure_replaceable(self.spark, self.path(table))
         writer.saveAsTable(self.name(table), "parquet", "overwrite", path=self.path(table))
         return read_table(self.spark, self.name(table))
 
@@ -49,13 +50,16 @@ class Catalog:
         """Name partitioned Parquet that a job maintains itself; call again when it adds folders."""
         self._create_database()
         name = self.name(table)
-        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
+        known = self.spark.catalog
+        # Dropping an external table only forgets its name; a managed one would lose its files.
+        if known.tableExists(name) and known.getTable(name).tableType == "EXTERNAL":
+            self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
         self.spark.sql(
             f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) USING parquet"
             f" PARTITIONED BY ({partition_by}) LOCATION :path",
             {"name": name, "path": path},
         )
-        self.spark.catalog.recoverPartitions(name)
+        known.recoverPartitions(name)
         return read_table(self.spark, name)
 
     def _create_database(self) -> None:

@@ -19,7 +19,7 @@ from tillworks.functions.fields import (
     unquote,
 )
 from tillworks.sources.csv_splits import read_records
-from tillworks.sources.files import data_files
+from tillworks.sources.files import data_files, ensure_replaceable
 
 # RFC 4180: a quote is doubled, a backslash is ordinary, and white space belongs to the field.
 _DIALECT = {
@@ -38,6 +38,7 @@ _SPLIT_FILES_ABOVE_BYTES = 256 * 1024 * 1024
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace an uncompressed export with headers. Null is an empty field; empty text is quoted."""
+    ensure_replaceable(df.sparkSession, path)
     # The writer's own format for times would cut them to milliseconds.
     times = [name for name, kind in df.dtypes if kind == "timestamp_ntz"]
     text = df.withColumns({name: column_named(name).cast("string") for name in times})

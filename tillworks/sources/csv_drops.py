@@ -20,7 +20,6 @@ from tillworks.functions.fields import (
     unquote,
 )
 from tillworks.operators.frames import record, rows_of, union_all
-from tillworks.session import shuffle_partitions
 
 _CHUNK_RECORDS = 1_000
 
@@ -145,7 +144,7 @@ def _records(files: DataFrame, binding: Column) -> DataFrame:
             F.get("lines", 0).alias("header"),
             F.slice("lines", F.col("start") + 1, _CHUNK_RECORDS).alias("lines"),
         )
-        .repartition(shuffle_partitions(files.sparkSession), "file_id", "start")
+        .repartition("file_id", "start")
     )
     fits = F.size("fields") <= F.size("header")
     return (

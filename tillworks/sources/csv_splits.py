@@ -2,7 +2,7 @@
 
 Spark's reader either cuts a file at any line break or gives all of it to one task. But a line break
 ends a record exactly when an even number of quotes come before it, and that can be counted in
-parallel.
+parallel. This needs every quote to belong to a quoted field, as RFC 4180 requires.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window

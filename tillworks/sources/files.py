@@ -34,6 +34,15 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def ensure_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but Spark output, since an overwrite would wipe it."""
+    if exists(spark, f"{path}/_SUCCESS"):
+        return
+    for name in children(spark, path):
+        if not (name.startswith(("_", ".", "part-")) or "=" in name):
+            raise FileExistsError(f"Not replacing {path}: {name} is not part of a dataset.")
+
+
 def write_note(spark: SparkSession, path: str, note: dict) -> None:
     """Replace a small JSON file."""
     file_system, location = _resolve(spark, path)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillworks.sources.files import ensure_replaceable
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a dataset. With a ``schema``, no file is opened until the data is needed."""
@@ -27,5 +29,6 @@ def replace_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
 
 
 def _overwrite(df: DataFrame, path: str, partition_by: tuple[str, ...], scope: str) -> None:
+    ensure_replaceable(df.sparkSession, path)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", scope)
     writer.parquet(path, partitionBy=list(partition_by) or None)

@@ -1,6 +1,7 @@
 """Streaming jobs on orders and their lines."""
 
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +17,11 @@ from tillworks.operators.upsert import latest_per_key
 from tillworks.quality.raw import has_invalid_amount, has_no_customer
 from tillworks.schemas import LOADED_AT, loaded_schema
 from tillworks.sources.keyed_table import KeyedTable
+from tillworks.sources.parquet import write_parquet
 from tillworks.sources.sharding import Days, IdBlocks, OneShard
 from tillworks.streaming.batch_log import BatchLog
 from tillworks.streaming.job import StreamJob
-from tillworks.workspace import cached, spill
+from tillworks.workspace import cached
 
 ACCEPTED = "accepted"
 
@@ -35,14 +37,14 @@ class OrderQuarantine(StreamJob):
     """Stores every arriving order row whole, as accepted or in a quarantine with its ``outcome``.
 
     The outcome is the first that applies of invalid_amount, no_customer and unknown_customer.
-    ``customers`` is read once, when the job is made.
+    ``customers`` is read once per run, at the first batch.
     """
 
     tables = ("orders",)
 
     def __init__(self, spark: SparkSession, folder: str, customers: DataFrame):
         super().__init__(spark, folder)
-        self.known_ids = spill(customers.select("customer_id").distinct())
+        self.customers = customers
         order, judged = loaded_schema("orders"), loaded_schema("orders").add("outcome", "string")
         self.accepted = BatchLog(spark, f"{folder}/accepted", order, LOADED_AT, OneShard())
         self.quarantine = BatchLog(spark, f"{folder}/quarantine", judged, LOADED_AT, OneShard())
@@ -54,7 +56,7 @@ class OrderQuarantine(StreamJob):
             .when(F.col("known").isNull(), "unknown_customer")
             .otherwise(ACCEPTED)
         )
-        known = self.known_ids.withColumn("known", F.lit(True))
+        known = self._known_ids.withColumn("known", F.lit(True))
         looked_up = salted_join(batch, known, "customer_id", "left")
         with cached(looked_up.withColumn("outcome", outcome)) as judged:
             self.accepted.append(judged.where(F.col("outcome") == ACCEPTED), batch_id)
@@ -70,6 +72,11 @@ class OrderQuarantine(StreamJob):
             .agg(F.count("*").alias("row_count"))
         )
 
+    @cached_property
+    def _known_ids(self) -> DataFrame:
+        ids = self.customers.select("customer_id").distinct()
+        return write_parquet(ids, f"{self.folder}/known_customers")
+
 
 class DailySales(StreamJob):
     """Keeps daily sales of cleaned orders, and their rolling average, current.
