@@ -47,7 +47,7 @@ class RollingAverageMart:
         }
         if full or cutoff is None:
             days = daily_revenue(parse_timestamps(orders, ["order_time"]))
-            self.table.replace(days.withColumns(derived))
+            self.table.replace(materialize(days.withColumns(derived)))
             return
         fresh = daily_revenue(rows_between(orders, "order_time", cutoff))
         context = stored.where(F.col("sales_date") < cutoff).select(*fresh.columns)

@@ -36,7 +36,7 @@ class KeyedTable(ShardedDataset):
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self.recover()
-        self._commit(rows, whole=True)
+        self._commit(self._arranged(rows, self.shards_of(rows)), whole=True)
 
     def upsert(self, updates: DataFrame) -> None:
         """Replace all rows of each key in ``updates``, add its new keys and keep the rest."""
@@ -56,7 +56,7 @@ class KeyedTable(ShardedDataset):
         self.recover()
         if shards and not (load_id is not None and self.has_load(load_id)):
             stored = self._read("current", shards).drop(SHARD)
-            self._commit(change(stored), whole=False, load_id=load_id)
+            self._commit(self._arranged(change(stored), shards), whole=False, load_id=load_id)
 
     def has_load(self, load_id: int) -> bool:
         """Whether the change with this ``load_id`` has been applied in full."""
@@ -69,7 +69,7 @@ class KeyedTable(ShardedDataset):
 
     def _commit(self, rows: DataFrame, whole: bool, load_id: int | None = None) -> None:
         self._check_sharding()
-        write_parquet(self._arranged(rows), f"{self.path}/staged", SHARD)
+        write_parquet(rows, f"{self.path}/staged", SHARD)
         files.write_note(self.spark, self._pending_note, {"whole": whole, "load_id": load_id})
         self._publish(whole, load_id)
 

@@ -1,6 +1,6 @@
 """Parquet partitions ("shards") that follow from a key, so that a change needs only a few."""
 
-from collections.abc import Container
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +13,7 @@ from tillworks.sources import files
 
 SHARD = "shard"
 _NULL_KEY_SHARD = -1
+_MAX_FILES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -70,12 +71,16 @@ class ShardedDataset:
         """The shards that ``rows`` fall in. The sharding or the calendar bounds their number."""
         return {row[SHARD] for row in rows.select(self.shard()).distinct().collect()}
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """``rows`` laid out to give one file for a small shard and many tasks for a large one."""
+    def _arranged(self, rows: DataFrame, shards: Collection[int]) -> DataFrame:
+        """``rows``, which fall in ``shards``, ready to be written.
+
+        Each task writes a file per shard. Only where that would be many small files are the rows
+        shuffled by shard first, in a way that still spreads a large shard over many tasks.
+        """
         sharded = rows.to(self.schema).select("*", self.shard())
-        return sharded if isinstance(self.sharding, OneShard) else sharded.hint("rebalance", SHARD)
+        return sharded if len(shards) <= _MAX_FILES_PER_TASK else sharded.hint("rebalance", SHARD)
 
-    def _read(self, folder: str, shards: Container[int] | None, *partitions: str) -> DataFrame:
+    def _read(self, folder: str, shards: Collection[int] | None, *partitions: str) -> DataFrame:
         """Read some or all shards. The files of the others are not even listed."""
         root = f"{self.path}/{folder}"
         wanted = [

@@ -1,6 +1,6 @@
 """Rows that a stream adds batch by batch and never changes."""
 
-from collections.abc import Container
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,22 +14,22 @@ BATCH = "batch"
 class BatchLog(ShardedDataset):
     """Parquet in ``rows/shard=S/batch=N``. A repeated batch overwrites its own folders."""
 
-    def read(self, shards: Container[int] | None = None) -> DataFrame:
+    def read(self, shards: Collection[int] | None = None) -> DataFrame:
         """The rows of some or all shards."""
         return self._batches(shards).drop(BATCH)
 
-    def added_by(self, batch_id: int, shards: Container[int]) -> DataFrame:
+    def added_by(self, batch_id: int, shards: Collection[int]) -> DataFrame:
         """The rows that one batch put in ``shards``."""
         return self._batches(shards).where(F.col(BATCH) == batch_id).drop(BATCH)
 
-    def added_before(self, batch_id: int, shards: Container[int]) -> DataFrame:
+    def added_before(self, batch_id: int, shards: Collection[int]) -> DataFrame:
         """The rows that earlier batches put in ``shards``."""
         return self._batches(shards).where(F.col(BATCH) < batch_id).drop(BATCH)
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store ``rows`` as those of one batch."""
+    def append(self, rows: DataFrame, batch_id: int, shards: Collection[int] = ()) -> None:
+        """Store ``rows`` as those of one batch. Naming their ``shards`` avoids small files."""
         self._check_sharding()
-        numbered = self._arranged(rows).withColumn(BATCH, F.lit(batch_id))
+        numbered = self._arranged(rows, shards).withColumn(BATCH, F.lit(batch_id))
         replace_partitions(numbered, f"{self.path}/rows", SHARD, BATCH)
 
     def append_unseen(self, rows: DataFrame, batch_id: int) -> set[int]:
@@ -51,8 +51,8 @@ class BatchLog(ShardedDataset):
             .agg(F.bool_or("_seen").alias("_seen"))
             .where(~F.col("_seen"))
         )
-        self.append(unseen, batch_id)
+        self.append(unseen, batch_id, shards)
         return shards
 
-    def _batches(self, shards: Container[int] | None) -> DataFrame:
+    def _batches(self, shards: Collection[int] | None) -> DataFrame:
         return self._read("rows", shards, BATCH).drop(SHARD)

@@ -190,8 +190,8 @@ class EnrichedOrderLines(StreamJob):
         )
         if reach.earliest is None:
             return
-        self.halves.append(batch, batch_id)
         shards = range(reach.first_shard, reach.last_shard + 1)
+        self.halves.append(batch, batch_id, shards)
         new = self.halves.added_by(batch_id, shards)
         waiting = self.halves.added_before(batch_id, shards).where(
             F.col(LOADED_AT).between(*map(timestamp_literal, (reach.earliest, reach.latest)))
