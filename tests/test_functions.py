@@ -52,6 +52,13 @@ def test_rounded_percentage_takes_halves_away_from_zero(spark):
     assert found == [1.01, -1.01, 1.0, 33.33, None, None]
 
 
+def test_totals_counted_very_often_do_not_overflow(spark):
+    part, whole = money.repeated("total", "times"), money.repeated("total", F.col("times") * 3)
+    both = F.struct(money.dollars(part), money.rounded_percentage(part, whole))
+    found = evaluate(spark, "total bigint, times bigint", [(10**12, 10**10)], both)
+    assert found == [(1e20, 33.33)]
+
+
 def test_only_real_times_in_the_exact_layout_parse(spark):
     rows = [(text,) for text in EDGE_TIMES + BAD_TIMES]
     found = evaluate(spark, "t string", rows, times.parse_timestamp("t"))

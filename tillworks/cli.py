@@ -17,6 +17,7 @@ from tillworks.plans.incremental import CustomerRevenueSummary, OrderStore
 from tillworks.plans.reports import run_clickstream_reports, run_reports, run_sales_reports
 from tillworks.plans.warehouse import MODELS, SOURCES, Warehouse
 from tillworks.quality.freshness import source_freshness
+from tillworks.quality.raw import ValidationFailed
 from tillworks.queries import (
     cleaning,
     clickstream,
@@ -32,7 +33,7 @@ from tillworks.queries.inputs import name_sources, raw, raw_tables
 from tillworks.schemas import TABLES
 from tillworks.session import build_session
 from tillworks.sources.catalog import Catalog
-from tillworks.sources.csv_drops import read_drop_folder
+from tillworks.sources.csv_drops import read_drop_folder, schema_violations
 from tillworks.sources.parquet import read_parquet, write_parquet
 from tillworks.streaming.events import CleanEvents, HourlyTopProducts
 from tillworks.streaming.job import read_feed
@@ -100,8 +101,12 @@ def _daily_batch(spark: SparkSession, args: argparse.Namespace) -> bool:
     )
     try:
         batch.run(args.stages, notify=lambda status: _print_json(status.summary()))
-    except BatchFailed:
-        log.exception("The batch did not finish.")
+    except BatchFailed as failure:
+        if isinstance(failure.__cause__, ValidationFailed):
+            log.error("%s", failure)
+            failure.__cause__.offending_rows.show()
+        else:
+            log.exception("%s", failure)
         return False
     return True
 
@@ -149,8 +154,10 @@ def _freshness(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 
 def _ingest_drops(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Load the stores' CSV files into the declared schemas, setting bad records aside."""
+    """Load the stores' CSV files into the declared schemas, and store what is wrong with each."""
     files = read_drop_folder(spark, args.drop_dir)
+    write_parquet(files.drop("content"), f"{args.output_dir}/files")
+    write_parquet(schema_violations(files, DROP_SCHEMAS), f"{args.output_dir}/violations")
     for dataset in DROP_SCHEMAS:
         intake = ingest_drops(files, dataset, f"{args.output_dir}/{dataset}")
         accepted, rejected = intake.accepted.count(), intake.rejected.count()

@@ -18,6 +18,11 @@ def column_named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def computed_once(expression: Column) -> Column:
+    """For ``withColumn``: keep the optimizer from copying a costly expression into a filter."""
+    return F.explode(F.array(expression))
+
+
 def is_known(identifier: ColumnOrName) -> Column:
     """Condition: a customer or product id is neither null nor the filler for a missing one."""
     return as_column(identifier) != MISSING_ID

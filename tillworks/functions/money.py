@@ -8,7 +8,7 @@ and equal revenues tie exactly.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import ColumnOrName, as_column
+from tillworks.functions.columns import ColumnOrName, as_column, percentage
 
 # Below this many cents the error of double arithmetic is far under the margin kept around a half.
 _SAFE_CENTS = 1e12
@@ -51,10 +51,11 @@ def price(whole_cents: ColumnOrName) -> Column:
 
 def rounded_percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``100 * part / whole`` of two integers, to two decimals with halves away from zero."""
-    ratio = F.try_divide(
-        as_column(part).cast("decimal(19,0)"), as_column(whole).cast("decimal(19,0)")
-    )
-    return (F.round(ratio, 4) * 100).cast("double")
+    part, whole = as_column(part), as_column(whole)
+    # Wider decimals would leave the quotient too few places; beyond these, doubles have to do.
+    ratio = F.try_divide(part.try_cast("decimal(19,0)"), whole.try_cast("decimal(19,0)"))
+    estimate = percentage(part.cast("double"), whole.cast("double"))
+    return F.coalesce((F.round(ratio, 4) * 100).cast("double"), F.round(estimate, 2))
 
 
 def _whole_cents(estimate: Column, exact: Column) -> Column:

@@ -101,14 +101,17 @@ def _popularity(history: DataFrame) -> DataFrame:
 
 def _rules(owned: DataFrame) -> DataFrame:
     """(``product_id``, ``also_bought``, ``confidence``), from a few rows per purchase."""
-    in_order = Window.partitionBy("customer_id", F.pmod(F.xxhash64("product_id"), "lanes")).orderBy(
+    in_order = Window.partitionBy("customer_id", "lane").orderBy(
         "first_bought", F.xxhash64("customer_id", "product_id")
     )
     steps = [step for step in range(-_REACH, _REACH + 1) if step]
     neighbours = (F.lead("product_id", step).over(in_order) for step in steps)
     nearby = F.array_compact(F.array(*neighbours))
     together = (
-        owned.withColumn("nearby", nearby)
+        owned.withColumn("lane", F.pmod(F.xxhash64("product_id"), "lanes"))
+        # Rows that were just joined by customer would satisfy the window as they are, in one task.
+        .repartition("customer_id", "lane")
+        .withColumn("nearby", nearby)
         .select("product_id", F.explode("nearby").alias("also_bought"))
         .groupBy("product_id", "also_bought")
         .agg(F.count("*").alias("times"))

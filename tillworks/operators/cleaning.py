@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import column_named, nan_to_null
+from tillworks.functions.columns import column_named, computed_once, nan_to_null
 from tillworks.functions.text import strip_white_space
 from tillworks.functions.times import Moment, parse_timestamp, timestamp_literal
 from tillworks.schemas import MISSING_ID
@@ -34,8 +34,7 @@ def parse_timestamps(
 def dated_rows(df: DataFrame, column: str) -> DataFrame:
     """Rows with a valid time in ``column``, which is parsed if it is text."""
     if _is_text(df, column):
-        # The optimizer cannot copy a generator into the filter, so each value is parsed only once.
-        df = df.withColumn(column, F.explode(F.array(parse_timestamp(column))))
+        df = df.withColumn(column, computed_once(parse_timestamp(column)))
     return drop_missing(df, [column])
 
 
@@ -45,7 +44,7 @@ def rows_between(
     """The ``dated_rows`` from ``start`` until before ``end``.
 
     Valid time text sorts like the time itself, so a text column is narrowed before it is parsed.
-    That comparison reaches the Parquet scan and skips row groups, which the parsed one cannot.
+    That comparison reaches the Parquet scan, and rows outside the range are never parsed.
     """
 
     def bound(moment: Moment) -> Column:

@@ -74,7 +74,7 @@ class CustomerRevenueSummary:
         )
 
     def add_load(self, load_id: int, orders: DataFrame) -> None:
-        """Add a load of raw orders, unless that ``load_id`` was added before. Any order will do."""
+        """Add raw orders, unless their ``load_id`` was added before. Ids need not rise."""
         if self.table.has_load(load_id):
             return
         delta = materialize(

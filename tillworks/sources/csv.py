@@ -7,9 +7,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
-from tillworks.functions.columns import column_named
+from tillworks.functions.columns import column_named, computed_once
 from tillworks.functions.fields import (
     MISSING_TOKENS,
     convert_exported,
@@ -62,7 +62,7 @@ def read_csv_text(
     missing_tokens: Sequence[str] = (),
     split_above_bytes: int = _SPLIT_FILES_ABOVE_BYTES,
 ) -> DataFrame:
-    """Read every column as text, with ``missing_tokens`` and empty fields as null.
+    """Read every column as text, with ``missing_tokens`` and unquoted empty fields as null.
 
     A file with another header, or a record with the wrong number of fields, fails the read, since
     its values would land in the wrong columns.
@@ -93,8 +93,6 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     def typed(field: StructField) -> Column:
         if field.name not in present:
             return F.lit(None).cast(field.dataType)
-        if isinstance(present[field.name], StringType):
-            return convert_exported(column_named(field.name), field.dataType)
         if present[field.name] == field.dataType:
             return column_named(field.name)
         return convert_exported(column_named(field.name).cast("string"), field.dataType)
@@ -120,7 +118,7 @@ def _as_columns(records: DataFrame, names: list[str]) -> DataFrame:
     )
     complaint = F.raise_error(F.concat(F.lit("Malformed CSV record or header: "), "record"))
     return (
-        records.withColumn("fields", F.explode(F.array(split_fields(F.col("record")))))
+        records.withColumn("fields", computed_once(split_fields(F.col("record"))))
         .where(F.when(sound, ~F.col("is_header")).otherwise(complaint))
         .select(*(unquote(F.nullif(fields[i], F.lit(""))) for i in range(len(names))))
         .toDF(*names)

@@ -44,9 +44,7 @@ def parse_records(files: DataFrame, schema: StructType) -> DataFrame:
     and fields that do not convert are null. A record with more fields than its header cannot be
     bound: ``rejected`` holds its text, and is null for all other records.
     """
-    typed = [
-        convert_plain(F.col(field.name), field.dataType).alias(field.name) for field in schema
-    ]
+    typed = [convert_plain(F.col(field.name), field.dataType).alias(field.name) for field in schema]
     return (
         _bound_records(files, schema)
         .where(F.col("record_number").isNotNull())
@@ -130,8 +128,8 @@ def _bound_records(files: DataFrame, schema: StructType) -> DataFrame:
 def _records(files: DataFrame, binding: Column) -> DataFrame:
     """One row per record, and one with a null ``record_number`` for a file without any.
 
-    ``binding`` is computed from the file's ``header`` once. ``fields`` is null when the record has
-    too many, and ``rejected`` is then its text.
+    ``binding`` is an expression on the file's ``header``, computed once per chunk. ``fields`` is
+    null when the record has too many, and ``rejected`` is then its text.
     """
     starts = F.sequence(F.lit(1), F.greatest(F.size("lines") - 1, F.lit(1)), F.lit(_CHUNK_RECORDS))
     chunks = (

@@ -26,19 +26,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def children(spark: SparkSession, path: str) -> list[str]:
-    """The names directly under a folder; none if it does not exist."""
-    file_system, location = _resolve(spark, path)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
-
-
 def ensure_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a path that holds anything but Spark output, since an overwrite would wipe it."""
-    if exists(spark, f"{path}/_SUCCESS"):
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location) or exists(spark, f"{path}/_SUCCESS"):
         return
-    for name in children(spark, path):
+    for entry in file_system.listStatus(location):
+        name = entry.getPath().getName()
         if not (name.startswith(("_", ".", "part-")) or "=" in name):
             raise FileExistsError(f"Not replacing {path}: {name} is not part of a dataset.")
 
@@ -69,5 +63,5 @@ def read_note(spark: SparkSession, path: str) -> dict:
 
 def _resolve(spark: SparkSession, path: str):
     """PySpark has no file API of its own, so this is the one place that reaches for Hadoop's."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

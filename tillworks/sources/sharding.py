@@ -83,12 +83,8 @@ class ShardedDataset:
     def _read(self, folder: str, shards: Collection[int] | None, *partitions: str) -> DataFrame:
         """Read some or all shards. The files of the others are not even listed."""
         root = f"{self.path}/{folder}"
-        wanted = [
-            f"{root}/{name}"
-            for name in files.children(self.spark, root)
-            if name.startswith(f"{SHARD}=")
-            if shards is None or int(name.removeprefix(f"{SHARD}=")) in shards
-        ]
+        folders = [root] if shards is None else [f"{root}/{SHARD}={shard}" for shard in shards]
+        wanted = [path for path in folders if files.exists(self.spark, path)]
         columns = [StructField(name, LongType()) for name in (SHARD, *partitions)]
         schema = StructType([*self.schema, *columns])
         if not wanted:

@@ -8,7 +8,6 @@ from tillworks.analytics.clickstream import PAGE_VIEW
 from tillworks.functions.times import hour_start
 from tillworks.operators.cleaning import RECIPES, dated_rows
 from tillworks.operators.ordering import top_per_group
-from tillworks.operators.skew import splittable
 from tillworks.sources.keyed_table import KeyedTable
 from tillworks.sources.sharding import Days
 from tillworks.streaming.batch_log import BatchLog
@@ -65,17 +64,14 @@ class HourlyTopProducts(StreamJob):
         shards = self.views.append_unseen(views, batch_id)
         entry = ["hour_start", "product_id"]
         risen = self.views.added_by(batch_id, shards).select(*entry).distinct()
-        recounted = (
-            self.views.read(shards)
-            .join(splittable(risen), entry, "semi")
-            .select(*entry, F.lit(1).alias("new_views"))
-        )
+        counts = self.views.read(shards).groupBy(*entry).agg(F.count("*").alias("views"))
 
         def revise(stored: DataFrame) -> DataFrame:
             contenders = (
-                recounted.unionByName(stored, allowMissingColumns=True)
+                counts.join(risen, entry, "semi")
+                .unionByName(stored.drop("view_rank"))
                 .groupBy(*entry)
-                .agg(F.coalesce(F.sum("new_views"), F.max("views")).alias("views"))
+                .agg(F.max("views").alias("views"))
             )
             order = [F.desc("views"), F.asc("product_id")]
             return top_per_group(contenders, ["hour_start"], order, self.n, "view_rank")
