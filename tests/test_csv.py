@@ -15,6 +15,9 @@ from tillworks.sources.csv_drops import read_drop_folder
 
 AWKWARD_TEXT = [*NAMES, None, " ", '"', '""', '\\"', ",", "#", "\n", "a\rb", 'a\n\n"b"\n,c', "\x00"]
 
+# A field and a size limit that lead to reading whole files, line by line, and by counting quotes.
+EACH_READER = [("one line", 1000), ("one line", 0), ("two\nlines", 0)]
+
 
 @pytest.fixture
 def csv_file(tmp_path):
@@ -78,13 +81,20 @@ def test_a_lone_carriage_return_in_a_large_file_stays_in_its_field(spark, csv_fi
     assert_rows(df, [("1", "a\rb")])
 
 
-@pytest.mark.parametrize("split_above_bytes", [0, 1000])
+@pytest.mark.parametrize(("text", "limit"), EACH_READER)
+def test_missing_trailing_fields_are_null(spark, csv_file, text, limit):
+    df = read_csv_text(spark, csv_file(f'a,b\n1,"{text}"\n"2,3"\n'), split_above_bytes=limit)
+    assert_rows(df, [("1", text), ("2,3", None)])
+    assert df.count() == 2
+
+
+@pytest.mark.parametrize(("text", "limit"), EACH_READER)
 @pytest.mark.parametrize("other", ["a,b\n1,2,3\n", "b,a\n1,2\n"], ids=["fields", "header"])
-def test_values_never_land_in_the_wrong_column(spark, tmp_path, csv_file, other, split_above_bytes):
-    csv_file('a,b\n1,"two\nlines"\n', "one.csv")
+def test_values_never_land_in_the_wrong_column(spark, tmp_path, csv_file, other, text, limit):
+    csv_file(f'a,b\n1,"{text}"\n', "one.csv")
     csv_file(other, "two.csv")
-    with pytest.raises(Exception, match="(?i)malformed|header|FAILED_READ_FILE"):
-        read_csv_text(spark, str(tmp_path), split_above_bytes=split_above_bytes).collect()
+    with pytest.raises(Exception, match="Malformed CSV|FAILED_READ_FILE"):
+        read_csv_text(spark, str(tmp_path), split_above_bytes=limit).collect()
 
 
 @pytest.mark.parametrize("dataset", DROP_SCHEMAS)

@@ -4,7 +4,7 @@ import logging
 
 import pytest
 
-from tests.support import Stopped, assert_rows
+from tests.support import Stopped, assert_rows, at
 from tillworks.cli import main
 from tillworks.plans import daily_batch
 from tillworks.plans.daily_batch import STAGES, BatchFailed, DailyBatch, run_daily_batch
@@ -91,6 +91,14 @@ def test_a_sound_delivery_runs_through_and_a_rerun_changes_nothing(spark, delive
     )
 
 
+def test_other_spellings_of_times_and_missing_values_can_be_declared(spark, deliver, folders):
+    deliver(orders=[DELIVERY["orders"][0], "1,1,31/01/2025 10:00,card,0,10,10,NA"])
+    options = {"missing_tokens": ["NA"], "time_pattern": "dd/MM/yyyy HH:mm"}
+    DailyBatch(spark, *folders, **options).run(["clean"])
+    orders = spark.read.parquet(f"{folders[1]}/clean_orders.parquet")
+    assert_rows(orders.select("order_time", "country"), [(at("2025-01-31 10:00"), None)])
+
+
 def test_a_missing_input_fails_before_any_write(spark, tmp_path, deliver, folders):
     deliver(sessions=None)
     heard = []

@@ -98,6 +98,7 @@ def _daily_batch(spark: SparkSession, args: argparse.Namespace) -> bool:
         args.report_dir,
         strict=not args.report_only,
         missing_tokens=MISSING_TOKENS if args.na_is_missing else (),
+        time_pattern=args.time_pattern,
     )
     try:
         batch.run(args.stages, notify=lambda status: _print_json(status.summary()))
@@ -215,6 +216,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--stages", nargs="+", choices=STAGES, help="run only these stages")
     option("--report-only", action="store_true", help="go on although the gate finds failures")
     option("--na-is-missing", action="store_true", help="read text like NA or null as missing")
+    option("--time-pattern", help='how times are written, such as "dd/MM/yyyy HH:mm"')
 
     command("export-clean", _export_clean, "data", "clean")
 

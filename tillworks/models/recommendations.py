@@ -43,7 +43,7 @@ def purchase_history(
     )
 
 
-def recommend(history: DataFrame, n: int = 10, lane_size: int = 100_000) -> DataFrame:
+def recommend(history: DataFrame, n: int = 10, lane_size: int = 10_000) -> DataFrame:
     """Each customer's ``n`` best-scoring products of those that others bought and they did not.
 
     The result is exact over the whole catalogue. Products that no rule leads to score by popularity

@@ -4,9 +4,10 @@ Aggregating both sides to one row per key is the first remedy, and most reports
 helpers are for joins that have to keep many rows of a key.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.columns import column_named
 from tillworks.operators.heavy_hitters import heavy_hitters
 from tillworks.session import shuffle_partitions
 
@@ -21,14 +22,22 @@ def hot_key_hashes(df: DataFrame, key: str, min_share: float) -> list[int]:
     return [row.item for row in hot.collect()]
 
 
+def scatter(df: DataFrame) -> Column:
+    """A hash that spreads the rows of ``df``, even identical ones if they lie in different tasks.
+
+    Unlike a random number or a row counter, it comes out the same when a lost task is run again.
+    """
+    hashable = [column_named(name) for name, kind in df.dtypes if "map<" not in kind]
+    return F.xxhash64(F.spark_partition_id(), *hashable)
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", nulls_match: bool = False
 ) -> DataFrame:
     """Join on ``key``, spreading the hot keys of ``rows`` over all shuffle partitions.
 
     A first pass over the key column finds the keys that would overfill a partition. Only their
-    ``lookup`` rows are copied, once per salt. The salt is the row's input partition, which also
-    separates identical copies and, unlike a random number, is the same when a lost task is rerun.
+    ``lookup`` rows are copied, once per salt.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot keep unmatched lookup rows, as {how!r} would.")
@@ -38,7 +47,7 @@ def salted_join(
     matches = own.eqNullSafe(other) if nulls_match else own == other
     if hashes:
         is_hot = F.xxhash64(key).isin(hashes)
-        salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+        salt = F.when(is_hot, F.pmod(scatter(rows), F.lit(salts))).otherwise(0)
         every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
         rows = rows.withColumn("_salt", salt)
         lookup = lookup.withColumn("_lookup_salt", F.explode(every_salt))

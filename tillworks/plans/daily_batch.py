@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.operators.cleaning import RECIPES, parse_timestamps
 from tillworks.plans.clean_layer import store_clean_layer
 from tillworks.plans.reports import Reports, run_reports
 from tillworks.quality.raw import Gate
@@ -58,6 +59,7 @@ class DailyBatch:
     ``raw_dir`` holds ``<table>.csv``, a file or a folder, for each of the six tables. Unless
     ``strict`` is off, the first failing check of the gate stops the run. ``missing_tokens`` are
     texts to read as null, such as NA; by default only an empty, unquoted field is.
+    ``time_pattern`` is a Spark datetime pattern, for times that are not YYYY-MM-DD HH:MM:SS.
     """
 
     spark: SparkSession
@@ -66,6 +68,7 @@ class DailyBatch:
     report_dir: str
     strict: bool = True
     missing_tokens: Sequence[str] = ()
+    time_pattern: str | None = None
 
     def run(
         self,
@@ -140,6 +143,7 @@ class DailyBatch:
             "files": listing.agg(F.bit_xor(F.xxhash64(*listing.columns))).first()[0],
             "strict": self.strict,
             "missing_tokens": list(self.missing_tokens),
+            "time_pattern": self.time_pattern,
         }
 
     def _read_text(self, table: str) -> DataFrame:
@@ -147,7 +151,8 @@ class DailyBatch:
 
     def _read_typed(self, table: str) -> DataFrame:
         text = self._read_text(table)
-        return conform(text, loaded_schema(table) if LOADED_AT in text.columns else DECLARED[table])
+        schema = loaded_schema(table) if LOADED_AT in text.columns else DECLARED[table]
+        return parse_timestamps(conform(text, schema), RECIPES[table].timestamps, self.time_pattern)
 
     def _raw_path(self, table: str) -> str:
         return f"{self.raw_dir}/{table}.csv"

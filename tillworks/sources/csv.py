@@ -5,9 +5,9 @@ For many small files whose headers differ, see ``csv_drops``.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tillworks.functions.columns import column_named, computed_once
 from tillworks.functions.fields import (
@@ -64,22 +64,18 @@ def read_csv_text(
 ) -> DataFrame:
     """Read every column as text, with ``missing_tokens`` and unquoted empty fields as null.
 
-    A file with another header, or a record with the wrong number of fields, fails the read, since
-    its values would land in the wrong columns.
+    Missing trailing fields are null too. A file with another header, or a record with too many
+    fields, fails a read of all columns, since its values would land in the wrong ones.
     """
-    reader = spark.read.options(
-        **_DIALECT, nullValue=_UNUSED_NULL_MARKER, enforceSchema=False, mode="FAILFAST"
-    )
-    # This reader allows line breaks in fields, but takes one task per file.
-    text = reader.csv(path, multiLine=True)
-    if not data_files(spark, path).where(F.col("length") > split_above_bytes).isEmpty():
-        records = read_records(spark, path)
-        if records is None:
-            text = reader.csv(path, multiLine=False)
-        else:
-            text = _as_columns(records, text.columns)
+    names = _reader(spark).csv(path, multiLine=True).columns
+    if data_files(spark, path).where(F.col("length") > split_above_bytes).isEmpty():
+        text = _scan(spark, path, names, whole_files=True)
+    elif (records := read_records(spark, path)) is None:
+        text = _scan(spark, path, names, whole_files=False)
+    else:
+        text = _as_columns(records, names)
     return text.select(
-        *(null_if_missing(column_named(name), missing_tokens).alias(name) for name in text.columns)
+        *(null_if_missing(column_named(name), missing_tokens).alias(name) for name in names)
     )
 
 
@@ -110,16 +106,36 @@ def infer_schema(text: DataFrame) -> StructType:
     return StructType([StructField(name, kind) for name, kind in zip(text.columns, types)])
 
 
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(**_DIALECT, nullValue=_UNUSED_NULL_MARKER, enforceSchema=False)
+
+
+def _scan(spark: SparkSession, path: str, names: list[str], whole_files: bool) -> DataFrame:
+    """Spark's own reader, which allows line breaks in fields only if it does not split files."""
+    schema = StructType([StructField(name, StringType()) for name in [*names, "_ragged"]])
+    text = _reader(spark).csv(
+        path, schema, multiLine=whole_files, columnNameOfCorruptRecord="_ragged"
+    )
+    ragged = F.col("_ragged")
+    too_long = ragged.isNotNull() & (F.size(split_fields(ragged)) > len(names))
+    # Spark refuses a scan of the ragged column alone, as a count would be; so name a real one too.
+    complaint = _malformed(F.coalesce(ragged, column_named(names[0])))
+    return text.where(F.when(too_long, complaint).otherwise(True)).drop("_ragged")
+
+
 def _as_columns(records: DataFrame, names: list[str]) -> DataFrame:
-    """Split the output of ``read_records`` by the same rules as Spark's reader follows above."""
+    """Split the output of ``read_records`` by the same rules as ``_scan`` follows."""
     fields = F.col("fields")
     sound = F.when(F.col("is_header"), F.transform(fields, unquote) == F.lit(names)).otherwise(
-        (F.size(fields) == len(names)) & (F.array_join(fields, ",") == F.col("record"))
+        (F.size(fields) <= len(names)) & (F.array_join(fields, ",") == F.col("record"))
     )
-    complaint = F.raise_error(F.concat(F.lit("Malformed CSV record or header: "), "record"))
     return (
         records.withColumn("fields", computed_once(split_fields(F.col("record"))))
-        .where(F.when(sound, ~F.col("is_header")).otherwise(complaint))
-        .select(*(unquote(F.nullif(fields[i], F.lit(""))) for i in range(len(names))))
+        .where(F.when(sound, ~F.col("is_header")).otherwise(_malformed(F.col("record"))))
+        .select(*(unquote(F.nullif(F.get(fields, i), F.lit(""))) for i in range(len(names))))
         .toDF(*names)
     )
+
+
+def _malformed(record: Column) -> Column:
+    return F.raise_error(F.concat(F.lit("Malformed CSV record or header: "), record))

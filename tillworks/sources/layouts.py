@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from tillworks.functions.times import Moment, day_of, timestamp_literal
 from tillworks.operators.cleaning import rows_between
-from tillworks.operators.skew import hot_key_hashes
+from tillworks.operators.skew import hot_key_hashes, scatter
 from tillworks.sources.catalog import Catalog, read_table
 from tillworks.sources.parquet import read_parquet, write_parquet
 
@@ -68,9 +68,9 @@ def write_clustered(
     """
     bucket = F.pmod(F.hash(key), F.lit(buckets))
     ranges = (
-        df.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(bucket, key, sort_column, "_origin")
-        .drop("_origin")
+        df.withColumn("_tie_break", scatter(df))
+        .repartitionByRange(bucket, key, sort_column, "_tie_break")
+        .drop("_tie_break")
     )
     catalog.save(ranges.write.bucketBy(buckets, key).sortBy(key, sort_column), table)
 
