@@ -10,6 +10,7 @@ from tillworks.analytics.sales import rolling_sales_average
 from tillworks.operators.staging import stage_orders
 from tillworks.plans.incremental import CustomerRevenueSummary, OrderStore, RollingAverageMart
 from tillworks.sources.keyed_table import KeyedTable
+from tillworks.sources.layouts import write_time_partitioned
 from tillworks.sources.sharding import IdBlocks
 
 PAIRS = StructType().add("k", "long").add("v", "string")
@@ -64,6 +65,25 @@ def test_a_refresh_keeps_whole_frames_at_the_cutoff(spark, tmp_path):
     assert (rows[6], rows[7], rows[15]) == ((3.5, 1), (4.0, 2), (12.0, 2))
 
 
+def test_a_refresh_opens_only_the_recent_months_of_partitioned_orders(spark, tmp_path):
+    orders = stage_orders(january(spark, [20], extra=[("2024-06-01 10:00:00", 10.0)]))
+    stored = write_time_partitioned(orders, str(tmp_path / "orders"), "order_time")
+    mart = RollingAverageMart(spark, str(tmp_path / "mart"))
+    mart.refresh(stored)
+    # The old month is damaged on purpose: opening it would fail the refresh.
+    (old_file,) = tmp_path.glob("orders/*=2024-06-01/*.parquet")
+    old_file.write_bytes(b"damaged")
+    mart.refresh(stored)
+    assert_rows(mart.read().drop("sales_date"), [(10.0, 10.0, 1), (20.0, 15.0, 2)])
+
+
+def test_a_run_can_be_numbered_by_its_caller(spark, tmp_path):
+    mart = RollingAverageMart(spark, str(tmp_path))
+    mart.refresh(january(spark, []), run_id=1)
+    mart.refresh(january(spark, [1]), run_id=2)
+    assert_rows(mart.read(), [(date(2025, 1, 1), 1.0, 1.0, 2)])
+
+
 def test_refreshes_equal_a_rebuild_despite_gaps_repeats_and_a_stop(spark, tmp_path):
     mart = RollingAverageMart(spark, str(tmp_path))
     days = [1, 2, 3, 5, 8, 9, 10, 20, 21, 30]

@@ -5,18 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.support import assert_matches_sql, queries_with_sql
-from tillworks.queries import (
-    cleaning,
-    clickstream,
-    customers,
-    products,
-    quality,
-    sales,
-    storage,
-    warehouse,
-)
-
-MODULES = (cleaning, clickstream, customers, products, quality, sales, storage, warehouse)
+from tillworks.queries import warehouse
+from tillworks.queries.listing import AREAS
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +24,6 @@ def comparisons(request, spark, shop_dir):
         yield {q: pools.get(q.__module__, together).submit(compare, q) for q in statements}
 
 
-@pytest.mark.parametrize(("query", "statement"), queries_with_sql(*MODULES))
+@pytest.mark.parametrize(("query", "statement"), queries_with_sql(*AREAS))
 def test_query_matches_its_sql(comparisons, query, statement):
     comparisons[query].result()

@@ -18,18 +18,8 @@ from tillworks.plans.reports import run_clickstream_reports, run_reports, run_sa
 from tillworks.plans.warehouse import MODELS, SOURCES, Warehouse
 from tillworks.quality.freshness import source_freshness
 from tillworks.quality.raw import ValidationFailed
-from tillworks.queries import (
-    cleaning,
-    clickstream,
-    customers,
-    models,
-    products,
-    quality,
-    sales,
-    storage,
-    warehouse,
-)
 from tillworks.queries.inputs import name_sources, raw, raw_tables
+from tillworks.queries.listing import QUERIES
 from tillworks.schemas import TABLES
 from tillworks.session import build_session
 from tillworks.sources.catalog import Catalog
@@ -47,15 +37,6 @@ from tillworks.streaming.visits import SessionVisits
 
 log = logging.getLogger(__name__)
 
-_AREAS = (cleaning, quality, storage, warehouse, sales, customers, products, clickstream, models)
-
-QUERIES = {
-    name: function
-    for area in _AREAS
-    for name, function in inspect.getmembers(area, inspect.isfunction)
-    if function.__module__ == area.__name__ and not name.startswith("_")
-}
-
 REPORT_JOBS = {
     "all": run_reports,
     "sales": run_sales_reports,

@@ -5,6 +5,8 @@ over whole cents in a bigint and turned into dollars last, so any partitioning g
 and equal revenues tie exactly.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,7 +48,8 @@ def repeated(total_cents: ColumnOrName, times: ColumnOrName) -> Column:
 
 def price(whole_cents: ColumnOrName) -> Column:
     """Cents as ``decimal(10,2)`` dollars; null when they do not fit."""
-    return (as_column(whole_cents).cast("decimal(19,0)") / 100).try_cast("decimal(10,2)")
+    fitting = as_column(whole_cents).try_cast("decimal(10,0)")
+    return (fitting * F.lit(Decimal("0.01"))).cast("decimal(10,2)")
 
 
 def rounded_percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:

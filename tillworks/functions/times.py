@@ -12,6 +12,8 @@ Moment = datetime | date | str
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
+GRAINS = ("month", "year")
+
 # The only accepted layouts, YYYY-MM-DD and YYYY-MM-DD HH:MM:SS. A cast alone would also take
 # padding, zone offsets and partial values. There is no year 0000.
 _DATE_LAYOUT = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
@@ -57,6 +59,13 @@ def month_start(time: ColumnOrName) -> Column:
     return F.trunc(day_of(time), "month")
 
 
+def period_column(time_column: str, grain: str) -> str:
+    """The name under which a partitioned dataset keeps the first day of a time's period."""
+    if grain not in GRAINS:
+        raise ValueError(f"grain must be one of {GRAINS}, not {grain!r}.")
+    return f"{time_column}_{grain}_start"
+
+
 def hour_start(time: ColumnOrName) -> Column:
     """The start of the clock hour."""
     return day_of(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))

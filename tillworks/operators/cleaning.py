@@ -3,12 +3,19 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import column_named, computed_once, nan_to_null
 from tillworks.functions.text import strip_white_space
-from tillworks.functions.times import Moment, parse_timestamp, timestamp_literal
+from tillworks.functions.times import (
+    GRAINS,
+    Moment,
+    day_of,
+    parse_timestamp,
+    period_column,
+    timestamp_literal,
+)
 from tillworks.schemas import MISSING_ID
 
 
@@ -45,16 +52,22 @@ def rows_between(
 
     Valid time text sorts like the time itself, so a text column is narrowed before it is parsed.
     That comparison reaches the Parquet scan, and rows outside the range are never parsed.
-    """
-
-    def bound(moment: Moment) -> Column:
-        literal = timestamp_literal(moment)
-        return literal.cast("string") if _is_text(df, column) else literal
 
+    If ``df`` is partitioned by the month or year of ``column``, the other periods are not opened.
+    Spark does not know that the period follows from the time, so it gets a filter of its own.
+    """
+    time, time_type = F.col(column), df.schema[column].dataType
+    grains = [grain for grain in GRAINS if period_column(column, grain) in df.columns]
     if start is not None:
-        df = df.where(F.col(column) >= bound(start))
+        low = timestamp_literal(start)
+        df = df.where(time >= low.cast(time_type))
+        for grain in grains:
+            df = df.where(F.col(period_column(column, grain)) >= F.trunc(day_of(low), grain))
     if end is not None:
-        df = df.where(F.col(column) < bound(end))
+        high = timestamp_literal(end)
+        df = df.where(time < high.cast(time_type))
+        for grain in grains:
+            df = df.where(F.col(period_column(column, grain)).cast("timestamp_ntz") < high)
     return dated_rows(df, column)
 
 

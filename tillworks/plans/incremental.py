@@ -18,7 +18,7 @@ from tillworks.workspace import materialize
 class RollingAverageMart:
     """Daily revenue with its seven-day rolling average, keyed by ``sales_date``.
 
-    ``written_by_run`` numbers the runs from 1 and tells which one last wrote a row.
+    ``written_by_run`` is the ``run_id`` of the refresh that last wrote a row.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -31,11 +31,18 @@ class RollingAverageMart:
         """The mart as stored."""
         return self.table.read()
 
-    def refresh(self, orders: DataFrame, lookback_days: int = 7, full: bool = False) -> None:
+    def refresh(
+        self,
+        orders: DataFrame,
+        lookback_days: int = 7,
+        full: bool = False,
+        run_id: int | None = None,
+    ) -> None:
         """Recompute the dates from ``lookback_days`` before the newest stored one, from raw orders.
 
         Older rows stay as they are, and still feed the averages that follow them. Orders that come
         later than the lookback need a ``full`` rebuild, which is also what a first run does.
+        ``run_id`` defaults to one more than the highest that is stored.
         """
         self.table.recover()
         stored = self.table.read()
@@ -43,7 +50,7 @@ class RollingAverageMart:
         cutoff, last_run = stored.agg(lookback_start, F.max("written_by_run")).first()
         derived = {
             "rolling_7day_avg": rolling_average("daily_revenue"),
-            "written_by_run": F.lit((last_run or 0) + 1),
+            "written_by_run": F.lit((last_run or 0) + 1 if run_id is None else run_id),
         }
         if full or cutoff is None:
             days = daily_revenue(parse_timestamps(orders, ["order_time"]))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillworks.analytics.customers import revenue_by_account
 from tillworks.analytics.sales import total_cents
 from tillworks.functions.money import dollars
-from tillworks.functions.times import Moment
+from tillworks.functions.times import Moment, period_column
 from tillworks.operators.cleaning import parse_timestamps
 from tillworks.operators.frames import union_labelled
 from tillworks.plans import clean_layer
@@ -29,7 +29,7 @@ def orders_month_partitioned(
     path = scratch_folder(spark, "orders-by-month")
     stored = layouts.write_time_partitioned(_timed_orders(spark, data_dir), path, "order_time")
     fetched = layouts.read_time_range(spark, path, "order_time", since, schema=stored.schema)
-    month = F.col(layouts.period_column("month")).alias("order_month")
+    month = F.col(period_column("order_time", "month")).alias("order_month")
     return (
         stored.groupBy(month)
         .agg(F.count("*").alias("row_count"), dollars(total_cents()).alias("total_sales"))

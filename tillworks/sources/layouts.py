@@ -4,21 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworks.functions.times import Moment, day_of, timestamp_literal
+from tillworks.functions.times import Moment, day_of, period_column
 from tillworks.operators.cleaning import rows_between
 from tillworks.operators.skew import hot_key_hashes, scatter
 from tillworks.sources.catalog import Catalog, read_table
 from tillworks.sources.parquet import read_parquet, write_parquet
 
-GRAINS = ("month", "year")
-
-
-def period_column(grain: str) -> str:
-    """The name of the partition column, which holds the first day of the period."""
-    if grain not in GRAINS:
-        raise ValueError(f"grain must be one of {GRAINS}, not {grain!r}.")
-    return f"{grain}_start"
-
 
 def write_time_partitioned(
     df: DataFrame, path: str, time_column: str, grain: str = "month"
@@ -26,8 +17,9 @@ def write_time_partitioned(
     """Replace a dataset with one folder per period, and one for undated rows; return it as stored.
 
     Rebalancing gathers a small period in one file and spreads a large one over many tasks.
+    Any report that takes a time range, and the rolling-average refresh, skips the other folders.
     """
-    period = period_column(grain)
+    period = period_column(time_column, grain)
     laid_out = (
         df.withColumn(period, F.trunc(day_of(time_column), grain))
         .hint("rebalance", period)
@@ -42,20 +34,10 @@ def read_time_range(
     time_column: str,
     start: Moment | None = None,
     end: Moment | None = None,
-    grain: str = "month",
     schema: StructType | None = None,
 ) -> DataFrame:
-    """Rows from ``start`` until before ``end``, opening only the periods that can hold them.
-
-    Spark does not know that the period follows from the time, so both are filtered.
-    """
-    stored = read_parquet(spark, path, schema)
-    period = F.col(period_column(grain))
-    if start is not None:
-        stored = stored.where(period >= F.trunc(day_of(timestamp_literal(start)), grain))
-    if end is not None:
-        stored = stored.where(period.cast("timestamp_ntz") < timestamp_literal(end))
-    return rows_between(stored, time_column, start, end)
+    """Rows from ``start`` until before ``end``, opening only the periods that can hold them."""
+    return rows_between(read_parquet(spark, path, schema), time_column, start, end)
 
 
 def write_clustered(
