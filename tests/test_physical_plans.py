@@ -6,13 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import data_dir, plan_of
-from tillworks.analytics import customers, journeys, products
+from tillworks.analytics import customers, journeys, products, sales
 from tillworks.operators.skew import salted_join, splittable
 from tillworks.queries import customers as customer_queries
 from tillworks.queries import sales as sales_queries
 from tillworks.queries import storage
 from tillworks.queries.clickstream import most_viewed_products
-from tillworks.queries.inputs import raw
+from tillworks.queries.inputs import raw, staged
 
 ROWS = 60_000
 
@@ -105,6 +105,17 @@ def test_an_order_with_a_third_of_all_lines_is_split(spark, as_if_large):
     assert "skew=true" in plan_of(report)
 
 
+def test_a_crawlers_session_is_not_shuffled_to_one_task(spark, sample):
+    plan = plan_of(journeys.product_transitions(raw(spark, sample, "events")))
+    assert re.search(r"hashpartitioning\(session_id#\d+L, slot#\d+L, 8\)", plan)
+
+
+def test_the_cube_is_expanded_without_a_shuffle_of_its_own(spark, sample):
+    plan = plan_of(sales.sales_breakdown(staged(spark, sample, "orders")))
+    after_expansion = plan.split("Generate explode")[0]
+    assert not re.search(r"hashpartitioning\([^)]*customer_id", after_expansion)
+
+
 def test_customers_are_ranked_in_parallel_although_a_third_tie(spark, as_if_large, configure):
     configure({"spark.sql.shuffle.partitions": "32"})
     revenue = hot_rows(spark, "total_revenue").withColumnRenamed("id", "customer_id")

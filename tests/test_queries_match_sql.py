@@ -1,10 +1,11 @@
 """Every query that has a ``*_SQL`` statement beside it returns what that statement does."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql, queries_with_sql
+from tests.support import assert_matches_sql, plan_of, queries_with_sql
 from tillworks.queries import warehouse
 from tillworks.queries.listing import AREAS
 
@@ -16,7 +17,9 @@ def comparisons(request, spark, shop_dir):
     statements = {case["query"]: case["statement"] for case in cases}
 
     def compare(query):
-        assert_matches_sql(query(spark, shop_dir), shop_dir, statements[query])
+        result = query(spark, shop_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+        assert_matches_sql(result, shop_dir, statements[query])
 
     # The warehouse queries replace the same tables, so they take turns.
     with ThreadPoolExecutor(3) as together, ThreadPoolExecutor(1) as in_turn:

@@ -81,6 +81,16 @@ def test_a_file_that_lands_again_later_adds_nothing(spark, odd_dir, tmp_path, fo
     assert counts == [(0, counts[0][1]), (1, counts[0][1])]
 
 
+def test_tables_without_their_checkpoint_are_not_resumed(spark, odd_dir, tmp_path, folder):
+    feed = read_feed(spark, f"{odd_dir}/shop_events.parquet", "events")
+    query = CleanEvents(spark, folder).start(feed, interval="1 second")
+    query.processAllAvailable()
+    query.stop()
+    shutil.copytree(folder, tmp_path / "copy", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(RuntimeError, match="new folder"):
+        CleanEvents(spark, str(tmp_path / "copy")).start(feed)
+
+
 def test_late_views_revise_the_hourly_leaders(spark, odd_dir, folder, run):
     best_first = Window.partitionBy("hour_start").orderBy(F.desc("views"), "product_id")
     expected = (

@@ -50,7 +50,8 @@ def funnel_depths(events: DataFrame) -> DataFrame:
     """The number of funnel steps (``depth``) that each session completes, from one scan.
 
     An hour of a session is reduced to its distinct (second, step) marks, 14,400 at most, and those
-    to five numbers: where the hour leads from each starting depth. The hours are then chained.
+    to five numbers: where the hour leads from each starting depth. The hours are then chained;
+    the calendar bounds how many a session has.
     """
     steps = len(FUNNEL)
     step = F.array_position(F.lit(list(FUNNEL.values())), F.col("event_type")) - 1

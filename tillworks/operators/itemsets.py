@@ -63,6 +63,7 @@ def frequent_itemsets(
 
 
 def _frequent_items(contents: DataFrame, set_aside: list, needed: int) -> DataFrame:
+    """Items in ``needed`` baskets or more, each with one mask bit per basket set aside."""
     bit = F.lit(0)
     if set_aside:
         bits = F.lit([1 << place for place in range(len(set_aside))])
@@ -108,6 +109,7 @@ def _proposals(tails: DataFrame) -> DataFrame:
 
 
 def _extend(proposed: DataFrame, sets: DataFrame, items: DataFrame, total: int) -> DataFrame:
+    """The proposed sets with their full counts: ordinary baskets plus those set aside."""
     mask = F.col("mask").bitwiseAND(F.col("item_mask"))
     return (
         proposed.join(sets.withColumnRenamed("items", "prefix"), "prefix")
@@ -122,6 +124,7 @@ def _extend(proposed: DataFrame, sets: DataFrame, items: DataFrame, total: int)
 
 
 def _keep_extensions(tails: DataFrame, sets: DataFrame) -> DataFrame:
+    """Cut tails to the items that extend their prefix, of which there are few for a popular one."""
     extensions = sets.groupBy(F.slice("items", 1, F.size("items") - 1).alias("prefix")).agg(
         F.collect_list(F.element_at("items", -1)).alias("frequent")
     )

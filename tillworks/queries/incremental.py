@@ -1,7 +1,11 @@
-"""Cut the orders into successive loads, so that the incremental tables have a history to follow."""
+"""Backfill the incremental tables: take the orders in as they were loaded, cut at given times."""
+
+from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.functions.times import Moment
 from tillworks.operators.cleaning import rows_between
 from tillworks.plans.incremental import CustomerRevenueSummary, OrderStore, RollingAverageMart
 from tillworks.queries import sql_parts as sql
@@ -12,11 +16,13 @@ from tillworks.workspace import scratch_folder
 FIRST_CUT, SECOND_CUT = "2025-12-01", "2025-12-16"
 
 
-def rolling_average_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Refresh the rolling-average mart on two earlier states of the orders and then on all."""
-    orders = raw(spark, sf_dir, "orders")
+def rolling_average_refresh(
+    spark: SparkSession, data_dir: str, cuts: Sequence[Moment] = (FIRST_CUT, SECOND_CUT)
+) -> DataFrame:
+    """The rolling-average mart after a refresh at each cut and a last one on all orders."""
+    orders = raw(spark, data_dir, "orders")
     mart = RollingAverageMart(spark, scratch_folder(spark, "rolling-average"))
-    for run_id, cut in enumerate((FIRST_CUT, SECOND_CUT, None), start=1):
+    for run_id, cut in enumerate([*cuts, None], start=1):
         mart.refresh(rows_between(orders, LOADED_AT, end=cut), run_id=run_id)
     return mart.read()
 
@@ -53,12 +59,12 @@ FROM state3
 """
 
 
-def orders_upsert_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store the early orders, then upsert all later rows as one batch of updates."""
-    orders = raw(spark, sf_dir, "orders")
+def orders_upsert_by_key(spark: SparkSession, data_dir: str, cut: Moment = FIRST_CUT) -> DataFrame:
+    """The orders stored before a cut, with all later rows upserted as new and corrected orders."""
+    orders = raw(spark, data_dir, "orders")
     store = OrderStore(spark, scratch_folder(spark, "order-store"))
-    store.load(rows_between(orders, LOADED_AT, end=FIRST_CUT))
-    store.apply(rows_between(orders, LOADED_AT, start=FIRST_CUT))
+    store.load(rows_between(orders, LOADED_AT, end=cut))
+    store.apply(rows_between(orders, LOADED_AT, start=cut))
     return store.read()
 
 
@@ -73,13 +79,19 @@ FROM updates
 """
 
 
-def customer_revenue_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Add the orders to the revenue summary in three loads, offering the second one twice."""
-    orders = raw(spark, sf_dir, "orders")
-    periods = {1: (None, FIRST_CUT), 2: (FIRST_CUT, SECOND_CUT), 3: (SECOND_CUT, None)}
+def customer_revenue_refresh(
+    spark: SparkSession, data_dir: str, cuts: Sequence[Moment] = (FIRST_CUT, SECOND_CUT)
+) -> DataFrame:
+    """The stored revenue per customer after the loads between the cuts were added one by one.
+
+    Each run offers the previous load again before its own, in case the run before it stopped.
+    """
+    orders = raw(spark, data_dir, "orders")
+    loads = [rows_between(orders, LOADED_AT, *period) for period in pairwise([None, *cuts, None])]
     summary = CustomerRevenueSummary(spark, scratch_folder(spark, "customer-revenue"))
-    for load_id in (1, 2, 2, 3):
-        summary.add_load(load_id, rows_between(orders, LOADED_AT, *periods[load_id]))
+    for run in range(1, len(loads) + 1):
+        for load_id in range(max(run - 1, 1), run + 1):
+            summary.add_load(load_id, loads[load_id - 1])
     return summary.read()
 
 

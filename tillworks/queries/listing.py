@@ -6,6 +6,7 @@ from tillworks.queries import (
     cleaning,
     clickstream,
     customers,
+    incremental,
     models,
     products,
     quality,
@@ -20,6 +21,7 @@ AREAS = (
     quality,
     storage,
     warehouse,
+    incremental,
     report_jobs,
     sales,
     customers,

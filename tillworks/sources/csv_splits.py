@@ -48,7 +48,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame | None:
         }
     )
     is_whole = (F.col("flips") == 0) & (F.col("earlier") % 2 == 0)
-    # A record that spans lines flips twice, on its first line and on its last.
+    # A record that spans lines flips twice, on its first line and on its last, so each group
+    # below is the lines of one record.
     pieces = F.array_sort(F.collect_list(F.struct("split", "place", "value")))
     joined = (
         counted.where(~is_whole)

@@ -43,7 +43,7 @@ class Days:
 
 @dataclass(frozen=True)
 class OneShard:
-    """For a table that stays small, such as one with a row per day."""
+    """For a table that stays small, or a log in which nothing is ever looked up."""
 
     def __call__(self, key: Column) -> Column:
         return F.lit(0)

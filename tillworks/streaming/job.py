@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.schemas import loaded_schema
+from tillworks.sources import files
 
 
 def read_feed(
@@ -37,14 +38,20 @@ class StreamJob(ABC):
 
         With an ``interval`` the job keeps running; by default it stops once it has caught up.
         """
+        checkpoint, started = f"{self.folder}/checkpoint", f"{self.folder}/started.json"
+        if files.exists(self.spark, started) and not files.exists(self.spark, checkpoint):
+            # Batch ids would begin at 0 again and overwrite what the old batches stored.
+            raise RuntimeError(f"{checkpoint} is gone; start the job in a new folder.")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        query = (
             self.combine(*streams)
             .writeStream.foreachBatch(self.process)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .start()
         )
+        files.write_note(self.spark, started, {"query_id": query.id})
+        return query
 
     def combine(self, *streams: DataFrame) -> DataFrame:
         """The one stream whose batches ``process`` gets."""
