@@ -74,3 +74,11 @@ def test_a_stream_catches_up_and_stops(spark, tmp_path):
         main(command)
     assert main([*command, "--data-dir", sample]) == 0
     assert spark.read.parquet(f"{tmp_path}/job/accepted/rows").count() > 0
+
+
+def test_the_shard_size_of_a_stream_can_be_chosen(spark, tmp_path, odd_dir):
+    shutil.copytree(f"{odd_dir}/shop_orders.parquet", tmp_path / "orders")
+    folders = [f"--landing-dir={tmp_path}", f"--job-dir={tmp_path}/job"]
+    assert main(["stream", "current-orders", *folders, "--shard-size=100"]) == 0
+    second_shard = spark.read.parquet(f"{tmp_path}/job/orders/current/shard=1")
+    assert {row.order_id // 100 for row in second_shard.collect()} == {1}

@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,8 +26,9 @@ from tillworks.session import build_session
 from tillworks.sources.catalog import Catalog
 from tillworks.sources.csv_drops import read_drop_folder, schema_violations
 from tillworks.sources.parquet import read_parquet, write_parquet
+from tillworks.sources.sharding import Days, IdBlocks
 from tillworks.streaming.events import CleanEvents, HourlyTopProducts
-from tillworks.streaming.job import read_feed
+from tillworks.streaming.job import StreamJob, read_feed
 from tillworks.streaming.orders import (
     CurrentOrders,
     DailySales,
@@ -43,15 +45,23 @@ REPORT_JOBS = {
     "clickstream": run_clickstream_reports,
 }
 
-# Each streaming job, and the extract that it looks rows up in, if any.
+
+class _Stream(NamedTuple):
+    """A streaming job, how its tables are sharded, and the extract that it looks rows up in."""
+
+    job: type[StreamJob]
+    sharding: type[Days | IdBlocks] | None
+    lookup: str | None = None
+
+
 STREAMS = {
-    "clean-events": (CleanEvents, None),
-    "hourly-top-products": (HourlyTopProducts, None),
-    "session-visits": (SessionVisits, "sessions"),
-    "order-quarantine": (OrderQuarantine, "customers"),
-    "daily-sales": (DailySales, None),
-    "current-orders": (CurrentOrders, None),
-    "enriched-order-lines": (EnrichedOrderLines, None),
+    "clean-events": _Stream(CleanEvents, Days),
+    "hourly-top-products": _Stream(HourlyTopProducts, Days),
+    "session-visits": _Stream(SessionVisits, IdBlocks, "sessions"),
+    "order-quarantine": _Stream(OrderQuarantine, None, "customers"),
+    "daily-sales": _Stream(DailySales, Days),
+    "current-orders": _Stream(CurrentOrders, IdBlocks),
+    "enriched-order-lines": _Stream(EnrichedOrderLines, Days),
 }
 
 
@@ -63,8 +73,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, query in QUERIES.items():
             print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
         return 0
-    if args.command == "stream" and STREAMS[args.job][1] and not args.data_dir:
-        parser.error(f"{args.job} needs --data-dir for its {STREAMS[args.job][1]}")
+    if args.command == "stream" and STREAMS[args.job].lookup and not args.data_dir:
+        parser.error(f"{args.job} needs --data-dir for its {STREAMS[args.job].lookup}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillworks").setLevel(logging.INFO)
     return 0 if args.run(build_session(), args) else 1
@@ -109,14 +119,15 @@ def _reports(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _upsert_orders(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Upsert a Parquet load of new and corrected orders into a stored table."""
-    OrderStore(spark, args.table_dir).apply(read_parquet(spark, args.load_dir))
+    store = OrderStore(spark, args.table_dir, IdBlocks(args.shard_size))
+    store.apply(read_parquet(spark, args.load_dir))
     return True
 
 
 def _add_revenue(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Add a Parquet load of orders to the stored revenue per customer, unless it is in already."""
-    orders = read_parquet(spark, args.load_dir)
-    CustomerRevenueSummary(spark, args.table_dir).add_load(args.load_id, orders)
+    summary = CustomerRevenueSummary(spark, args.table_dir, IdBlocks(args.shard_size))
+    summary.add_load(args.load_id, read_parquet(spark, args.load_dir))
     return True
 
 
@@ -149,9 +160,12 @@ def _ingest_drops(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Start or resume a streaming job on the files under LANDING_DIR/<table>."""
-    job_class, lookup = STREAMS[args.job]
-    lookups = [raw(spark, args.data_dir, lookup)] if lookup else []
-    job = job_class(spark, args.job_dir, *lookups)
+    stream, options = STREAMS[args.job], {}
+    if stream.lookup:
+        options[stream.lookup] = raw(spark, args.data_dir, stream.lookup)
+    if stream.sharding and args.shard_size:
+        options["sharding"] = stream.sharding(args.shard_size)
+    job = stream.job(spark, args.job_dir, **options)
     feeds = (
         read_feed(spark, f"{args.landing_dir}/{table}", table, args.files_per_batch)
         for table in job.tables
@@ -204,10 +218,12 @@ def _parser() -> argparse.ArgumentParser:
     option = command("reports", _reports, "clean", "report")
     option("--only", choices=REPORT_JOBS, default="all")
 
-    command("upsert-orders", _upsert_orders, "load", "table")
+    option = command("upsert-orders", _upsert_orders, "load", "table")
+    option("--shard-size", type=int, default=IdBlocks.block_size, help="order ids per shard")
 
     option = command("add-revenue", _add_revenue, "load", "table")
     option("--load-id", type=int, required=True)
+    option("--shard-size", type=int, default=IdBlocks.block_size, help="customer ids per shard")
 
     option = command("warehouse", _warehouse, "data", "warehouse")
     option("--database", default=Catalog.database)
@@ -228,6 +244,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--data-dir", help="the extracts, for a job that looks up customers or sessions")
     option("--interval", help='keep running, with a batch every, say, "5 minutes"')
     option("--files-per-batch", type=int)
+    option("--shard-size", type=int, help="days or ids per shard; keep it the same on every run")
 
     option = command("query", _query, "data")
     option("name", choices=QUERIES, metavar="NAME")

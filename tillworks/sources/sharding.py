@@ -49,7 +49,19 @@ class OneShard:
         return F.lit(0)
 
 
-Sharding = IdBlocks | Days | OneShard
+@dataclass(frozen=True)
+class OrById:
+    """``days`` where the key has a value, and else blocks of ``id_column``, numbered below -1."""
+
+    days: Days
+    id_column: str
+    blocks: IdBlocks = IdBlocks(block_size=1 << 30)
+
+    def __call__(self, key: Column) -> Column:
+        return F.coalesce(self.days(key), _NULL_KEY_SHARD - 1 - self.blocks(F.col(self.id_column)))
+
+
+Sharding = IdBlocks | Days | OneShard | OrById
 
 
 @dataclass(frozen=True)

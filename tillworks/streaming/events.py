@@ -9,13 +9,16 @@ from tillworks.functions.times import hour_start
 from tillworks.operators.cleaning import RECIPES, dated_rows
 from tillworks.operators.ordering import top_per_group
 from tillworks.sources.keyed_table import KeyedTable
-from tillworks.sources.sharding import Days
+from tillworks.sources.sharding import Days, OrById
 from tillworks.streaming.batch_log import BatchLog
 from tillworks.streaming.job import StreamJob
 
 
 class CleanEvents(StreamJob):
-    """Cleans events and stores each once, however far apart its copies and retries arrive."""
+    """Cleans events and stores each once, however far apart its copies and retries arrive.
+
+    Undated events are sharded by id. In one shard, every batch would have to reread them all.
+    """
 
     tables = ("events",)
 
@@ -26,7 +29,8 @@ class CleanEvents(StreamJob):
             "event_id bigint, session_id bigint, timestamp timestamp_ntz, event_type string,"
             " product_id bigint, referrer string"
         )
-        self.events = BatchLog(spark, f"{folder}/events", schema, "timestamp", sharding)
+        by_time_or_id = OrById(sharding, "event_id")
+        self.events = BatchLog(spark, f"{folder}/events", schema, "timestamp", by_time_or_id)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.events.append_unseen(RECIPES["events"].repair(batch), batch_id)
