@@ -1,5 +1,6 @@
 """The learned models: held-out accuracy, no look at the future, and very thin input."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import date
 
@@ -44,6 +45,11 @@ def bought_by_customer(folder, period):
     return bought
 
 
+def history_of(spark, owned):
+    columns = "customer_id bigint, product_id bigint, first_bought timestamp_ntz"
+    return frame(spark, columns, [(*pair, at("2025-01-01")) for pair in owned])
+
+
 def test_repeat_scores_rank_and_are_calibrated(spark, large):
     rows = models.repeat_purchase_model(spark, large).toPandas()
     buyers, others = rows.bought_again.sum(), (~rows.bought_again).sum()
@@ -176,15 +182,18 @@ def test_everyone_gets_ten_new_products_or_all_that_remain(spark, shop_dir):
 
 def test_a_reseller_is_offered_the_few_products_left(spark):
     owned = [(buyer, product) for buyer in (1, 2) for product in range(40)] + [(3, 98), (3, 99)]
-    history = frame(
-        spark,
-        "customer_id bigint, product_id bigint, first_bought timestamp_ntz",
-        [(*pair, at("2025-01-01")) for pair in owned],
-    )
-    offers = recommend(history, lane_size=7).where("customer_id = 1")
+    offers = recommend(history_of(spark, owned), lane_size=7).where("customer_id = 1")
     assert_rows(offers.select("rec_rank", "product_id"), [(1, 98), (2, 99)])
 
 
+def test_the_top_offers_are_those_of_a_ranking_of_the_whole_catalogue(spark):
+    rng = random.Random(3)
+    owned = {(buyer, int(rng.expovariate(0.05))) for buyer in range(80) for _ in range(buyer % 9)}
+    history = history_of(spark, owned)
+    everything = recommend(history, n=len({product for _, product in owned}))
+    assert_rows(recommend(history, n=3), everything.where("rec_rank <= 3"))
+
+
 def test_most_held_out_categories_are_right(spark, large):
     rows = models.product_category_model(spark, large).dropna(subset="known_category").toPandas()
     assert len(rows) >= 1000

@@ -108,7 +108,7 @@ class Warehouse:
         return self
 
     def check(self, select: Iterable[str] = MODELS) -> DataFrame:
-        """The failures of every declared check on the selected models, as published."""
+        """The failures of every declared check on the selected models, built first if need be."""
         return self._count_failures({name: MODEL_CHECKS[name] for name in select})
 
     def summary(self) -> DataFrame:
