@@ -15,8 +15,18 @@ from tillworks.sources.csv_drops import read_drop_folder
 
 AWKWARD_TEXT = [*NAMES, None, " ", '"', '""', '\\"', ",", "#", "\n", "a\rb", 'a\n\n"b"\n,c', "\x00"]
 
-# A field and a size limit that lead to reading whole files, line by line, and by counting quotes.
-EACH_READER = [("one line", 1000), ("one line", 0), ("two\nlines", 0)]
+# A field, and whether its file is declared to hold line breaks.
+EACH_READER = [("one line", False), ("one line", True), ("two\nlines", True)]
+
+# Untidy files, whether they are declared to hold line breaks, and the values of their column b.
+UNTIDY = {
+    "unquoted quote": ("a,b\n", '1,5" pipe\n', False, ['5" pipe']),
+    "LF header, CRLF records": ("a,b\n", "1,x\r\n2,y\r\n", False, ["x", "y"]),
+    "CRLF header, one LF record": ("a,b\r\n", "1,x\n2,y\r\n", False, ["x", "y"]),
+    "line of spaces": ("a,b\n", "1,x\n   \n", False, ["x"]),
+    "CR line ends": ("a,b\r", "1,x\r2,y\r", False, ["x", "y"]),
+    "quoted CRLF": ("a,b\r\n", '1,"x\r\ny"\r\n', True, ["x\ny"]),
+}
 
 
 @pytest.fixture
@@ -41,7 +51,7 @@ def test_an_export_reads_back_unchanged(spark, tmp_path):
     columns = "a string, n bigint, x double, flag boolean, t timestamp_ntz, z string"
     df = frame(spark, columns, [*rows, (None,) * 6])
     write_csv(df, str(tmp_path))
-    assert_rows(read_csv(spark, str(tmp_path), df.schema, missing_tokens=()), df)
+    assert_rows(read_csv(spark, str(tmp_path), df.schema, missing_tokens=(), multi_line=True), df)
 
 
 def test_columns_bind_by_header_name(spark, csv_file):
@@ -58,43 +68,57 @@ def test_types_are_inferred_without_a_schema(spark, csv_file):
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
-@pytest.mark.parametrize("line_breaks", [False, True])
-def test_a_large_file_is_read_by_many_tasks(spark, configure, csv_file, ending, line_breaks):
+def test_a_large_file_is_read_by_many_tasks(spark, configure, csv_file, ending):
     configure(
         {
             "spark.sql.files.maxPartitionBytes": "37",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )
-    texts = [text for text in AWKWARD_TEXT if line_breaks or not {"\r", "\n"} & set(text or "")]
+    texts = [text for text in AWKWARD_TEXT if not {"\r", "\n"} & set(text or "")]
     rows = [(str(n), text) for n, text in enumerate(texts * 3)]
     lines = [f"{n}," + ("" if s is None else '"' + s.replace('"', '""') + '"') for n, s in rows]
     path = csv_file(ending.join(["\ufeffn,text", *lines, "", ""]))
-    df = read_csv_text(spark, path, split_above_bytes=100)
+    df = read_csv_text(spark, path)
     assert df.columns == ["n", "text"]
     assert df.rdd.getNumPartitions() > 4
     assert_rows(df, rows)
 
 
-def test_a_lone_carriage_return_in_a_large_file_stays_in_its_field(spark, csv_file):
-    df = read_csv_text(spark, csv_file('n,text\n1,"a\rb"\n'), split_above_bytes=0)
+@pytest.mark.parametrize("case", UNTIDY)
+def test_an_untidy_file_reads_the_same_in_one_task_and_in_many(spark, configure, csv_file, case):
+    configure({"spark.sql.files.maxPartitionBytes": "101"})
+    header, records, multi_line, values = UNTIDY[case]
+    for times in (1, 50):
+        df = read_csv_text(spark, csv_file(header + records * times), multi_line=multi_line)
+        assert sorted(row.b for row in df.collect()) == sorted(values * times)
+
+
+def test_a_lone_carriage_return_stays_in_its_field(spark, csv_file):
+    df = read_csv_text(spark, csv_file('n,text\n1,"a\rb"\n'), multi_line=True)
     assert_rows(df, [("1", "a\rb")])
 
 
-@pytest.mark.parametrize(("text", "limit"), EACH_READER)
-def test_missing_trailing_fields_are_null(spark, csv_file, text, limit):
-    df = read_csv_text(spark, csv_file(f'a,b\n1,"{text}"\n"2,3"\n'), split_above_bytes=limit)
+@pytest.mark.parametrize("record", ['1,"two\nlines"', '"two\nlines",1'])
+def test_an_undeclared_line_break_fails_the_read(spark, csv_file, record):
+    with pytest.raises(Exception, match="undeclared line break"):
+        read_csv_text(spark, csv_file(f"a,b\n{record}\n")).collect()
+
+
+@pytest.mark.parametrize(("text", "multi_line"), EACH_READER)
+def test_missing_trailing_fields_are_null(spark, csv_file, text, multi_line):
+    df = read_csv_text(spark, csv_file(f'a,b\n1,"{text}"\n"2,3"\n'), multi_line=multi_line)
     assert_rows(df, [("1", text), ("2,3", None)])
     assert df.count() == 2
 
 
-@pytest.mark.parametrize(("text", "limit"), EACH_READER)
+@pytest.mark.parametrize(("text", "multi_line"), EACH_READER)
 @pytest.mark.parametrize("other", ["a,b\n1,2,3\n", "b,a\n1,2\n"], ids=["fields", "header"])
-def test_values_never_land_in_the_wrong_column(spark, tmp_path, csv_file, other, text, limit):
+def test_values_never_land_in_the_wrong_column(spark, tmp_path, csv_file, other, text, multi_line):
     csv_file(f'a,b\n1,"{text}"\n', "one.csv")
     csv_file(other, "two.csv")
     with pytest.raises(Exception, match="Malformed CSV|FAILED_READ_FILE"):
-        read_csv_text(spark, str(tmp_path), split_above_bytes=limit).collect()
+        read_csv_text(spark, str(tmp_path), multi_line=multi_line).collect()
 
 
 @pytest.mark.parametrize("dataset", DROP_SCHEMAS)

@@ -62,7 +62,7 @@ def export_clean_layer(
             "csv_rows": F.count("*"),
             "parquet_rows": F.lit(parquet_rows),
         }
-        return read_csv_text(spark, csv_path).agg(
+        return read_csv_text(spark, csv_path, multi_line=True).agg(
             *(count.cast("bigint").alias(name) for name, count in counts.items())
         )
 
@@ -74,7 +74,7 @@ def format_footprint(df: DataFrame, folder: str) -> DataFrame:
     spark = df.sparkSession
     parquet = write_parquet(df, f"{folder}/parquet")
     write_csv(parquet, f"{folder}/csv")
-    copies = {"csv": read_csv_text(spark, f"{folder}/csv"), "parquet": parquet}
+    copies = {"csv": read_csv_text(spark, f"{folder}/csv", multi_line=True), "parquet": parquet}
     footprints = {
         file_format: data_files(spark, f"{folder}/{file_format}")
         .agg(F.sum("length").alias("size_bytes"))

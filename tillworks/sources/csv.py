@@ -9,17 +9,15 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from tillworks.functions.columns import column_named, computed_once
+from tillworks.functions.columns import column_named
 from tillworks.functions.fields import (
     MISSING_TOKENS,
     convert_exported,
     narrowest_type,
     null_if_missing,
     split_fields,
-    unquote,
 )
-from tillworks.sources.csv_splits import read_records
-from tillworks.sources.files import data_files, ensure_replaceable
+from tillworks.sources.files import ensure_replaceable
 
 # RFC 4180: a quote is doubled, a backslash is ordinary, and white space belongs to the field.
 _DIALECT = {
@@ -33,7 +31,8 @@ _DIALECT = {
 # null marker leaves only the empty field null, so empty text survives a round trip.
 _UNUSED_NULL_MARKER = "\ufdd0null\ufdd0"
 
-_SPLIT_FILES_ABOVE_BYTES = 256 * 1024 * 1024
+# Spark would take a NUL before a quote for an escape, unless another character is named for that.
+_UNUSED_ESCAPE = "\ufdd1"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -50,30 +49,28 @@ def read_csv(
     path: str,
     schema: StructType | None = None,
     missing_tokens: Sequence[str] = MISSING_TOKENS,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read a CSV with a header into ``schema`` (see ``conform``), or into inferred types."""
-    text = read_csv_text(spark, path, missing_tokens)
+    text = read_csv_text(spark, path, missing_tokens, multi_line)
     return conform(text, infer_schema(text) if schema is None else schema)
 
 
 def read_csv_text(
-    spark: SparkSession,
-    path: str,
-    missing_tokens: Sequence[str] = (),
-    split_above_bytes: int = _SPLIT_FILES_ABOVE_BYTES,
+    spark: SparkSession, path: str, missing_tokens: Sequence[str] = (), multi_line: bool = False
 ) -> DataFrame:
     """Read every column as text, with ``missing_tokens`` and unquoted empty fields as null.
 
-    Missing trailing fields are null too. A file with another header, or a record with too many
-    fields, fails a read of all columns, since its values would land in the wrong ones.
+    By default a record is one line, ended by LF, CRLF or CR, and a large file is read by many
+    tasks. Declare ``multi_line`` if quoted fields can hold line breaks. Each file is then read by
+    one task, so deliver such a table in parts, and must end all its records alike. The size of a
+    file never changes how it is read.
+
+    Missing trailing fields are null. A file with another header, a record with too many fields, or
+    one that stops inside quotes, fails a read of all columns: its values would go astray.
     """
-    names = _reader(spark).csv(path, multiLine=True).columns
-    if data_files(spark, path).where(F.col("length") > split_above_bytes).isEmpty():
-        text = _scan(spark, path, names, whole_files=True)
-    elif (records := read_records(spark, path)) is None:
-        text = _scan(spark, path, names, whole_files=False)
-    else:
-        text = _as_columns(records, names)
+    names = _reader(spark).csv(path, multiLine=multi_line).columns
+    text = _scan(spark, path, names, multi_line)
     return text.select(
         *(null_if_missing(column_named(name), missing_tokens).alias(name) for name in names)
     )
@@ -107,35 +104,20 @@ def infer_schema(text: DataFrame) -> StructType:
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(**_DIALECT, nullValue=_UNUSED_NULL_MARKER, enforceSchema=False)
+    unused = {"nullValue": _UNUSED_NULL_MARKER, "charToEscapeQuoteEscaping": _UNUSED_ESCAPE}
+    return spark.read.options(**_DIALECT, **unused, enforceSchema=False)
 
 
-def _scan(spark: SparkSession, path: str, names: list[str], whole_files: bool) -> DataFrame:
-    """Spark's own reader, which allows line breaks in fields only if it does not split files."""
+def _scan(spark: SparkSession, path: str, names: list[str], multi_line: bool) -> DataFrame:
     schema = StructType([StructField(name, StringType()) for name in [*names, "_ragged"]])
     text = _reader(spark).csv(
-        path, schema, multiLine=whole_files, columnNameOfCorruptRecord="_ragged"
+        path, schema, multiLine=multi_line, columnNameOfCorruptRecord="_ragged"
     )
     ragged = F.col("_ragged")
-    too_long = ragged.isNotNull() & (F.size(split_fields(ragged)) > len(names))
+    too_long = F.size(split_fields(ragged)) > len(names)
+    open_quote = F.regexp_count(ragged, F.lit('"')) % 2 == 1
     # Spark refuses a scan of the ragged column alone, as a count would be; so name a real one too.
-    complaint = _malformed(F.coalesce(ragged, column_named(names[0])))
-    return text.where(F.when(too_long, complaint).otherwise(True)).drop("_ragged")
-
-
-def _as_columns(records: DataFrame, names: list[str]) -> DataFrame:
-    """Split the output of ``read_records`` by the same rules as ``_scan`` follows."""
-    fields = F.col("fields")
-    sound = F.when(F.col("is_header"), F.transform(fields, unquote) == F.lit(names)).otherwise(
-        (F.size(fields) <= len(names)) & (F.array_join(fields, ",") == F.col("record"))
-    )
-    return (
-        records.withColumn("fields", computed_once(split_fields(F.col("record"))))
-        .where(F.when(sound, ~F.col("is_header")).otherwise(_malformed(F.col("record"))))
-        .select(*(unquote(F.nullif(F.get(fields, i), F.lit(""))) for i in range(len(names))))
-        .toDF(*names)
-    )
-
-
-def _malformed(record: Column) -> Column:
-    return F.raise_error(F.concat(F.lit("Malformed CSV record or header: "), record))
+    shown = F.coalesce(ragged, column_named(names[0]))
+    complaint = F.raise_error(F.format_string("Malformed CSV or undeclared line break: %s", shown))
+    is_sound = F.when(ragged.isNotNull() & (too_long | open_quote), complaint).otherwise(True)
+    return text.where(is_sound).drop("_ragged")
