@@ -5,7 +5,8 @@ from types import SimpleNamespace
 import pytest
 
 from tillworks.session import run_together
-from tillworks.workspace import materialize, scratch_folder, shared_folder
+from tillworks.sources.files import exists
+from tillworks.workspace import materialize, scratch_folder, shared_folder, temporary_spills
 
 
 def session_stub(master: str, settings: dict):
@@ -36,6 +37,13 @@ def test_a_materialized_result_outlives_its_source(spark, tmp_path):
     assert stored.count() == 5
 
 
+def test_temporary_spills_are_gone_after_their_block(spark):
+    with temporary_spills(spark) as store:
+        (path,) = store(spark.range(5, numPartitions=1)).inputFiles()
+        assert exists(spark, path)
+    assert not exists(spark, path) and exists(spark, shared_folder(spark))
+
+
 def test_actions_run_together_keep_the_callers_job_description(spark):
     context = spark.sparkContext
     context.setJobDescription("nightly")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.session import shuffle_partitions
-from tillworks.workspace import cached, materialize, spill
+from tillworks.workspace import cached, materialize, spill, temporary_spills
 
 _ITERATIONS_PER_CHECKPOINT = 5
 _MIN_LINKS_PER_TASK = 25_000
@@ -18,21 +18,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     its neighbourhood, which shrinks the graph by a constant factor. A chain of n nodes therefore
     takes about log n steps, and each step is cheaper than the last.
     """
-    steps = []
-    while not (edges := spill(_without_loops_and_copies(edges))).isEmpty():
-        leaders = spill(_leaders(edges, step=len(steps)))
-        steps.append(leaders)
-        for end in ("src", "dst"):
-            moved = edges.join(leaders.withColumnRenamed("node", end), end)
-            edges = moved.withColumn(end, F.col("leader")).drop("leader")
-
-    components = edges.toDF("node", "component")
-    for leaders in reversed(steps):
-        later = components.withColumnRenamed("node", "leader")
-        components = leaders.join(later, "leader", "left").select(
-            "node", F.coalesce("component", "leader").alias("component")
-        )
-    return components
+    with temporary_spills(edges.sparkSession) as store:
+        steps = []
+        while not (edges := store(_without_loops_and_copies(edges))).isEmpty():
+            leaders = store(_leaders(edges, step=len(steps)))
+            steps.append(leaders)
+            for end in ("src", "dst"):
+                moved = edges.join(leaders.withColumnRenamed("node", end), end)
+                edges = moved.withColumn(end, F.col("leader")).drop("leader")
+
+        components = edges.toDF("node", "component")
+        for leaders in reversed(steps):
+            later = components.withColumnRenamed("node", "leader")
+            components = leaders.join(later, "leader", "left").select(
+                "node", F.coalesce("component", "leader").alias("component")
+            )
+        return spill(components)
 
 
 def page_rank(

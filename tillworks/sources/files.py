@@ -1,8 +1,12 @@
 """File metadata and small marker files, on any file system that Spark can read."""
 
 import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def data_files(spark: SparkSession, *paths: str) -> DataFrame:
@@ -14,6 +18,12 @@ def data_files(spark: SparkSession, *paths: str) -> DataFrame:
     return reader.load(list(paths)).drop("content")
 
 
+def fingerprint(spark: SparkSession, *paths: str) -> int | None:
+    """A number that changes when a data file is added or replaced, even under the same name."""
+    listing = data_files(spark, *paths)
+    return listing.agg(F.bit_xor(F.xxhash64(*listing.columns))).first()[0]
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """``path`` in full, with the scheme of its file system."""
     file_system, location = _resolve(spark, path)
@@ -26,17 +36,34 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files and folders in a folder; none if it does not exist."""
+    file_system, location = _resolve(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else ()
+    return [entry.getPath().getName() for entry in entries]
+
+
 def ensure_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a path that holds anything but Spark output, since an overwrite would wipe it."""
-    file_system, location = _resolve(spark, path)
-    if not file_system.exists(location) or exists(spark, f"{path}/_SUCCESS"):
+    if exists(spark, f"{path}/_SUCCESS"):
         return
-    for entry in file_system.listStatus(location):
-        name = entry.getPath().getName()
+    for name in names_in(spark, path):
         if not (name.startswith(("_", ".", "part-")) or "=" in name):
             raise FileExistsError(f"Not replacing {path}: {name} is not part of a dataset.")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new, random name under ``parent``, and remove it after the block."""
+    path = f"{parent}/temporary-{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def write_note(spark: SparkSession, path: str, note: dict) -> None:
     """Replace a small JSON file."""
     file_system, location = _resolve(spark, path)

@@ -2,11 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.sources.files import temporary_folder
 from tillworks.sources.parquet import write_parquet
 
 
@@ -47,6 +48,13 @@ def spill(df: DataFrame) -> DataFrame:
     return write_parquet(df, scratch_folder(df.sparkSession, "spill"))
 
 
+@contextmanager
+def temporary_spills(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``spill`` for the steps of a loop, whose files are removed at the end of the block."""
+    with temporary_folder(spark, f"{shared_folder(spark)}/tillworks") as folder:
+        yield lambda df: write_parquet(df, f"{folder}/{uuid.uuid4().hex}")
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for a block. Its lineage stays, so lost parts are recomputed."""
