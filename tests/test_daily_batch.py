@@ -4,10 +4,16 @@ import logging
 
 import pytest
 
-from tests.support import Stopped, assert_rows, at
+from tests.support import Stopped, assert_rows, at, plan_of
 from tillworks.cli import main
 from tillworks.plans import daily_batch
-from tillworks.plans.daily_batch import STAGES, BatchFailed, DailyBatch, run_daily_batch
+from tillworks.plans.daily_batch import (
+    NEEDED_COLUMNS,
+    STAGES,
+    BatchFailed,
+    DailyBatch,
+    run_daily_batch,
+)
 from tillworks.quality.raw import ValidationFailed
 
 DELIVERY = {
@@ -108,6 +114,39 @@ def test_a_missing_input_fails_before_any_write(spark, tmp_path, deliver, folder
     assert not written(tmp_path)
 
 
+def test_a_missing_or_recased_column_leaves_the_earlier_outputs_intact(
+    spark, tmp_path, deliver, folders
+):
+    def outputs():
+        stored = (path for layer in ("clean", "reports") for path in (tmp_path / layer).rglob("*"))
+        return {path: path.read_bytes() for path in stored if path.is_file()}
+
+    deliver()
+    run_daily_batch(spark, *folders)
+    before = outputs()
+    for number, (name, (header, *records)) in enumerate(DELIVERY.items()):
+        first, *others = needed = sorted(NEEDED_COLUMNS[name])
+        spelled = {first: "something_else"} | {column: column.title() for column in others}
+        deliver(**{name: [",".join(spelled.get(c, c) for c in header.split(",")), *records]})
+        listed = ", ".join(f"{name}.{column}" for column in needed)
+        with pytest.raises(BatchFailed, match=f"stage inputs: Missing columns: {listed}$"):
+            run_daily_batch(spark, *folders, strict=number % 2 == 0)
+    assert outputs() == before
+
+
+def test_the_gate_and_cleaning_share_one_parse(spark, deliver, folders, monkeypatch):
+    deliver()
+    plans = {}
+
+    def note_plans(_, raw, __):
+        plans.update({table: plan_of(df) for table, df in raw.items()})
+
+    monkeypatch.setattr(daily_batch, "store_clean_layer", note_plans)
+    DailyBatch(spark, *folders).run(["validate", "clean"])
+    reused = [table for table, plan in plans.items() if "InMemoryTableScan" in plan]
+    assert reused == ["customers", "orders"]
+
+
 def test_the_gate_stops_the_run_unless_it_only_reports(spark, tmp_path, deliver, folders):
     deliver(customers=[*DELIVERY["customers"], DELIVERY["customers"][-1]])
     with pytest.raises(BatchFailed, match="stage validate.*duplicate_customer_id") as failure:

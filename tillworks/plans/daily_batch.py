@@ -4,11 +4,11 @@ When and how often it runs, and who is told, is left to whatever schedules it.
 """
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillworks.operators.cleaning import RECIPES, parse_timestamps
 from tillworks.plans.clean_layer import store_clean_layer
@@ -18,15 +18,40 @@ from tillworks.schemas import DECLARED, LOADED_AT, TABLES, loaded_schema
 from tillworks.session import run_together
 from tillworks.sources import files
 from tillworks.sources.csv import conform, read_csv_text
+from tillworks.workspace import cached
 
 log = logging.getLogger(__name__)
 
 STAGES = ("validate", "clean", "report")
 
+# The header names that cleaning and the reports cannot do without.
+NEEDED_COLUMNS = {
+    "customers": {"name", "email", "country"},
+    "orders": {"order_id", "customer_id", "order_time", "total_usd"},
+    "products": {"product_id", "name", "category"},
+    "order_items": {"order_id", "product_id"},
+    "events": {"event_id", "session_id", "timestamp", "event_type", "product_id"},
+    "sessions": {"session_id", "device"},
+}
+
+# The tables with names that people type in, line breaks included.
+FREE_TEXT_TABLES = ("customers", "products")
+
+_GATED_TABLES = ("customers", "orders")
+
+
+class MissingColumns(Exception):
+    """A delivery lacks needed columns. ``missing`` lists them by table, in alphabetical order."""
+
+    def __init__(self, missing: Mapping[str, list[str]]):
+        listed = (f"{table}.{name}" for table, names in missing.items() for name in names)
+        super().__init__(f"Missing columns: {', '.join(listed)}")
+        self.missing = missing
+
 
 @dataclass
 class BatchStatus:
-    """How far a run got. ``failed_stage`` is one of ``STAGES``, or inputs if any was missing."""
+    """How far a run got. ``failed_stage`` is one of ``STAGES``, or inputs if any was incomplete."""
 
     completed: list[str] = field(default_factory=list)
     failed_stage: str | None = None
@@ -60,6 +85,11 @@ class DailyBatch:
     ``strict`` is off, the first failing check of the gate stops the run. ``missing_tokens`` are
     texts to read as null, such as NA; by default only an empty, unquoted field is.
     ``time_pattern`` is a Spark datetime pattern, for times that are not YYYY-MM-DD HH:MM:SS.
+    ``multi_line`` names the tables whose quoted fields can hold line breaks; the files of the
+    others can be split over many tasks.
+
+    A missing file, or a header without one of the ``NEEDED_COLUMNS``, always fails the run before
+    anything is written.
     """
 
     spark: SparkSession
@@ -69,6 +99,7 @@ class DailyBatch:
     strict: bool = True
     missing_tokens: Sequence[str] = ()
     time_pattern: str | None = None
+    multi_line: Collection[str] = FREE_TEXT_TABLES
 
     def run(
         self,
@@ -85,16 +116,20 @@ class DailyBatch:
         status = BatchStatus()
         stage = "inputs"
         try:
-            if set(stages or STAGES) != {"report"}:
-                self._require_inputs()
-            for stage in sorted(stages or self._outstanding_stages(), key=STAGES.index):
-                if stage == "validate":
-                    status.gate_failures = self.validate()
-                elif stage == "clean":
-                    self.clean(validated="validate" in status.completed)
-                else:
-                    status.reports = self.report()
-                status.completed.append(stage)
+            text = self.read_delivery() if set(stages or STAGES) != {"report"} else {}
+            due = sorted(stages or self._outstanding_stages(), key=STAGES.index)
+            with ExitStack() as parsed_once:
+                if {"validate", "clean"} <= set(due):
+                    for table in _GATED_TABLES:
+                        parsed_once.enter_context(cached(text[table]))
+                for stage in due:
+                    if stage == "validate":
+                        status.gate_failures = self.validate(text)
+                    elif stage == "clean":
+                        self.clean(text, validated="validate" in status.completed)
+                    else:
+                        status.reports = self.report()
+                    status.completed.append(stage)
         except Exception as error:
             status.failed_stage = stage
             self._announce(status, notify)
@@ -102,20 +137,30 @@ class DailyBatch:
         self._announce(status, notify)
         return status
 
-    def validate(self) -> dict[str, int]:
+    def read_delivery(self) -> dict[str, DataFrame]:
+        """The six inputs as text, once it is certain that no file or needed column is missing."""
+        paths = map(self._raw_path, TABLES)
+        if absent := [path for path in paths if not files.exists(self.spark, path)]:
+            raise FileNotFoundError(f"Missing inputs: {', '.join(absent)}")
+        text = run_together(self.spark, self._read_text, TABLES)
+        lacking = {table: NEEDED_COLUMNS[table] - set(text[table].columns) for table in TABLES}
+        if missing := {table: sorted(names) for table, names in lacking.items() if names}:
+            raise MissingColumns(missing)
+        return text
+
+    def validate(self, text: Mapping[str, DataFrame]) -> dict[str, int]:
         """Run the gate on raw customers and orders, and return the failures of each check."""
-        text = run_together(self.spark, self._read_text, ("customers", "orders"))
         failures = Gate(text["customers"], text["orders"], from_text=True).enforce(self.strict)
         for check_name, count in failures.items():
             if count:
                 log.warning("Check %s has %d failure(s); going on.", check_name, count)
         return failures
 
-    def clean(self, validated: bool = False) -> None:
+    def clean(self, text: Mapping[str, DataFrame], validated: bool = False) -> None:
         """Replace the clean layer. Only a ``validated`` one lets a later run skip the gate."""
         delivery = self._delivery() if validated else None
         files.write_note(self.spark, self._progress_path, {"state": "cleaning"})
-        raw = run_together(self.spark, self._read_typed, TABLES)
+        raw = run_together(self.spark, lambda table: self._typed(text[table], table), TABLES)
         store_clean_layer(self.spark, raw, self.clean_dir)
         files.write_note(self.spark, self._progress_path, {"state": "cleaned", "from": delivery})
 
@@ -127,30 +172,25 @@ class DailyBatch:
         files.write_note(self.spark, self._progress_path, {"state": "reported"})
         return reports
 
-    def _require_inputs(self) -> None:
-        paths = map(self._raw_path, TABLES)
-        if missing := [path for path in paths if not files.exists(self.spark, path)]:
-            raise FileNotFoundError(f"Missing inputs: {', '.join(missing)}")
-
     def _outstanding_stages(self) -> Sequence[str]:
         cleaned_from = files.read_note(self.spark, self._progress_path).get("from")
         return ("report",) if cleaned_from and cleaned_from == self._delivery() else STAGES
 
     def _delivery(self) -> dict:
         """Tell deliveries apart by the sizes and times of their files, whose names never change."""
-        listing = files.data_files(self.spark, *map(self._raw_path, TABLES))
         return {
-            "files": listing.agg(F.bit_xor(F.xxhash64(*listing.columns))).first()[0],
+            "files": files.fingerprint(self.spark, *map(self._raw_path, TABLES)),
             "strict": self.strict,
             "missing_tokens": list(self.missing_tokens),
             "time_pattern": self.time_pattern,
+            "multi_line": sorted(self.multi_line),
         }
 
     def _read_text(self, table: str) -> DataFrame:
-        return read_csv_text(self.spark, self._raw_path(table), self.missing_tokens)
+        path = self._raw_path(table)
+        return read_csv_text(self.spark, path, self.missing_tokens, table in self.multi_line)
 
-    def _read_typed(self, table: str) -> DataFrame:
-        text = self._read_text(table)
+    def _typed(self, text: DataFrame, table: str) -> DataFrame:
         schema = loaded_schema(table) if LOADED_AT in text.columns else DECLARED[table]
         return parse_timestamps(conform(text, schema), RECIPES[table].timestamps, self.time_pattern)
 
@@ -170,7 +210,7 @@ class DailyBatch:
 
 
 def run_daily_batch(
-    spark: SparkSession, raw_dir: str, clean_dir: str, report_dir: str, strict: bool = True
+    spark: SparkSession, raw_dir: str, clean_dir: str, report_dir: str, **options
 ) -> BatchStatus:
-    """Run or resume the batch. Nothing is written if an input is missing or the gate stops it."""
-    return DailyBatch(spark, raw_dir, clean_dir, report_dir, strict).run()
+    """Run or resume a ``DailyBatch``. Nothing is written if the inputs or the gate stop it."""
+    return DailyBatch(spark, raw_dir, clean_dir, report_dir, **options).run()
