@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.odd_shop import BAD_TIMES, EDGE_TIMES, NAN
 from tests.support import at, frame
-from tillworks.functions import money, times
+from tillworks.functions import money, sql_text, times
 from tillworks.functions.text import standard_code, strip_white_space
 
 
@@ -34,10 +34,29 @@ def test_cents_round_the_shortest_decimal_form(spark, amounts):
 
 
 def test_cents_of_what_is_no_amount_are_null(spark):
-    rows = [(None,), (NAN,), (float("inf"),), (-1e300,)]
+    rows = [(None,), (NAN,), (float("inf"),), (float("-inf"),)]
     assert evaluate(spark, "x double", rows, money.cents("x")) == [None] * 4
 
 
+def test_a_huge_amount_is_counted_or_refused_but_never_left_out(spark):
+    assert evaluate(spark, "x double", [(2e16,)], money.cents("x")) == [2 * 10**18]
+    assert evaluate(spark, "x double", [(-1e300,), (1.005,)], money.rounded("x")) == [-1e300, 1.01]
+    with pytest.raises(Exception, match="OUT_OF_RANGE"):
+        evaluate(spark, "x double", [(-1e300,)], money.cents("x"))
+
+
+def test_sql_text_gives_what_the_column_functions_do(spark, amounts):
+    rows = [(n, x) for n, x in zip([-3, 1, 7] * 600, [None, NAN, float("inf"), *amounts])]
+    both = frame(spark, "n bigint, x double", rows).withColumn("c", money.cents("x"))
+    line = money.extended_cents("n", "x")
+    for text, column in {
+        sql_text.cents("x"): F.col("c"),
+        sql_text.rounded_percentage("n", "c"): money.rounded_percentage("n", "c"),
+        f"100 * {sql_text.extended_price('n', 'x')}": F.when(F.abs(line) < 10**10, line),
+    }.items():
+        assert both.where(~F.expr(text).eqNullSafe(column)).collect() == []
+
+
 def test_extended_cents_round_once(spark, amounts):
     rows = [(quantity, x) for x in amounts if abs(x) < 1e8 for quantity in (-3, 0, 5)]
     rows += [(3, 0.333), (50, 0.0001), (10**12, 0.25)]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.analytics.clickstream import ADD_TO_CART, PAGE_VIEW
 from tillworks.analytics.sales import total_cents
-from tillworks.functions.money import cents, dollars, repeated, rounded_percentage
+from tillworks.functions.money import cents, dollars, line_cents, repeated, rounded_percentage
 from tillworks.operators.cleaning import drop_missing
 from tillworks.operators.frames import grand_total
 from tillworks.operators.itemsets import frequent_itemsets
@@ -116,8 +116,7 @@ def frequent_product_sets(
 
 
 def _line_cents() -> Column:
-    """Reports value a line at its price as staged, that is, rounded to cents first."""
-    return F.col("quantity") * cents("unit_price_usd")
+    return line_cents("quantity", "unit_price_usd")
 
 
 def _listings(products: DataFrame, *columns: str) -> DataFrame:

@@ -5,35 +5,53 @@ over whole cents in a bigint and turned into dollars last, so any partitioning g
 and equal revenues tie exactly.
 """
 
-from decimal import Decimal
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import ColumnOrName, as_column, percentage
+from tillworks.functions.columns import ColumnOrName, as_column, nan_to_null, percentage
 
 # Below this many cents the error of double arithmetic is far under the margin kept around a half.
-_SAFE_CENTS = 1e12
-_CLEAR_OF_HALF = 0.49
+SAFE_CENTS = 1e12
+CLEAR_OF_HALF = 0.49
+
+# From here on, neighbouring doubles are more than a cent apart.
+_NO_FRACTIONS_OF_CENTS = 1e14
+_EXACT = "decimal(19,2)"
 
 
 def cents(amount: ColumnOrName) -> Column:
     """Round dollars to whole cents, halves away from zero, going by the shortest decimal form.
 
-    So 1.005 is 101 cents. NaN, infinities and amounts beyond 10^16 dollars are null.
+    So 1.005 is 101 cents. NaN and infinities are null. An amount whose cents do not fit a bigint
+    (beyond 9 * 10^16 dollars) fails the query, as a sum of that size would; it is never left out.
     """
     amount = as_column(amount).cast("double")
     return _whole_cents(estimate=amount, exact=amount)
 
 
+def rounded(amount: ColumnOrName) -> Column:
+    """Dollars of any size rounded as ``cents`` does, but still as dollars. NaN is null."""
+    amount = as_column(amount).cast("double")
+    has_fractions = F.abs(amount) < _NO_FRACTIONS_OF_CENTS
+    exact = amount.try_cast("decimal(18,2)").cast("double")
+    return F.when(has_fractions, exact).otherwise(nan_to_null(amount))
+
+
+def line_cents(quantity: ColumnOrName, unit_price: ColumnOrName) -> Column:
+    """Quantity times the rounded price, as reports value a line. It is a decimal, to fit any."""
+    return as_column(quantity).cast("decimal(19,0)") * cents(unit_price)
+
+
 def extended_cents(quantity: ColumnOrName, unit_price: ColumnOrName) -> Column:
     """Quantity times the unrounded price, rounded once: 3 at 0.333 is 100 cents."""
     quantity, unit_price = as_column(quantity), as_column(unit_price).cast("double")
     estimate = quantity * unit_price
     exact = quantity.try_cast("decimal(10,0)") * unit_price.try_cast("decimal(27,19)")
     usable = exact.isNotNull() & (quantity == F.rint(quantity))
-    rounded = F.when(usable, exact.try_cast("decimal(18,2)"))
-    return _whole_cents(estimate, rounded.otherwise(estimate.try_cast("decimal(18,2)")))
+    in_cents = F.when(usable, exact.cast(_EXACT)).otherwise(estimate.cast(_EXACT))
+    return _whole_cents(estimate, in_cents)
 
 
 def dollars(whole_cents: ColumnOrName) -> Column:
@@ -46,12 +64,6 @@ def repeated(total_cents: ColumnOrName, times: ColumnOrName) -> Column:
     return as_column(total_cents).cast("decimal(38,0)") * as_column(times)
 
 
-def price(whole_cents: ColumnOrName) -> Column:
-    """Cents as ``decimal(10,2)`` dollars; null when they do not fit."""
-    fitting = as_column(whole_cents).try_cast("decimal(10,0)")
-    return (fitting * F.lit(Decimal("0.01"))).cast("decimal(10,2)")
-
-
 def rounded_percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``100 * part / whole`` of two integers, to two decimals with halves away from zero."""
     part, whole = as_column(part), as_column(whole)
@@ -65,6 +77,6 @@ def _whole_cents(estimate: Column, exact: Column) -> Column:
     """Round in doubles where that is certain, and through the slower decimal cast near a half."""
     scaled = estimate * 100
     nearest = F.rint(scaled)
-    certain = (F.abs(scaled - nearest) < _CLEAR_OF_HALF) & (F.abs(scaled) < _SAFE_CENTS)
-    careful = (exact.try_cast("decimal(18,2)") * 100).cast("bigint")
-    return F.when(certain, nearest.cast("bigint")).otherwise(careful)
+    certain = (F.abs(scaled - nearest) < CLEAR_OF_HALF) & (F.abs(scaled) < SAFE_CENTS)
+    careful = (exact.cast(_EXACT) * 100).cast("bigint")
+    return F.when(certain, nearest.cast("bigint")).when(F.abs(estimate) < math.inf, careful)

@@ -16,15 +16,15 @@ GRAINS = ("month", "year")
 
 # The only accepted layouts, YYYY-MM-DD and YYYY-MM-DD HH:MM:SS. A cast alone would also take
 # padding, zone offsets and partial values. There is no year 0000.
-_DATE_LAYOUT = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
-_TIMESTAMP_LAYOUT = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+DATE_LAYOUT = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
+TIMESTAMP_LAYOUT = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
 def parse_timestamp(text: ColumnOrName, pattern: str | None = None) -> Column:
     """Read ``YYYY-MM-DD HH:MM:SS``, or a Spark datetime ``pattern``; anything else is null."""
     text = as_column(text)
     if pattern is None:
-        return F.when(text.rlike(_TIMESTAMP_LAYOUT), text.try_cast("timestamp_ntz"))
+        return F.when(text.rlike(TIMESTAMP_LAYOUT), text.try_cast("timestamp_ntz"))
     # The lenient parser is only a guard: it would shift a time that falls in a daylight-saving gap.
     readable = F.try_to_timestamp(text, F.lit(pattern)).isNotNull()
     return F.when(readable, F.to_timestamp_ntz(text, F.lit(pattern)))
@@ -33,7 +33,7 @@ def parse_timestamp(text: ColumnOrName, pattern: str | None = None) -> Column:
 def parse_date(text: ColumnOrName) -> Column:
     """Read ``YYYY-MM-DD``; anything else is null."""
     text = as_column(text)
-    return F.when(text.rlike(_DATE_LAYOUT), text.try_cast("date"))
+    return F.when(text.rlike(DATE_LAYOUT), text.try_cast("date"))
 
 
 def as_datetime(moment: Moment) -> datetime:

@@ -2,74 +2,86 @@
 
 Staging is a separate path from cleaning: it drops, fills and collapses nothing. In strict mode a
 value that cannot be converted fails the query that reads it; otherwise it becomes null.
+
+The columns are SQL expressions, so that the warehouse can store them as lasting views.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tillworks.functions.money import cents, extended_cents, price
-from tillworks.functions.text import standard_code
-from tillworks.functions.times import parse_date, parse_timestamp
-from tillworks.operators.cleaning import nans_to_nulls
+from tillworks.functions import sql_text as sql
 
 
 def stage_customers(raw: DataFrame, strict: bool = True) -> DataFrame:
     """Customers with prefixed name and e-mail columns, a standard country and a sign-up date."""
-    return raw.select(
+    return raw.selectExpr(*_customer_columns(raw, strict))
+
+
+def stage_orders(raw: DataFrame, strict: bool = True) -> DataFrame:
+    """Orders with a typed order time and a standard country."""
+    return raw.selectExpr(*_order_columns(raw, strict))
+
+
+def stage_products(raw: DataFrame, strict: bool = True) -> DataFrame:
+    """The catalogue with trimmed names, standard categories and two-decimal amounts."""
+    return raw.selectExpr(*_product_columns(raw, strict))
+
+
+def stage_order_items(raw: DataFrame, strict: bool = True) -> DataFrame:
+    """Order lines with typed quantity and price, and a total taken from the unrounded price."""
+    return raw.selectExpr(*_order_item_columns(raw, strict))
+
+
+def _customer_columns(raw: DataFrame, strict: bool) -> list[str]:
+    return [
         "customer_id",
-        F.col("name").alias("customer_name"),
-        F.col("email").alias("customer_email"),
-        standard_code("country").alias("country"),
+        "name AS customer_name",
+        "email AS customer_email",
+        "upper(trim(country)) AS country",
         "age",
-        _converted("signup_date", _as_time(raw, "signup_date", "date", parse_date), strict),
+        _converted("signup_date", _as_time(raw, "signup_date", "date", sql.parse_date), strict),
         "marketing_opt_in",
-    )
+    ]
 
 
-def stage_orders(raw: DataFrame, strict: bool = True) -> DataFrame:
-    """Orders with a typed order time and a standard country."""
-    order_time = _as_time(raw, "order_time", "timestamp_ntz", parse_timestamp)
-    return nans_to_nulls(raw).select(
+def _order_columns(raw: DataFrame, strict: bool) -> list[str]:
+    order_time = _as_time(raw, "order_time", "timestamp_ntz", sql.parse_timestamp)
+    return [
         "order_id",
         "customer_id",
         _converted("order_time", order_time, strict),
         "payment_method",
         "discount_pct",
-        "subtotal_usd",
-        "total_usd",
-        standard_code("country").alias("country"),
+        *(f"{_number(raw, name)} AS {name}" for name in ("subtotal_usd", "total_usd")),
+        "upper(trim(country)) AS country",
         "device",
         "source",
-    )
+    ]
 
 
-def stage_products(raw: DataFrame, strict: bool = True) -> DataFrame:
-    """The catalogue with trimmed names, standard categories and two-decimal amounts."""
-    return nans_to_nulls(raw).select(
+def _product_columns(raw: DataFrame, strict: bool) -> list[str]:
+    return [
         "product_id",
-        F.trim("name").alias("product_name"),
-        standard_code("category").alias("category"),
-        _converted("price_usd", price(cents("price_usd")), strict),
-        _converted("cost_usd", price(cents("cost_usd")), strict),
-    )
+        "trim(name) AS product_name",
+        "upper(trim(category)) AS category",
+        *(
+            _converted(name, sql.price(name), strict, _number(raw, name))
+            for name in ("price_usd", "cost_usd")
+        ),
+    ]
 
 
-def stage_order_items(raw: DataFrame, strict: bool = True) -> DataFrame:
-    """Order lines with typed quantity and price, and a total taken from the unrounded price."""
-    return nans_to_nulls(raw).select(
+def _order_item_columns(raw: DataFrame, strict: bool) -> list[str]:
+    quantity, unit_price = _number(raw, "quantity"), _number(raw, "unit_price_usd")
+    line_total = sql.extended_price("quantity", "unit_price_usd")
+    return [
         "order_id",
         "product_id",
-        _converted("quantity", F.round("quantity").try_cast("int"), strict),
-        _converted("unit_price_usd", price(cents("unit_price_usd")), strict),
-        _converted(
-            "line_total_usd",
-            price(extended_cents("quantity", "unit_price_usd")),
-            strict,
-            source=F.col("quantity") * F.col("unit_price_usd"),
-        ),
-    )
+        _converted("quantity", "try_cast(round(quantity) AS int)", strict, quantity),
+        _converted("unit_price_usd", sql.price("unit_price_usd"), strict, unit_price),
+        _converted("line_total_usd", line_total, strict, f"{quantity} * {unit_price}"),
+    ]
 
 
 STAGES = {
@@ -79,15 +91,28 @@ STAGES = {
     "order_items": stage_order_items,
 }
 
+# For each raw table, a function from it and ``strict`` to the select list that stages it.
+STAGED_COLUMNS = {
+    "customers": _customer_columns,
+    "orders": _order_columns,
+    "products": _product_columns,
+    "order_items": _order_item_columns,
+}
+
+
+def _as_time(raw: DataFrame, name: str, time_type: str, parse: Callable[[str], str]) -> str:
+    return parse(name) if dict(raw.dtypes)[name] == "string" else f"cast({name} AS {time_type})"
+
 
-def _as_time(raw: DataFrame, name: str, time_type: str, parse: Callable[[str], Column]) -> Column:
-    return parse(name) if dict(raw.dtypes)[name] == "string" else F.col(name).cast(time_type)
+def _number(raw: DataFrame, name: str) -> str:
+    return sql.nan_to_null(name) if dict(raw.dtypes)[name] in ("double", "float") else name
 
 
-def _converted(name: str, value: Column, strict: bool, source: Column | None = None) -> Column:
+def _converted(name: str, value: str, strict: bool, source: str | None = None) -> str:
     """``value`` under ``name``; in strict mode, an error where it lost a value that was there."""
     if strict:
-        source = F.col(name) if source is None else source
-        message = F.format_string(f"Cannot convert '%s' to {name}", source.cast("string"))
-        value = F.coalesce(value, F.when(source.isNotNull(), F.raise_error(message)))
-    return value.alias(name)
+        source = source or name
+        message = sql.literal(f"Cannot convert '%s' to {name}")
+        failure = f"raise_error(format_string({message}, string({source})))"
+        value = f"coalesce({value}, if({source} IS NULL, NULL, {failure}))"
+    return f"{value} AS {name}"
