@@ -1,11 +1,14 @@
 """Helpers for the tests: sample data folders, DuckDB, and comparison of results."""
 
+import json
 import math
 import os
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
+from pathlib import Path
 from types import ModuleType
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -15,10 +18,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillworks.schemas import DECLARED, LOADED_AT, loaded_schema
-from tillworks.sources import keyed_table
-from tillworks.sources.parquet import replace_partitions
+from tillworks.sources.keyed_table import KeyedTable
 
 SHOP_TABLES = (*DECLARED, "shipments", "inventory", "tickets", "csv_files")
+WHOLESALE_TABLES = ("customer", "orders", "lineitem", "part")
 
 _SPARK_TYPE_NAMES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
@@ -29,13 +32,13 @@ def data_dir(scale: str) -> str:
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with a view of each shop extract in ``folder``."""
+    """An in-memory DuckDB with a view of each table in ``folder``."""
     connection = duckdb.connect()
-    for table in SHOP_TABLES:
-        path = f"{folder}/shop_{table}.parquet"
+    for table in (*(f"shop_{name}" for name in SHOP_TABLES), *WHOLESALE_TABLES):
+        path = f"{folder}/{table}.parquet"
         if os.path.exists(path):
             files = f"{path}/*.parquet" if os.path.isdir(path) else path
-            connection.execute(f"CREATE VIEW shop_{table} AS FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
     return connection
 
 
@@ -96,17 +99,62 @@ class Stopped(Exception):
 
 @contextmanager
 def stop_while_publishing() -> Iterator[None]:
-    """Crash the next update of a keyed table when its shards are only half overwritten."""
+    """Crash the next update of a keyed table when only some of its rows are written."""
+    write = KeyedTable._write
 
-    def overwrite_partly(df: DataFrame, path: str, *partition_by: str) -> None:
-        replace_partitions(df.limit(1), path, *partition_by)
+    def write_partly(keyed: KeyedTable, rows: DataFrame, *args, **options) -> None:
+        write(keyed, rows.limit(1), *args, **options)
         raise Stopped
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(keyed_table, "replace_partitions", overwrite_partly)
+        patch.setattr(KeyedTable, "_write", write_partly)
         yield
 
 
+class Task(NamedTuple):
+    """The rows that one task read and wrote, and those it took from and gave to a shuffle."""
+
+    stage: int
+    read: int
+    written: int
+    received: int
+    sent: int
+
+
+@contextmanager
+def recorded_tasks(spark: SparkSession, folder: Path) -> Iterator[list[Task]]:
+    """Keep an event log in the new ``folder``. Afterwards, the list holds the block's tasks."""
+    folder.mkdir()
+    context, jvm, tasks = spark._jsc.sc(), spark._jvm, []
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "tasks",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(folder.as_uri()),
+        settings.set("spark.eventLog.rolling.enabled", "false"),
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield tasks
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, (folder / "tasks").read_text().splitlines()):
+        if event["Event"] == "SparkListenerTaskEnd" and (metrics := event.get("Task Metrics")):
+            tasks.append(
+                Task(
+                    event["Stage ID"],
+                    metrics["Input Metrics"]["Records Read"],
+                    metrics["Output Metrics"]["Records Written"],
+                    metrics["Shuffle Read Metrics"]["Total Records Read"],
+                    metrics["Shuffle Write Metrics"]["Shuffle Records Written"],
+                )
+            )
+
+
 def plan_of(df: DataFrame) -> str:
     """The physical plan; after an action on ``df``, the one that adaptive execution settled on."""
     plan = df._jdf.queryExecution().executedPlan().toString()

@@ -54,6 +54,9 @@ def run(spark, odd_dir):
             start()
         start()
         assert offered == [0, 1, 1]
+        uncompacted = job.read().collect()
+        job.compact()
+        assert_rows(job.read(), uncompacted)
         return job.read()
 
     return run_to_the_end

@@ -1,9 +1,11 @@
 """Ways to combine stored rows with newer rows of the same key."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.skew import salted_join
+from tillworks.operators.skew import salted_join, splittable
 
 
 def upsert_by_key(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
@@ -17,12 +19,30 @@ def upsert_by_key(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(updates)
 
 
-def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
+def latest_rows(df: DataFrame, key: str, version: str) -> DataFrame:
+    """All rows of each key's highest ``version``: what upserting the versions in turn would leave.
+
+    The added column ``replaces`` tells whether the key had an earlier version.
+    """
+    revised = (
+        df.groupBy(F.col(key).alias("_revised_key"))
+        .agg(F.min(version).alias("_first"), F.max(version).alias("_last"))
+        .where(F.col("_first") < F.col("_last"))
+    )
+    return (
+        df.join(splittable(revised), F.equal_null(key, "_revised_key"), "left")
+        .where(F.col(version) == F.coalesce("_last", version))
+        .select(*df.columns, F.isnotnull("_last").alias("replaces"))
+    )
+
+
+def latest_per_key(df: DataFrame, key: str | Sequence[str], version: str) -> DataFrame:
     """The row of each key with the highest ``version``, taken whole.
 
     A tie goes to the greatest row, comparing columns from left to right with null lowest, so the
     winner does not depend on row order. As an aggregate, this thins out a hot key in every task.
     """
-    others = [name for name in df.columns if name not in (key, version)]
-    winners = df.groupBy(key).agg(F.max(F.struct(version, *others)).alias("_row"))
-    return winners.select(key, "_row.*").select(*df.columns)
+    keys = [key] if isinstance(key, str) else key
+    others = [name for name in df.columns if name not in (*keys, version)]
+    winners = df.groupBy(*keys).agg(F.max(F.struct(version, *others)).alias("_row"))
+    return winners.select(*keys, "_row.*").select(*df.columns)

@@ -7,25 +7,25 @@ from pyspark.sql.types import StructType
 from tillworks.analytics.sales import daily_revenue, rolling_average, total_cents
 from tillworks.functions.money import dollars
 from tillworks.operators.cleaning import drop_missing, parse_timestamps, rows_between
-from tillworks.operators.skew import salted_join
-from tillworks.operators.upsert import upsert_by_key
+from tillworks.operators.upsert import latest_rows
 from tillworks.schemas import loaded_schema
 from tillworks.sources.keyed_table import KeyedTable
-from tillworks.sources.sharding import Days, IdBlocks
-from tillworks.workspace import materialize
+from tillworks.sources.sharding import BATCH, IdBlocks, OneShard
 
 
 class RollingAverageMart:
     """Daily revenue with its seven-day rolling average, keyed by ``sales_date``.
 
-    ``written_by_run`` is the ``run_id`` of the refresh that last wrote a row.
+    With ``number_runs``, ``written_by_run`` is the ``run_id`` of the refresh that last wrote a row.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, number_runs: bool = True):
         schema = StructType.fromDDL(
-            "sales_date date, daily_revenue double, rolling_7day_avg double, written_by_run int"
+            "sales_date date, daily_revenue double, rolling_7day_avg double"
         )
-        self.table = KeyedTable(spark, path, schema, "sales_date", Days(365))
+        if number_runs:
+            schema.add("written_by_run", "integer")
+        self.table = KeyedTable(spark, path, schema, "sales_date", OneShard())
 
     def read(self) -> DataFrame:
         """The mart as stored."""
@@ -44,22 +44,22 @@ class RollingAverageMart:
         later than the lookback need a ``full`` rebuild, which is also what a first run does.
         ``run_id`` defaults to one more than the highest that is stored.
         """
-        self.table.recover()
         stored = self.table.read()
+        run = F.col("written_by_run") if "written_by_run" in stored.columns else F.lit(0)
         lookback_start = F.date_sub(F.max("sales_date"), lookback_days)
-        cutoff, last_run = stored.agg(lookback_start, F.max("written_by_run")).first()
+        cutoff, last_run = stored.agg(lookback_start, F.max(run)).first()
         derived = {
             "rolling_7day_avg": rolling_average("daily_revenue"),
             "written_by_run": F.lit((last_run or 0) + 1 if run_id is None else run_id),
         }
         if full or cutoff is None:
             days = daily_revenue(parse_timestamps(orders, ["order_time"]))
-            self.table.replace(materialize(days.withColumns(derived)))
+            self.table.replace(days.withColumns(derived))
             return
         fresh = daily_revenue(rows_between(orders, "order_time", cutoff))
         context = stored.where(F.col("sales_date") < cutoff).select(*fresh.columns)
         recomputed = context.unionByName(fresh).withColumns(derived)
-        self.table.upsert(materialize(recomputed.where(F.col("sales_date") >= cutoff)))
+        self.table.append(recomputed.where(F.col("sales_date") >= cutoff))
 
 
 class CustomerRevenueSummary:
@@ -69,7 +69,15 @@ class CustomerRevenueSummary:
         schema = StructType.fromDDL(
             "customer_id bigint, order_rows bigint, revenue_cents bigint, last_load int"
         )
-        self.table = KeyedTable(spark, path, schema, "customer_id", sharding)
+
+        def add_up(loads: DataFrame) -> DataFrame:
+            return loads.groupBy("customer_id").agg(
+                F.sum("order_rows").alias("order_rows"),
+                F.sum("revenue_cents").alias("revenue_cents"),
+                F.max("last_load").alias("last_load"),
+            )
+
+        self.table = KeyedTable(spark, path, schema, "customer_id", sharding, add_up)
 
     def read(self) -> DataFrame:
         """The summary as stored, with revenue in dollars."""
@@ -82,28 +90,12 @@ class CustomerRevenueSummary:
 
     def add_load(self, load_id: int, orders: DataFrame) -> None:
         """Add raw orders, unless their ``load_id`` was added before. Ids need not rise."""
-        if self.table.has_load(load_id):
-            return
-        delta = materialize(
-            orders.groupBy("customer_id").agg(
-                F.count("*").alias("order_rows"),
-                total_cents().alias("revenue_cents"),
-                F.lit(load_id).alias("last_load"),
-            )
+        per_customer = orders.groupBy("customer_id").agg(
+            F.count("*").alias("order_rows"),
+            total_cents().alias("revenue_cents"),
+            F.lit(load_id).alias("last_load"),
         )
-
-        def add(stored: DataFrame) -> DataFrame:
-            return (
-                stored.unionByName(delta)
-                .groupBy("customer_id")
-                .agg(
-                    F.sum("order_rows").alias("order_rows"),
-                    F.sum("revenue_cents").alias("revenue_cents"),
-                    F.max("last_load").alias("last_load"),
-                )
-            )
-
-        self.table.rewrite(self.table.shards_of(delta), add, load_id)
+        self.table.append(per_customer, load_id)
 
 
 class OrderStore:
@@ -115,7 +107,12 @@ class OrderStore:
 
     def __init__(self, spark: SparkSession, path: str, sharding: IdBlocks = IdBlocks()):
         schema = loaded_schema("orders").add("row_state", "string")
-        self.table = KeyedTable(spark, path, schema, "order_id", sharding)
+
+        def upserted(stored: DataFrame) -> DataFrame:
+            state = F.when(F.col("replaces"), "replaced").otherwise(F.col("row_state"))
+            return latest_rows(stored, "order_id", BATCH).withColumn("row_state", state)
+
+        self.table = KeyedTable(spark, path, schema, "order_id", sharding, upserted)
 
     def read(self) -> DataFrame:
         """The orders as stored."""
@@ -127,15 +124,7 @@ class OrderStore:
 
     def apply(self, updates: DataFrame) -> None:
         """Upsert new and corrected orders. Applying them again changes no order data."""
-        updates = self._keyed(updates)
-
-        def upsert(stored: DataFrame) -> DataFrame:
-            known = stored.select("order_id").distinct().withColumn("row_state", F.lit("replaced"))
-            labelled = salted_join(updates, known, "order_id", "left")
-            labelled = labelled.fillna("inserted", ["row_state"])
-            return upsert_by_key(stored, materialize(labelled), "order_id")
-
-        self.table.rewrite(self.table.shards_of(updates), upsert)
+        self.table.append(self._keyed(updates).withColumn("row_state", F.lit("inserted")))
 
     @staticmethod
     def _keyed(orders: DataFrame) -> DataFrame:

@@ -85,6 +85,12 @@ RAW_ORDERS = f"""(
 
 TIMED_ORDERS = f"(SELECT * REPLACE ({valid_time('order_time')} AS order_time) FROM {RAW_ORDERS})"
 
+CURRENT_ORDERS = f"""(
+    SELECT * FROM {TIMED_ORDERS} WHERE order_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingestion_timestamp DESC,
+        {ORDER_COLUMNS.replace(",", " DESC NULLS LAST,")} DESC NULLS LAST) = 1
+)"""
+
 TIMED_EVENTS = f"(SELECT * REPLACE ({valid_time('timestamp')} AS timestamp) FROM shop_events)"
 
 CLEAN_CUSTOMERS = r"""(

@@ -1,88 +1,95 @@
 """A Parquet dataset that is updated by key.
 
-Plain Parquet has no ``MERGE``. A change is applied by overwriting the shards that its keys fall in,
-so its cost follows the change and not the size of the table.
+Plain Parquet has no ``MERGE``, and rewriting partitions costs far more than a small change. So a
+change is appended, and stored rows are combined when they are read. ``compact`` stores that result
+as a new base; run it now and then to keep reads quick.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillworks.operators.upsert import upsert_by_key
+from tillworks.operators.upsert import latest_rows
 from tillworks.sources import files
-from tillworks.sources.catalog import Catalog
-from tillworks.sources.parquet import replace_partitions, write_parquet
-from tillworks.sources.sharding import SHARD, ShardedDataset
+from tillworks.sources.sharding import BATCH, Reach, ShardedDataset
 
+_BASE = -1
 
+
+@dataclass(frozen=True)
 class KeyedTable(ShardedDataset):
-    """A table with one writer at a time, whose rows are ordinary Parquet in the folder ``current``.
+    """A table with one writer at a time.
+
+    ``combine`` turns the stored rows, which carry their ``batch``, into the table's. By default a
+    key has all the rows of the latest batch that named it.
 
-    Overwriting partitions is not atomic, so new shards are first written to ``staged``. If a run
-    stops while they are being copied over, the next writer repeats the copy before anything else.
+    Each base has a numbered folder, which also takes the batches that follow it. A write counts
+    once a note says that it is done, so neither a reader nor a rerun sees half of one. Nothing is
+    deleted; the ``rows`` of all but the highest base are no longer read, and can be left to expire.
     """
 
-    def read(self) -> DataFrame:
-        """All rows; none before the first write."""
-        if files.read_note(self.spark, self._pending_note):
-            raise RuntimeError(f"{self.path} is being written, or its last write has to be rerun.")
-        return self._read("current", None).drop(SHARD)
+    combine: Callable[[DataFrame], DataFrame] | None = None
 
-    def register(self, catalog: Catalog, name: str) -> DataFrame:
-        """Make the table as it now stands available to SQL, and return it through that name."""
-        schema = self._read("current", shards=()).schema
-        return catalog.register(name, f"{self.path}/current", schema, SHARD).drop(SHARD)
+    def read(self, reach: Reach | None = None) -> DataFrame:
+        """All rows, or at least those of the keys within ``reach``; none before the first write."""
+        base = self._base()
+        begun, done = self._batches(base)
+        rows = self._read(f"{base}/rows", reach).where(~F.col(BATCH).isin(begun - done))
+        if done - {_BASE}:
+            rows = self.combine(rows) if self.combine else latest_rows(rows, self.key, BATCH)
+        return rows.select(*self.schema.names)
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Store a change. One with a ``batch_id`` is stored once, however often it is offered.
+
+        Ids are not negative. Give one for every change to a table, or for none.
+        """
+        base = self._base()
+        if batch_id is None:
+            batch_id = max(self._batches(base)[0], default=_BASE) + 1
+        elif batch_id < 0:
+            raise ValueError(f"A batch id cannot be negative, as {batch_id} is.")
+        elif self.has_batch(batch_id):
+            return
+        self._store(rows, base, batch_id)
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether the change with this id has been stored in full."""
+        return any(self._is_done(base, batch_id) for base in self._folders())
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self.recover()
-        self._commit(self._arranged(rows, self.shards_of(rows)), whole=True)
-
-    def upsert(self, updates: DataFrame) -> None:
-        """Replace all rows of each key in ``updates``, add its new keys and keep the rest."""
-        shards = self.shards_of(updates)
-        self.rewrite(shards, lambda stored: upsert_by_key(stored, updates, self.key))
-
-    def rewrite(
-        self,
-        shards: set[int],
-        change: Callable[[DataFrame], DataFrame],
-        load_id: int | None = None,
-    ) -> None:
-        """Pass the stored rows of ``shards`` through ``change``, which adds keys but drops none.
-
-        A change with a ``load_id`` is applied once, however often it is offered.
-        """
-        self.recover()
-        if shards and not (load_id is not None and self.has_load(load_id)):
-            stored = self._read("current", shards).drop(SHARD)
-            self._commit(self._arranged(change(stored), shards), whole=False, load_id=load_id)
-
-    def has_load(self, load_id: int) -> bool:
-        """Whether the change with this ``load_id`` has been applied in full."""
-        return files.exists(self.spark, self._load_note(load_id))
-
-    def recover(self) -> None:
-        """Finish a write that an earlier run left half done."""
-        if pending := files.read_note(self.spark, self._pending_note):
-            self._publish(**pending)
-
-    def _commit(self, rows: DataFrame, whole: bool, load_id: int | None = None) -> None:
-        self._check_sharding()
-        write_parquet(rows, f"{self.path}/staged", SHARD)
-        files.write_note(self.spark, self._pending_note, {"whole": whole, "load_id": load_id})
-        self._publish(whole, load_id)
-
-    def _publish(self, whole: bool, load_id: int | None) -> None:
-        write = write_parquet if whole else replace_partitions
-        write(self._read("staged", None), f"{self.path}/current", SHARD)
-        if load_id is not None:
-            files.write_note(self.spark, self._load_note(load_id), {})
-        files.write_note(self.spark, self._pending_note, {})
-
-    @property
-    def _pending_note(self) -> str:
-        return f"{self.path}/pending.json"
-
-    def _load_note(self, load_id: int) -> str:
-        return f"{self.path}/loads/{load_id}.json"
+        self._store(rows, self._base() + 1, _BASE)
+
+    def compact(self) -> str:
+        """Fold all changes into a new base. Returns a folder of exactly the table's rows."""
+        if self._batches(self._base())[0] != {_BASE}:
+            self.replace(self.read())
+        return f"{self.path}/{self._base()}/rows"
+
+    def _store(self, rows: DataFrame, base: int, batch: int) -> None:
+        note = f"{self.path}/{base}/notes/{batch}"
+        files.write_note(self.spark, f"{note}.begun", {})
+        self._write(rows, f"{base}/rows", batch, whole=batch == _BASE)
+        files.write_note(self.spark, f"{note}.done", {})
+
+    def _folders(self) -> list[int]:
+        names = files.names_in(self.spark, self.path)
+        return sorted((int(name) for name in names if name.isdigit()), reverse=True)
+
+    def _base(self) -> int:
+        return next((base for base in self._folders() if self._is_done(base, _BASE)), 0)
+
+    def _is_done(self, base: int, batch: int) -> bool:
+        return files.exists(self.spark, f"{self.path}/{base}/notes/{batch}.done")
+
+    def _batches(self, base: int) -> tuple[set[int], set[int]]:
+        """Those that were begun, and those that are done."""
+        notes = files.names_in(self.spark, f"{self.path}/{base}/notes")
+
+        def noted(state: str) -> set[int]:
+            return {int(name.removesuffix(state)) for name in notes if name.endswith(state)}
+
+        return noted(".begun"), noted(".done")

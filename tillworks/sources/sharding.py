@@ -1,72 +1,95 @@
-"""Parquet partitions ("shards") that follow from a key, so that a change needs only a few."""
+"""Parquet that is laid out by a key, so that a batch can look up its keys and read little else.
+
+A key gives each row a *position* on a line of numbers. Stretches of that line are folders
+("shards"), and files are sorted by position and have small pages. A lookup lists only the shards
+that it needs, and Parquet's statistics skip the pages that lie outside its ranges.
+"""
 
-from collections.abc import Collection
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
+from operator import or_
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tillworks.functions.times import day_of
+from tillworks.functions.times import SECONDS_PER_DAY, epoch_seconds
 from tillworks.operators.frames import empty_frame
 from tillworks.sources import files
 
-SHARD = "shard"
-_NULL_KEY_SHARD = -1
-_MAX_FILES_PER_TASK = 8
+SHARD, BATCH = "shard", "batch"
+_POSITION = "_position"
+_ROWS_PER_PAGE = 512
+_CELLS_PER_SHARD = 256
+_MAX_RANGES = 48
 
 
 @dataclass(frozen=True)
 class IdBlocks:
     """Blocks of consecutive ids, dealt out in turn to a fixed number of shards.
 
-    Any ids work. Ids that grow with time work best, since recent ones then fall in few shards. A
+    Any ids work. Ids that grow with time work best, since recent ones then lie close together. A
     good ``block_size`` is the number of ids issued in a day.
     """
 
     block_size: int = 1 << 20
     shards: int = 1024
 
-    def __call__(self, key: Column) -> Column:
-        return F.pmod(F.floor(key / self.block_size), F.lit(self.shards))
+    @property
+    def width(self) -> int:
+        return self.block_size
+
+    def position(self, key: Column) -> Column:
+        return key
 
 
 @dataclass(frozen=True)
 class Days:
-    """Stretches of ``length`` days of a date or time key, numbered from 1970 on."""
+    """Stretches of ``length`` days of a time key, dealt out in the same way.
+
+    Rows without a time are placed by their id in column ``or_by_id``, if that is given.
+    """
 
     length: int = 1
+    shards: int = 1024
+    or_by_id: str | None = None
+
+    @property
+    def width(self) -> int:
+        return self.length * SECONDS_PER_DAY
 
-    def __call__(self, key: Column) -> Column:
-        return F.floor(F.unix_date(day_of(key)) / self.length)
+    def position(self, key: Column) -> Column:
+        # Undated rows are rare, so thousands of ids share a position.
+        by_id = [F.shiftright(self.or_by_id, 14)] if self.or_by_id else []
+        return F.coalesce(epoch_seconds(key), *by_id)
 
 
 @dataclass(frozen=True)
 class OneShard:
     """For a table that stays small, or a log in which nothing is ever looked up."""
 
-    def __call__(self, key: Column) -> Column:
-        return F.lit(0)
+    shards: ClassVar[int] = 1
+    width: ClassVar[int] = 1
 
+    def position(self, key: Column) -> Column:
+        return F.lit(0)
 
-@dataclass(frozen=True)
-class OrById:
-    """``days`` where the key has a value, and else blocks of ``id_column``, numbered below -1."""
 
-    days: Days
-    id_column: str
-    blocks: IdBlocks = IdBlocks(block_size=1 << 30)
+Sharding = IdBlocks | Days | OneShard
 
-    def __call__(self, key: Column) -> Column:
-        return F.coalesce(self.days(key), _NULL_KEY_SHARD - 1 - self.blocks(F.col(self.id_column)))
 
+class Reach(NamedTuple):
+    """The ``shards`` and the inclusive ``ranges`` of positions in which some keys lie."""
 
-Sharding = IdBlocks | Days | OneShard | OrById
+    shards: frozenset[int]
+    ranges: list[tuple[int, int]]
 
 
 @dataclass(frozen=True)
 class ShardedDataset:
-    """Rows of ``schema`` under ``path``, in folders chosen by applying ``sharding`` to ``key``."""
+    """Rows of ``schema`` under ``path``, placed by applying ``sharding`` to ``key``."""
 
     spark: SparkSession
     path: str
@@ -74,34 +97,64 @@ class ShardedDataset:
     key: str
     sharding: Sharding
 
-    def shard(self) -> Column:
-        """The shard of a row."""
-        number = self.sharding(F.col(self.key))
-        return F.coalesce(number, F.lit(_NULL_KEY_SHARD)).cast("bigint").alias(SHARD)
+    def reach_of(self, rows: DataFrame) -> Reach:
+        """Where the keys of ``rows`` lie, leaving out the widest gaps between them.
 
-    def shards_of(self, rows: DataFrame) -> set[int]:
-        """The shards that ``rows`` fall in. The sharding or the calendar bounds their number."""
-        return {row[SHARD] for row in rows.select(self.shard()).distinct().collect()}
-
-    def _arranged(self, rows: DataFrame, shards: Collection[int]) -> DataFrame:
-        """``rows``, which fall in ``shards``, ready to be written.
-
-        Each task writes a file per shard. Only where that would be many small files are the rows
-        shuffled by shard first, in a way that still spreads a large shard over many tasks.
+        Each shard reports a fixed number of cells at most, however many rows there are.
         """
-        sharded = rows.to(self.schema).select("*", self.shard())
-        return sharded if len(shards) <= _MAX_FILES_PER_TASK else sharded.hint("rebalance", SHARD)
-
-    def _read(self, folder: str, shards: Collection[int] | None, *partitions: str) -> DataFrame:
-        """Read some or all shards. The files of the others are not even listed."""
+        position, width = self._position(), self.sharding.width
+        cell = F.floor(F.pmod(position, F.lit(width)) / width * _CELLS_PER_SHARD)
+        cells = rows.groupBy(self._shard(), cell).agg(F.min(position), F.max(position)).collect()
+        spans: list[tuple[int, int]] = []
+        for low, high in sorted(row[2:] for row in cells):
+            if spans and low <= spans[-1][1]:
+                spans[-1] = spans[-1][0], max(high, spans[-1][1])
+            else:
+                spans.append((low, high))
+        gaps = [(one[1], other[0]) for one, other in pairwise(spans)]
+        widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1])
+        ends = [spans[0][0], *(end for gap in widest for end in gap), spans[-1][1]] if spans else []
+        return Reach(frozenset(row[0] for row in cells), list(zip(ends[::2], ends[1::2])))
+
+    def _position(self) -> Column:
+        return F.zeroifnull(self.sharding.position(F.col(self.key))).cast("bigint")
+
+    def _shard(self) -> Column:
+        stretch = F.call_function("div", self._position(), F.lit(self.sharding.width))
+        return F.pmod(stretch, F.lit(self.sharding.shards))
+
+    def _write(self, rows: DataFrame, folder: str, batch: int, whole: bool = False) -> None:
+        """Write ``shard=S/batch=N`` folders, over those of the same names or the ``whole`` lot."""
+        self._check_sharding()
+        placed = rows.to(self.schema).withColumns({SHARD: self._shard(), BATCH: F.lit(batch)})
+        if not isinstance(self.sharding, OneShard):
+            placed = (
+                placed.withColumn(_POSITION, self._position())
+                .hint("rebalance", SHARD)
+                .sortWithinPartitions(SHARD, BATCH, _POSITION)
+            )
+        options = {
+            "partitionOverwriteMode": "static" if whole else "dynamic",
+            "parquet.page.row.count.limit": _ROWS_PER_PAGE,
+        }
+        writer = placed.write.mode("overwrite").options(**options).partitionBy(SHARD, BATCH)
+        writer.parquet(f"{self.path}/{folder}")
+
+    def _read(self, folder: str, reach: Reach | None) -> DataFrame:
+        """The rows within ``reach``, or all, each with the ``batch`` that wrote it."""
         root = f"{self.path}/{folder}"
-        folders = [root] if shards is None else [f"{root}/{SHARD}={shard}" for shard in shards]
-        wanted = [path for path in folders if files.exists(self.spark, path)]
-        columns = [StructField(name, LongType()) for name in (SHARD, *partitions)]
-        schema = StructType([*self.schema, *columns])
-        if not wanted:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", root).parquet(*wanted)
+        stored = {name for name in files.names_in(self.spark, root) if name.startswith(SHARD)}
+        if reach is not None:
+            stored &= {f"{SHARD}={shard}" for shard in reach.shards}
+        own = [StructField(name, LongType()) for name in (_POSITION, SHARD, BATCH)]
+        schema = StructType([*self.schema, *own])
+        if not stored:
+            return empty_frame(self.spark, schema).drop(_POSITION, SHARD)
+        reader = self.spark.read.schema(schema).option("basePath", root)
+        rows = reader.parquet(*(f"{root}/{name}" for name in stored))
+        if reach is not None:
+            rows = rows.where(reduce(or_, (F.col(_POSITION).between(*r) for r in reach.ranges)))
+        return rows.drop(_POSITION, SHARD)
 
     def _check_sharding(self) -> None:
         """Under another sharding, stored keys would be looked for in the wrong folders."""

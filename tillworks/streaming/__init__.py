@@ -2,7 +2,7 @@
 
 Rows count however late they are, so no watermark could clear Spark's state store, and a hot key
 would stay in one of its partitions. These jobs keep what they need to remember in sharded Parquet
-instead. A batch reads only the shards it touches, with the same skew handling as any batch job.
+instead. A batch reads only the pages near its own keys, and writes only the rows that it changes.
 Batch boundaries, arrival order and restarts change no result.
 
 The default shards suit live batches. For a backfill, whose batches span months, pass wider ones.

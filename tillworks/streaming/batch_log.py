@@ -1,46 +1,39 @@
 """Rows that a stream adds batch by batch and never changes."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.sources.parquet import replace_partitions
-from tillworks.sources.sharding import SHARD, ShardedDataset
-
-BATCH = "batch"
+from tillworks.sources.sharding import BATCH, Reach, ShardedDataset
 
 
 class BatchLog(ShardedDataset):
     """Parquet in ``rows/shard=S/batch=N``. A repeated batch overwrites its own folders."""
 
-    def read(self, shards: Collection[int] | None = None) -> DataFrame:
-        """The rows of some or all shards."""
-        return self._batches(shards).drop(BATCH)
+    def read(self, reach: Reach | None = None) -> DataFrame:
+        """All rows, or those within ``reach``."""
+        return self._read("rows", reach).drop(BATCH)
 
-    def added_by(self, batch_id: int, shards: Collection[int]) -> DataFrame:
-        """The rows that one batch put in ``shards``."""
-        return self._batches(shards).where(F.col(BATCH) == batch_id).drop(BATCH)
+    def added_by(self, batch_id: int, reach: Reach) -> DataFrame:
+        """The rows of one batch that lie within ``reach``."""
+        return self._read("rows", reach).where(F.col(BATCH) == batch_id).drop(BATCH)
 
-    def added_before(self, batch_id: int, shards: Collection[int]) -> DataFrame:
-        """The rows that earlier batches put in ``shards``."""
-        return self._batches(shards).where(F.col(BATCH) < batch_id).drop(BATCH)
+    def added_before(self, batch_id: int, reach: Reach) -> DataFrame:
+        """The rows of earlier batches that lie within ``reach``."""
+        return self._read("rows", reach).where(F.col(BATCH) < batch_id).drop(BATCH)
 
-    def append(self, rows: DataFrame, batch_id: int, shards: Collection[int] = ()) -> None:
-        """Store ``rows`` as those of one batch. Naming their ``shards`` avoids small files."""
-        self._check_sharding()
-        numbered = self._arranged(rows, shards).withColumn(BATCH, F.lit(batch_id))
-        replace_partitions(numbered, f"{self.path}/rows", SHARD, BATCH)
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store ``rows`` as those of one batch."""
+        self._write(rows, "rows", batch_id)
 
-    def append_unseen(self, rows: DataFrame, batch_id: int) -> set[int]:
-        """Store one copy of each row that no earlier batch had; return the shards looked at."""
+    def append_unseen(self, rows: DataFrame, batch_id: int) -> Reach:
+        """Store one copy of each row that no earlier batch had; return where they lie."""
         columns = self.schema.names
-        shards = self.shards_of(rows)
+        reach = self.reach_of(rows)
         # Hashes are small enough to be broadcast, which leaves the log unshuffled. They only pick
         # the candidates; whole rows are compared below.
         row_hash = F.xxhash64(*columns).alias("_hash")
         candidates = (
-            self.added_before(batch_id, shards)
+            self.added_before(batch_id, reach)
             .select("*", row_hash)
             .join(rows.select(row_hash).distinct(), "_hash", "semi")
         )
@@ -51,8 +44,5 @@ class BatchLog(ShardedDataset):
             .agg(F.bool_or("_seen").alias("_seen"))
             .where(~F.col("_seen"))
         )
-        self.append(unseen, batch_id, shards)
-        return shards
-
-    def _batches(self, shards: Collection[int] | None) -> DataFrame:
-        return self._read("rows", shards, BATCH).drop(SHARD)
+        self.append(unseen, batch_id)
+        return reach

@@ -1,5 +1,7 @@
 """Streaming jobs on the clickstream."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,7 +11,7 @@ from tillworks.functions.times import hour_start
 from tillworks.operators.cleaning import RECIPES, dated_rows
 from tillworks.operators.ordering import top_per_group
 from tillworks.sources.keyed_table import KeyedTable
-from tillworks.sources.sharding import Days, OrById
+from tillworks.sources.sharding import Days, IdBlocks
 from tillworks.streaming.batch_log import BatchLog
 from tillworks.streaming.job import StreamJob
 
@@ -17,7 +19,7 @@ from tillworks.streaming.job import StreamJob
 class CleanEvents(StreamJob):
     """Cleans events and stores each once, however far apart its copies and retries arrive.
 
-    Undated events are sharded by id. In one shard, every batch would have to reread them all.
+    Undated events are placed by id. In one place, every batch would have to reread them all.
     """
 
     tables = ("events",)
@@ -29,7 +31,7 @@ class CleanEvents(StreamJob):
             "event_id bigint, session_id bigint, timestamp timestamp_ntz, event_type string,"
             " product_id bigint, referrer string"
         )
-        by_time_or_id = OrById(sharding, "event_id")
+        by_time_or_id = replace(sharding, or_by_id="event_id")
         self.events = BatchLog(spark, f"{folder}/events", schema, "timestamp", by_time_or_id)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -42,20 +44,29 @@ class CleanEvents(StreamJob):
 class HourlyTopProducts(StreamJob):
     """Keeps the ``n`` products with the most distinct page views of each clock hour.
 
-    Counts only ever rise, so an hour's new leaders are among its stored leaders and the products
-    that the batch added views to. Only those are counted again.
+    A batch adds its new views to stored counts per hour and product, and ranks only the hours in
+    which a count rose. The views themselves are kept by event id, to recognise their copies.
     """
 
     tables = ("events",)
 
-    def __init__(self, spark: SparkSession, folder: str, n: int = 10, sharding: Days = Days()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        n: int = 10,
+        sharding: Days = Days(),
+        event_blocks: IdBlocks = IdBlocks(),
+    ):
         super().__init__(spark, folder)
         self.n = n
         views = StructType.fromDDL("hour_start timestamp_ntz, product_id bigint, event_id bigint")
         top = StructType.fromDDL(
             "hour_start timestamp_ntz, view_rank int, product_id bigint, views bigint"
         )
-        self.views = BatchLog(spark, f"{folder}/views", views, "hour_start", sharding)
+        counts = StructType.fromDDL("hour_start timestamp_ntz, product_id bigint, views bigint")
+        self.views = BatchLog(spark, f"{folder}/views", views, "event_id", event_blocks)
+        self.counts = KeyedTable(spark, f"{folder}/counts", counts, "hour_start", sharding, _add_up)
         self.top = KeyedTable(spark, f"{folder}/top", top, "hour_start", sharding)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -65,22 +76,16 @@ class HourlyTopProducts(StreamJob):
             .where(F.col("event_id").isNotNull() & (F.col("event_type") == PAGE_VIEW))
             .withColumn("hour_start", hour_start("timestamp"))
         )
-        shards = self.views.append_unseen(views, batch_id)
-        entry = ["hour_start", "product_id"]
-        risen = self.views.added_by(batch_id, shards).select(*entry).distinct()
-        counts = self.views.read(shards).groupBy(*entry).agg(F.count("*").alias("views"))
-
-        def revise(stored: DataFrame) -> DataFrame:
-            contenders = (
-                counts.join(risen, entry, "semi")
-                .unionByName(stored.drop("view_rank"))
-                .groupBy(*entry)
-                .agg(F.max("views").alias("views"))
-            )
-            order = [F.desc("views"), F.asc("product_id")]
-            return top_per_group(contenders, ["hour_start"], order, self.n, "view_rank")
-
-        self.top.rewrite(shards, revise)
+        unseen = self.views.added_by(batch_id, self.views.append_unseen(views, batch_id))
+        self.counts.append(_add_up(unseen.withColumn("views", F.lit(1))), batch_id)
+        hours = unseen.select("hour_start").distinct()
+        counts = self.counts.read(self.counts.reach_of(unseen)).join(hours, "hour_start", "semi")
+        order = [F.desc("views"), F.asc("product_id")]
+        self.top.append(top_per_group(counts, ["hour_start"], order, self.n, "view_rank"), batch_id)
 
     def read(self) -> DataFrame:
         return self.top.read()
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("hour_start", "product_id").agg(F.sum("views").alias("views"))

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.schemas import loaded_schema
 from tillworks.sources import files
+from tillworks.sources.keyed_table import KeyedTable
 
 
 def read_feed(
@@ -53,6 +54,12 @@ class StreamJob(ABC):
         files.write_note(self.spark, started, {"query_id": query.id})
         return query
 
+    def compact(self) -> None:
+        """Fold the batches of the job's keyed tables into new bases, while it is not running."""
+        for table in vars(self).values():
+            if isinstance(table, KeyedTable):
+                table.compact()
+
     def combine(self, *streams: DataFrame) -> DataFrame:
         """The one stream whose batches ``process`` gets."""
         (stream,) = streams

@@ -1,17 +1,18 @@
 """Streaming jobs on orders and their lines."""
 
+import math
 from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from tillworks.analytics.sales import rolling_average, total_cents
 from tillworks.functions.money import dollars
-from tillworks.functions.times import day_of, timestamp_literal
+from tillworks.functions.times import day_of, time_slot
 from tillworks.operators.cleaning import RECIPES, drop_missing, nans_to_nulls, parse_timestamps
-from tillworks.operators.frames import measure
+from tillworks.operators.frames import measure, record
 from tillworks.operators.skew import salted_join
 from tillworks.operators.upsert import latest_per_key
 from tillworks.quality.raw import has_invalid_amount, has_no_customer
@@ -96,15 +97,14 @@ class DailySales(StreamJob):
         self.days = KeyedTable(spark, f"{folder}/days", day, "sales_date", OneShard())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        shards = self.orders.append_unseen(RECIPES["orders"].repair(batch), batch_id)
+        reach = self.orders.append_unseen(RECIPES["orders"].repair(batch), batch_id)
         added = (
-            drop_missing(self.orders.added_by(batch_id, shards), ["order_time"])
+            drop_missing(self.orders.added_by(batch_id, reach), ["order_time"])
             .groupBy(day_of("order_time").alias("sales_date"))
             .agg(F.count("*").alias("order_count"), total_cents().alias("cents"))
         )
-
-        def add(stored: DataFrame) -> DataFrame:
-            return (
+        with cached(self.days.read()) as stored:
+            days = (
                 stored.select(*added.columns)
                 .unionByName(added)
                 .groupBy("sales_date")
@@ -112,8 +112,7 @@ class DailySales(StreamJob):
                 .withColumn("daily_sales", dollars("cents"))
                 .withColumn("rolling_7day_avg", rolling_average("daily_sales"))
             )
-
-        self.days.rewrite(self.days.shards_of(added), add, load_id=batch_id)
+            self.days.append(days.select(*stored.columns).subtract(stored), batch_id)
 
     def read(self) -> DataFrame:
         return self.days.read().drop("cents")
@@ -126,25 +125,28 @@ class CurrentOrders(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, sharding: IdBlocks = IdBlocks()):
         super().__init__(spark, folder)
-        self.orders = KeyedTable(spark, f"{folder}/orders", _TIMED_ORDER, "order_id", sharding)
+        path = f"{folder}/orders"
+        self.orders = KeyedTable(spark, path, _TIMED_ORDER, "order_id", sharding, self._newest)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         keyed = drop_missing(batch, ["order_id"])
         versions = parse_timestamps(nans_to_nulls(keyed), ["order_time"])
-        self.orders.rewrite(
-            self.orders.shards_of(versions),
-            lambda stored: latest_per_key(stored.unionByName(versions), "order_id", LOADED_AT),
-        )
+        self.orders.append(self._newest(versions), batch_id)
 
     def read(self) -> DataFrame:
         return self.orders.read()
 
+    @staticmethod
+    def _newest(versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions.select(*_TIMED_ORDER.names), "order_id", LOADED_AT)
+
 
 class EnrichedOrderLines(StreamJob):
     """Pairs each line with the rows of its order that were loaded within ``tolerance`` of it.
 
     A pair is written by the batch that brings its second half. A join on watermarks would lose the
-    pairs of a file that turns up late; this one does not.
+    pairs of a file that turns up late; this one does not. Earlier halves are looked up by order id,
+    and rows meet only within neighbouring slots of time, so an id that is reused stays cheap.
     """
 
     tables = ("orders", "order_items")
@@ -157,7 +159,7 @@ class EnrichedOrderLines(StreamJob):
         spark: SparkSession,
         folder: str,
         tolerance: timedelta = timedelta(hours=72),
-        sharding: Days = Days(),
+        sharding: IdBlocks = IdBlocks(),
     ):
         super().__init__(spark, folder)
         self.tolerance = tolerance
@@ -165,8 +167,8 @@ class EnrichedOrderLines(StreamJob):
             "order_id bigint, customer_id bigint, order_time timestamp_ntz,"
             " product_id bigint, quantity bigint, unit_price_usd double"
         )
-        half = StructType.fromDDL(f"{pair}, {LOADED_AT} timestamp_ntz, is_line boolean")
-        self.halves = BatchLog(spark, f"{folder}/halves", half, LOADED_AT, sharding)
+        half = StructType.fromDDL(f"{pair}, {LOADED_AT} timestamp_ntz, slot long, is_line boolean")
+        self.halves = BatchLog(spark, f"{folder}/halves", half, "order_id", sharding)
         self.pairs = BatchLog(
             spark, f"{folder}/pairs", StructType.fromDDL(pair), "order_id", OneShard()
         )
@@ -180,22 +182,12 @@ class EnrichedOrderLines(StreamJob):
         return drop_missing(headers.unionByName(lines, allowMissingColumns=True), ["order_id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        earliest, latest = F.min(LOADED_AT) - self.tolerance, F.max(LOADED_AT) + self.tolerance
-        reach = measure(
-            batch,
-            earliest=earliest,
-            latest=latest,
-            first_shard=self.halves.sharding(earliest),
-            last_shard=self.halves.sharding(latest),
-        )
-        if reach.earliest is None:
-            return
-        shards = range(reach.first_shard, reach.last_shard + 1)
-        self.halves.append(batch, batch_id, shards)
-        new = self.halves.added_by(batch_id, shards)
-        waiting = self.halves.added_before(batch_id, shards).where(
-            F.col(LOADED_AT).between(*map(timestamp_literal, (reach.earliest, reach.latest)))
-        )
+        slot = time_slot(LOADED_AT, math.floor(self.tolerance.total_seconds()) + 1)
+        reach = self.halves.reach_of(batch)
+        self.halves.append(batch.withColumn("slot", slot), batch_id)
+        new = self.halves.added_by(batch_id, reach)
+        slots = measure(new, first=F.min("slot") - 1, last=F.max("slot") + 1)
+        waiting = self.halves.added_before(batch_id, reach).where(F.col("slot").between(*slots))
         of_new_lines = self._pair(lines_from=new, headers_from=new.unionByName(waiting))
         of_old_lines = self._pair(lines_from=waiting, headers_from=new)
         self.pairs.append(of_new_lines.unionByName(of_old_lines), batch_id)
@@ -204,9 +196,18 @@ class EnrichedOrderLines(StreamJob):
         return self.pairs.read()
 
     def _pair(self, lines_from: DataFrame, headers_from: DataFrame) -> DataFrame:
-        lines = lines_from.where("is_line").select(*self._LINE, LOADED_AT)
+        def meeting(slot: Column) -> Column:
+            return record(order_id=F.col("order_id"), slot=slot)
+
+        nearby = F.array(*(meeting(F.col("slot") + step) for step in (-1, 0, 1)))
+        lines = lines_from.where("is_line").select(
+            meeting(F.col("slot")).alias("meeting"), *self._LINE, LOADED_AT
+        )
         headers = headers_from.where("NOT is_line").select(
-            *self._HEADER, F.col(LOADED_AT).alias("header_loaded_at")
+            F.explode(nearby).alias("meeting"),
+            "customer_id",
+            "order_time",
+            F.col(LOADED_AT).alias("header_loaded_at"),
         )
         apart = F.abs(F.col(LOADED_AT) - F.col("header_loaded_at"))
-        return salted_join(lines, headers, "order_id").where(apart <= F.lit(self.tolerance))
+        return salted_join(lines, headers, "meeting").where(apart <= F.lit(self.tolerance))

@@ -1,5 +1,7 @@
 """Split sessions into visits at long pauses, as their events arrive in any order."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,20 +9,24 @@ from pyspark.sql.types import StructType
 from tillworks.analytics.clickstream import PURCHASE, session_devices
 from tillworks.functions.times import epoch_seconds, time_slot
 from tillworks.operators.cleaning import dated_rows, drop_missing
+from tillworks.operators.upsert import latest_per_key
+from tillworks.sources import files
 from tillworks.sources.keyed_table import KeyedTable
-from tillworks.sources.sharding import IdBlocks
+from tillworks.sources.sharding import BATCH, IdBlocks
 from tillworks.streaming.batch_log import BatchLog
 from tillworks.streaming.job import StreamJob
 from tillworks.workspace import cached
 
 _EVENT = ["session_id", "event_id"]
+_VISIT = ["session_id", "visit_start"]
 
 
 class SessionVisits(StreamJob):
     """Keeps one row per visit. A late event extends a visit, or merges the two around it.
 
     No session is ever reread or sorted whole, not even a crawler's. A batch is reduced to one span
-    per pause-long slot of a session, and the spans are merged with the stored visits.
+    per pause-long slot of a session, and the spans are merged with those sessions' stored visits.
+    Only visits that changed are written; one that was absorbed is written again without an end.
 
     Distinct event ids cannot be added up in that way, but distinct sightings (an id at a time) can.
     The rare ids seen at several times are listed apart, and their surplus is subtracted.
@@ -47,7 +53,9 @@ class SessionVisits(StreamJob):
         )
         self.sightings = BatchLog(spark, f"{folder}/sightings", sighting, "event_id", sharding)
         self.repeats = BatchLog(spark, f"{folder}/repeats", sighting, "session_id", sharding)
-        self.visits = KeyedTable(spark, f"{folder}/visits", visit, "session_id", sharding)
+        self.visits = KeyedTable(
+            spark, f"{folder}/visits", visit, "session_id", sharding, _standing
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         usable = drop_missing(dated_rows(batch, "timestamp"), [*_EVENT, "event_type"]).select(
@@ -55,25 +63,34 @@ class SessionVisits(StreamJob):
         )
         with cached(usable) as events:
             spans = self._spans(events, unseen=self._remember(events, batch_id))
-            shards = self.visits.shards_of(events)
-
-            def extend(stored: DataFrame) -> DataFrame:
+            reach, active = self.visits.reach_of(events), events.select("session_id").distinct()
+            with cached(self.visits.read(reach).join(active, "session_id", "semi")) as stored:
                 merged = self._merge(stored.select(*spans.columns).unionByName(spans))
-                devices = session_devices(self.sessions.where(self.visits.shard().isin(shards)))
-                counted = self._count_events(merged, self.repeats.read(shards))
-                return counted.join(devices, "session_id", "left")
-
-            self.visits.rewrite(shards, extend, load_id=batch_id)
+                counted = self._count_events(merged, self.repeats.read(reach))
+                visits = counted.join(self._devices.read(reach), "session_id", "left")
+                self.visits.append(_changes(stored, visits), batch_id)
 
     def read(self) -> DataFrame:
         return self.visits.read().drop("sightings")
 
+    @cached_property
+    def _devices(self) -> KeyedTable:
+        """Each session's device, laid out for lookups. It is copied anew if its files changed."""
+        schema = StructType.fromDDL("session_id bigint, device string")
+        path, sources = f"{self.folder}/devices", self.sessions.inputFiles()
+        devices = KeyedTable(self.spark, path, schema, "session_id", self.visits.sharding)
+        origin = {"files": files.fingerprint(self.spark, *sources)} if sources else {}
+        if not origin or files.read_note(self.spark, f"{path}/origin.json") != origin:
+            devices.replace(session_devices(self.sessions))
+            files.write_note(self.spark, f"{path}/origin.json", origin)
+        return devices
+
     def _remember(self, events: DataFrame, batch_id: int) -> DataFrame:
         """Log and return the new sightings. Of an id that now has several, all are listed apart."""
-        shards = self.sightings.append_unseen(events, batch_id)
-        unseen = self.sightings.added_by(batch_id, shards)
+        reach = self.sightings.append_unseen(events, batch_id)
+        unseen = self.sightings.added_by(batch_id, reach)
         ids = unseen.select(*_EVENT).distinct()
-        related = self.sightings.read(shards).join(ids, _EVENT, "semi")
+        related = self.sightings.read(reach).join(ids, _EVENT, "semi")
         several = related.groupBy(*_EVENT).count().where(F.col("count") > 1)
         self.repeats.append(related.join(several, _EVENT, "semi"), batch_id)
         return unseen
@@ -127,3 +144,14 @@ class SessionVisits(StreamJob):
         return visits.join(surplus, ["session_id", "visit"], "left").withColumns(
             {"event_count": event_count, "bounced": event_count == 1}
         )
+
+
+def _changes(stored: DataFrame, visits: DataFrame) -> DataFrame:
+    """The ``visits`` that are not stored as they are, and the bare keys of those that are gone."""
+    details = F.struct(*(name for name in stored.columns if name not in _VISIT))
+    compared = visits.join(stored.select(*_VISIT, details.alias("before")), _VISIT, "full")
+    return compared.where(~details.eqNullSafe(F.col("before")))
+
+
+def _standing(changes: DataFrame) -> DataFrame:
+    return drop_missing(latest_per_key(changes, _VISIT, BATCH), ["visit_end"])
