@@ -5,9 +5,10 @@ from datetime import date
 import pytest
 from pyspark.sql.types import StructType
 
-from tests.support import Stopped, assert_rows, frame, stop_while_publishing, table
+from tests.support import Stopped, assert_rows, at, frame, plan_of, stop_while_publishing, table
 from tillworks.analytics.sales import rolling_sales_average
 from tillworks.operators.staging import stage_orders
+from tillworks.plans.customer_history import CustomerHistory
 from tillworks.plans.incremental import CustomerRevenueSummary, OrderStore, RollingAverageMart
 from tillworks.sources.keyed_table import KeyedTable
 from tillworks.sources.layouts import write_time_partitioned
@@ -27,14 +28,14 @@ def rebuilt(orders):
     return rolling_sales_average(stage_orders(orders, strict=False))
 
 
-def test_an_upsert_leaves_other_shards_untouched(spark, tmp_path):
+def test_an_upsert_leaves_the_stored_files_untouched(spark, tmp_path):
     keyed = KeyedTable(spark, str(tmp_path), PAIRS, "k", TENS)
     assert keyed.read().count() == 0
     keyed.replace(frame(spark, PAIRS, [(1, "a"), (11, "b"), (12, "c"), (None, "d")]))
-    before = set(tmp_path.glob("current/shard=0/*"))
-    keyed.upsert(frame(spark, PAIRS, [(11, "x"), (-5, "y"), (None, "z")]))
+    before = set(tmp_path.glob("*/rows/*/batch=-1/*"))
+    keyed.append(frame(spark, PAIRS, [(11, "x"), (-5, "y"), (None, "z")]))
     assert_rows(keyed.read(), [(1, "a"), (11, "x"), (12, "c"), (-5, "y"), (None, "z")])
-    assert before and set(tmp_path.glob("current/shard=0/*")) == before
+    assert before and set(tmp_path.glob("*/rows/*/batch=-1/*")) == before
     keyed.replace(frame(spark, PAIRS, [(11, "only")]))
     assert_rows(keyed.read(), [(11, "only")])
 
@@ -43,20 +44,46 @@ def test_another_sharding_is_refused(spark, tmp_path):
     rows = frame(spark, PAIRS, [(11, "a")])
     KeyedTable(spark, str(tmp_path), PAIRS, "k", TENS).replace(rows)
     with pytest.raises(ValueError, match="sharded by"):
-        KeyedTable(spark, str(tmp_path), PAIRS, "k", IdBlocks()).upsert(rows)
+        KeyedTable(spark, str(tmp_path), PAIRS, "k", IdBlocks()).append(rows)
 
 
 def test_a_stop_while_publishing_loses_no_row(spark, tmp_path):
     keyed = KeyedTable(spark, str(tmp_path), PAIRS, "k", TENS)
     keyed.replace(frame(spark, PAIRS, [(1, "a"), (2, "b")]))
     with stop_while_publishing(), pytest.raises(Stopped):
-        keyed.upsert(frame(spark, PAIRS, [(1, "x")]))
-    with pytest.raises(RuntimeError, match="rerun"):
-        keyed.read()
-    keyed.upsert(frame(spark, PAIRS, [(21, "y")]))
+        keyed.append(frame(spark, PAIRS, [(1, "x")]))
+    assert_rows(keyed.read(), [(1, "a"), (2, "b")])
+    keyed.append(frame(spark, PAIRS, [(21, "y")]))
+    keyed.append(frame(spark, PAIRS, [(1, "x")]))
     assert_rows(keyed.read(), [(1, "x"), (2, "b"), (21, "y")])
 
 
+def test_compaction_changes_no_row_and_forgets_no_batch(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), PAIRS, "k", TENS)
+    first = frame(spark, PAIRS, [(1, "a"), (2, "b"), (2, "b")])
+    keyed.append(first, 0)
+    keyed.append(frame(spark, PAIRS, [(1, "x")]), 1)
+    expected = [(1, "x"), (2, "b"), (2, "b")]
+    with stop_while_publishing(), pytest.raises(Stopped):
+        keyed.compact()
+    assert_rows(keyed.read(), expected)
+    folder = keyed.compact()
+    assert_rows(spark.read.parquet(folder).select("k", "v"), expected)
+    keyed.append(first, 0)
+    assert_rows(keyed.read(), expected)
+    assert keyed.compact() == folder and "Exchange" not in plan_of(keyed.read())
+
+
+def test_a_lookup_finds_all_its_keys_however_they_are_scattered(spark, tmp_path):
+    keys = [*range(-300, 300), None, 2**63 - 1, -(2**63)]
+    keyed = KeyedTable(spark, str(tmp_path), PAIRS, "k", IdBlocks(100, shards=5))
+    keyed.replace(frame(spark, PAIRS, [(key, "v") for key in keys]))
+    for wanted in ([], [7], keys[:490:7], keys[-3:]):
+        reach = keyed.reach_of(frame(spark, "k long", zip(wanted)))
+        found = {row.k for row in keyed.read(reach).collect()}
+        assert set(wanted) <= found and (len(wanted) > 3 or found - {0, None} <= set(wanted))
+
+
 def test_a_refresh_keeps_whole_frames_at_the_cutoff(spark, tmp_path):
     mart = RollingAverageMart(spark, str(tmp_path))
     mart.refresh(january(spark, range(1, 15)))
@@ -136,3 +163,32 @@ def test_applying_corrections_again_changes_no_order_data(spark, tmp_path):
     assert_rows(store.read().select("order_id", "total_usd", "row_state"), expected)
     store.apply(updates)
     assert_rows(store.read().select("order_id", "total_usd"), [row[:2] for row in expected])
+
+
+def test_an_account_gets_a_version_per_change_despite_stops_and_replays(spark, tmp_path):
+    def day(number):
+        return at(f"2025-01-{number:02}")
+
+    def load(*rows):
+        dated = [(customer, name, country, day(number)) for customer, name, country, number in rows]
+        return table(spark, "customers", "customer_id name country ingestion_timestamp", dated)
+
+    history = CustomerHistory(spark, str(tmp_path), TENS)
+    history.add_load(1, load((1, "A", None, 1), (25, "C", "us", 1), (25, "C", None, 1)))
+    second = load((1, "A", None, 2), (1, "B", None, 3), (1, "A", None, 4), (25, "C", " US", 2))
+    with stop_while_publishing(), pytest.raises(Stopped):
+        history.add_load(2, second)
+    for _ in range(2):
+        history.add_load(2, second)
+    with pytest.raises(Exception, match="Customer 1 has a newer version"):
+        history.add_load(3, load((1, "D", None, 2)))
+    assert_rows(
+        history.read().select("customer_id", "version", "name", "valid_from", "valid_to"),
+        [
+            (1, 1, "A", day(1), day(3)),
+            (1, 2, "B", day(3), day(4)),
+            (1, 3, "A", day(4), None),
+            (25, 1, "C", day(1), None),
+        ],
+    )
+    assert_rows(history.as_of(day(3)).select("name", "country"), [("B", None), ("C", "US")])

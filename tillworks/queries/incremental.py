@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions.times import Moment
 from tillworks.operators.cleaning import rows_between
+from tillworks.plans.customer_history import CustomerHistory
 from tillworks.plans.incremental import CustomerRevenueSummary, OrderStore, RollingAverageMart
 from tillworks.queries import sql_parts as sql
 from tillworks.queries.inputs import raw
@@ -101,3 +102,33 @@ SELECT customer_id, count(*) AS order_rows, CAST({sql.SALES} AS DOUBLE) AS total
         WHEN ingestion_timestamp < '{SECOND_CUT}' THEN 2 ELSE 3 END) AS last_load
 FROM shop_orders GROUP BY customer_id
 """
+
+
+def customer_history(
+    spark: SparkSession, data_dir: str, cuts: Sequence[Moment] = (FIRST_CUT, SECOND_CUT)
+) -> DataFrame:
+    """Every version of each account, after the loads between the cuts were added one by one."""
+    customers = raw(spark, data_dir, "customers")
+    history = CustomerHistory(spark, scratch_folder(spark, "customer-history"))
+    for load_id, period in enumerate(pairwise([None, *cuts, None]), start=1):
+        history.add_load(load_id, rows_between(customers, LOADED_AT, *period))
+    return history.read()
+
+
+_ATTRIBUTES = sql.CUSTOMER_COLUMNS.removeprefix("customer_id, ")
+
+CUSTOMER_HISTORY_SQL = f"""
+WITH loaded AS (
+    SELECT *, to_json(struct_pack({_ATTRIBUTES}))::VARCHAR AS state
+    FROM {sql.CLEAN_CUSTOMERS} WHERE customer_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY customer_id, ingestion_timestamp
+        ORDER BY {_ATTRIBUTES.replace(",", " DESC NULLS LAST,")} DESC NULLS LAST) = 1
+),
+changed AS (
+    FROM loaded QUALIFY state IS DISTINCT FROM
+        lag(state) OVER (PARTITION BY customer_id ORDER BY ingestion_timestamp)
+)
+SELECT customer_id, CAST(row_number() OVER in_time AS INT) AS version, {_ATTRIBUTES},
+    ingestion_timestamp AS valid_from, lead(ingestion_timestamp) OVER in_time AS valid_to
+FROM changed WINDOW in_time AS (PARTITION BY customer_id ORDER BY ingestion_timestamp)
+"""
