@@ -55,6 +55,13 @@ CSV_FIELDS = [
     *["true", "FALSE", "yes", 'a "q", b', '"', "back\\", "two\r\nlines", "\n\n", "ルヴォ"],
 ]
 
+WHOLESALE_KEYS = {
+    "customer": ["c_custkey"],
+    "orders": ["o_orderkey", "o_custkey"],
+    "lineitem": ["l_orderkey", "l_partkey"],
+    "part": ["p_partkey"],
+}
+
 
 class _Maker(random.Random):
     def table(self, rows: int, loaded: bool = True, **columns) -> pa.Table:
@@ -110,7 +117,7 @@ class _Maker(random.Random):
 
 
 def tables(seed: int) -> dict[str, pa.Table]:
-    """All ten extracts."""
+    """All ten extracts, and the keys of the wholesale tables."""
     make = _Maker(seed)
     emails = [f"p{n}@mail.example" for n in range(90)]
     emails += ["", " P1@Mail.example ", "guest@shop.example", "GUEST@shop.example", "Unknown"] * 2
@@ -214,13 +221,15 @@ def tables(seed: int) -> dict[str, pa.Table]:
             for number, (dataset, content) in enumerate(drops)
         ]
     )
+    for name, keys in WHOLESALE_KEYS.items():
+        shop[f"wholesale_{name}"] = make.table(40, False, **dict.fromkeys(keys, make.ids(30)))
     return shop
 
 
 def write(folder: Path, shop: dict[str, pa.Table]) -> str:
     """Store the extracts, each in two files, and return the folder."""
     for name, rows in shop.items():
-        dataset = folder / f"shop_{name}.parquet"
+        dataset = folder / f"shop_{name}.parquet".removeprefix("shop_wholesale_")
         dataset.mkdir()
         half = len(rows) // 2
         pq.write_table(rows.slice(0, half), dataset / "a.parquet")

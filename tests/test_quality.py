@@ -130,3 +130,31 @@ def test_freshness_changes_only_beyond_a_threshold(spark):
     )
     relaxed = source_freshness(sources, as_of, warn_after_hours=48, error_after_hours=49)
     assert_rows(relaxed.groupBy("status").count(), [("pass", 4), ("warn", 1)])
+
+
+def test_an_audit_and_a_suite_take_the_same_relationships(spark):
+    staff = [(1, 2), (1, 2), (2, 9), (3, None), (None, 1)]
+    tables = {
+        "child": frame(spark, "ref int, tag string", [(0, "a"), (0, "a"), (1, "b"), (None, None)]),
+        "parent": frame(spark, "id long, boss long", staff),
+        "nothing": frame(spark, "tag string", []),
+    }
+    rules = {
+        "child": [
+            checks.Relationship("ref", "parent", "id"),
+            checks.Relationship("tag", "nothing"),
+        ],
+        "parent": [checks.Relationship("boss", "parent", "id"), checks.Unique("id")],
+    }
+    assert_rows(
+        checks.audit_relationships(tables, rules),
+        [
+            ("child", "ref", "parent", "id", 3, 2, 1, 2),
+            ("child", "tag", "nothing", "tag", 3, 3, 2, 0),
+            ("parent", "boss", "parent", "id", 4, 1, 1, 1),
+        ],
+    )
+    assert_rows(
+        checks.check_suite(tables, rules).select("column_name", "failures"),
+        [("ref", 2), ("tag", 3), ("boss", 1), ("id", 1)],
+    )

@@ -12,8 +12,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.frames import record, rows_of, union_all, union_labelled
+from tillworks.operators.frames import record
 from tillworks.operators.skew import salted_join
+from tillworks.quality.census import Census, Key
 
 
 @dataclass(frozen=True)
@@ -39,12 +40,17 @@ class Unique:
 
 @dataclass(frozen=True)
 class Relationship:
-    """Every value occurs in the same column of the table ``parent``. Its failures are rows."""
+    """Every value occurs in ``field`` (or ``column``) of table ``parent``. Failures are rows."""
 
     column: str
     parent: str
+    field: str | None = None
     name: str = "relationships"
 
+    @property
+    def parent_key(self) -> Key:
+        return self.parent, self.field or self.column
+
 
 Check = RowCheck | Unique | Relationship
 
@@ -102,7 +108,7 @@ def missing_parents(child: DataFrame, column: str, parent: DataFrame) -> DataFra
 
 def failing_rows(df: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
     """Each row once per check that it fails, led by that ``column_name`` and ``check_name``."""
-    failed = F.array_compact(F.array(*(F.when(check.fails(), _label(check)) for check in checks)))
+    failed = F.array_compact(F.array(*(F.when(c.fails(), record(**_label(c))) for c in checks)))
     fails_any = reduce(or_, (check.fails() for check in checks))
     return df.where(fails_any).select(F.inline(failed), "*")
 
@@ -110,60 +116,77 @@ def failing_rows(df: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
 def count_failures(
     df: DataFrame, checks: Sequence[Check], parents: Mapping[str, DataFrame] | None = None
 ) -> DataFrame:
-    """One row per check: ``column_name``, ``check_name`` and the number of ``failures``.
-
-    The table is read once for each column with a key check, and grouped by that column before any
-    join, so hot values cost nothing extra. The row checks ride along on the first such pass.
-    """
-    row_checks = [check for check in checks if isinstance(check, RowCheck)]
-    key_checks: dict[str, list[Check]] = {}
-    for check in checks:
-        if not isinstance(check, RowCheck):
-            key_checks.setdefault(check.column, []).append(check)
-    if not key_checks:
-        return df.agg(rows_of(_label(c, failures=F.count_if(c.fails())) for c in row_checks))
-    return union_all(
-        _count_by_value(df, column, on_column, row_checks if place == 0 else [], parents or {})
-        for place, (column, on_column) in enumerate(key_checks.items())
-    )
+    """One row per check: ``column_name``, ``check_name`` and the number of ``failures``."""
+    return check_suite({**(parents or {}), "": df}, {"": checks}).drop("model")
 
 
 def check_suite(tables: Mapping[str, DataFrame], rules: Mapping[str, Sequence[Check]]) -> DataFrame:
-    """``count_failures`` for each ``model`` in ``rules``; ``tables`` has them and their parents."""
-    counts = {name: count_failures(tables[name], checks, tables) for name, checks in rules.items()}
-    return union_labelled("model", counts)
+    """``count_failures`` for each ``model`` in ``rules``; ``tables`` has them and their parents.
 
+    Each table is read once, and all checks share one shuffle.
+    """
+    census = _census(tables, rules)
 
-def _count_by_value(
-    df: DataFrame,
-    column: str,
-    key_checks: Sequence[Check],
-    row_checks: Sequence[RowCheck],
-    parents: Mapping[str, DataFrame],
-) -> DataFrame:
-    values = df.groupBy(F.col(column).alias("value")).agg(
-        F.count("*").alias("rows"),
-        *(F.count_if(check.fails()).alias(f"failed_{i}") for i, check in enumerate(row_checks)),
-    )
-    failures = [(check, F.col(f"failed_{i}")) for i, check in enumerate(row_checks)]
-    present = F.col("value").isNotNull()
-    for check in key_checks:
+    def failures(table: str, check: Check) -> Column:
+        if isinstance(check, RowCheck):
+            return census.count_if(table, check.fails())
+        rows = census.rows((table, check.column))
         if isinstance(check, Unique):
-            failures.append((check, F.when(present & (F.col("rows") > 1), 1)))
-            continue
-        found = f"in_{check.parent}"
-        known = parents[check.parent].select(F.col(column).alias(found)).distinct()
-        values = values.join(known, F.col("value") == F.col(found), "left")
-        failures.append((check, F.when(present & F.col(found).isNull(), F.col("rows"))))
-    return values.agg(
-        rows_of(_label(check, failures=F.zeroifnull(F.sum(count))) for check, count in failures)
+            return F.count_if(rows > 1)
+        return _orphans(rows, census.rows(check.parent_key))
+
+    return census.summarize(
+        [
+            record(model=table, **_label(check), failures=failures(table, check))
+            for table, check in _declared(rules, Check)
+        ]
     )
 
 
+def audit_relationships(
+    tables: Mapping[str, DataFrame], rules: Mapping[str, Sequence[Check]]
+) -> DataFrame:
+    """Both sides of each ``Relationship`` in ``rules``, which are as for ``check_suite``.
+
+    Of the child's ``checked_rows`` (those with a value), ``failures`` name one of the
+    ``missing_keys``. ``unreferenced_keys`` counts the parent's values that no child row names.
+    """
+    census = _census(tables, rules)
+
+    def audit(table: str, check: Relationship) -> Column:
+        child, parent = census.rows((table, check.column)), census.rows(check.parent_key)
+        return record(
+            child_table=table,
+            child_column=check.column,
+            parent_table=check.parent,
+            parent_column=check.parent_key[1],
+            checked_rows=F.zeroifnull(F.sum(child)),
+            failures=_orphans(child, parent),
+            missing_keys=F.count_if((child > 0) & (parent == 0)),
+            unreferenced_keys=F.count_if((parent > 0) & (child == 0)),
+        )
+
+    return census.summarize([audit(*declared) for declared in _declared(rules, Relationship)])
+
+
+def _declared(rules: Mapping[str, Sequence[Check]], kind) -> list[tuple[str, Check]]:
+    return [(table, c) for table, checks in rules.items() for c in checks if isinstance(c, kind)]
+
+
+def _census(tables: Mapping[str, DataFrame], rules: Mapping[str, Sequence[Check]]) -> Census:
+    alone = [[(table, check.column)] for table, check in _declared(rules, Unique)]
+    paired = [[(table, c.column), c.parent_key] for table, c in _declared(rules, Relationship)]
+    return Census(tables, alone + paired)
+
+
+def _orphans(child_rows: Column, parent_rows: Column) -> Column:
+    return F.zeroifnull(F.sum(F.when(parent_rows == 0, child_rows)))
+
+
 def _value_counts(df: DataFrame, column: str, name: str) -> DataFrame:
     present = df.where(F.col(column).isNotNull())
     return present.groupBy(F.col(column).alias(name)).agg(F.count("*").alias("n_records"))
 
 
-def _label(check: Check, **more: Column) -> Column:
-    return record(column_name=check.column, check_name=check.name, **more)
+def _label(check: Check) -> dict[str, str]:
+    return {"column_name": check.column, "check_name": check.name}

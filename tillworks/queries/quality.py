@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import cents, dollars
+from tillworks.functions.money import rounded
 from tillworks.functions.times import Moment
 from tillworks.operators.frames import union_all, union_labelled
 from tillworks.quality import checks, freshness
 from tillworks.quality import raw as raw_checks
+from tillworks.quality.checks import Relationship
 from tillworks.quality.reconciliation import reconcile_order_totals
 from tillworks.quality.rules import ORDER_LINE_CHECKS, TABLE_DESIGNS
 from tillworks.queries import sql_parts as sql
 from tillworks.queries.inputs import cleaned, raw, raw_tables
 from tillworks.schemas import DECLARED
+from tillworks.session import run_together
+from tillworks.sources.parquet import read_parquet
 
 _UNIQUE_COLUMNS = [
     ("customers", "customer_id"),
@@ -210,11 +213,46 @@ ORPHAN_ORDER_LINES_SQL = sql.union_all(
 )
 
 
+_AUDITED = {
+    "shop_events": [
+        Relationship("session_id", "shop_sessions"),
+        Relationship("product_id", "shop_products"),
+    ],
+    "shop_sessions": [Relationship("customer_id", "shop_customers")],
+    "orders": [
+        Relationship("o_custkey", "customer", "c_custkey"),
+        Relationship("o_orderkey", "lineitem", "l_orderkey"),
+    ],
+    "lineitem": [Relationship("l_partkey", "part", "p_partkey")],
+}
+
+
+def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphans and unreferenced parent keys in the clickstream and in the wholesale tables."""
+    names = {*_AUDITED, *(link.parent for links in _AUDITED.values() for link in links)}
+    tables = run_together(spark, lambda t: read_parquet(spark, f"{data_dir}/{t}.parquet"), names)
+    return checks.audit_relationships(tables, _AUDITED)
+
+
+FOREIGN_KEY_AUDIT_SQL = sql.union_all(
+    f"""
+    SELECT '{child}' AS child_table, '{column}' AS child_column, '{parent}' AS parent_table,
+        '{field}' AS parent_column, (SELECT count({column}) FROM {child}) AS checked_rows,
+        count(c.{column}) AS failures, count(DISTINCT c.{column}) AS missing_keys,
+        (SELECT count(DISTINCT p.{field}) FROM {parent} p
+            ANTI JOIN {child} d ON d.{column} = p.{field}) AS unreferenced_keys
+    FROM {child} c ANTI JOIN {parent} p ON c.{column} = p.{field}
+    """
+    for child, links in _AUDITED.items()
+    for column, (parent, field) in ((link.column, link.parent_key) for link in links)
+)
+
+
 def order_line_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines that fail a not-null or range check, once per check, with the price in cents."""
     lines = _declared(spark, data_dir, "order_items")
-    rounded = lines.withColumn("unit_price_usd", dollars(cents("unit_price_usd")))
-    return checks.failing_rows(rounded, ORDER_LINE_CHECKS)
+    priced = lines.withColumn("unit_price_usd", rounded("unit_price_usd"))
+    return checks.failing_rows(priced, ORDER_LINE_CHECKS)
 
 
 ORDER_LINE_VIOLATIONS_SQL = sql.union_all(
