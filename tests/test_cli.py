@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import data_dir
 from tillworks.cli import QUERIES, main
+from tillworks.queries.inputs import name_sources
 
 
 def printed(capsys):
@@ -34,11 +35,28 @@ def test_reports_can_be_rebuilt_from_an_exported_layer(spark, tmp_path, odd_dir,
     assert len(list((tmp_path / "reports").iterdir())) == 3
 
 
-@pytest.mark.parametrize("command", [["upsert-orders"], ["add-revenue", "--load-id=1"]])
-def test_a_first_load_starts_its_table(spark, tmp_path, odd_dir, command):
-    load = f"--load-dir={odd_dir}/shop_orders.parquet"
-    assert main([*command, load, f"--table-dir={tmp_path}"]) == 0
-    assert spark.read.parquet(f"{tmp_path}/current").count() > 0
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        (["upsert-orders"], "orders"),
+        (["add-revenue", "--load-id=1"], "orders"),
+        (["track-customers", "--load-id=1"], "customers"),
+    ],
+)
+def test_a_first_load_starts_its_table(spark, tmp_path, odd_dir, command, table):
+    load = f"--load-dir={odd_dir}/shop_{table}.parquet"
+    assert main([*command, load, f"--table-dir={tmp_path}", "--compact"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/1/rows").count() > 0
+
+
+def test_sources_can_be_catalog_tables(spark, tmp_path, odd_dir, capsys):
+    name_sources(spark, odd_dir, prefix="cli_")
+    assert main(["freshness", "--source-schema=cli_main", "--as-of", "2025-12-25 12:00"]) == 0
+    assert len(printed(capsys)) == 4
+    options = ["--source-schema=cli_main", "--schema-prefix=cli_", "--lenient"]
+    options += [f"--warehouse-dir={tmp_path}", "--select=stg_products"]
+    assert main(["warehouse", *options]) == 0
+    assert spark.newSession().table("cli_staging.stg_products").count() > 0
 
 
 def test_a_stale_source_fails_the_freshness_command(spark, odd_dir, capsys):
@@ -79,6 +97,6 @@ def test_a_stream_catches_up_and_stops(spark, tmp_path):
 def test_the_shard_size_of_a_stream_can_be_chosen(spark, tmp_path, odd_dir):
     shutil.copytree(f"{odd_dir}/shop_orders.parquet", tmp_path / "orders")
     folders = [f"--landing-dir={tmp_path}", f"--job-dir={tmp_path}/job"]
-    assert main(["stream", "current-orders", *folders, "--shard-size=100"]) == 0
-    second_shard = spark.read.parquet(f"{tmp_path}/job/orders/current/shard=1")
+    assert main(["stream", "current-orders", *folders, "--shard-size=100", "--compact"]) == 0
+    second_shard = spark.read.parquet(f"{tmp_path}/job/orders/1/rows/shard=1")
     assert {row.order_id // 100 for row in second_shard.collect()} == {1}

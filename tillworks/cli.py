@@ -13,17 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.functions.fields import MISSING_TOKENS
 from tillworks.plans.clean_layer import export_clean_layer
 from tillworks.plans.csv_intake import DROP_SCHEMAS, ingest_drops
-from tillworks.plans.daily_batch import STAGES, BatchFailed, DailyBatch
+from tillworks.plans.customer_history import CustomerHistory
+from tillworks.plans.daily_batch import FREE_TEXT_TABLES, STAGES, BatchFailed, DailyBatch
 from tillworks.plans.incremental import CustomerRevenueSummary, OrderStore
 from tillworks.plans.reports import run_clickstream_reports, run_reports, run_sales_reports
-from tillworks.plans.warehouse import MODELS, SOURCES, Warehouse
+from tillworks.plans.warehouse import MODELS, SOURCES, Warehouse, sources_in
 from tillworks.quality.freshness import source_freshness
 from tillworks.quality.raw import ValidationFailed
 from tillworks.queries.inputs import name_sources, raw, raw_tables
 from tillworks.queries.listing import QUERIES
 from tillworks.schemas import TABLES
 from tillworks.session import build_session
-from tillworks.sources.catalog import Catalog
+from tillworks.sources.catalog import read_table
 from tillworks.sources.csv_drops import read_drop_folder, schema_violations
 from tillworks.sources.parquet import read_parquet, write_parquet
 from tillworks.sources.sharding import Days, IdBlocks
@@ -61,7 +62,7 @@ STREAMS = {
     "order-quarantine": _Stream(OrderQuarantine, None, "customers"),
     "daily-sales": _Stream(DailySales, Days),
     "current-orders": _Stream(CurrentOrders, IdBlocks),
-    "enriched-order-lines": _Stream(EnrichedOrderLines, Days),
+    "enriched-order-lines": _Stream(EnrichedOrderLines, IdBlocks),
 }
 
 
@@ -90,6 +91,7 @@ def _daily_batch(spark: SparkSession, args: argparse.Namespace) -> bool:
         strict=not args.report_only,
         missing_tokens=MISSING_TOKENS if args.na_is_missing else (),
         time_pattern=args.time_pattern,
+        multi_line=args.multi_line,
     )
     try:
         batch.run(args.stages, notify=lambda status: _print_json(status.summary()))
@@ -121,27 +123,46 @@ def _upsert_orders(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Upsert a Parquet load of new and corrected orders into a stored table."""
     store = OrderStore(spark, args.table_dir, IdBlocks(args.shard_size))
     store.apply(read_parquet(spark, args.load_dir))
+    if args.compact:
+        store.table.compact()
     return True
 
 
 def _add_revenue(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Add a Parquet load of orders to the stored revenue per customer, unless it is in already."""
-    summary = CustomerRevenueSummary(spark, args.table_dir, IdBlocks(args.shard_size))
-    summary.add_load(args.load_id, read_parquet(spark, args.load_dir))
+    return _add_load(CustomerRevenueSummary(spark, args.table_dir, IdBlocks(args.shard_size)), args)
+
+
+def _track_customers(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Add a Parquet load of customers to the history of their accounts, unless it is in already."""
+    return _add_load(CustomerHistory(spark, args.table_dir, IdBlocks(args.shard_size)), args)
+
+
+def _add_load(target: CustomerRevenueSummary | CustomerHistory, args: argparse.Namespace) -> bool:
+    target.add_load(args.load_id, read_parquet(target.table.spark, args.load_dir))
+    if args.compact:
+        target.table.compact()
     return True
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Build the warehouse models and run their checks."""
-    catalog = Catalog(spark, args.warehouse_dir, args.database)
-    built = Warehouse(catalog, name_sources(spark, args.data_dir), strict=not args.lenient)
+    """Build and publish the warehouse models, and run their checks."""
+    if args.source_schema:
+        sources = sources_in(args.source_schema)
+    else:
+        sources = name_sources(spark, args.data_dir, prefix=args.schema_prefix)
+    built = Warehouse(spark, args.warehouse_dir, sources, args.schema_prefix, not args.lenient)
     rows = _print_summary(built.build(args.select or MODELS, args.full_refresh).summary())
     return not (args.fail_on_checks and any(row["failures"] for row in rows))
 
 
 def _freshness(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Grade the warehouse sources by the age of their newest rows."""
-    sources = raw_tables(spark, args.data_dir, *SOURCES)
+    if args.source_schema:
+        names = sources_in(args.source_schema)
+        sources = {source: read_table(spark, name) for source, name in names.items()}
+    else:
+        sources = raw_tables(spark, args.data_dir, *SOURCES)
     rows = _print_summary(source_freshness(sources, args.as_of, args.warn_hours, args.error_hours))
     return all(row["status"] != "error" for row in rows)
 
@@ -171,6 +192,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> bool:
         for table in job.tables
     )
     job.start(*feeds, interval=args.interval).awaitTermination()
+    if args.compact:
+        job.compact()
     return True
 
 
@@ -200,39 +223,56 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillworks", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run: Callable, *folders: str) -> Callable:
+    def command(name: str, run: Callable, *folders: str, reads_sources: bool = False) -> Callable:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
         for folder in folders:
             subparser.add_argument(f"--{folder}-dir", required=True)
+        if reads_sources:
+            origin = subparser.add_mutually_exclusive_group(required=True)
+            origin.add_argument("--data-dir")
+            origin.add_argument("--source-schema", help=f"holds the tables {', '.join(SOURCES)}")
         return subparser.add_argument
 
+    compact = {"action": "store_true", "help": "afterwards, fold all changes into a new base"}
+
     option = command("daily-batch", _daily_batch, "raw", "clean", "report")
     option("--stages", nargs="+", choices=STAGES, help="run only these stages")
     option("--report-only", action="store_true", help="go on although the gate finds failures")
     option("--na-is-missing", action="store_true", help="read text like NA or null as missing")
     option("--time-pattern", help='how times are written, such as "dd/MM/yyyy HH:mm"')
+    option(
+        "--multi-line",
+        nargs="*",
+        choices=TABLES,
+        default=FREE_TEXT_TABLES,
+        help="the tables with line breaks in quoted fields; default: customers products",
+    )
 
     command("export-clean", _export_clean, "data", "clean")
 
     option = command("reports", _reports, "clean", "report")
     option("--only", choices=REPORT_JOBS, default="all")
 
-    option = command("upsert-orders", _upsert_orders, "load", "table")
-    option("--shard-size", type=int, default=IdBlocks.block_size, help="order ids per shard")
-
-    option = command("add-revenue", _add_revenue, "load", "table")
-    option("--load-id", type=int, required=True)
-    option("--shard-size", type=int, default=IdBlocks.block_size, help="customer ids per shard")
-
-    option = command("warehouse", _warehouse, "data", "warehouse")
-    option("--database", default=Catalog.database)
+    for name, run in [
+        ("upsert-orders", _upsert_orders),
+        ("add-revenue", _add_revenue),
+        ("track-customers", _track_customers),
+    ]:
+        option = command(name, run, "load", "table")
+        if run is not _upsert_orders:
+            option("--load-id", type=int, required=True)
+        option("--shard-size", type=int, default=IdBlocks.block_size, help="ids per shard")
+        option("--compact", **compact)
+
+    option = command("warehouse", _warehouse, "warehouse", reads_sources=True)
+    option("--schema-prefix", default="tillworks_", help="goes before the name of each layer")
     option("--select", nargs="+", choices=MODELS, metavar="MODEL", help="these and their inputs")
     option("--full-refresh", action="store_true", help="rebuild the incremental mart in full")
     option("--lenient", action="store_true", help="stage values that do not convert as null")
     option("--fail-on-checks", action="store_true", help="exit with 1 if any check has failures")
 
-    option = command("freshness", _freshness, "data")
+    option = command("freshness", _freshness, reads_sources=True)
     option("--as-of", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
     option("--warn-hours", type=float, default=24)
     option("--error-hours", type=float, default=48)
@@ -245,6 +285,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--interval", help='keep running, with a batch every, say, "5 minutes"')
     option("--files-per-batch", type=int)
     option("--shard-size", type=int, help="days or ids per shard; keep it the same on every run")
+    option("--compact", **compact)
 
     option = command("query", _query, "data")
     option("name", choices=QUERIES, metavar="NAME")

@@ -3,17 +3,19 @@
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.analytics import customers, products, retention, sales
-from tillworks.operators import staging
-from tillworks.operators.frames import constant_rows, record
+from tillworks.analytics import customers, products, sales
+from tillworks.operators.frames import constant_rows, record, union_all, union_labelled
+from tillworks.operators.staging import STAGED_COLUMNS
+from tillworks.plans import warehouse_views as views
 from tillworks.plans.incremental import RollingAverageMart
+from tillworks.plans.warehouse_docs import DESCRIPTIONS
 from tillworks.quality.checks import Check, Relationship, RowCheck, check_suite
 from tillworks.quality.rules import MODEL_CHECKS
 from tillworks.session import run_together
-from tillworks.sources.catalog import Catalog, publish_view, read_table
+from tillworks.sources.catalog import Catalog, data_dictionary, read_table
 
 SOURCES = ("customers", "orders", "order_items", "products")
 LAYERS = ("staging", "intermediate", "marts")
@@ -21,57 +23,43 @@ LAYERS = ("staging", "intermediate", "marts")
 
 @dataclass(frozen=True)
 class Model:
-    """A named result: ``transform`` applied to ``inputs``, which are sources or earlier models.
+    """A named result of ``inputs``, which are sources or models of earlier layers.
 
-    A staging transform also takes ``strict``. An incremental one stores its own result, so it also
-    takes the catalog, its name and whether to rebuild in full.
+    The ``definition`` of an intermediate view is SQL, and that of a table a function of its inputs.
     """
 
     layer: str
     materialized: str
-    transform: Callable[..., DataFrame]
     inputs: tuple[str, ...]
+    definition: str | Callable[..., DataFrame] | None = None
 
 
-def _staging(transform: Callable[..., DataFrame], source: str) -> Model:
-    return Model("staging", "view", transform, (source,))
-
-
-def _intermediate(transform: Callable[..., DataFrame], *inputs: str) -> Model:
-    return Model("intermediate", "view", transform, inputs)
+def _intermediate(query: str, *inputs: str) -> Model:
+    return Model("intermediate", "view", inputs, query)
 
 
 def _mart(transform: Callable[..., DataFrame], *inputs: str) -> Model:
-    return Model("marts", "table", transform, inputs)
-
-
-def _rolling_average(orders: DataFrame, catalog: Catalog, name: str, full: bool) -> DataFrame:
-    mart = RollingAverageMart(catalog.spark, catalog.path(name))
-    mart.refresh(orders, full=full)
-    return mart.table.register(catalog, name).drop("written_by_run")
+    return Model("marts", "table", inputs, transform)
 
 
-_CATALOGUE_AND_LINES = ("stg_products", "stg_order_items")
-
 MODELS = {
-    "stg_customers": _staging(staging.stage_customers, "customers"),
-    "stg_orders": _staging(staging.stage_orders, "orders"),
-    "stg_products": _staging(staging.stage_products, "products"),
-    "stg_order_items": _staging(staging.stage_order_items, "order_items"),
-    "int_customer_revenue": _intermediate(customers.customer_revenue, "stg_orders"),
-    "int_monthly_sales": _intermediate(sales.monthly_sales_growth, "stg_orders"),
+    **{f"stg_{source}": Model("staging", "view", (source,)) for source in STAGED_COLUMNS},
+    "int_customer_revenue": _intermediate(views.CUSTOMER_REVENUE, "stg_orders"),
+    "int_monthly_sales": _intermediate(views.MONTHLY_SALES, "stg_orders"),
     "int_consecutive_month_customers": _intermediate(
-        retention.consecutive_month_customers, "stg_orders"
+        views.CONSECUTIVE_MONTH_CUSTOMERS, "stg_orders"
     ),
     "int_products_never_ordered": _intermediate(
-        products.products_never_ordered, *_CATALOGUE_AND_LINES
+        views.PRODUCTS_NEVER_ORDERED, "stg_products", "stg_order_items"
     ),
-    "int_category_revenue": _intermediate(products.category_revenue_share, *_CATALOGUE_AND_LINES),
+    "int_category_revenue": _intermediate(views.CATEGORY_REVENUE, "stg_products", "order_items"),
     "mart_rank_customers": _mart(customers.rank_customers, "int_customer_revenue"),
     "mart_running_total_sales_month": _mart(sales.running_monthly_sales, "int_monthly_sales"),
-    "mart_highest_selling_product": _mart(products.top_product_per_category, *_CATALOGUE_AND_LINES),
+    "mart_highest_selling_product": _mart(
+        products.top_product_per_category, "stg_products", "order_items"
+    ),
     # Fed from the source, where the lookback is a filter that the scan can use.
-    "mart_rolling_average_seven_days": Model("marts", "incremental", _rolling_average, ("orders",)),
+    "mart_rolling_average_seven_days": Model("marts", "incremental", ("orders",)),
 }
 
 
@@ -80,20 +68,48 @@ def models_in(layer: str) -> list[str]:
     return [name for name, model in MODELS.items() if model.layer == layer]
 
 
+def sources_in(schema: str) -> dict[str, str]:
+    """The catalog names of the sources, where one schema holds them under their own names."""
+    return {source: f"{schema}.{source}" for source in SOURCES}
+
+
+def describe_warehouse(spark: SparkSession, prefix: str = "") -> DataFrame:
+    """The ``data_dictionary`` of every model, by ``layer``. It needs nothing but the catalog."""
+
+    def describe(layer: str) -> DataFrame:
+        return union_all(data_dictionary(spark, f"{prefix}{layer}.{m}") for m in models_in(layer))
+
+    return union_labelled("layer", run_together(spark, describe, LAYERS))
+
+
 class Warehouse:
-    """Builds the models from named source tables and runs their declared checks.
+    """Builds the models from catalog tables and runs their declared checks.
 
-    ``sources`` maps each of ``SOURCES`` to the name of a table or view. Every built model can be
-    queried in the session under its own name, and the marts are stored in ``catalog``. With
-    ``strict``, a value that staging cannot convert fails the build.
+    ``sources`` maps each of ``SOURCES`` to the name of a table or a lasting view. A model is
+    published, with its descriptions, as ``<prefix><layer>.<model>``; the marts keep their files
+    under ``location``. With ``strict``, a value that staging cannot convert fails the build.
     """
 
-    def __init__(self, catalog: Catalog, sources: Mapping[str, str], strict: bool = True):
-        self.catalog = catalog
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        sources: Mapping[str, str],
+        prefix: str = "",
+        strict: bool = True,
+    ):
+        self.spark = spark
         self.sources = sources
         self.strict = strict
+        self.schemas = {layer: Catalog(spark, location, prefix + layer) for layer in LAYERS}
         self.published: dict[str, DataFrame] = {}
 
+    def name(self, model: str) -> str:
+        """The name under which any session can read a model or a source."""
+        if model in SOURCES:
+            return self.sources[model]
+        return self.schemas[MODELS[model].layer].name(model)
+
     def build(self, select: Iterable[str] = MODELS, full_refresh: bool = False) -> "Warehouse":
         """Build the selected models and those they depend on, layer by layer.
 
@@ -103,7 +119,7 @@ class Warehouse:
         for layer in LAYERS:
             names = [name for name in models_in(layer) if name in needed]
             self.published |= run_together(
-                self.catalog.spark, lambda name: self._publish(name, full_refresh), names
+                self.spark, lambda name: self._publish(name, full_refresh), names
             )
         return self
 
@@ -129,28 +145,27 @@ class Warehouse:
             record(model=name, layer=MODELS[name].layer, materialized=MODELS[name].materialized)
             for name in rules
         )
-        return constant_rows(self.catalog.spark, described).join(totals, "model")
+        return constant_rows(self.spark, described).join(totals, "model")
 
     def _publish(self, name: str, full_refresh: bool) -> DataFrame:
-        model = MODELS[name]
-        inputs = [self._input(input_name) for input_name in model.inputs]
+        model, description = MODELS[name], DESCRIPTIONS[name]
+        schema, names = self.schemas[model.layer], {i: self.name(i) for i in model.inputs}
+        if model.layer == "intermediate":
+            return schema.publish_view(model.definition.format(**names), name, description)
+        inputs = [read_table(self.spark, input_name) for input_name in names.values()]
         if model.layer == "staging":
-            result = model.transform(*inputs, strict=self.strict)
+            (source,), (raw,) = model.inputs, inputs
+            columns = STAGED_COLUMNS[source](raw, self.strict)
             if self.strict:
-                # A view converts only what is read from it, so read all before anything is stored.
-                result.write.format("noop").mode("overwrite").save()
-        elif model.materialized == "incremental":
-            result = model.transform(*inputs, self.catalog, name, full_refresh)
-        elif model.materialized == "table":
-            result = self.catalog.publish_table(model.transform(*inputs), name)
-        else:
-            result = model.transform(*inputs)
-        return publish_view(result, name)
-
-    def _input(self, name: str) -> DataFrame:
-        if name in SOURCES:
-            return read_table(self.catalog.spark, self.sources[name])
-        return self.published[name]
+                # A view converts only what is read from it, so read all before it is published.
+                raw.selectExpr(*columns).write.format("noop").mode("overwrite").save()
+            query = f"SELECT {', '.join(columns)} FROM {names[source]}"
+            return schema.publish_view(query, name, description)
+        if model.materialized == "incremental":
+            mart = RollingAverageMart(self.spark, schema.path(name), number_runs=False)
+            mart.refresh(*inputs, full=full_refresh)
+            return schema.register(name, mart.table.compact(), mart.table.schema, description)
+        return schema.publish_table(model.definition(*inputs), name, description)
 
     def _count_failures(self, rules: Mapping[str, list[Check]]) -> DataFrame:
         parents = {

@@ -6,10 +6,13 @@ from tillworks.operators.cleaning import RECIPES
 from tillworks.operators.staging import STAGES
 from tillworks.plans.warehouse import SOURCES, Warehouse
 from tillworks.session import run_together
-from tillworks.sources.catalog import Catalog, publish_view
-from tillworks.sources.parquet import read_extract
+from tillworks.sources.catalog import Catalog
+from tillworks.sources.parquet import extract_path, read_extract
 from tillworks.workspace import scratch_folder
 
+# The queries publish under names of their own, so that they replace nobody's warehouse.
+SCHEMA_PREFIX = "tillworks_queries_"
+
 
 def raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An extract as it was delivered."""
@@ -41,15 +44,23 @@ def new_catalog(spark: SparkSession) -> Catalog:
     return Catalog(spark, scratch_folder(spark, "warehouse"), database="tillworks_queries")
 
 
-def name_sources(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, str]:
-    """Publish extracts (by default the warehouse's four) as views, and return the name of each."""
-    extracts = raw_tables(spark, data_dir, *(tables or SOURCES))
-    names = {table: f"raw_{table}" for table in extracts}
-    for table, name in names.items():
-        publish_view(extracts[table], name)
-    return names
+def name_sources(
+    spark: SparkSession, data_dir: str, *tables: str, prefix: str = SCHEMA_PREFIX
+) -> dict[str, str]:
+    """Make extracts (by default the warehouse's four) tables of the schema ``<prefix>main``.
+
+    The files stay where they are. Returns the catalog name of each.
+    """
+    catalog = Catalog(spark, data_dir, f"{prefix}main")
+
+    def register(table: str) -> str:
+        catalog.register(table, extract_path(data_dir, table), raw(spark, data_dir, table).schema)
+        return catalog.name(table)
+
+    return run_together(spark, register, tables or SOURCES)
 
 
 def new_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
     """An empty, lenient warehouse over the extracts."""
-    return Warehouse(new_catalog(spark), name_sources(spark, data_dir, *tables), strict=False)
+    location, sources = scratch_folder(spark, "warehouse"), name_sources(spark, data_dir, *tables)
+    return Warehouse(spark, location, sources, SCHEMA_PREFIX, strict=False)

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.plans.warehouse import models_in
+from tillworks.plans.warehouse import describe_warehouse, models_in
 from tillworks.queries import customers, products, sales
 from tillworks.queries import sql_parts as sql
-from tillworks.queries.inputs import new_warehouse
+from tillworks.queries.inputs import SCHEMA_PREFIX, new_warehouse
 
 
 def _stage(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -174,3 +174,9 @@ JOIN (
     USING (model)
 GROUP BY model, row_count
 """
+
+
+def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the warehouse, and give its data dictionary as another session finds it."""
+    new_warehouse(spark, data_dir).build()
+    return describe_warehouse(spark.newSession(), SCHEMA_PREFIX)

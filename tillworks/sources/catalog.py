@@ -1,27 +1,64 @@
 """Named views and tables."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillworks.functions.columns import column_named
+from tillworks.functions.sql_text import literal
+from tillworks.operators.frames import record, rows_of
 from tillworks.sources import files
 
 
+class Description(NamedTuple):
+    """What a table or view holds, and what each of its ``columns`` means, in their order."""
+
+    summary: str
+    columns: Mapping[str, str]
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Scan a source table, a published view or a published table."""
     return spark.table(name)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Name a result for the rest of the session without storing it."""
+    """Name a result for the rest of the session. ``Catalog.publish_view`` makes lasting views."""
     df.createOrReplaceTempView(name)
     return read_table(df.sparkSession, name)
 
 
+def data_dictionary(spark: SparkSession, name: str) -> DataFrame:
+    """One row per column of a table or view: what the catalog says of it, and its nulls."""
+    entry, rows = spark.catalog.getTable(name), read_table(spark, name)
+    columns = (
+        record(
+            model=entry.name,
+            object_type="view" if entry.tableType == "VIEW" else "table",
+            column_name=field.name,
+            column_position=position,
+            data_type=field.dataType.simpleString(),
+            row_count=F.count("*"),
+            null_count=F.count_if(column_named(field.name).isNull()),
+            model_description=F.lit(entry.description).cast("string"),
+            column_description=F.lit(field.metadata.get("comment")).cast("string"),
+        )
+        for position, field in enumerate(rows.schema, start=1)
+    )
+    return rows.agg(rows_of(columns))
+
+
 @dataclass(frozen=True)
 class Catalog:
-    """A database whose tables keep their Parquet files in folders under ``location``."""
+    """A database whose tables keep their Parquet files in folders under ``location``.
+
+    Every session on the same Spark catalog sees what is published here. It outlives the application
+    if that catalog does, as one in a metastore does.
+    """
 
     spark: SparkSession
     location: str
@@ -35,9 +72,24 @@ class Catalog:
         """The name of a table for SQL."""
         return f"{self.database}.{table}"
 
-    def publish_table(self, df: DataFrame, table: str) -> DataFrame:
+    def publish_view(self, query: str, view: str, description: Description) -> DataFrame:
+        """Store the text of ``query`` under a name. The view follows its sources as they change."""
+        self._create_database()
+        meanings = description.columns.items()
+        columns = (f"`{name}` COMMENT {literal(meaning)}" for name, meaning in meanings)
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW IDENTIFIER({literal(self.name(view))}) ({', '.join(columns)})"
+            f" COMMENT {literal(description.summary)} AS {query}"
+        )
+        return read_table(self.spark, self.name(view))
+
+    def publish_table(
+        self, df: DataFrame, table: str, description: Description | None = None
+    ) -> DataFrame:
         """Store a result under a name, replacing the table in full, and return it as stored."""
-        return self.save(df.write, table)
+        stored = self.save(df.to(_described(df.schema, description)).write, table)
+        self._comment(table, description)
+        return stored
 
     def save(self, writer: DataFrameWriter, table: str) -> DataFrame:
         """Like ``publish_table``, for a writer that already carries a layout."""
@@ -46,21 +98,35 @@ class Catalog:
         writer.saveAsTable(self.name(table), "parquet", "overwrite", path=self.path(table))
         return read_table(self.spark, self.name(table))
 
-    def register(self, table: str, path: str, schema: StructType, partition_by: str) -> DataFrame:
-        """Name partitioned Parquet that a job maintains itself; call again when it adds folders."""
+    def register(
+        self, table: str, path: str, schema: StructType, description: Description | None = None
+    ) -> DataFrame:
+        """Name the columns ``schema`` of Parquet that is kept at ``path`` by something else."""
         self._create_database()
         name = self.name(table)
         known = self.spark.catalog
         # Dropping an external table only forgets its name; a managed one would lose its files.
         if known.tableExists(name) and known.getTable(name).tableType == "EXTERNAL":
             self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
-        self.spark.sql(
-            f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) USING parquet"
-            f" PARTITIONED BY ({partition_by}) LOCATION :path",
-            {"name": name, "path": path},
-        )
-        known.recoverPartitions(name)
-        return read_table(self.spark, name)
+        path, schema = files.absolute(self.spark, path), _described(schema, description)
+        stored = known.createTable(name, path, "parquet", schema, recursiveFileLookup="true")
+        self._comment(table, description)
+        return stored
+
+    def _comment(self, table: str, description: Description | None) -> None:
+        if description:
+            name, summary = literal(self.name(table)), literal(description.summary)
+            self.spark.sql(f"COMMENT ON TABLE IDENTIFIER({name}) IS {summary}")
 
     def _create_database(self) -> None:
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [self.database])
+
+
+def _described(schema: StructType, description: Description | None) -> StructType:
+    if description is None:
+        return schema
+    described = StructType()
+    for field in schema:
+        comment = description.columns[field.name]
+        described.add(field.name, field.dataType, metadata={"comment": comment})
+    return described

@@ -12,9 +12,14 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(path)
 
 
+def extract_path(data_dir: str, table: str) -> str:
+    """Where a folder of raw extracts keeps a table."""
+    return f"{data_dir}/shop_{table}.parquet"
+
+
 def read_extract(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read the raw extract ``shop_<table>.parquet`` with whatever columns it has."""
-    return read_parquet(spark, f"{data_dir}/shop_{table}.parquet")
+    """Read a raw extract with whatever columns it has."""
+    return read_parquet(spark, extract_path(data_dir, table))
 
 
 def write_parquet(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
