@@ -2,21 +2,21 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, data_dir, frame, sql_rows, table
+from tests.support import assert_rows, data_dir, frame, sql_rows, table
 from tillworks.models import customers
 from tillworks.models.categories import propose_categories
 from tillworks.models.history import purchases
-from tillworks.models.recommendations import recommend
+from tillworks.models.recommendations import purchase_history, recommend
 from tillworks.models.sales_forecast import forecast_daily_sales
 from tillworks.queries import models
 from tillworks.queries import sql_parts as sql
-from tillworks.queries.inputs import cleaned
+from tillworks.queries.inputs import cleaned, raw_tables
 
 CUTOFF = date(2025, 10, 1)
 
@@ -46,8 +46,8 @@ def bought_by_customer(folder, period):
 
 
 def history_of(spark, owned):
-    columns = "customer_id bigint, product_id bigint, first_bought timestamp_ntz"
-    return frame(spark, columns, [(*pair, at("2025-01-01")) for pair in owned])
+    columns = "customer_id bigint, order_id bigint, product_id bigint"
+    return frame(spark, columns, [(buyer, buyer, product) for buyer, product in owned])
 
 
 def test_repeat_scores_rank_and_are_calibrated(spark, large):
@@ -138,6 +138,35 @@ def test_the_sales_forecast_learns_the_week_and_not_the_future(spark):
         assert row.forecast_sales == pytest.approx(usual, rel=0.03)
 
 
+def test_the_sales_forecast_clearly_beats_the_baseline_for_a_busy_shop(spark):
+    rng, rows = np.random.default_rng(1), []
+    for offset in range(-850, 28):
+        day = CUTOFF + timedelta(days=offset)
+        season = 1 + 0.15 * np.cos(2 * np.pi * day.timetuple().tm_yday / 365)
+        week = 1.3 if day.weekday() >= 5 else 1.0
+        rows.append((day, int(rng.poisson(400 * 1.2 ** (offset / 365) * season * week))))
+    assert sum(orders for _, orders in rows[-28:]) >= 10_000
+    orders = (
+        frame(spark, "day date, orders int", rows)
+        .select("day", F.explode(F.sequence(F.lit(1), "orders")))
+        .select(F.col("day").cast("timestamp_ntz"), 50 * F.exp(F.randn(1)))
+    )
+    days = forecast_daily_sales(orders.toDF("order_time", "total_usd"), CUTOFF).toPandas()
+    error = (days.forecast_sales - days.actual_sales).abs().sum()
+    assert error <= 0.8 * (days.baseline_sales - days.actual_sales).abs().sum()
+
+
+@pytest.mark.parametrize("history", [1, 14])
+def test_a_short_history_is_forecast_by_the_same_model(spark, history):
+    day = F.date_add(F.lit(CUTOFF), F.col("id").cast("int"))
+    sales = F.when(F.weekday(day) >= 5, 200.0).otherwise(100.0)
+    orders = spark.range(-history, 0).select(day.cast("timestamp_ntz"), sales)
+    rows = forecast_daily_sales(orders.toDF("order_time", "total_usd"), CUTOFF).collect()
+    assert all(99 < row.forecast_sales < 200 for row in rows)
+    busy = {row.sales_date.weekday() for row in rows if row.forecast_sales > 150}
+    assert busy == ({5, 6} if history > 1 else set())
+
+
 def test_the_sales_forecast_comes_with_exact_facts(spark, shop_dir):
     facts = sql_rows(
         shop_dir,
@@ -194,6 +223,14 @@ def test_the_top_offers_are_those_of_a_ranking_of_the_whole_catalogue(spark):
     assert_rows(recommend(history, n=3), everything.where("rec_rank <= 3"))
 
 
+def test_no_lane_or_partition_size_changes_a_recommendation(spark, configure):
+    tables = raw_tables(spark, data_dir("sf0.001"), "orders", "order_items")
+    history = purchase_history(*tables.values())
+    usual = sorted(recommend(history).collect())
+    configure({"spark.sql.shuffle.partitions": "3"})
+    assert sorted(recommend(history.repartition(5), lane_size=4).collect()) == usual
+
+
 def test_most_held_out_categories_are_right(spark, large):
     rows = models.product_category_model(spark, large).dropna(subset="known_category").toPandas()
     assert len(rows) >= 1000

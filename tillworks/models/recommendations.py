@@ -1,11 +1,14 @@
 """Recommend products from what customers bought.
 
-The model is a set of rules "buyers of A also buy B", learned from products that lie close together
-in a customer's purchase history. A product's score for a customer is the mean confidence of the
-rules that lead to it from their history, plus a share of its popularity.
+Products that are bought together are gathered into families. A customer's taste for a family is its
+share of the products they own. A product scores by that taste times its share of the family's
+buyers, plus a multiple of its share of all buyers.
+
+Every purchase counts, and costs a fixed number of rows: no step pairs up the products of an order
+or of a customer.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import is_known
@@ -14,112 +17,146 @@ from tillworks.operators.cleaning import drop_missing, rows_between
 from tillworks.operators.frames import union_all
 from tillworks.operators.ordering import top_per_group, with_running_totals
 from tillworks.operators.skew import splittable
-from tillworks.workspace import materialize
+from tillworks.workspace import materialize, spill, temporary_spills
+
+_POPULARITY_WEIGHT = 4.0
 
-# How many purchases before and after a product count as close to it.
-_REACH = 3
-# Added to a product's evidence, so that a rule seen once or twice is not taken for certain.
-_SHRINKAGE = 50
-# Weaker rules are noise. A product's confidences sum to under 1, so it has at most 200 rules.
-_MIN_CONFIDENCE = 0.005
-_POPULARITY_WEIGHT = 0.25
+# A family must get this many times the votes that chance would give it. Otherwise the best sellers,
+# which turn up in every kind of order, would draw in the whole catalogue.
+_RESOLUTION = 3.0
 
 
 def purchase_history(
     orders: DataFrame, items: DataFrame, start: Moment | None = None, end: Moment | None = None
 ) -> DataFrame:
-    """Which known customer bought which product in a period, and when they ``first_bought`` it."""
-    buyers = (
-        rows_between(orders, "order_time", start, end)
-        .where(is_known("customer_id"))
-        .groupBy("order_id", "customer_id")
-        .agg(F.min("order_time").alias("order_time"))
-    )
+    """``customer_id``, ``order_id`` and ``product_id`` of known customers' purchases in a period."""
+    in_period = rows_between(orders, "order_time", start, end).where(is_known("customer_id"))
     contents = drop_missing(items, ["product_id"]).select("order_id", "product_id").distinct()
-    return (
-        buyers.join(contents, "order_id")
-        .groupBy("customer_id", "product_id")
-        .agg(F.min("order_time").alias("first_bought"))
-    )
+    return in_period.select("order_id", "customer_id").distinct().join(contents, "order_id")
 
 
 def recommend(history: DataFrame, n: int = 10, lane_size: int = 10_000) -> DataFrame:
     """Each customer's ``n`` best-scoring products of those that others bought and they did not.
 
-    The result is exact over the whole catalogue. Products that no rule leads to score by popularity
-    alone, so for a customer who owns h products only the n + h most popular can matter. A long
-    history is dealt into lanes of about ``lane_size`` products, which are handled in parallel.
+    The result is exact over the whole catalogue. Within a family, and outside a customer's
+    families, scores follow popularity; so of a list in which they own h products, only the first
+    n + h can matter. Long lists are handled in lanes of ``lane_size``, which changes no row.
     """
     history = materialize(history)
-    customers = materialize(
-        history.groupBy("customer_id").agg(
-            F.count("*").alias("owned"), F.ceil(F.count("*") / lane_size).alias("lanes")
+    owned = materialize(history.select("customer_id", "product_id").distinct())
+    popularity = materialize(_popularity(owned))
+    families = product_families(history.select("order_id", "product_id").distinct(), popularity)
+    catalogue = materialize(
+        with_running_totals(
+            popularity.join(families, "product_id"),
+            order=[F.asc("family"), F.asc("place")],
+            totals={"seat": F.lit(1)},
         )
     )
-    popularity = materialize(_popularity(history))
-    owned = history.join(customers, "customer_id")
-
-    by_rule = owned.join(_rules(owned), "product_id").select(
-        "customer_id",
-        F.col("also_bought").alias("product_id"),
-        (F.col("confidence") / F.col("owned")).alias("evidence"),
+    shelves = catalogue.groupBy("family").agg(
+        F.min("seat").alias("first"), F.max("seat").alias("last"), F.sum("buyers").alias("buyers")
     )
-    lane = F.explode(F.sequence(F.lit(1), "lanes")).alias("lane")
-    by_popularity = (
-        customers.select("*", lane)
-        .repartition("customer_id", "lane")
-        .withColumn("place", F.explode(F.sequence("lane", F.col("owned") + n, "lanes")))
-        .join(popularity, "place")
-        .select("customer_id", "product_id", F.lit(0.0).alias("evidence"))
+    customers = owned.groupBy("customer_id").agg(F.count("*").alias("owned"))
+    tastes = (
+        owned.join(families, "product_id")
+        .groupBy("customer_id", "family")
+        .agg(F.count("*").alias("in_family"))
+        .join(splittable(customers), "customer_id")
+        .join(splittable(shelves), "family")
+        .withColumn("per_buyer", F.col("in_family") / F.col("owned") / F.col("buyers"))
     )
-    ruled_out = history.select("customer_id", "product_id", F.lit(None).alias("evidence"))
 
-    # Rounding hides the last digits of the sum, which depend on row order, from the ranking.
-    score = F.round(F.col("evidence") + _POPULARITY_WEIGHT * F.col("share"), 12)
+    def offers(lists: DataFrame, by: str, first: Column, last: Column) -> DataFrame:
+        lane = F.explode(F.sequence(first, last, F.lit(lane_size).cast("bigint")))
+        numbers = F.explode(F.sequence("lane", F.least(F.col("lane") + lane_size - 1, last)))
+        return (
+            lists.withColumn("lane", lane)
+            .repartition("customer_id", "lane")
+            .select("customer_id", "per_buyer", numbers.alias(by))
+            .join(catalogue, by)
+            .select("customer_id", "product_id", "per_buyer")
+        )
+
+    last_seat = F.least(F.col("first") + F.col("in_family") + n - 1, "last")
+    anyone = customers.withColumn("per_buyer", F.lit(0.0))
+    candidates = [
+        offers(tastes, "seat", F.col("first"), last_seat),
+        offers(anyone, "place", F.lit(1), F.col("owned") + n),
+        owned.withColumn("per_buyer", F.lit(None)),
+    ]
+    score = F.col("buyers") * (F.col("per_buyer") + _POPULARITY_WEIGHT / F.col("purchases"))
+    has_it = F.bool_or(F.isnull("per_buyer"))
     scored = (
-        union_all([by_rule, by_popularity, ruled_out])
+        union_all(candidates)
         .groupBy("customer_id", "product_id")
-        .agg(F.sum("evidence").alias("evidence"), F.bool_or(F.isnull("evidence")).alias("has_it"))
+        .agg(F.max("per_buyer").alias("per_buyer"), has_it.alias("has_it"))
         .where(~F.col("has_it"))
-        .join(popularity, "product_id")
+        .join(catalogue, "product_id")
         .select("customer_id", "product_id", score.alias("score"), "place")
     )
     best = top_per_group(scored, ["customer_id"], [F.desc("score"), F.asc("place")], n, "rec_rank")
     return best.select("customer_id", "rec_rank", "product_id", "score")
 
 
-def _popularity(history: DataFrame) -> DataFrame:
-    """Each product's ``place`` by number of buyers, and its ``share`` of all purchases."""
-    ranked = with_running_totals(
-        history.groupBy("product_id").agg(F.count("*").alias("buyers")),
-        order=[F.desc("buyers"), F.asc("product_id")],
-        totals={"place": F.lit(1), "purchases": F.col("buyers")},
-    )
-    share = F.col("buyers") / F.col("purchases_overall")
-    return ranked.select("product_id", "place", share.alias("share"))
+def product_families(lines: DataFrame, popularity: DataFrame, steps: int = 4) -> DataFrame:
+    """Each product's ``family``, by label propagation through the orders of the distinct ``lines``.
 
+    Every product starts as a family of its own, named by its ``place`` in ``popularity``, so that
+    ties go to the more popular. In each step it joins the family that its lines vote for.
+    """
+    shared = lines.groupBy("order_id").count().where(F.col("count") > 1)
+    lines = materialize(lines.join(splittable(shared), "order_id", "semi"))
+    all_votes = max(lines.count(), 1)
+    cast = lines.groupBy("product_id").agg(F.count("*").alias("cast"))
+    surplus = F.col("votes") - _RESOLUTION * F.col("cast") * F.col("received") / all_votes
+    with temporary_spills(lines.sparkSession) as store:
+        families = store(popularity.select("product_id", F.col("place").alias("family")))
+        for step in range(steps):
+            votes = store(_votes(lines.join(families, "product_id"), may_stand_alone=step == 0))
+            received = votes.groupBy("choice").agg(F.sum("votes").alias("received"))
+            chosen = (
+                votes.join(splittable(received), "choice")
+                .join(splittable(cast), "product_id")
+                .groupBy("product_id")
+                .agg(F.min_by("choice", F.struct(-surplus, "choice")).alias("choice"))
+            )
+            moved = families.join(chosen, "product_id", "left")
+            family = F.coalesce("choice", "family").alias("family")
+            families = store(moved.select("product_id", family))
+        return spill(families)
 
-def _rules(owned: DataFrame) -> DataFrame:
-    """(``product_id``, ``also_bought``, ``confidence``), from a few rows per purchase."""
-    in_order = Window.partitionBy("customer_id", "lane").orderBy(
-        "first_bought", F.xxhash64("customer_id", "product_id")
-    )
-    steps = [step for step in range(-_REACH, _REACH + 1) if step]
-    neighbours = (F.lead("product_id", step).over(in_order) for step in steps)
-    nearby = F.array_compact(F.array(*neighbours))
-    together = (
-        owned.withColumn("lane", F.pmod(F.xxhash64("product_id"), "lanes"))
-        # Rows that were just joined by customer would satisfy the window as they are, in one task.
-        .repartition("customer_id", "lane")
-        .withColumn("nearby", nearby)
-        .select("product_id", F.explode("nearby").alias("also_bought"))
-        .groupBy("product_id", "also_bought")
-        .agg(F.count("*").alias("times"))
+
+def _votes(lines: DataFrame, may_stand_alone: bool) -> DataFrame:
+    """A line votes for the family with most lines in its order.
+
+    Once families have formed, a line that leads only on a tie votes for the runner-up, or a popular
+    product could never be won over.
+    """
+    sizes = lines.groupBy("order_id", "family").agg(F.count("*").alias("lines"))
+    leaders = (
+        top_per_group(sizes, ["order_id"], [F.desc("lines"), F.asc("family")], 2, "rank")
+        .groupBy("order_id")
+        .agg(
+            F.min_by("family", "rank").alias("leader"),
+            F.max_by("family", "rank").alias("runner_up"),
+            (F.max("lines") == 1).alias("all_tied"),
+        )
     )
-    evidence = together.groupBy("product_id").agg((F.sum("times") + _SHRINKAGE).alias("out_of"))
+    defers = F.lit(not may_stand_alone) & F.col("all_tied") & (F.col("family") == F.col("leader"))
+    choice = F.when(defers, F.col("runner_up")).otherwise(F.col("leader"))
     return (
-        together.join(splittable(evidence), "product_id")
-        .select("product_id", "also_bought", (F.col("times") / F.col("out_of")).alias("confidence"))
-        .where(F.col("confidence") >= _MIN_CONFIDENCE)
-        .transform(splittable)
+        lines.join(splittable(leaders), "order_id")
+        .groupBy("product_id", choice.alias("choice"))
+        .agg(F.count("*").alias("votes"))
+    )
+
+
+def _popularity(owned: DataFrame) -> DataFrame:
+    """Each product's ``buyers``, its ``place`` by that number, and the total of ``purchases``."""
+    ranked = with_running_totals(
+        owned.groupBy("product_id").agg(F.count("*").alias("buyers")),
+        order=[F.desc("buyers"), F.asc("product_id")],
+        totals={"place": F.lit(1), "so_far": F.col("buyers")},
     )
+    purchases = F.col("so_far_overall").alias("purchases")
+    return ranked.select("product_id", "buyers", "place", purchases)

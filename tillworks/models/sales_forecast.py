@@ -12,8 +12,8 @@ from tillworks.models.history import YEAR_DAYS, with_features
 from tillworks.operators.frames import measure
 from tillworks.workspace import materialize
 
-# With fewer trading days than this, a weekday pattern would be noise.
-_MIN_TRADING_DAYS = 28
+# The penalty on the factors weighs as much as this many days, so a short history stays near flat.
+_PRIOR_DAYS = 2
 
 
 def forecast_daily_sales(orders: DataFrame, start: date, days: int = 28) -> DataFrame:
@@ -23,7 +23,7 @@ def forecast_daily_sales(orders: DataFrame, start: date, days: int = 28) -> Data
     halves with each year of age. Days without sales are taken for outages and not learned from.
 
     ``baseline_sales`` is the mean of the ``days`` before ``start``. It is what the forecast has to
-    beat, and it stands in for the forecast when the history is too short.
+    beat. A shop that has never sold anything is forecast to sell nothing.
     """
     age = F.datediff(F.lit(start), "sales_date")
     traded = (age > 0) & (F.col("daily_revenue") > 0)
@@ -37,11 +37,13 @@ def forecast_daily_sales(orders: DataFrame, start: date, days: int = 28) -> Data
     )
     calendar = F.sequence(F.lit(start), F.lit(start + timedelta(days=days - 1)))
     horizon = orders.sparkSession.range(1).select(F.explode(calendar).alias("sales_date"))
-    forecast = F.lit(max(past.baseline, 0.0))
-    if past.trading_days >= _MIN_TRADING_DAYS:
+    forecast = F.lit(0.0)
+    if past.trading_days:
         # The trend is held at its last observed level, so that it cannot run away.
         years_old = F.greatest(age - past.newest_age, F.lit(0)) / YEAR_DAYS
-        horizon, forecast = _predict(history.where(traded), horizon, years_old), F.col("forecast")
+        penalty = _PRIOR_DAYS / past.trading_days
+        horizon = _predict(history.where(traded), horizon, years_old, penalty)
+        forecast = F.col("forecast")
     return horizon.join(history, "sales_date", "left").select(
         "sales_date",
         F.zeroifnull("daily_revenue").alias("actual_sales"),
@@ -50,13 +52,13 @@ def forecast_daily_sales(orders: DataFrame, start: date, days: int = 28) -> Data
     )
 
 
-def _predict(days: DataFrame, horizon: DataFrame, years_old: Column) -> DataFrame:
+def _predict(days: DataFrame, horizon: DataFrame, years_old: Column, penalty: float) -> DataFrame:
     """Add a ``forecast`` to ``horizon``. Fitting logarithms keeps a bulk order from bending it."""
     features = [years_old, *_calendar_indicators()]
     training = with_features(days, features).withColumns(
         {"label": F.log("daily_revenue"), "weight": F.pow(0.5, years_old)}
     )
-    model = LinearRegression(weightCol="weight", regParam=0.01, solver="normal").fit(training)
+    model = LinearRegression(weightCol="weight", regParam=penalty, solver="normal").fit(training)
     # That predicts a typical day, which is below the mean one; scale it to match past totals.
     typical, weight = F.exp("prediction"), F.col("weight")
     shortfall = F.sum(weight * F.col("daily_revenue")) / F.sum(weight * typical)
