@@ -12,12 +12,12 @@ from tillworks.operators.heavy_hitters import heavy_hitters
 from tillworks.session import shuffle_partitions
 
 # Keys below this share are left to adaptive execution. It bounds the hot list at 2,000 entries.
-_SMALLEST_HOT_SHARE = 0.001
+SMALLEST_HOT_SHARE = 0.001
 
 
 def hot_key_hashes(df: DataFrame, key: str, min_share: float) -> list[int]:
     """The ``xxhash64`` of each ``key``, null too, that has about ``min_share`` or more rows."""
-    min_share = max(min_share, _SMALLEST_HOT_SHARE)
+    min_share = max(min_share, SMALLEST_HOT_SHARE)
     hot = heavy_hitters(df, F.xxhash64(key), min_share, max_error=min_share / 2)
     return [row.item for row in hot.collect()]
 

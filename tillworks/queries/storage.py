@@ -54,8 +54,10 @@ def orders_clustered_by_customer(
     layouts.write_clustered(
         _timed_orders(spark, data_dir), catalog, table, "customer_id", "order_time", buckets
     )
-    stored = layouts.read_clustered(catalog, table, "customer_id", buckets)
-    return revenue_by_account(stored, raw(spark, data_dir, "customers"), since)
+    customers = raw(spark, data_dir, "customers")
+    return layouts.query_clustered(
+        catalog, table, "customer_id", lambda orders: revenue_by_account(orders, customers, since)
+    )
 
 
 ORDERS_CLUSTERED_BY_CUSTOMER_SQL = f"""

@@ -1,12 +1,16 @@
 """Storage layouts that do the work of indexes on time and on a join key."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.functions.times import Moment, day_of, period_column
 from tillworks.operators.cleaning import rows_between
-from tillworks.operators.skew import hot_key_hashes, scatter
+from tillworks.operators.heavy_hitters import heavy_hitters
+from tillworks.operators.skew import SMALLEST_HOT_SHARE, scatter
+from tillworks.sources import files
 from tillworks.sources.catalog import Catalog, read_table
 from tillworks.sources.parquet import read_parquet, write_parquet
 
@@ -46,7 +50,8 @@ def write_clustered(
     """Replace a table that is bucketed by ``key`` and sorted by ``key`` and ``sort_column``.
 
     Tasks take consecutive ranges of that order rather than one bucket each. There are still few
-    files per bucket, and a hot key is written by many tasks, one stretch of it per file.
+    files per bucket, and a hot key is written by many tasks, one stretch of it per file. The keys
+    that would fill a bucket by themselves are noted beside the files, for ``query_clustered``.
     """
     bucket = F.pmod(F.hash(key), F.lit(buckets))
     ranges = (
@@ -55,15 +60,27 @@ def write_clustered(
         .drop("_tie_break")
     )
     catalog.save(ranges.write.bucketBy(buckets, key).sortBy(key, sort_column), table)
+    keys = read_parquet(catalog.spark, catalog.path(table), df.schema).where(F.isnotnull(key))
+    share = max(1 / buckets, SMALLEST_HOT_SHARE)
+    hot = heavy_hitters(keys, F.col(key).cast("string"), share, max_error=share / 2).collect()
+    files.write_note(catalog.spark, _hot_keys_note(catalog, table), {"keys": [h.item for h in hot]})
 
 
-def read_clustered(catalog: Catalog, table: str, key: str, buckets: int) -> DataFrame:
-    """Read a clustered table in the way that suits grouping or joining it by ``key``.
+def query_clustered(
+    catalog: Catalog, table: str, key: str, query: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Run a ``query`` that treats each ``key`` by itself, such as a grouping or a join by it.
 
-    With one task per bucket that needs no shuffle. If one key alone would fill two buckets, its
-    task would hold up the rest, so the files are read in even splits instead.
+    With one task per bucket that needs no shuffle. Hot keys, and null, would hold up their buckets'
+    tasks; those skip their files, which are read in even splits and queried apart.
     """
     bucketed = read_table(catalog.spark, catalog.name(table))
-    if hot_key_hashes(bucketed, key, min_share=2 / buckets):
-        return read_parquet(catalog.spark, catalog.path(table), bucketed.schema)
-    return bucketed
+    noted = files.read_note(catalog.spark, _hot_keys_note(catalog, table)).get("keys", ())
+    hot = [F.lit(text).cast(bucketed.schema[key].dataType) for text in noted]
+    is_hot = F.isnull(key) | F.col(key).isin(hot)
+    in_splits = read_parquet(catalog.spark, catalog.path(table), bucketed.schema)
+    return query(bucketed.where(~is_hot)).unionByName(query(in_splits.where(is_hot)))
+
+
+def _hot_keys_note(catalog: Catalog, table: str) -> str:
+    return f"{catalog.path(table)}/_hot_keys.json"
