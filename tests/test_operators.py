@@ -169,6 +169,7 @@ def test_frequent_itemsets_of_all_sizes(spark, rng, min_baskets, min_share):
         if (count := round(share(items) * 70)) >= max(min_baskets, round(min_share * 70))
     ]
     assert_rows(frequent_itemsets(lines, "b", "i", min_baskets, min_share), expected)
+    assert_rows(frequent_itemsets(lines, "b", "i", min_baskets, min_share, lane_size=5), expected)
 
 
 def test_a_basket_of_thousands_counts_towards_its_sets(spark):

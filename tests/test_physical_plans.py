@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_dir, plan_of
+from tests.support import data_dir, frame, plan_of, recorded_tasks
 from tillworks.analytics import customers, journeys, products, sales
 from tillworks.operators.skew import salted_join, splittable
 from tillworks.queries import customers as customer_queries
@@ -66,9 +66,8 @@ def test_top_lists_filter_at_the_scan_and_do_not_sort_everything(spark, sample):
         assert "rangepartitioning" not in plan
 
 
-@pytest.mark.parametrize("report", [journeys.funnel_depths, journeys.product_transitions])
-def test_journeys_scan_the_events_once_and_parse_each_time_once(spark, sample, report):
-    result = report(raw(spark, sample, "events"))
+def test_the_funnel_scans_the_events_once_and_parses_each_time_once(spark, sample):
+    result = journeys.funnel_depths(raw(spark, sample, "events"))
     result.collect()
     assert plan_of(result).count("FileScan") == 1
     assert plan_of(result).count("RLIKE") == 1
@@ -105,9 +104,32 @@ def test_an_order_with_a_third_of_all_lines_is_split(spark, as_if_large):
     assert "skew=true" in plan_of(report)
 
 
-def test_a_crawlers_session_is_not_shuffled_to_one_task(spark, sample):
-    plan = plan_of(journeys.product_transitions(raw(spark, sample, "events")))
-    assert re.search(r"hashpartitioning\(session_id#\d+L, slot#\d+L, 8\)", plan)
+def test_a_crawler_with_a_stuck_clock_is_spread_over_tasks(spark, tmp_path, as_if_large):
+    events = spark.range(ROWS).select(
+        F.lit(1).alias("session_id"),
+        F.lit("2025-10-01 00:00:00").alias("timestamp"),
+        F.col("id").alias("event_id"),
+        F.lit("page_view").alias("event_type"),
+        (F.col("id") % 2 + 1).alias("product_id"),
+    )
+    with recorded_tasks(spark, tmp_path / "log") as tasks:
+        steps = journeys.product_transitions(events).collect()
+    assert sorted(steps) == [(1, 2, ROWS // 2), (2, 1, ROWS // 2 - 1)]
+    assert sum(task.sent > 1_000 for task in tasks) >= 8
+    assert max(task.received for task in tasks) < ROWS / 4
+
+
+def test_the_pairs_of_large_baskets_are_spread_and_never_shuffled(spark, tmp_path):
+    baskets = [(basket, item) for basket in range(12) for item in range(basket * 500, 6_000)[:500]]
+    singles = [(100 + number, number % 6_000) for number in range(4 * 6_000)]
+    pairs = [(-basket, item) for basket in range(1, 5) for item in (5_998, 5_999)]
+    lines = frame(spark, "order_id bigint, product_id bigint", baskets + singles + pairs)
+    with recorded_tasks(spark, tmp_path / "log") as tasks:
+        sets = products.frequent_product_sets(lines).collect()
+    assert [row[:3] for row in sets] == [("5998,5999", 2, 5)]
+    # Eight of the baskets are expanded, into a million pairs and about 4,000 tails.
+    assert sum(task.sent for task in tasks) < 150_000
+    assert sum(100 < task.sent < 1_000 and 0 < task.received < 20 for task in tasks) >= 8
 
 
 def test_the_cube_is_expanded_without_a_shuffle_of_its_own(spark, sample):

@@ -1,10 +1,10 @@
 """Reports that depend on the order of events within a session, from raw or cleaned events.
 
 A crawler's session can hold a large share of all events, so none of these sorts a whole session.
-They work through short slots of it in parallel and then connect one summary per slot.
+They work through stretches of it in parallel and then connect one summary per stretch.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.analytics.clickstream import (
@@ -15,9 +15,10 @@ from tillworks.analytics.clickstream import (
     session_devices,
 )
 from tillworks.functions.columns import is_known, percentage
-from tillworks.functions.times import SECONDS_PER_HOUR, epoch_seconds, time_slot
+from tillworks.functions.times import SECONDS_PER_HOUR, epoch_seconds
 from tillworks.operators.cleaning import dated_rows, drop_missing
 from tillworks.operators.graph import page_rank
+from tillworks.operators.ordering import with_next_row
 
 # The steps of the funnel in order: the column that counts each, and the event that reaches it.
 FUNNEL = {
@@ -79,32 +80,22 @@ def funnel_depths(events: DataFrame) -> DataFrame:
     return hours.groupBy("session_id").agg(depth.alias("depth"))
 
 
-def product_transitions(events: DataFrame, slot_seconds: int = 600) -> DataFrame:
-    """How often (``weight``) a view of product ``src`` is followed by one of another, ``dst``."""
-    sequence = ["timestamp", "event_id", "product_id"]
+def product_transitions(events: DataFrame) -> DataFrame:
+    """How often (``weight``) a view of product ``src`` is followed by one of another, ``dst``.
+
+    The views are cut into stretches of equal length, so even a stuck clock crowds no task.
+    """
+    sequence = ["session_id", "timestamp", "event_id", "product_id"]
     views = (
         drop_missing(dated_rows(events, "timestamp"), ["session_id", "event_id"])
         .where((F.col("event_type") == PAGE_VIEW) & is_known("product_id"))
-        .select("session_id", *sequence)
+        .select(*sequence)
         .distinct()
-        .withColumn("slot", time_slot("timestamp", slot_seconds))
-    )
-    in_slot = Window.partitionBy("session_id", "slot").orderBy(*sequence)
-    linked = views.withColumns(
-        {"previous": F.lag("product_id").over(in_slot), "next": F.lead("product_id").over(in_slot)}
-    )
-    # The first and last views of the slots are all that the steps between slots depend on.
-    in_session = Window.partitionBy("session_id").orderBy(*sequence)
-    between_slots = (
-        linked.where(F.isnull("previous") | F.isnull("next"))
-        .withColumn("dst", F.lead("product_id").over(in_session))
-        .where(F.isnull("next"))
     )
     return (
-        linked.withColumn("dst", F.col("next"))
-        .unionByName(between_slots)
-        .where(F.col("product_id") != F.col("dst"))
-        .groupBy(F.col("product_id").alias("src"), "dst")
+        with_next_row(views, sequence, "next")
+        .where("next.session_id = session_id AND next.product_id != product_id")
+        .groupBy(F.col("product_id").alias("src"), F.col("next.product_id").alias("dst"))
         .agg(F.count("*").alias("weight"))
     )
 

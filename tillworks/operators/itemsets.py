@@ -1,12 +1,13 @@
 """Exact frequent itemsets of any size, by pattern growth on DataFrames.
 
 MLlib's FP-growth builds one tree per task and overflows the stack on a basket of some 500 items.
-Here the conditional databases are rows instead: a frequent ``prefix`` with the ``tail`` of items
-that follow it in a basket, equal rows merged under a ``weight``. A level counts the tails' items,
+Here the conditional databases are rows instead: a frequent ``prefix`` with the ``tail`` of members
+that follow it in a basket, equal rows merged under a ``weight``. A level counts the tails' members,
 keeps the frequent extensions and cuts the tails down to them.
 
-A basket is only gathered after its infrequent items are gone, and at most (mean basket size /
-minimum share) items can be frequent, whatever the size of the table.
+The tails of a prefix are counted where they meet, so the many rare pairs of large baskets are
+dropped there and never shuffled. A basket is only gathered after its infrequent items are gone, and
+at most (mean basket size / minimum share) items can be frequent, whatever the size of the table.
 """
 
 import math
@@ -17,13 +18,20 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.frames import union_all
 from tillworks.operators.skew import splittable
-from tillworks.workspace import materialize, spill
+from tillworks.session import shuffle_partitions
+from tillworks.workspace import cached, materialize, spill, temporary_spills
 
 _MASK_BITS = 63
+_PLACES_PER_STRETCH = 64
 
 
 def frequent_itemsets(
-    df: DataFrame, basket: str, item: str, min_baskets: int, min_share: float
+    df: DataFrame,
+    basket: str,
+    item: str,
+    min_baskets: int,
+    min_share: float,
+    lane_size: int = 100_000,
 ) -> DataFrame:
     """Sets of items that are in at least ``min_baskets`` and ``min_share`` of all baskets.
 
@@ -32,102 +40,108 @@ def frequent_itemsets(
 
     The largest baskets are never expanded. Fewer of them are set aside than a set needs baskets, so
     every frequent set is also proposed by an ordinary one. Each item has a bit mask of the large
-    baskets it is in, from which their part of a set's count is added exactly.
+    baskets it is in, from which their part of a set's count is added exactly. A prefix that is in
+    more than ``lane_size`` baskets is counted in several lanes. Neither changes the result.
     """
-    contents = spill(df.select(basket, item).toDF("basket", "item").dropna().distinct())
-    sizes = materialize(contents.groupBy("basket").count())
-    total = max(sizes.count(), 1)
-    needed = max(min_baskets, math.ceil(total * Fraction(str(min_share))), 1)
-    largest = sizes.orderBy(F.desc("count"), "basket").limit(min(needed - 1, _MASK_BITS))
-    set_aside = [row.basket for row in largest.collect()]
-
-    items = spill(_frequent_items(contents, set_aside, needed))
-    sets = items.select(
-        F.array("item").alias("items"),
-        F.col("item_baskets").alias("baskets"),
-        F.col("item_mask").alias("mask"),
-        (F.col("item_baskets") / total).alias("expected_share"),
-    )
-    levels = [sets]
-    tails = _whole_baskets(contents.where(~F.col("basket").isin(set_aside)), items)
-    while not (tails := spill(_grow(tails))).isEmpty():
-        proposed = _proposals(tails).where(F.col("weight") >= needed - len(set_aside))
-        sets = spill(_extend(proposed, sets, items, total).where(F.col("baskets") >= needed))
-        levels.append(sets)
-        tails = _keep_extensions(tails, sets)
-    return union_all(levels).select(
-        F.array_sort("items").alias("items"),
-        "baskets",
-        (F.col("baskets") / total / F.col("expected_share")).alias("lift"),
-    )
+    with temporary_spills(df.sparkSession) as store:
+        contents = store(df.select(basket, item).toDF("basket", "item").dropna().distinct())
+        sizes = materialize(contents.groupBy("basket").count())
+        total = max(sizes.count(), 1)
+        needed = max(min_baskets, math.ceil(total * Fraction(str(min_share))), 1)
+        largest = sizes.orderBy(F.desc("count"), "basket").limit(min(needed - 1, _MASK_BITS))
+        set_aside = [row.basket for row in largest.collect()]
+
+        items = store(_frequent_items(contents, set_aside, needed))
+        levels = [items.select(F.array("member").alias("members"), "baskets")]
+        tails = store(_whole_baskets(contents.where(~F.col("basket").isin(set_aside)), items))
+        while not tails.isEmpty():
+            with cached(_grow(tails, lane_size)) as grown:
+                extensions = store(_frequent_extensions(grown, needed))
+                tails = store(_cut_to(extensions, grown))
+            members = F.array_append("prefix", F.col("member")).alias("members")
+            levels.append(extensions.select(members, "baskets"))
+
+        expected = F.aggregate("members.baskets", F.lit(1.0), lambda share, n: share * n / total)
+        return spill(
+            union_all(levels).select(
+                F.array_sort("members.item").alias("items"),
+                "baskets",
+                (F.col("baskets") / total / expected).alias("lift"),
+            )
+        )
 
 
 def _frequent_items(contents: DataFrame, set_aside: list, needed: int) -> DataFrame:
-    """Items in ``needed`` baskets or more, each with one mask bit per basket set aside."""
+    """Items in ``needed`` baskets or more. A ``member`` has one mask bit per basket set aside."""
     bit = F.lit(0)
     if set_aside:
         bits = F.lit([1 << place for place in range(len(set_aside))])
         bit = F.coalesce(F.try_element_at(F.map_from_arrays(F.lit(set_aside), bits), "basket"), bit)
     return (
         contents.groupBy("item")
-        .agg(F.count("*").alias("item_baskets"), F.bit_or(bit.cast("bigint")).alias("item_mask"))
-        .where(F.col("item_baskets") >= needed)
+        .agg(F.count("*").alias("baskets"), F.bit_or(bit.cast("bigint")).alias("mask"))
+        .where(F.col("baskets") >= needed)
+        .withColumn("member", F.struct("baskets", "item", "mask"))
     )
 
 
 def _whole_baskets(contents: DataFrame, items: DataFrame) -> DataFrame:
     """Rare items go first, so a popular item is followed by few and its tails are few and short."""
-    ordered = F.array_sort(F.collect_list(F.struct("item_baskets", "item")))
     return (
         contents.join(items, "item")
         .groupBy("basket")
-        .agg(ordered["item"].alias("tail"))
+        .agg(F.sort_array(F.collect_list("member")).alias("tail"))
+        .where(F.size("tail") > 1)
         .select(F.slice("tail", 1, 0).alias("prefix"), "tail", F.lit(1).alias("weight"))
     )
 
 
-def _grow(tails: DataFrame) -> DataFrame:
-    """Move each item of a tail into the prefix, with the items after it as the new tail."""
-    length = F.size("tail")
-    return (
-        tails.select("*", F.posexplode("tail").alias("place", "item"))
-        .where(F.col("place") + 1 < length)
-        .groupBy(
-            F.array_append("prefix", F.col("item")).alias("prefix"),
-            F.slice("tail", F.col("place") + 2, length).alias("tail"),
-        )
-        .agg(F.sum("weight").alias("weight"))
-    )
-
+def _grow(tails: DataFrame, lane_size: int) -> DataFrame:
+    """Move each member of a tail into the prefix, with the members after it as the new tail.
 
-def _proposals(tails: DataFrame) -> DataFrame:
+    A long tail is first dealt out, one stretch of its places per task. The result is partitioned
+    by ``prefix`` and ``lane``.
+    """
+    partitions = shuffle_partitions(tails.sparkSession)
+    length, place = F.size("tail"), F.col("place")
+    stretches = F.sequence(F.lit(1), length - 1, F.lit(_PLACES_PER_STRETCH))
+    places = F.sequence("first", F.least(F.col("first") + _PLACES_PER_STRETCH, length) - 1)
     return (
-        tails.select("prefix", F.explode("tail").alias("item"), "weight")
-        .groupBy("prefix", "item")
+        tails.withColumn("first", F.explode(stretches))
+        .repartition(partitions)
+        .withColumn("place", F.explode(places))
+        .withColumn("prefix", F.array_append("prefix", F.element_at("tail", place)))
+        .withColumn("tail", F.slice("tail", place + 1, length))
+        .withColumn("lanes", F.ceil(F.col("prefix")[0]["baskets"] / lane_size))
+        .withColumn("lane", F.spark_partition_id() % F.col("lanes"))
+        .repartition(partitions, "prefix", "lane")
+        .groupBy("prefix", "lane", "lanes", "tail")
         .agg(F.sum("weight").alias("weight"))
     )
 
 
-def _extend(proposed: DataFrame, sets: DataFrame, items: DataFrame, total: int) -> DataFrame:
-    """The proposed sets with their full counts: ordinary baskets plus those set aside."""
-    mask = F.col("mask").bitwiseAND(F.col("item_mask"))
+def _frequent_extensions(grown: DataFrame, needed: int) -> DataFrame:
+    """Each ``prefix`` and ``member`` that are together in ``needed`` or more ``baskets``."""
+    masks = F.aggregate("prefix.mask", F.col("member.mask"), lambda a, b: a.bitwiseAND(b))
+    baskets = F.col("weight") + F.bit_count(masks)
     return (
-        proposed.join(sets.withColumnRenamed("items", "prefix"), "prefix")
-        .join(items, "item")
-        .select(
-            F.array_append("prefix", F.col("item")).alias("items"),
-            (F.col("weight") + F.bit_count(mask)).alias("baskets"),
-            mask.alias("mask"),
-            (F.col("expected_share") * F.col("item_baskets") / total).alias("expected_share"),
-        )
+        grown.withColumn("member", F.explode("tail"))
+        .groupBy("prefix", "lane", "lanes", "member")
+        .agg(F.sum("weight").alias("weight"))
+        .where((F.col("lanes") > 1) | (baskets >= needed))
+        .groupBy("prefix", "member")
+        .agg(F.sum("weight").alias("weight"))
+        .select("prefix", "member", baskets.alias("baskets"))
+        .where(F.col("baskets") >= needed)
     )
 
 
-def _keep_extensions(tails: DataFrame, sets: DataFrame) -> DataFrame:
+def _cut_to(extensions: DataFrame, grown: DataFrame) -> DataFrame:
     """Cut tails to the items that extend their prefix, of which there are few for a popular one."""
-    extensions = sets.groupBy(F.slice("items", 1, F.size("items") - 1).alias("prefix")).agg(
-        F.collect_list(F.element_at("items", -1)).alias("frequent")
-    )
-    return tails.join(splittable(extensions), "prefix").select(
-        "prefix", F.array_intersect("tail", "frequent").alias("tail"), "weight"
+    frequent = extensions.groupBy("prefix").agg(F.collect_list("member.item").alias("frequent"))
+    tail = F.filter("tail", lambda member: F.array_contains("frequent", member["item"]))
+    return (
+        grown.join(splittable(frequent), "prefix")
+        .select("prefix", tail.alias("tail"), "weight")
+        .where(F.size("tail") > 1)
     )

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.operators.frames import record, rows_of
+from tillworks.session import shuffle_partitions
 from tillworks.workspace import materialize
 
 
@@ -75,6 +76,20 @@ def with_rank(df: DataFrame, value: str, key: str, name: str) -> DataFrame:
     return sliced.join(F.broadcast(offsets), "_slice").select(*df.columns, rank.alias(name))
 
 
+def with_next_row(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add a struct with the ``order`` columns of the next row in that order; null for the last."""
+    sliced, row = _slices(df, [F.col(column) for column in order]), F.struct(*order)
+    after_slice = (
+        sliced.groupBy("_slice")
+        .agg(F.min(row).alias("first"))
+        .select("_slice", F.lead("first").over(Window.orderBy("_slice")).alias("_after_slice"))
+    )
+    in_slice = F.lead(row).over(Window.partitionBy("_slice").orderBy(*order))
+    following = F.coalesce(in_slice, "_after_slice").alias(name)
+    one_per_task = sliced.repartitionById(shuffle_partitions(df.sparkSession), "_slice")
+    return one_per_task.join(F.broadcast(after_slice), "_slice").select(*df.columns, following)
+
+
 def top_per_group(
     df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int, name: str
 ) -> DataFrame:
