@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.analytics import fulfilment, products
+from tillworks.analytics import fulfilment, order_lines, products
 from tillworks.functions.times import Moment
 from tillworks.queries import sql_parts as sql
 from tillworks.queries.inputs import cleaned, new_catalog, raw, staged
@@ -109,6 +109,43 @@ FROM costs LEFT JOIN interest USING (product_id) LEFT JOIN sold USING (product_i
 """
 
 
+def order_line_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by order and product, before and after the order's discount, stored as a table."""
+    fact = order_lines.order_line_fact(
+        raw(spark, data_dir, "orders"),
+        cleaned(spark, data_dir, "order_items"),
+        raw(spark, data_dir, "products"),
+    )
+    return new_catalog(spark).publish_table(fact, "order_line_fact")
+
+
+ORDER_LINE_FACT_SQL = f"""
+WITH sold AS (
+    SELECT order_id, product_id, sum(quantity) AS units,
+        CAST(100 * sum(quantity * {sql.money("unit_price_usd")}) AS HUGEINT) AS gross
+    FROM {sql.CLEAN_ORDER_ITEMS} WHERE quantity > 0 AND {sql.money("unit_price_usd")} > 0
+    GROUP BY 1, 2
+),
+shared AS (
+    SELECT order_id, product_id, customer_id, order_time, units, gross,
+        CAST(100 * {sql.money("total_usd")} AS HUGEINT) AS total,
+        sum(gross) OVER (PARTITION BY order_id) AS whole,
+        sum(gross) OVER (PARTITION BY order_id ORDER BY product_id NULLS FIRST) AS running
+    FROM {sql.CURRENT_ORDERS} LEFT JOIN sold USING (order_id) WHERE total_usd IS NOT NULL
+),
+categories AS (
+    SELECT product_id, min(upper(trim(category, ' '))) AS category
+    FROM shop_products GROUP BY product_id, ingestion_timestamp
+    QUALIFY ingestion_timestamp = max(ingestion_timestamp) OVER (PARTITION BY product_id)
+)
+SELECT order_id, product_id, customer_id, CAST(order_time AS DATE) AS order_date, category,
+    CAST(coalesce(units, 0) AS BIGINT) AS units, coalesce(gross, 0) / 100 AS gross_usd,
+    coalesce(sign(total) * ((2 * abs(total) * running + whole) // (2 * whole)
+        - (2 * abs(total) * (running - gross) + whole) // (2 * whole)), total) / 100 AS net_usd
+FROM shared LEFT JOIN categories USING (product_id)
+"""
+
+
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of products that are often bought together, of any size."""
     return products.frequent_product_sets(raw(spark, data_dir, "order_items"))
