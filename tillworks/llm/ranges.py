@@ -10,27 +10,29 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_LOWEST_ID = -(2**63)
+_BELOW_ALL_IDS = -1e19
 
 
-def id_range(docs: DataFrame, ranges: int, spread_by: Column) -> Column:
+def id_range(docs: DataFrame, ranges: int, tie_hash: Column) -> Column:
     """The range of a row, from 0. Ranges rise with ``doc_id``, nulls first, and are about equal.
 
-    An id that fills several ranges is dealt over them by a hash of ``spread_by``.
+    An id that fills several ranges is dealt over them in the order of ``tie_hash``, a 64-bit hash.
     """
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LOWEST_ID))
-    shares = [cut / ranges for cut in range(1, ranges)]
-    bounds = shares and docs.agg(F.percentile_approx(key, shares, 100 * ranges)).first()[0]
-    if not bounds:
-        return F.lit(0)
+    key = F.col("doc_id").cast("long")
+    shares, estimate = [cut / ranges for cut in range(1, ranges)], F.nvl(key, F.lit(_BELOW_ALL_IDS))
+    cuts = shares and docs.agg(F.percentile_approx(estimate, shares, 100 * ranges)).first()[0]
+    bounds = [min(int(cut), 2**63 - 1) for cut in cuts or () if cut > _BELOW_ALL_IDS]
+    among_nulls = len(cuts or ()) - len(bounds)
     table = F.lit(bounds).cast("array<long>")
-    steps = F.lit([1 << bit for bit in reversed(range(len(bounds).bit_length()))])
+    steps = F.lit([1 << bit for bit in reversed(range(ranges.bit_length()))])
 
     def count_bounds(compare: Callable[[Column, Column], Column]) -> Column:
         def advance(count: Column, step: Column) -> Column:
             return count + F.when(compare(F.get(table, count + step - 1), key), step).otherwise(0)
 
-        return F.aggregate(steps, F.lit(0), advance)
+        return among_nulls + F.aggregate(steps, F.lit(0), advance)
 
-    first, last = count_bounds(operator.lt), count_bounds(operator.le)
-    return first + F.pmod(F.hash(spread_by), last - first + 1)
+    first = F.when(key.isNull(), 0).otherwise(count_bounds(operator.lt))
+    last = count_bounds(operator.le)
+    fraction = F.shiftright(tie_hash, 32) + 2**31
+    return first + F.shiftright(fraction * (last - first + 1), 32).cast("int")

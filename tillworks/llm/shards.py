@@ -25,14 +25,14 @@ def assign_shards(docs: DataFrame, shards: int, size: ColumnOrName) -> DataFrame
 
     Rows are laid end to end by ``doc_id``, nulls first, and the line is cut into equal parts. A row
     goes where its middle lies, so no shard misses the target by more than the largest row; a row
-    larger than the target can leave a shard empty. Rows that share an id get consecutive places,
-    and a null or negative size counts as 0. The rows are shuffled once.
+    larger than the target can leave a shard empty. Rows that share an id are ordered by a hash of
+    their size, and a null or negative size counts as 0. The rows are shuffled once.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
     ranges = shuffle_partitions(docs.sparkSession)
     size = F.greatest(as_column(size).cast("long"), F.lit(0))
-    rows = docs.select(id_range(docs, ranges, size), "doc_id", size, F.struct("*"))
+    rows = docs.select(id_range(docs, ranges, F.xxhash64(size)), "doc_id", size, F.struct("*"))
     rows = rows.toDF("range", "doc_id", "size", "row")
 
     totals = rows.groupBy("range").agg(F.sum("size").alias("size"))
@@ -41,7 +41,7 @@ def assign_shards(docs: DataFrame, shards: int, size: ColumnOrName) -> DataFrame
         _sum_before("size", Window.orderBy("range")).alias("base"),
         F.sum("size").over(Window.partitionBy()).alias("total"),
     )
-    in_range = Window.partitionBy("range").orderBy("doc_id", "size")
+    in_range = Window.partitionBy("range").orderBy("doc_id", F.xxhash64("size"))
     twice_middle = 2 * (F.col("base") + _sum_before("size", in_range)) + F.col("size")
     part = quotient(twice_middle.cast("decimal(20)") * shards, 2 * F.greatest("total", F.lit(1)))
     placed = (
