@@ -182,19 +182,18 @@ def _choose_features(sample: DataFrame, categories: int, folds: int, most: int)
     )
     log_odds = F.log((yes / rate + 2) / (no / (1 - rate) + 2))
     schema = ", ".join(["feature string", *(f"{name} int" for name in cells.values())])
+    models = product(range(categories), range(folds + 1))
     telling = (
         map_batches(sample, count_documents, schema)
         .groupBy("feature")
         .agg(*(F.sum(name).alias(name) for name in cells.values()))
-        .select(
-            "feature",
-            rows_of(training_counts(*pair) for pair in product(range(categories), range(folds + 1))),
-        )
+        .select("feature", rows_of(training_counts(*model) for model in models))
         .where(yes > (yes + no) * rate)
         .withColumns({"evidence": evidence, "log_odds": log_odds})
         .where(F.col("evidence") >= _MIN_EVIDENCE)
     )
-    best = top_per_group(telling, ["category", "fold"], [F.desc("evidence"), "feature"], most, "rank")
+    strongest_first = [F.desc("evidence"), F.asc("feature")]
+    best = top_per_group(telling, ["category", "fold"], strongest_first, most, "rank")
     return best.select("category", "fold", "feature", "log_odds")
 
 

@@ -83,7 +83,8 @@ def read_warc(
     A broken chain fails the read. Without ``strict`` it is logged, and the file gives its records
     up to the break.
     """
-    files = data_files(spark, path).where(F.col("path").rlike(r"\.warc(\.gz)?$")).where("length > 0")
+    is_archive = F.col("path").rlike(r"\.warc(\.gz)?$")
+    files = data_files(spark, path).where(is_archive & (F.col("length") > 0))
     start = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes).cast("long")))
     splits = files.select("path", "length", start.alias("start")).select(
         "path", "start", F.least("length", F.col("start") + split_bytes).alias("stop")

@@ -51,13 +51,13 @@ def translate_chunks(texts: pa.Array, translate: Callable[[pa.Array], Ragged]) -
 def split_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     """The distinct words of ``texts``, and each text as positions in that vocabulary.
 
-    A word is a run of letters, marks and digits, in lower case and compatibility normal form.
+    A word is a run of letters, marks and digits, in lower case and in normal form NFKD.
     """
     vocabulary = None
 
     def words_of(chunks: pa.Array) -> Ragged:
         nonlocal vocabulary
-        folded = pc.utf8_lower(pc.utf8_normalize(chunks, "NFKC"))
+        folded = pc.utf8_lower(pc.utf8_normalize(chunks, "NFKD"))
         parts = pc.ascii_split_whitespace(pc.replace_substring_regex(folded, r"[^\pL\pM\pN]+", " "))
         is_word = pc.not_equal(parts.flatten(), "")
         coded = parts.flatten().filter(is_word).dictionary_encode()
