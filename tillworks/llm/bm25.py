@@ -18,7 +18,8 @@ class BlockMaxIndex:
     """Posting lists for ``entries``, which are non-empty rows of term numbers.
 
     An entry's weights are scaled so that a query with all its terms scores ``FULL_SCORE``. One
-    threshold then means the same for short and long entries.
+    threshold then means the same for short and long entries. The lightest entries, whose scaled
+    weights are the largest, come first in the lists, so the bounds fall as the cursors advance.
     """
 
     def __init__(self, entries: Ragged, idf: np.ndarray, mean_length: float, block_size: int = 8):
@@ -28,7 +29,10 @@ class BlockMaxIndex:
         term, entry = np.divmod(keys, self._end + 1)
         damping = _K1 * (1 - _B + _B * entries.lengths[entry] / mean_length)
         weight = idf[term] * frequency * (_K1 + 1) / (frequency + damping)
-        impact = np.ceil(FULL_SCORE * weight / np.bincount(entry, weight)[entry])
+        total = np.bincount(entry, weight)
+        impact = np.ceil(FULL_SCORE * weight / total[entry])
+        self._given_as = np.argsort(total, kind="stable")
+        keys = self._key(term, np.argsort(self._given_as)[entry])
 
         # Every list ends in a posting without weight that lies past the last entry.
         terms = np.arange(len(idf))
@@ -37,12 +41,18 @@ class BlockMaxIndex:
         self._impact[np.searchsorted(self._keys, keys)] = impact
         self._term, self._entry = np.divmod(self._keys, self._end + 1)
         self._first = np.searchsorted(self._keys, self._key(terms, 0))
-        self._list_max = np.maximum.reduceat(self._impact, self._first)[self._term]
+
+        # The largest weight from each posting to the end of its list. Later lists are lowered so
+        # far that they do not count.
+        lowered = 2 * FULL_SCORE * self._term
+        self._rest_max = np.maximum.accumulate((self._impact - lowered)[::-1])[::-1] + lowered
 
         place = np.arange(len(self._keys)) - self._first[self._term]
-        block_starts = np.flatnonzero(place % block_size == 0)
-        self._block_max = np.maximum.reduceat(self._impact, block_starts)
-        self._block_last = np.maximum.reduceat(self._keys, block_starts)
+        opens_block = place % block_size == 0
+        self._block_of, self._block_start = np.cumsum(opens_block) - 1, np.flatnonzero(opens_block)
+        self._block_max = np.maximum.reduceat(self._impact, self._block_start)
+        self._block_last = np.maximum.reduceat(self._keys, self._block_start)
+        self._strides = [1 << bit for bit in reversed(range((block_size - 1).bit_length()))]
 
     def search(self, query: np.ndarray, term: np.ndarray, threshold: int) -> np.ndarray:
         """Rows of (query, entry, score) for every score of at least ``threshold``, which is over 0.
@@ -60,12 +70,12 @@ class BlockMaxIndex:
         return np.concatenate(hits)
 
     def _find_pivots(self, query: np.ndarray, cursor: np.ndarray, threshold: int) -> tuple:
-        """Order each query's cursors, and find the first entry that their list maxima could lift
+        """Order each query's cursors, and find the first entry that their lists could still lift
         to the threshold. Queries without such a pivot are finished, and left out."""
         order = np.argsort(self._key(query, self._entry[cursor]), kind="stable")
         query, cursor = query[order], cursor[order]
         starts, group = _groups(query)
-        most = self._list_max[cursor]
+        most = self._rest_max[cursor]
         bound = np.cumsum(most)
         bound -= (bound[starts] - most[starts])[group]
         reaching = np.where(bound >= threshold, self._entry[cursor], self._end)
@@ -80,24 +90,37 @@ class BlockMaxIndex:
         entry = self._entry[cursor]
         leads = entry <= pivot
         next_entry = np.minimum.reduceat(np.where(leads, self._end, entry), _groups(query)[0])
-        query, term, pivot = query[leads], self._term[cursor[leads]], pivot[leads]
+        query, leader, pivot = query[leads], cursor[leads], pivot[leads]
         starts, group = _groups(query)
 
-        sought = self._key(term, pivot)
-        block = np.searchsorted(self._block_last, sought)
+        own_list = self._key(self._term[leader], 0)
+        block = self._find_block(self._block_of[leader], own_list + pivot)
         promising = np.add.reduceat(self._block_max[block], starts) >= threshold
 
-        scored = promising[group]
-        posting = np.searchsorted(self._keys, sought[scored])
-        impact = np.zeros(len(query), np.int64)
-        impact[scored] = self._impact[posting] * (self._keys[posting] == sought[scored])
-        score = np.add.reduceat(impact, starts)
-
         # Where the blocks fall short, nothing can match until one ends or another cursor joins.
-        blocks_end = np.minimum.reduceat(self._block_last[block] - self._key(term, 0), starts) + 1
-        target = np.where(promising, pivot[starts] + 1, np.minimum(blocks_end, next_entry))
-        cursor[leads] = np.searchsorted(self._keys, self._key(term, target[group]))
-        return np.column_stack([query[starts], pivot[starts], score])[score >= threshold]
+        blocks_end = np.minimum.reduceat(self._block_last[block] - own_list, starts) + 1
+        target = np.where(promising, pivot[starts], np.minimum(blocks_end, next_entry))
+        sought = own_list + target[group]
+        posting = self._find_posting(self._find_block(block, sought), sought)
+        scored = promising[group] & (self._keys[posting] == sought)
+        score = np.add.reduceat(self._impact[posting] * scored, starts)
+        cursor[leads] = posting + scored
+        hits = np.column_stack([query[starts], self._given_as[pivot[starts]], score])
+        return hits[score >= threshold]
+
+    def _find_block(self, block: np.ndarray, sought: np.ndarray) -> np.ndarray:
+        """From ``block`` on, the first that reaches the key sought; mostly this or the next."""
+        block = block + (self._block_last[block] < sought)
+        far = np.flatnonzero(self._block_last[block] < sought)
+        block[far] = np.searchsorted(self._block_last, sought[far])
+        return block
+
+    def _find_posting(self, block: np.ndarray, sought: np.ndarray) -> np.ndarray:
+        """The first posting of each block that reaches the key sought, by bisection."""
+        posting = self._block_start[block]
+        for stride in self._strides:
+            posting += stride * (self._keys.take(posting + (stride - 1), mode="clip") < sought)
+        return posting
 
     def _key(self, major: np.ndarray, entry: np.ndarray | int) -> np.ndarray:
         return major.astype(np.int64, copy=False) * (self._end + 1) + entry
