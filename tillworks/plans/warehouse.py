@@ -164,7 +164,8 @@ class Warehouse:
         if model.materialized == "incremental":
             mart = RollingAverageMart(self.spark, schema.path(name), number_runs=False)
             mart.refresh(*inputs, full=full_refresh)
-            return schema.register(name, mart.table.compact(), mart.table.schema, description)
+            folder = mart.table.compact()
+            return schema.register_columns(name, folder, mart.table.schema, description)
         return schema.publish_table(model.definition(*inputs), name, description)
 
     def _count_failures(self, rules: Mapping[str, list[Check]]) -> DataFrame:

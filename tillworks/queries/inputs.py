@@ -54,7 +54,7 @@ def name_sources(
     catalog = Catalog(spark, data_dir, f"{prefix}main")
 
     def register(table: str) -> str:
-        catalog.register(table, extract_path(data_dir, table), raw(spark, data_dir, table).schema)
+        catalog.register(table, extract_path(data_dir, table))
         return catalog.name(table)
 
     return run_together(spark, register, tables or SOURCES)

@@ -98,21 +98,33 @@ class Catalog:
         writer.saveAsTable(self.name(table), "parquet", "overwrite", path=self.path(table))
         return read_table(self.spark, self.name(table))
 
-    def register(
-        self, table: str, path: str, schema: StructType, description: Description | None = None
+    def register(self, table: str, path: str) -> DataFrame:
+        """Name Parquet that is kept at ``path`` by something else, with any partitions it has."""
+        name, known = self._vacate(table), self.spark.catalog
+        known.createTable(name, files.absolute(self.spark, path), "parquet")
+        if any("=" in entry for entry in files.names_in(self.spark, path)):
+            known.recoverPartitions(name)
+        return read_table(self.spark, name)
+
+    def register_columns(
+        self, table: str, path: str, schema: StructType, description: Description
     ) -> DataFrame:
-        """Name the columns ``schema`` of Parquet that is kept at ``path`` by something else."""
-        self._create_database()
-        name = self.name(table)
-        known = self.spark.catalog
-        # Dropping an external table only forgets its name; a managed one would lose its files.
-        if known.tableExists(name) and known.getTable(name).tableType == "EXTERNAL":
-            self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+        """Like ``register``, but the table has just ``schema``, whatever folders hold the files."""
         path, schema = files.absolute(self.spark, path), _described(schema, description)
-        stored = known.createTable(name, path, "parquet", schema, recursiveFileLookup="true")
+        stored = self.spark.catalog.createTable(
+            self._vacate(table), path, "parquet", schema, recursiveFileLookup="true"
+        )
         self._comment(table, description)
         return stored
 
+    def _vacate(self, table: str) -> str:
+        """Dropping an external table only forgets its name; a managed one would lose its files."""
+        self._create_database()
+        name, known = self.name(table), self.spark.catalog
+        if known.tableExists(name) and known.getTable(name).tableType == "EXTERNAL":
+            self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+        return name
+
     def _comment(self, table: str, description: Description | None) -> None:
         if description:
             name, summary = literal(self.name(table)), literal(description.summary)

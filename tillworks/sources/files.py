@@ -64,16 +64,21 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
-def write_note(spark: SparkSession, path: str, note: dict) -> None:
-    """Replace a small JSON file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Replace a small file."""
     file_system, location = _resolve(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(bytearray(json.dumps(note), "utf-8"))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
 
+def write_note(spark: SparkSession, path: str, note: dict) -> None:
+    """Replace a small JSON file."""
+    write_bytes(spark, path, json.dumps(note).encode())
+
+
 def read_note(spark: SparkSession, path: str) -> dict:
     """Read a note. One that is absent, or was cut short by a crash, counts as empty."""
     file_system, location = _resolve(spark, path)
