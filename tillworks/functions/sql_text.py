@@ -25,12 +25,9 @@ def parse_date(text: str) -> str:
 
 
 def cents(amount: str) -> str:
-    scaled = f"(double({amount}) * 100)"
-    return f"""CASE
-        WHEN abs({scaled} - rint({scaled})) < {money.CLEAR_OF_HALF}
-            AND abs({scaled}) < {money.SAFE_CENTS} THEN bigint(rint({scaled}))
-        WHEN abs({amount}) < double('Infinity')
-            THEN bigint(cast(double({amount}) AS decimal(19, 2)) * 100) END"""
+    careful = f"bigint(cast(double({amount}) AS decimal(19, 2)) * 100)"
+    return f"""CASE WHEN {_clear_of_half(amount)} THEN {_nearest_cents(amount)}
+        WHEN abs({amount}) < double('Infinity') THEN {careful} END"""
 
 
 def dollars(whole_cents: str) -> str:
@@ -39,18 +36,36 @@ def dollars(whole_cents: str) -> str:
 
 def price(amount: str) -> str:
     """Dollars as ``decimal(10,2)``, rounded as ``cents`` does; null when they do not fit."""
-    return f"try_cast(double({amount}) AS decimal(10, 2))"
+    return _price(amount, careful=f"try_cast(double({amount}) AS decimal(10, 2))")
 
 
 def extended_price(quantity: str, unit_price: str) -> str:
     """Quantity times the unrounded price, rounded once into a ``price``."""
     unit_price = f"double({unit_price})"
     exact = f"try_cast({quantity} AS decimal(10, 0)) * try_cast({unit_price} AS decimal(27, 19))"
-    return f"""if({exact} IS NOT NULL AND {quantity} = rint({quantity}),
-        try_cast({exact} AS decimal(10, 2)), {price(f"{quantity} * {unit_price}")})"""
+    estimate = f"{quantity} * {unit_price}"
+    careful = f"""if({exact} IS NOT NULL AND {quantity} = rint({quantity}),
+        try_cast({exact} AS decimal(10, 2)), try_cast({estimate} AS decimal(10, 2)))"""
+    return _price(estimate, careful)
 
 
 def rounded_percentage(part: str, whole: str) -> str:
     ratio = f"try_divide(try_cast({part} AS decimal(19, 0)), try_cast({whole} AS decimal(19, 0)))"
     estimate = f"try_divide(double({part}) * 100, double({whole}))"
     return f"coalesce(double(round({ratio}, 4) * 100), round({estimate}, 2))"
+
+
+def _price(estimate: str, careful: str) -> str:
+    quick = f"cast(try_cast({_nearest_cents(estimate)} AS decimal(10, 0)) * 0.01 AS decimal(10, 2))"
+    return f"if({_clear_of_half(estimate)}, {quick}, {careful})"
+
+
+def _nearest_cents(amount: str) -> str:
+    return f"bigint(rint(double({amount}) * 100))"
+
+
+def _clear_of_half(amount: str) -> str:
+    """Condition: rounding in doubles is certain, so the slower decimal cast is not needed."""
+    scaled = f"(double({amount}) * 100)"
+    is_small = f"abs({scaled}) < {money.SAFE_CENTS}"
+    return f"abs({scaled} - rint({scaled})) < {money.CLEAR_OF_HALF} AND {is_small}"
