@@ -254,3 +254,9 @@ def test_a_held_out_category_is_never_learned(spark):
     rows.append((6, "ball", ""))
     proposals = propose_categories(table(spark, "products", "product_id name category", rows))
     assert_rows(proposals, [(5, "SECRET", "KITCHEN"), (6, None, "TOYS")])
+
+
+def test_a_model_too_large_to_broadcast_is_refused(spark):
+    rows = [(1, "Mug", "kitchen"), (2, "Ball", "toys")]
+    with pytest.raises(ValueError, match="2 categories"):
+        propose_categories(table(spark, "products", "product_id name category", rows), 5, 1 << 25)

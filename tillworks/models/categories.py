@@ -15,6 +15,9 @@ from tillworks.workspace import materialize
 # Standardised spellings that say the category is missing.
 _NO_CATEGORY = ("", "UNKNOWN")
 
+# The model is collected and broadcast, with one weight per category and hash bucket.
+_MAX_WEIGHTS = 1 << 25
+
 
 def propose_categories(
     products: DataFrame, audit_every: int = 5, hash_buckets: int = 1 << 15
@@ -24,6 +27,7 @@ def propose_categories(
     Returns the products without a ``known_category``, and also those whose id is divisible by
     ``audit_every``. These are kept out of training, so they show how far to trust the proposals.
     Words are hashed, which fixes the size of the model whatever the size of the catalogue.
+    More categories than fit beside ``hash_buckets`` (1,024 by default) are refused.
     """
     category = standard_code("category")
     latest = F.max(F.struct(LOADED_AT, "name", cents("price_usd").alias("cents")))
@@ -37,7 +41,10 @@ def propose_categories(
         )
     )
     training, open_cases = catalogue.where(for_training), catalogue.where(~for_training)
-    if training.isEmpty():
+    categories = training.select("known_category").distinct().count()
+    if categories * hash_buckets > _MAX_WEIGHTS:
+        raise ValueError(f"{categories} categories need fewer than {hash_buckets} hash buckets.")
+    if not categories:
         proposals = open_cases.withColumn("predicted_category", F.lit(None).cast("string"))
     else:
         labels = StringIndexer(inputCol="known_category", outputCol="label").fit(training)
