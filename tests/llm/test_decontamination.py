@@ -92,7 +92,8 @@ def test_questions_and_answers_are_verified_apart(spark, words_per_index):
 def test_only_the_contaminated_rows_go_even_if_they_share_an_id(spark):
     leaks = [(7, ITEMS[1][1]), (7, ITEMS[1][1]), (None, ITEMS[4][1])]
     docs = documents(spark, awkward_rows() + leaks)
-    assert_rows(drop_contaminated(docs, items(spark)), documents(spark, awkward_rows()))
+    clean = drop_contaminated(docs, items(spark), words_per_index=300)
+    assert_rows(clean, documents(spark, awkward_rows()))
     assert_rows(drop_contaminated(docs, items(spark, [])), docs)
 
 

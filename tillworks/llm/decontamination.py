@@ -11,16 +11,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.bm25 import FULL_SCORE, BlockMaxIndex
-from tillworks.llm.rows import identified, whole_text, without
-from tillworks.llm.tasks import Batches, Columns, map_batches, text_slices
+from tillworks.llm.rows import IDENTITY, identified, valid_text, whole_text
+from tillworks.llm.tasks import Batches, Columns, drop_texts, map_batches, text_slices
 from tillworks.llm.words import Ragged, distinct, offsets_of, positions_in, runs, split_words
 from tillworks.operators.frames import measure, union_all
 from tillworks.workspace import spill
 
+WORDS_PER_INDEX = 1_000_000
+
 _ITEMS = "item_id long, question array<string>, answer array<string>"
 _LEAKS = (
     "doc_id long, text_hash long, item_id long, score double, question_overlap double, "
@@ -61,7 +64,7 @@ def find_leaks(
     docs: DataFrame,
     items: DataFrame,
     criteria: Criteria = Criteria(),
-    words_per_index: int = 1_000_000,
+    words_per_index: int = WORDS_PER_INDEX,
 ) -> DataFrame:
     """One row for each row of ``docs`` and each item (``item_id``, ``question``, ``answer``) in it.
 
@@ -72,6 +75,34 @@ def find_leaks(
     An index is broadcast, so it holds only about ``words_per_index``. A larger benchmark gets
     several, with one scan of the corpus each. They share their statistics and change no result.
     """
+
+    def scan(matcher: Broadcast) -> DataFrame:
+        return map_batches(
+            identified(docs), lambda batches: map(matcher.value.match, text_slices(batches)), _LEAKS
+        )
+
+    return union_all(map(scan, _build_matchers(items, criteria, words_per_index)))
+
+
+def drop_contaminated(
+    docs: DataFrame,
+    items: DataFrame,
+    criteria: Criteria = Criteria(),
+    words_per_index: int = WORDS_PER_INDEX,
+) -> DataFrame:
+    """The rows of ``docs`` in which ``find_leaks`` would find nothing."""
+
+    def screen(rows: DataFrame, matcher: Broadcast) -> DataFrame:
+        return drop_texts(rows, valid_text(), lambda texts: matcher.value.has_leak(texts))
+
+    # What passes one index is stored before the next, so that no task has to hold them all.
+    *earlier, last = _build_matchers(items, criteria, words_per_index)
+    for matcher in earlier:
+        docs = spill(screen(docs, matcher))
+    return screen(docs, last)
+
+
+def _build_matchers(items: DataFrame, criteria: Criteria, words_per_index: int) -> list[Broadcast]:
     texts = items.select(
         F.col("item_id").cast("long"),
         *(F.make_valid_utf8(whole_text(field)).alias(field) for field in ("question", "answer")),
@@ -98,24 +129,16 @@ def find_leaks(
         .agg(rarity.alias("idf"), F.collect_set("index").alias("indexes"))
     )
 
-    def scan(number: int) -> DataFrame:
+    def build(number: int) -> Broadcast:
         matcher = _Matcher(
             parsed.where(F.col("index") == number).toArrow(),
             terms.where(F.array_contains("indexes", number)).select("word", "idf").toArrow(),
             totals.words / (totals.entries or 1),
             criteria,
         )
-        shared = docs.sparkSession.sparkContext.broadcast(matcher)
-        return map_batches(
-            identified(docs), lambda batches: map(shared.value.match, text_slices(batches)), _LEAKS
-        )
-
-    return union_all(map(scan, range(indexes)))
-
+        return items.sparkSession.sparkContext.broadcast(matcher)
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` without a leak; ``options`` are those of ``find_leaks``."""
-    return without(docs, find_leaks(docs, items, **options))
+    return [build(number) for number in range(indexes)]
 
 
 def _parse_items(batches: Batches) -> Iterator[Columns]:
@@ -148,16 +171,22 @@ class _Matcher:
         self._index = BlockMaxIndex(entries, terms["idf"].to_numpy(), mean_length)
 
     def match(self, docs: pa.RecordBatch) -> list[dict]:
-        vocabulary, words = split_words(docs["text"])
+        return [
+            leak | {name: docs[name][row].as_py() for name in IDENTITY}
+            for row, leak in self._leaks(docs["text"])
+        ]
+
+    def has_leak(self, texts: pa.Array) -> np.ndarray:
+        return np.isin(np.arange(len(texts)), [row for row, _ in self._leaks(texts)])
+
+    def _leaks(self, batch: pa.Array) -> Iterator[tuple[int, dict]]:
+        vocabulary, words = split_words(batch)
         texts = Ragged(positions_in(vocabulary, self._vocabulary)[words.values], words.offsets)
-        leaks = []
         for row, scores in self._retrieve(texts).items():
-            identity = {name: docs[name][row].as_py() for name in ("doc_id", "text_hash")}
             known_runs: dict[int, set] = {}
             for item, score in scores.items():
                 if verdict := self._verify(item, texts.row(row), known_runs):
-                    leaks.append(identity | verdict | {"score": min(score / FULL_SCORE, 1.0)})
-        return leaks
+                    yield row, verdict | {"score": min(score / FULL_SCORE, 1.0)}
 
     def _retrieve(self, texts: Ragged) -> dict[int, dict[int, int]]:
         """For each text, the items that its passages retrieve, with their best scores."""

@@ -1,4 +1,4 @@
-"""Naming the rows of a corpus, and applying verdicts to them without moving their texts.
+"""Naming the rows of a corpus, and applying verdicts to them.
 
 A row is known by its ``doc_id`` together with a hash of its text, so that rows with a null or a
 shared id still get verdicts of their own.
@@ -22,15 +22,15 @@ def whole_text(column: ColumnOrName = "text") -> Column:
     return F.coalesce(as_column(column).cast("string"), F.lit(""))
 
 
-def identified(docs: DataFrame, binary: bool = False) -> DataFrame:
-    """``doc_id``, ``text_hash`` and ``text``: its bytes, or a string that is valid UTF-8."""
-    text = whole_text().cast("binary") if binary else F.make_valid_utf8(whole_text())
-    return docs.select(*_identity(docs), text).toDF(*IDENTITY, "text")
+def valid_text() -> Column:
+    """The whole ``text``, with any bytes that are not UTF-8 replaced."""
+    return F.make_valid_utf8(whole_text())
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose identity is not in ``rejected``."""
-    return _matching(docs, spill(rejected.select(*IDENTITY).distinct()), "left_anti")
+def identified(docs: DataFrame, binary: bool = False) -> DataFrame:
+    """``doc_id``, ``text_hash`` and ``text``, as its bytes or as ``valid_text``."""
+    text = whole_text().cast("binary") if binary else valid_text()
+    return docs.select(*_identity(docs), text).toDF(*IDENTITY, "text")
 
 
 def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:

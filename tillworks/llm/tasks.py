@@ -1,5 +1,7 @@
 """Running Python code inside Spark tasks, on Arrow batches of a bounded size."""
 
+import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
@@ -10,11 +12,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillworks.llm import storage
+from tillworks.sources import files
 from tillworks.workspace import scratch_folder
 
 Batches = Iterable[pa.RecordBatch]
@@ -24,6 +27,7 @@ _SLICE_BYTES = 8 << 20
 _ROW_BYTES = 500
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
+_supplying = threading.Lock()
 
 
 def map_batches(
@@ -55,6 +59,18 @@ def map_groups(
     )
 
 
+def drop_texts(df: DataFrame, text: Column, rejects: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """Drop the rows whose ``text`` is rejected, where they lie. Other columns stay in the JVM."""
+    _supply_package(df.sparkSession)
+
+    @F.arrow_udf("boolean")
+    def is_rejected(texts: pa.Array) -> pa.Array:
+        slices = text_slices([pa.record_batch({"text": texts})])
+        return pa.array(np.concatenate([rejects(some["text"]) for some in slices]))
+
+    return df.where(~is_rejected(text))
+
+
 def text_slices(batches: Batches) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices with about 8 MB of ``text``. No text is ever cut."""
     for batch in batches:
@@ -86,12 +102,13 @@ def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
 def _supply_package(spark: SparkSession) -> None:
     """Send this package to the executors once, unless it came as a ``--py-files`` archive."""
     context = spark.sparkContext
-    if context in _supplied or not _PACKAGE.is_dir():
-        return
-    folder = storage.new_folder(spark, scratch_folder(spark, "code"))
-    path = f"{folder}/{_PACKAGE.name}-tasks.zip"
-    with storage.create(path) as file, zipfile.ZipFile(file, "w") as archive:
-        for module in sorted(_PACKAGE.rglob("*.py")):
-            archive.writestr(str(module.relative_to(_PACKAGE.parent)), module.read_bytes())
-    context.addPyFile(path)
-    _supplied.add(context)
+    with _supplying:
+        if context in _supplied or not _PACKAGE.is_dir():
+            return
+        with zipfile.ZipFile(content := io.BytesIO(), "w") as archive:
+            for module in sorted(_PACKAGE.rglob("*.py")):
+                archive.writestr(str(module.relative_to(_PACKAGE.parent)), module.read_bytes())
+        path = files.absolute(spark, f"{scratch_folder(spark, 'code')}/{_PACKAGE.name}-tasks.zip")
+        files.write_bytes(spark, path, content.getvalue())
+        context.addPyFile(path)
+        _supplied.add(context)

@@ -20,12 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.linear import Sparse, fit_logistic, sigmoid
-from tillworks.llm.rows import identified, join_lookup, without
-from tillworks.llm.tasks import Batches, Columns, map_batches, text_slices
+from tillworks.llm.rows import identified, join_lookup, valid_text
+from tillworks.llm.tasks import Batches, Columns, drop_texts, map_batches, text_slices
 from tillworks.llm.words import Ragged, offsets_of, positions_in, split_words, starts_run
 from tillworks.operators.frames import record, rows_of
 from tillworks.operators.ordering import top_per_group
-from tillworks.workspace import spill
+from tillworks.workspace import temporary_spills
 
 _PREFIX_LENGTHS = (3, 4, 5, 6, 7)
 
@@ -74,10 +74,12 @@ def train_chain(
     """
     if folds < 2:
         raise ValueError("Out-of-fold predictions need at least two folds.")
-    sample = _draw_sample(docs, labels, categories, max_examples, folds)
-    chosen = _choose_features(sample, len(categories), folds, max_features).toArrow()
-    features = pc.unique(chosen["feature"]).sort()
-    rates, truth, fold_of = _collect_rates(sample, features, len(categories))
+    with temporary_spills(docs.sparkSession) as store:
+        drawn = store(_draw_labels(docs, labels, categories, max_examples))
+        sample = store(_with_texts(drawn, docs, folds))
+        chosen = _choose_features(sample, len(categories), folds, max_features).toArrow()
+        features = pc.unique(chosen["feature"]).sort()
+        rates, truth, fold_of = _collect_rates(sample, features, len(categories))
 
     weights, out_of_fold = {}, []
     for number, category in enumerate(categories):
@@ -115,24 +117,31 @@ def score_toxicity(docs: DataFrame, chain: ClassifierChain, threshold: float = 0
 
 
 def drop_toxic(docs: DataFrame, chain: ClassifierChain, threshold: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` that ``score_toxicity`` does not reject."""
-    return without(docs, score_toxicity(docs, chain, threshold).where("rejected"))
+    """The rows of ``docs`` that ``score_toxicity`` would not reject."""
+    shared, last = docs.sparkSession.sparkContext.broadcast(chain), list(chain.weights)[-1]
 
+    def rejects(texts: pa.Array) -> np.ndarray:
+        return shared.value.predict(texts)[last] > threshold
 
-def _draw_sample(
-    docs: DataFrame, labels: DataFrame, categories: Sequence[str], size: int, folds: int
+    return drop_texts(docs, valid_text(), rejects)
+
+
+def _draw_labels(
+    docs: DataFrame, labels: DataFrame, categories: Sequence[str], size: int
 ) -> DataFrame:
-    """``doc_id``, ``text``, ``labels`` and ``fold``. Folds go by text, so copies share theirs."""
-    texts = identified(docs)
-    drawn = spill(
+    return (
         labels.groupBy("doc_id")
         .agg(F.array(*(F.max(labels[name].cast("double")) for name in categories)).alias("labels"))
-        .join(texts.select("doc_id").distinct(), "doc_id", "left_semi")
+        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
         .orderBy(F.xxhash64("doc_id"))
         .limit(size)
     )
-    return spill(
-        join_lookup(texts, drawn, "doc_id", "inner")
+
+
+def _with_texts(drawn: DataFrame, docs: DataFrame, folds: int) -> DataFrame:
+    """``doc_id``, ``labels``, ``text`` and ``fold``. Folds go by text, so copies share theirs."""
+    return (
+        join_lookup(identified(docs), drawn, "doc_id", "inner")
         .groupBy("doc_id", "labels")
         .agg(F.min("text").alias("text"))
         .withColumn("fold", F.pmod(F.hash("text"), F.lit(folds)))
