@@ -1,5 +1,6 @@
 """Format-preserving pseudonyms. All numbers, dates and addresses are made up for these tests."""
 
+import random
 import re
 from datetime import date, datetime
 
@@ -99,6 +100,18 @@ def test_the_key_restores_values_that_stand_side_by_side(spark):
     assert rewritten(spark, [hidden.text], restore=True)[0].text == text
 
 
+def test_a_jumble_of_digits_and_separators_changes_only_within_its_spans(spark):
+    rng = random.Random(1)
+    parts = [*"0123456789" * 3, *"..--  +(", ") ", "19", "555", "DE", "a@b.c", " May ", "/"]
+    texts = ["".join(rng.choices(parts, k=2_000)) for _ in range(60)]
+    rows = rewritten(spark, texts)
+    assert len({span.kind for row in rows for span in row.pseudonyms}) >= 3
+    for row, text in zip(rows, texts):
+        cuts = [0, *(cut for span in row.pseudonyms for cut in span[1:]), None]
+        untouched = (re.escape(row.text[a:b]) for a, b in zip(cuts[::2], cuts[1::2]))
+        assert re.fullmatch(".+?".join(untouched), text)
+
+
 def test_the_key_can_come_from_a_table_but_cannot_be_missing(spark):
     vault = frame(spark, "secret string", [("one key",)])
     assert rewritten(spark, ["192.0.2.55"], vault.scalar()) == rewritten(spark, ["192.0.2.55"])

@@ -56,15 +56,20 @@ def expected_rows(rows) -> list[tuple]:
 
 
 def test_one_shingle_is_hashed_as_spark_hashes_it(spark):
-    assert signed(fingerprint(b"A  b\tc", 4)) == spark.range(1).select(
-        F.xxhash64(F.lit("a b c"))
-    ).first()[0]
+    (hashed,) = spark.range(1).select(F.xxhash64(F.lit("a b c"))).first()
+    assert signed(fingerprint(b"A  b\tc", 4)) == hashed
 
 
 def test_votes_of_a_very_long_text_do_not_overflow():
     assert fingerprint(b"a " * 140_000, 4) == fingerprint(b"a a a a", 4)
 
 
+@pytest.mark.parametrize("words", range(7))
+def test_shingles_reach_across_any_amount_of_white_space(words):
+    text = (" " * 70_000).join("abcdef"[:words])
+    assert fingerprint(text.encode(), 4) == plain_fingerprint(text)
+
+
 @pytest.mark.parametrize(
     ("radius", "variants_per_key"), [(0, 10**6), (3, 10**6), (4, 10**6), (4, 20_000)]
 )

@@ -8,30 +8,29 @@ from pyspark.sql import functions as F
 from tillworks.llm.rows import join_lookup
 from tillworks.llm.tasks import Columns, map_groups
 from tillworks.operators.graph import connected_components
-from tillworks.workspace import spill
+from tillworks.workspace import spill, temporary_spills
 
 
 def label_components(links: DataFrame, links_per_block: int = 500_000) -> DataFrame:
-    """(``node``, ``component``) for each end of the distinct links; the label is one of its nodes.
+    """(``node``, ``component``) for each end of the stored links; the label is one of its nodes.
 
     Blocks of links are first contracted in memory, side by side. Only what still connects
     different blocks is left to the general algorithm, each step of which costs several shuffles.
     """
-    links = spill(links)
     blocks = links.count() // links_per_block + 1
     dealt = links.withColumn("block", F.pmod(F.xxhash64("src", "dst"), F.lit(blocks)))
-    leaders = spill(
-        map_groups(dealt, ["block"], _contract, "node long, leader long")
-        .groupBy("node")
-        .agg(F.min("leader").alias("leader"))
-    )
-    for end in ("src", "dst"):
-        moved = join_lookup(links, leaders.withColumnRenamed("node", end), end, "inner")
-        links = moved.withColumn(end, F.col("leader")).select("src", "dst")
-    merged = spill(connected_components(links).withColumnRenamed("node", "leader"))
-    return join_lookup(leaders, merged, "leader", "left").select(
-        "node", F.coalesce("component", "leader").alias("component")
-    )
+    with temporary_spills(links.sparkSession) as store:
+        leaders = store(
+            map_groups(dealt, ["block"], _contract, "node long, leader long")
+            .groupBy("node")
+            .agg(F.min("leader").alias("leader"))
+        )
+        for end in ("src", "dst"):
+            moved = join_lookup(links, leaders.withColumnRenamed("node", end), end, "inner")
+            links = moved.withColumn(end, F.col("leader")).select("src", "dst")
+        merged = connected_components(links).withColumnRenamed("node", "leader")
+        component = F.coalesce("component", "leader").alias("component")
+        return spill(join_lookup(leaders, merged, "leader", "left").select("node", component))
 
 
 def _contract(links: pa.Table) -> Columns:

@@ -5,8 +5,8 @@ So every fingerprint emits all variants within half the radius (2,081 for a radi
 variants are shuffled, and those that collide give the links.
 
 The shuffle key is a variant's leading bits. All variants of one fingerprint under one key travel as
-a single row and are spelled out by the task that receives it, which shrinks the shuffle some forty
-times. A key that would get too many variants is lengthened until it does not.
+a single row and are spelled out by the task that receives it: 56 rows stand for the 2,081 under
+a key of ten bits. A key that would get too many variants is lengthened until it does not.
 """
 
 from functools import cache, partial
@@ -23,7 +23,7 @@ from tillworks.llm.tasks import Columns, map_groups
 from tillworks.llm.words import distinct, starts_run
 from tillworks.operators.frames import union_all
 from tillworks.session import shuffle_partitions
-from tillworks.workspace import spill
+from tillworks.workspace import spill, temporary_spills
 
 _BITS = 64
 _MIN_KEY_BITS = 6
@@ -45,21 +45,23 @@ def link_within_radius(
         "fingerprint", F.lit(0).cast("long").alias("key"), F.lit(half).alias("flips_left")
     )
     keyed, key_bits = [], 0
-    while True:
-        rows, key_bits = _lengthen_key(rows, key_bits, step, half), key_bits + step
-        sizes = F.lit([_ball_size(_BITS - key_bits, flips) for flips in range(half + 1)])
-        loads = rows.groupBy("key").agg(F.sum(sizes[F.col("flips_left")]).alias("variants"))
-        crowded = spill(loads.where(F.col("variants") > variants_per_key).select("key"))
-        if key_bits == _BITS or crowded.isEmpty():
-            break
-        keyed.append(join_lookup(rows, crowded, "key", "left_anti"))
-        rows = spill(join_lookup(rows, crowded, "key", "left_semi"))
-        step = min(_BITS_PER_SPLIT, _BITS - key_bits)
-
-    # The rows are tiny for the work they stand for, so their partitions must not be merged by size.
-    key = ["key_bits", "key"]
-    dealt = union_all([*keyed, rows]).repartition(shuffle_partitions(rows.sparkSession), *key)
-    return map_groups(dealt, key, partial(_collide, radius=radius), "src long, dst long").distinct()
+    with temporary_spills(rows.sparkSession) as store:
+        while True:
+            rows, key_bits = _lengthen_key(rows, key_bits, step, half), key_bits + step
+            sizes = F.lit([_ball_size(_BITS - key_bits, flips) for flips in range(half + 1)])
+            loads = rows.groupBy("key").agg(F.sum(sizes[F.col("flips_left")]).alias("variants"))
+            crowded = store(loads.where(F.col("variants") > variants_per_key).select("key"))
+            if key_bits == _BITS or crowded.isEmpty():
+                break
+            keyed.append(join_lookup(rows, crowded, "key", "left_anti"))
+            rows = store(join_lookup(rows, crowded, "key", "left_semi"))
+            step = min(_BITS_PER_SPLIT, _BITS - key_bits)
+
+        # The rows are tiny for the work they stand for, so their partitions must not be merged.
+        key = ["key_bits", "key"]
+        dealt = union_all([*keyed, rows]).repartition(shuffle_partitions(rows.sparkSession), *key)
+        links = map_groups(dealt, key, partial(_collide, radius=radius), "src long, dst long")
+        return spill(links.distinct())
 
 
 def _lengthen_key(rows: DataFrame, key_bits: int, step: int, half: int) -> DataFrame:

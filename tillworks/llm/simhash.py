@@ -1,6 +1,7 @@
 """Near duplicates by SimHash (Charikar, 2002): texts whose fingerprints differ in a few bits."""
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice, repeat
 
 import numpy as np
@@ -12,10 +13,12 @@ from tillworks.llm.components import label_components
 from tillworks.llm.hamming_balls import link_within_radius
 from tillworks.llm.rows import identified, join_lookup, kept_once
 from tillworks.llm.tasks import Batches, Columns, map_batches, text_slices
-from tillworks.workspace import spill
+from tillworks.workspace import spill, temporary_spills
 
 _SEED = 42
-_SHINGLES_PER_STEP = 2**16 - 1
+
+# A text is taken in stretches of whole words, which bounds the memory and the votes of each step.
+_STRETCH = re.compile(rb"(?s).{1,65536}\S*")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -25,14 +28,23 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     more than half the shingles has it, repeats included. A text with too few words is one shingle,
     and a text with none has fingerprint 0.
     """
-    words = text.lower().split()
-    windows = zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, windows), repeat(_SEED)), ">u8")
-    votes = np.zeros(64, np.int64)
-    for start in range(0, len(hashes), _SHINGLES_PER_STEP):
-        bits = np.unpackbits(hashes[start : start + _SHINGLES_PER_STEP].view(np.uint8))
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes())
+    votes, shingles = np.zeros(64, np.int64), 0
+    for windows in _windows(text, shingle_words):
+        hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, windows), repeat(_SEED)), ">u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        shingles += len(hashes)
+    return int.from_bytes(np.packbits(2 * votes > shingles).tobytes())
+
+
+def _windows(text: bytes, size: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """For each stretch of the text, the runs of ``size`` words that end in it."""
+    words, is_short = [], True
+    for stretch in _STRETCH.finditer(text):
+        words = words[max(len(words) - size + 1, 0) :] + stretch[0].lower().split()
+        is_short &= len(words) < size
+        yield zip(*(islice(words, skip, None) for skip in range(size)))
+    if is_short and words:
+        yield [words]
 
 
 def find_near_duplicates(
@@ -59,21 +71,11 @@ def find_near_duplicates(
     schema = "doc_id long, text_hash long, fingerprint long"
     signed = spill(map_batches(identified(docs, binary=True), sign, schema))
     seniority = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
-    classes = spill(
-        signed.groupBy("fingerprint").agg(
-            F.min(seniority).alias("first"), F.count("*").alias("rows")
-        )
+    classes = signed.groupBy("fingerprint").agg(
+        F.min(seniority).alias("first"), F.count("*").alias("rows")
     )
-    labels = label_components(link_within_radius(classes.select("fingerprint"), max_distance))
-    grouped = spill(
-        classes.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-        .where("rows > 1 OR component IS NOT NULL")
-        .withColumn("component", F.coalesce("component", "fingerprint"))
-    )
-    keepers = spill(grouped.groupBy("component").agg(F.min("first").alias("keeper")))
-    keeper_of = join_lookup(grouped, keepers, "component", "inner").select("fingerprint", "keeper")
     keeper = F.coalesce("keeper", seniority)
-    return join_lookup(signed, spill(keeper_of), "fingerprint", "left").select(
+    return join_lookup(signed, _keepers(classes, max_distance), "fingerprint", "left").select(
         "doc_id",
         "text_hash",
         "fingerprint",
@@ -85,3 +87,18 @@ def find_near_duplicates(
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """One row of ``docs`` per component; ``options`` are those of ``find_near_duplicates``."""
     return kept_once(docs, find_near_duplicates(docs, **options))
+
+
+def _keepers(classes: DataFrame, max_distance: int) -> DataFrame:
+    """The ``keeper`` of its component, for each ``fingerprint`` that is not just one row's."""
+    with temporary_spills(classes.sparkSession) as store:
+        classes = store(classes)
+        labels = label_components(link_within_radius(classes.select("fingerprint"), max_distance))
+        grouped = store(
+            classes.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+            .where("rows > 1 OR component IS NOT NULL")
+            .withColumn("component", F.coalesce("component", "fingerprint"))
+        )
+        keepers = store(grouped.groupBy("component").agg(F.min("first").alias("keeper")))
+        named = join_lookup(grouped, keepers, "component", "inner")
+        return spill(named.select("fingerprint", "keeper"))

@@ -23,7 +23,7 @@ from tillworks.llm.tasks import Batches, Columns, in_batches, map_batches, text_
 from tillworks.operators.frames import measure
 from tillworks.session import shuffle_partitions
 from tillworks.sources.files import data_files
-from tillworks.workspace import spill
+from tillworks.workspace import spill, temporary_spills
 
 log = logging.getLogger(__name__)
 
@@ -80,8 +80,8 @@ def read_warc(
     ``refers_to``, ``payload``, ``payload_bytes`` and ``payload_digest``. A revisit has no payload,
     but the size and digest of the one it stands for. ``split_bytes`` changes no result.
 
-    A broken chain fails the read. Without ``strict`` it is logged, and the file gives its records
-    up to the break.
+    A broken chain, or a header of over a megabyte, fails the read. Without ``strict`` it is logged,
+    and the file gives its records up to the break.
     """
     is_archive = F.col("path").rlike(r"\.warc(\.gz)?$")
     files = data_files(spark, path).where(is_archive & (F.col("length") > 0))
@@ -157,12 +157,13 @@ def _entry_points(candidates: DataFrame, hops: int) -> DataFrame:
     place = ["path", "offset"]
     landings = jumps.select("path", F.col("target").alias("offset")).union(entries).distinct()
     jumps = jumps.join(landings, place, "left_semi")
-    for _ in range(hops.bit_length()):
-        jumps = spill(jumps)
-        entries = spill(entries.union(entries.join(jumps, place).select("path", "target")))
-        twice = jumps.toDF("path", "origin", "offset").join(jumps, place)
-        jumps = twice.select("path", F.col("origin").alias("offset"), "target")
-    return entries
+    with temporary_spills(candidates.sparkSession) as store:
+        for _ in range(hops.bit_length()):
+            jumps = store(jumps)
+            entries = store(entries.union(entries.join(jumps, place).select("path", "target")))
+            twice = jumps.toDF("path", "origin", "offset").join(jumps, place)
+            jumps = twice.select("path", F.col("origin").alias("offset"), "target")
+        return spill(entries)
 
 
 def _read_split(split: dict, strict: bool) -> Iterator[dict]:
