@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.llm import queries
 from tillworks.llm.decontamination import drop_contaminated
 from tillworks.llm.exact_dedup import drop_exact_duplicates
+from tillworks.llm.packing import pack
 from tillworks.llm.simhash import drop_near_duplicates
 from tillworks.llm.toxicity import drop_toxic
 from tillworks.sources.parquet import write_parquet
@@ -37,8 +38,9 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and give each piece its place in a training sequence."""
-    return queries.packing_plan(docs)
+    """Each piece's place in a training sequence and its ids, ready for ``assemble_sequences``."""
+    packed = pack(queries.token_pieces(docs), queries.SEQUENCE_LENGTH)
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [

@@ -1,14 +1,14 @@
 """The stages together, on a made-up corpus with planted cases and on empty tables."""
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import awkward_rows, documents, prose, word
+from tests.llm.corpus import awkward_rows, documents, prose, token_ids, word
 from tests.support import assert_rows, data_dir, frame
 from tillworks.llm import queries
+from tillworks.llm.packing import assemble_sequences
 
 TABLES = ("documents", "pages", "labels", "benchmark")
 QUERIES = [
@@ -58,12 +58,14 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         assert_rows(before.exceptAll(docs).select("doc_id"), zip(removed[name]))
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert_rows(packed.where("piece = 0").select("doc_id"), docs.select("doc_id"))
+    stored = sum(len(row.ids) for row in assemble_sequences(packed).collect())
+    assert stored == 4 * sum(len(token_ids(row.text)) + 1 for row in docs.collect())
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_empty_tables_give_an_empty_result(spark, tmp_path, query):
     for name in TABLES:
-        schema: pa.Schema = pq.read_schema(f"{data_dir('sf0.001')}/{name}.parquet")
+        schema = pq.read_schema(f"{data_dir('sf0.001')}/{name}.parquet")
         pq.write_table(schema.empty_table(), tmp_path / f"{name}.parquet")
     result = query(spark, str(tmp_path))
     assert result.collect() == [] and len(result.columns) >= 3

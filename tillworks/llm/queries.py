@@ -51,15 +51,15 @@ def toxicity_chain(spark: SparkSession, data_dir: str) -> toxicity.ClassifierCha
     return toxicity.train_chain(corpus_table(spark, data_dir), labels, ("junk", "toxic"))
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Where each piece of ``docs`` lies in its training sequence, with a checksum of its ids."""
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of ``docs`` that are to be packed, with their ids and a checksum of those."""
     pieces = packing.cut_into_pieces(docs, tokenizer_file(TOKENIZER), SEQUENCE_LENGTH, end_id=0)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents, packed into sequences of 2,048 tokens."""
-    return packing_plan(corpus_table(spark, data_dir))
+    """Where each piece of each document lies, in sequences of 2,048 tokens."""
+    return packing.pack(token_pieces(corpus_table(spark, data_dir)).drop("ids"), SEQUENCE_LENGTH)
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
