@@ -1,7 +1,7 @@
 """Cutting a table into consecutive ranges of ``doc_id``.
 
 ``repartitionByRange`` computes its whole input for a sample, and draws new bounds in every plan.
-Bounds that are fixed once, from the id column alone, give a row the same range in every pass.
+Bounds that are sampled once, from the id column alone, give a row the same range in every pass.
 """
 
 import operator
@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_BELOW_ALL_IDS = -1e19
+_SAMPLED_IDS_PER_RANGE = 50
 
 
 def id_range(docs: DataFrame, ranges: int, tie_hash: Column) -> Column:
@@ -19,10 +19,11 @@ def id_range(docs: DataFrame, ranges: int, tie_hash: Column) -> Column:
     An id that fills several ranges is dealt over them in the order of ``tie_hash``, a 64-bit hash.
     """
     key = F.col("doc_id").cast("long")
-    shares, estimate = [cut / ranges for cut in range(1, ranges)], F.nvl(key, F.lit(_BELOW_ALL_IDS))
-    cuts = shares and docs.agg(F.percentile_approx(estimate, shares, 100 * ranges)).first()[0]
-    bounds = [min(int(cut), 2**63 - 1) for cut in cuts or () if cut > _BELOW_ALL_IDS]
-    among_nulls = len(cuts or ()) - len(bounds)
+    ids = docs.select(key)
+    fraction = min(_SAMPLED_IDS_PER_RANGE * ranges / max(ids.count(), 1), 1.0)
+    sample = ids.sample(fraction, seed=0).toArrow()[0].sort(null_placement="at_start")
+    cuts = [sample[n * len(sample) // ranges].as_py() for n in range(1, ranges) if len(sample)]
+    bounds, among_nulls = [cut for cut in cuts if cut is not None], cuts.count(None)
     table = F.lit(bounds).cast("array<long>")
     steps = F.lit([1 << bit for bit in reversed(range(ranges.bit_length()))])
 
