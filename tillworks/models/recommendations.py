@@ -29,7 +29,7 @@ _RESOLUTION = 3.0
 def purchase_history(
     orders: DataFrame, items: DataFrame, start: Moment | None = None, end: Moment | None = None
 ) -> DataFrame:
-    """``customer_id``, ``order_id`` and ``product_id`` of known customers' purchases in a period."""
+    """Which known customer bought which product in a period, and in which order."""
     in_period = rows_between(orders, "order_time", start, end).where(is_known("customer_id"))
     contents = drop_missing(items, ["product_id"]).select("order_id", "product_id").distinct()
     return in_period.select("order_id", "customer_id").distinct().join(contents, "order_id")
