@@ -14,7 +14,7 @@ from tillworks.llm import queries, tokens
 from tillworks.llm.words import split_words
 
 SPACING = " \t\n\r\x0b\x0c\x1c\x85  ́"
-TEXTS = st.lists(st.text(st.sampled_from(SPACING + "aB's1.Σ\x00") | st.characters(codec="utf-8")))
+TEXTS = st.lists(st.text(st.sampled_from(SPACING + "aB's1.^Σ") | st.characters(codec="utf-8")))
 
 
 def definition(vocabulary: str) -> str:

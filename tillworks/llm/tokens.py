@@ -18,7 +18,8 @@ ID_TYPE = np.dtype("<u4")
 
 _CACHED_WORDS = 500_000
 _LONGEST_CACHED_WORD = 24
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 64
+_SEPARATOR = "^"
 _SPACING_PROBE = " It's 42,\tor\n\nso:  they\x0bsay\x0c.\r\n"
 
 
@@ -45,10 +46,11 @@ class Encoder:
         self._tokenizer.no_padding()
         self._cache: dict[str, bytes] = {}
         self.largest_id = max(self._tokenizer.get_vocab().values())
-        marks_word_ends = getattr(self._tokenizer.model, "end_of_word_suffix", None)
-        self._by_word = bool(marks_word_ends) and np.array_equal(
-            self._encode_each([_SPACING_PROBE]).values,
-            self._encode_each(_SPACING_PROBE.split()).values,
+        self._separator = self._ids(_SEPARATOR)
+        self._by_word = (
+            bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
+            and len(self._separator) == 1
+            and self._ids(_SPACING_PROBE) == sum(map(self._ids, _SPACING_PROBE.split()), [])
         )
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
@@ -59,8 +61,11 @@ class Encoder:
             ids = self._encode_each(texts.to_pylist())
         return Ragged(np.insert(ids.values, ids.offsets[1:], end_id), offsets_of(ids.lengths + 1))
 
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
     def _encode_each(self, texts: list[str]) -> Ragged:
-        rows = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        rows = [self._ids(text) for text in texts]
         lengths = [len(row) for row in rows]
         return Ragged(np.fromiter(chain.from_iterable(rows), ID_TYPE), offsets_of(lengths))
 
@@ -78,10 +83,13 @@ class Encoder:
         return Ragged(np.frombuffer(b"".join(packed), ID_TYPE), offsets_of(lengths))
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        cuts = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        return [ids[start:stop] for start, stop in zip(cuts.tolist(), cuts[1:].tolist())]
+        """One call costs far less than one per word, unless a word holds the separator itself."""
+        ids = np.array(self._ids(f" {_SEPARATOR} ".join(words)), ID_TYPE)
+        stops = (np.flatnonzero(ids == self._separator) * ID_TYPE.itemsize).tolist()
+        if len(stops) != len(words) - 1:
+            return [np.array(self._ids(word), ID_TYPE).tobytes() for word in words]
+        packed, starts = ids.tobytes(), [0, *(stop + ID_TYPE.itemsize for stop in stops)]
+        return [packed[start:stop] for start, stop in zip(starts, [*stops, None])]
 
 
 @lru_cache(maxsize=1)
