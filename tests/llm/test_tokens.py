@@ -28,10 +28,15 @@ def assert_encodes(encoder: tokens.Encoder, texts: list[str], vocabulary: str) -
     ]
 
 
+@pytest.fixture(scope="module")
+def encoder():
+    return tokens.Encoder(definition(queries.TOKENIZER))
+
+
 @settings(deadline=None, database=None, derandomize=True)
-@given(TEXTS)
-def test_word_by_word_encoding_gives_the_tokenizers_own_ids(texts):
-    assert_encodes(tokens.encoder_for(definition(queries.TOKENIZER)), texts, queries.TOKENIZER)
+@given(texts=TEXTS)
+def test_word_by_word_encoding_gives_the_tokenizers_own_ids(encoder, texts):
+    assert_encodes(encoder, texts, queries.TOKENIZER)
 
 
 @pytest.mark.parametrize("vocabulary", [queries.TOKENIZER, "byte_bpe_50k.json"])

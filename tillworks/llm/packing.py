@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.expressions import unwrapped
 from tillworks.llm.rows import identified
-from tillworks.llm.tasks import Batches, Columns, map_batches, map_groups, text_slices
-from tillworks.llm.tokens import encoder_for, share_tokenizer
+from tillworks.llm.tasks import Batches, Columns, kept_for_step, map_batches, map_groups, text_slices
+from tillworks.llm.tokens import Encoder, share_tokenizer
 from tillworks.llm.words import runs
 from tillworks.operators.frames import measure
 from tillworks.workspace import spill
@@ -36,7 +36,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
 
     def cut(batches: Batches) -> Iterator[Columns]:
         for batch in text_slices(batches):
-            ids = encoder_for(tokenizer.value).encode(batch["text"], end_id)
+            ids = kept_for_step(Encoder, tokenizer.value).encode(batch["text"], end_id)
             pieces = runs(np.zeros(len(batch), np.int64), -(-ids.lengths // capacity))
             row, start = pieces.row_numbers(), pieces.values * capacity
             cuts = np.append(ids.offsets[row] + start, len(ids.values))

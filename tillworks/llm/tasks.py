@@ -1,7 +1,11 @@
-"""Running Python code inside Spark tasks, on Arrow batches of a bounded size."""
+"""Running Python code inside Spark tasks, on Arrow batches of a bounded size.
+
+Unless the session sets ``spark.sql.execution.arrow.maxBytesPerBatch``, it is set to 4 MB here.
+"""
 
 import io
 import threading
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
@@ -23,12 +27,16 @@ from tillworks.workspace import scratch_folder
 Batches = Iterable[pa.RecordBatch]
 Columns = Mapping[str, Any]
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 _ROW_BYTES = 500
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = threading.Lock()
 
+# In a Python worker: the step that it last worked for, and what that step keeps between its tasks.
+_kept: dict[uuid.UUID, dict] = {}
+
 
 def map_batches(
     df: DataFrame, function: Callable[[Batches], Iterable[Columns | list[dict]]], schema: str
@@ -37,9 +45,11 @@ def map_batches(
 
     It yields columns by name, or lists of rows; a field that a row lacks is null.
     """
-    layout = _prepare(df.sparkSession, schema)
+    _prepare(df.sparkSession)
+    layout, step = _arrow_schema(df.sparkSession, schema), uuid.uuid4()
 
     def run(batches):
+        _work_for(step)
         for output in function(batches):
             if isinstance(output, list):
                 yield pa.RecordBatch.from_pylist(output, layout)
@@ -53,7 +63,8 @@ def map_groups(
     df: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
     """Run ``function`` once per group. The caller must have bounded the size of the groups."""
-    layout = _prepare(df.sparkSession, schema)
+    _prepare(df.sparkSession)
+    layout = _arrow_schema(df.sparkSession, schema)
     return df.groupBy(*keys).applyInArrow(
         lambda group: pa.Table.from_pydict(function(group), layout), schema
     )
@@ -61,27 +72,40 @@ def map_groups(
 
 def drop_texts(df: DataFrame, text: Column, rejects: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     """Drop the rows whose ``text`` is rejected, where they lie. Other columns stay in the JVM."""
-    _supply_package(df.sparkSession)
+    _prepare(df.sparkSession)
+    step = uuid.uuid4()
 
     @F.arrow_udf("boolean")
     def is_rejected(texts: pa.Array) -> pa.Array:
+        _work_for(step)
         slices = text_slices([pa.record_batch({"text": texts})])
         return pa.array(np.concatenate([rejects(some["text"]) for some in slices]))
 
     return df.where(~is_rejected(text))
 
 
+def kept_for_step(build: Callable[[str], Any], argument: str) -> Any:
+    """``build(argument)``, made once per worker and dropped when that turns to another step."""
+    (kept,) = _kept.values()
+    if (build, argument) not in kept:
+        kept[build, argument] = build(argument)
+    return kept[build, argument]
+
+
 def text_slices(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices with about 8 MB of ``text``. No text is ever cut."""
+    """Cut batches into slices with about 4 MB of ``text``. No text is ever cut."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64)
-        starts = np.flatnonzero(np.diff(ends // _SLICE_BYTES, prepend=-1))
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        before = np.cumsum(sizes, dtype=np.int64) - sizes
+        starts = np.flatnonzero(np.diff(before // _SLICE_BYTES, prepend=-1))
         for start, stop in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, stop - start)
+            # A worker would otherwise hold on to the most that Arrow ever needed.
+            pa.default_memory_pool().release_unused()
 
 
 def in_batches(rows: Iterable[dict], bulky: str) -> Iterator[list[dict]]:
-    """Gather rows into lists of about 8 MB, going by the length of their field ``bulky``."""
+    """Gather rows into lists of about 4 MB, going by the length of their field ``bulky``."""
     batch, size = [], 0
     for row in rows:
         batch.append(row)
@@ -93,8 +117,19 @@ def in_batches(rows: Iterable[dict], bulky: str) -> Iterator[list[dict]]:
         yield batch
 
 
-def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
+def _work_for(step: uuid.UUID) -> None:
+    if step not in _kept:
+        _kept.clear()
+        _kept[step] = {}
+
+
+def _prepare(spark: SparkSession) -> None:
     _supply_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _SLICE_BYTES)
+
+
+def _arrow_schema(spark: SparkSession, schema: str) -> pa.Schema:
     large = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     return to_arrow_schema(StructType.fromDDL(schema), prefers_large_types=large)
 

@@ -27,8 +27,15 @@ from pyspark.sql import functions as F
 from tillworks.llm import storage
 from tillworks.llm.ranges import id_range
 from tillworks.llm.rows import identified, join_lookup
-from tillworks.llm.tasks import Batches, Columns, in_batches, map_batches, text_slices
-from tillworks.llm.tokens import ID_TYPE, encoder_for, share_tokenizer
+from tillworks.llm.tasks import (
+    Batches,
+    Columns,
+    in_batches,
+    kept_for_step,
+    map_batches,
+    text_slices,
+)
+from tillworks.llm.tokens import ID_TYPE, Encoder, share_tokenizer
 from tillworks.session import shuffle_partitions
 from tillworks.sources.files import absolute
 
@@ -91,7 +98,7 @@ def write_token_files(
         slices = text_slices(batches)
         if (first := next(slices, None)) is None:
             return
-        encoder = encoder_for(tokenizer.value)
+        encoder = kept_for_step(Encoder, tokenizer.value)
         planes = -(-max(encoder.largest_id, end_id, 1).bit_length() // plane_bits)
         with storage.create(_file_path(folder, first["file"][0].as_py())) as file:
             writer = _Writer(file, Layout(chunk_ids, plane_bits, planes))

@@ -1,7 +1,6 @@
 """Encoding texts with a ``tokenizers`` vocabulary inside tasks."""
 
 import os
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -90,9 +89,3 @@ class Encoder:
             return [np.array(self._ids(word), ID_TYPE).tobytes() for word in words]
         packed, starts = ids.tobytes(), [0, *(stop + ID_TYPE.itemsize for stop in stops)]
         return [packed[start:stop] for start, stop in zip(starts, [*stops, None])]
-
-
-@lru_cache(maxsize=1)
-def encoder_for(definition: str) -> Encoder:
-    """One encoder per Python worker, so that its cache serves the worker's later tasks too."""
-    return Encoder(definition)
