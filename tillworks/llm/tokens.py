@@ -1,7 +1,7 @@
 """Encoding texts with a ``tokenizers`` vocabulary inside tasks."""
 
 import os
-from itertools import chain
+from itertools import chain, compress, islice
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +17,7 @@ ID_TYPE = np.dtype("<u4")
 
 _CACHED_WORDS = 500_000
 _LONGEST_CACHED_WORD = 24
-_WORDS_PER_CALL = 64
+_WORDS_PER_CALL = 128
 _SEPARATOR = "^"
 _SPACING_PROBE = " It's 42,\tor\n\nso:  they\x0bsay\x0c.\r\n"
 
@@ -61,7 +61,7 @@ class Encoder:
         return Ragged(np.insert(ids.values, ids.offsets[1:], end_id), offsets_of(ids.lengths + 1))
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _encode_each(self, texts: list[str]) -> Ragged:
         rows = [self._ids(text) for text in texts]
@@ -69,17 +69,19 @@ class Encoder:
         return Ragged(np.fromiter(chain.from_iterable(rows), ID_TYPE), offsets_of(lengths))
 
     def _look_up(self, distinct_words: pa.Array) -> Ragged:
-        words = distinct_words.to_numpy(zero_copy_only=False)
-        packed = np.fromiter(map(self._cache.get, words), object, len(words))
-        missing = np.flatnonzero(np.equal(packed, None))
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            some = missing[start : start + _WORDS_PER_CALL]
-            packed[some] = np.array(self._encode_words(words[some].tolist()), object)
-        sizes = pc.binary_length(distinct_words).to_numpy()
-        new = missing[sizes[missing] <= _LONGEST_CACHED_WORD][: _CACHED_WORDS - len(self._cache)]
-        self._cache.update(zip(words[new], packed[new]))
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // ID_TYPE.itemsize
-        return Ragged(np.frombuffer(b"".join(packed), ID_TYPE), offsets_of(lengths))
+        cached = map(self._cache.get, distinct_words.to_numpy(zero_copy_only=False))
+        packed = pa.array(list(cached), pa.large_binary())
+        unknown = distinct_words.filter(packed.is_null())
+        words, encoded = unknown.to_numpy(zero_copy_only=False).tolist(), []
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            encoded += self._encode_words(words[start : start + _WORDS_PER_CALL])
+        is_short = pc.binary_length(unknown).to_numpy() <= _LONGEST_CACHED_WORD
+        room = _CACHED_WORDS - len(self._cache)
+        self._cache.update(islice(compress(zip(words, encoded), is_short), room))
+
+        packed = pc.replace_with_mask(packed, packed.is_null(), pa.array(encoded, packed.type))
+        offsets = offsets_of(pc.binary_length(packed).to_numpy() // ID_TYPE.itemsize)
+        return Ragged(np.frombuffer(packed.buffers()[-1], ID_TYPE, offsets[-1]), offsets)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """One call costs far less than one per word, unless a word holds the separator itself."""
