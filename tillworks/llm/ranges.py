@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SAMPLED_IDS_PER_RANGE = 50
+_SAMPLED_IDS_PER_RANGE = 400
 
 
 def id_range(docs: DataFrame, ranges: int, tie_hash: Column) -> Column:
