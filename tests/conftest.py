@@ -19,6 +19,9 @@ def spark(tmp_path_factory):
         # Many tiny queries: compiling and recording call sites would take longer than running them.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "3000",
+        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     session = build_session("tillworks-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
