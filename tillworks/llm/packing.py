@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.expressions import unwrapped
 from tillworks.llm.rows import identified
-from tillworks.llm.tasks import Batches, Columns, kept_for_step, map_batches, map_groups, text_slices
+from tillworks.llm.tasks import (
+    Batches,
+    Columns,
+    kept_for_step,
+    map_batches,
+    map_groups,
+    text_slices,
+)
 from tillworks.llm.tokens import Encoder, share_tokenizer
 from tillworks.llm.words import runs
 from tillworks.operators.frames import measure
