@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,6 +89,24 @@ def test_only_the_toxic_rows_go_even_if_they_share_an_id(spark, chain):
     assert_rows(drop_toxic(docs, chain), documents(spark, awkward_rows()))
 
 
+def test_abuse_is_found_at_every_place_in_a_long_clean_text(spark, chain):
+    abuse = " ".join(f"zorx{word(n)} {prose(n, 5)}" for n in range(16))
+    clean = prose(1, 20_000).split()
+    places = [*range(0, 400, 25), 10_000, len(clean)]
+    rows = [(n, " ".join([*clean[:n], abuse, *clean[n:]])) for n in places]
+    kept = drop_toxic(documents(spark, [*rows, (-1, " ".join(clean))]), chain)
+    assert_rows(kept.select("doc_id"), [(-1,)])
+
+
+def test_a_score_does_not_depend_on_the_other_texts_of_its_batch(chain):
+    lengths = (0, 99, 198, 199, 200, 299, 1_000)
+    texts = ["", *(f"zorxa {prose(n, n)} quvvo" for n in lengths), "", prose(1, 400), ""]
+    together = chain.predict(pa.array(texts))
+    for category in CATEGORIES:
+        alone = [chain.predict(pa.array([text]))[category][0] for text in texts]
+        assert together[category] == pytest.approx(alone)
+
+
 def test_without_labels_nothing_is_rejected(spark):
     docs = documents(spark, awkward_rows())
     scored = score_toxicity(docs, train_chain(docs, frame(spark, LABELS, []), CATEGORIES))

@@ -6,7 +6,8 @@ perfect, and a later model would learn to trust them far too much.
 
 The features are words and their first letters, which tie a stem to its inflections and compounds.
 Spark counts them and picks those that point to a category; the weights are then fitted on the
-resulting sparse sample. Scoring is a single pass over the corpus, without a shuffle.
+resulting sparse sample. Scoring is a single pass over the corpus, without a shuffle. A text is
+scored whole and passage by passage, so that abuse cannot hide in a long, otherwise clean document.
 """
 
 from collections.abc import Iterator, Sequence
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from tillworks.llm.linear import Sparse, fit_logistic, sigmoid
 from tillworks.llm.rows import identified, join_lookup, valid_text
 from tillworks.llm.tasks import Batches, Columns, drop_texts, map_batches, text_slices
-from tillworks.llm.words import Ragged, offsets_of, positions_in, split_words, starts_run
+from tillworks.llm.words import Ragged, offsets_of, positions_in, runs, split_words, starts_run
 from tillworks.operators.frames import record, rows_of
 from tillworks.operators.ordering import top_per_group
 from tillworks.workspace import temporary_spills
@@ -32,6 +33,9 @@ _PREFIX_LENGTHS = (3, 4, 5, 6, 7)
 # A text counts as this much longer than it is, so that one word in three is not taken for a rate.
 _PRIOR_WORDS = 50
 
+# Passages overlap by half, so a stretch of half this length lies within one wherever it stands.
+_PASSAGE_WORDS = 200
+
 # The log-likelihood ratio at which a feature's link with a category is significant at 0.1%.
 _MIN_EVIDENCE = 5.4
 
@@ -49,12 +53,28 @@ class ClassifierChain:
     weights: dict[str, np.ndarray]
 
     def predict(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        """The probability of each category, for texts that are not null."""
-        rates, probabilities = _rates(texts, self.features), {}
-        for category, weights in self.weights.items():
-            inputs = _with_earlier(rates, list(probabilities.values()))
-            probabilities[category] = sigmoid(inputs.dot(weights))
-        return probabilities
+        """The probability of each category, for texts that are not null.
+
+        It is that of the whole text or of its worst passage, whichever is higher. A passage's odds
+        are divided by the number of passages, or a long text would be rejected by chance.
+        """
+        words, numbers = _coded(texts, self.features)
+        log_odds = self._log_odds(_rates(words, numbers, words.lengths, len(self.features)))
+        for shift in (0, _PASSAGE_WORDS // 2):
+            passages, counts = _passages(words, shift)
+            lengths = np.full(counts.sum(), _PASSAGE_WORDS)
+            local = self._log_odds(_rates(passages, numbers, lengths, len(self.features)))
+            worst = np.maximum.reduceat(local, offsets_of(counts)[:-1], axis=1)
+            is_long = words.lengths > _PASSAGE_WORDS
+            np.maximum(log_odds, worst - np.log(2 * counts), out=log_odds, where=is_long)
+        return dict(zip(self.weights, sigmoid(log_odds)))
+
+    def _log_odds(self, rates: Sparse) -> np.ndarray:
+        """A row for each category, and a column for each row of ``rates``."""
+        found = []
+        for weights in self.weights.values():
+            found.append(_with_earlier(rates, list(map(sigmoid, found))).dot(weights))
+        return np.array(found)
 
 
 def train_chain(
@@ -101,7 +121,8 @@ def score_toxicity(docs: DataFrame, chain: ClassifierChain, threshold: float = 0
     """Per row: ``doc_id``, ``text_hash``, ``<category>_probability`` for each, and ``rejected``.
 
     A document is rejected if the probability of the chain's last category is above ``threshold``.
-    Each row is judged by its whole text alone; one without words gets the intercepts.
+    Each row is judged by its own text alone, whole and in passages (``ClassifierChain.predict``);
+    one without words gets the intercepts.
     """
     names = [f"{category}_probability" for category in chain.weights]
     shared = docs.sparkSession.sparkContext.broadcast(chain)
@@ -213,7 +234,8 @@ def _collect_rates(
 
     def describe(batches: Batches) -> Iterator[Columns]:
         for batch in text_slices(batches):
-            rates = _rates(batch["text"], features)
+            words, numbers = _coded(batch["text"], features)
+            rates = _rates(words, numbers, words.lengths, len(features))
             offsets = offsets_of(np.bincount(rates.rows, minlength=len(batch)))
             yield {name: batch[name] for name in ("doc_id", "labels", "fold")} | {
                 "columns": pa.ListArray.from_arrays(offsets, rates.columns.astype(np.int32)),
@@ -254,13 +276,25 @@ def _occurrences(words: Ragged, feature_numbers: np.ndarray) -> tuple[np.ndarray
     return *np.divmod(pairs[first], 1 << 32), np.diff(first, append=len(pairs))
 
 
-def _rates(texts: pa.Array, features: pa.Array) -> Sparse:
-    """The square root of each feature's occurrences per hundred words."""
+def _coded(texts: pa.Array, features: pa.Array) -> tuple[Ragged, np.ndarray]:
+    """The words of each text, and the number in ``features`` of each of their ``_spellings``."""
     vocabulary, words = split_words(texts)
-    numbers = positions_in(pa.concat_arrays(_spellings(vocabulary)), features)
+    return words, positions_in(pa.concat_arrays(_spellings(vocabulary)), features)
+
+
+def _passages(words: Ragged, shift: int) -> tuple[Ragged, np.ndarray]:
+    """All passages, and how many each text has. The first of a text is ``shift`` words short."""
+    counts = np.maximum(-(-(words.lengths + shift) // _PASSAGE_WORDS), 1)
+    parts = runs(np.zeros_like(counts), counts)
+    starts = words.offsets[parts.row_numbers()] + (parts.values * _PASSAGE_WORDS - shift).clip(0)
+    return Ragged(words.values, np.append(starts, len(words.values))), counts
+
+
+def _rates(words: Ragged, numbers: np.ndarray, lengths: np.ndarray, features: int) -> Sparse:
+    """The square root of each feature's occurrences per hundred words, in rows of ``lengths``."""
     rows, columns, counts = _occurrences(words, numbers)
-    values = np.sqrt(100 * counts / (words.lengths[rows] + _PRIOR_WORDS))
-    return Sparse(rows, columns, values, (len(texts), len(features)))
+    values = np.sqrt(100 * counts / (lengths[rows] + _PRIOR_WORDS))
+    return Sparse(rows, columns, values, (len(lengths), features))
 
 
 def _with_earlier(rates: Sparse, probabilities: list[np.ndarray]) -> Sparse:
