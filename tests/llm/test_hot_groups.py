@@ -21,11 +21,13 @@ JOBS = {
 }
 
 
-@pytest.fixture
-def docs(spark):
+@pytest.fixture(params=["own ids", "no ids"])
+def docs(spark, request):
+    """Without ids, the copies are one row that is repeated."""
     number = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     text = F.format_string("token = made_up_value_%d", number)
-    columns = spark.range(ROWS, numPartitions=8).select("id", text, F.lit("http://a.example/"))
+    doc_id = F.when((number > 0) | F.lit(request.param == "own ids"), F.col("id"))
+    columns = spark.range(ROWS, numPartitions=8).select(doc_id, text, F.lit("http://a.example/"))
     return columns.toDF("doc_id", "text", "url")
 
 

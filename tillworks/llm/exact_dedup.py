@@ -3,10 +3,11 @@
 Hashes only decide where a text goes; equality is always decided on its bytes. Three kinds of rows
 are involved:
 
-* A *member* is a document, with the owner of its text within its own input task.
+* A *member* is a document, with the owner and the copies of its text within its own input task.
 * A *claim* is a distinct text of one task, with that owner. Claims are partitioned by length and
   content hash, so a text with a billion copies arrives once per task, not a billion times.
-* A *link* leads from a claim's owner to the owner that its partition's trie settled on.
+* A *link* leads from a claim's owner to the owner that its partition's trie settled on. A claim
+  that meets no other stands as it is, so a text without copies needs no link.
 
 A trie that outgrows its memory spills subtrees, as claims, into the stored output. They are
 settled in a further pass that has as many partitions as they need.
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.patricia import PatriciaTrie, Terminal
-from tillworks.llm.rows import identified, kept_once
+from tillworks.llm.rows import identified, join_lookup, kept_once
 from tillworks.llm.tasks import Batches, in_batches, map_batches, text_slices
 from tillworks.operators.frames import measure
 from tillworks.session import shuffle_partitions
@@ -55,7 +56,9 @@ def find_exact_duplicates(
     partitions = shuffle_partitions(docs.sparkSession)
     while partitions:
         content = F.when(F.col("kind") == "claim", F.xxhash64(F.lit(len(passes)), "digest"))
-        dealt = rows.repartition(partitions, F.length("text"), content, "id", "text_hash")
+        # Members go by their task too, or the repeats of one row would all gather in one place.
+        spread = content.otherwise(F.xxhash64(F.spark_partition_id(), "id", "text_hash"))
+        dealt = rows.repartition(partitions, F.length("text"), spread)
         passes.append(spill(_apply(dealt, partial(_settle_claims, trie_bytes=trie_bytes))))
         rows = passes[-1].where("kind = 'claim'")
         spilled = measure(rows, size=F.sum(F.length("text").cast("long") + _CLAIM_OVERHEAD)).size
@@ -91,7 +94,7 @@ def _stake_claims(docs: Iterable[dict], fold: bool, trie_bytes: int) -> Iterator
         for terminal in full.terminals():
             claim = _claim(terminal)
             yield claim
-            member = {"kind": "member", "digest": claim["digest"], "owner": terminal.owner}
+            member = claim | {"kind": "member", "text": None}
             for identifier, text_hash in terminal.entries:
                 yield member | {"id": identifier, "text_hash": text_hash}
 
@@ -132,24 +135,23 @@ def _claim(terminal: Terminal) -> dict:
 
 def _links(terminals: Iterable[Terminal]) -> Iterator[dict]:
     for terminal in terminals:
-        link = _claim(terminal) | {"kind": "link", "text": None}
-        for claimant in set(terminal.entries):
-            yield link | {"id": claimant}
+        if len(terminal.entries) > 1:
+            link = _claim(terminal) | {"kind": "link", "text": None}
+            yield from (link | {"id": claimant} for claimant in set(terminal.entries))
 
 
 def _follow_links(passes: list[DataFrame]) -> DataFrame:
     """Lead each member to its final owner. The digest tells apart owners that share an id."""
     members = passes[0].where("kind = 'member'").drop("kind", "text")
+    claim = F.struct("owner", "digest").alias("claim")
+    latest = F.coalesce("settled", F.struct("owner", "copies")).alias("latest")
     for stored in passes:
         links = stored.where("kind = 'link'").select(
-            F.col("id").alias("claimant"),
-            F.col("digest").alias("claimed"),
+            F.struct(F.col("id").alias("owner"), "digest").alias("claim"),
             F.struct("owner", "copies").alias("settled"),
         )
-        same = F.expr("owner <=> claimant AND digest = claimed")
-        latest = F.coalesce("settled", F.struct("owner", "copies")).alias("latest")
         members = (
-            members.join(links, same, "left")
+            join_lookup(members.select("*", claim), links, "claim", "left")
             .select("id", "text_hash", "digest", latest)
             .select("id", "text_hash", "digest", "latest.*")
         )

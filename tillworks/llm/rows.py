@@ -30,7 +30,7 @@ def valid_text() -> Column:
 def identified(docs: DataFrame, binary: bool = False) -> DataFrame:
     """``doc_id``, ``text_hash`` and ``text``, as its bytes or as ``valid_text``."""
     text = whole_text().cast("binary") if binary else valid_text()
-    return docs.select(*_identity(docs), text).toDF(*IDENTITY, "text")
+    return docs.select(*_identity(docs), text.alias("text"))
 
 
 def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -42,14 +42,16 @@ def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
         verdicts.groupBy(*IDENTITY)
         .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
         .where("NOT kept OR rows > 1")
+        .select(F.struct(*IDENTITY).alias("identity"), "kept")
     )
-    single = _matching(docs, exceptions, "left_anti")
+    # Unlike null keys, structs with the same null fields are equal.
+    named = docs.select(F.struct(*_identity(docs)).alias("identity"), F.struct("*").alias("row"))
+    single = join_lookup(named, exceptions, "identity", "left_anti").select("row.*")
     repeated = exceptions.where("kept")
     if repeated.isEmpty():
         return single
     one_of_each = (
-        _matching(docs, repeated, "left_semi")
-        .select(F.struct(*_identity(docs)).alias("identity"), F.struct("*").alias("row"))
+        join_lookup(named, repeated, "identity", "left_semi")
         .groupBy("identity")
         .agg(F.min_by("row", F.to_json("row")).alias("row"))
     )
@@ -63,14 +65,6 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataF
     return salted_join(rows, lookup, key, how)
 
 
-def _identity(docs: DataFrame) -> tuple[Column, Column]:
-    return docs["doc_id"].cast("long"), F.xxhash64(whole_text(docs["text"]))
-
-
-def _matching(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    listed = listed.select(*IDENTITY)
-    if listed.count() <= MAX_BROADCAST_ROWS:
-        listed = F.broadcast(listed)
-    doc_id, text_hash = _identity(docs)
-    same = doc_id.eqNullSafe(listed["doc_id"]) & (text_hash == listed["text_hash"])
-    return docs.join(listed, same, how)
+def _identity(docs: DataFrame) -> list[Column]:
+    parts = docs["doc_id"].cast("long"), F.xxhash64(whole_text(docs["text"]))
+    return [part.alias(name) for part, name in zip(parts, IDENTITY)]
