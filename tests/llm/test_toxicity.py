@@ -11,7 +11,7 @@ from tests.llm.corpus import awkward_rows, documents, prose, word
 from tests.support import assert_rows, data_dir, frame
 from tillworks.llm import queries, toxicity
 from tillworks.llm.linear import Sparse, fit_logistic, sigmoid
-from tillworks.llm.toxicity import drop_toxic, score_toxicity, train_chain
+from tillworks.llm.toxicity import drop_toxic, load_chain, save_chain, score_toxicity, train_chain
 
 CATEGORIES = ("insult", "threat", "toxic")
 LABELS = "doc_id long, insult int, threat int, toxic int"
@@ -107,6 +107,14 @@ def test_a_score_does_not_depend_on_the_other_texts_of_its_batch(chain):
         assert together[category] == pytest.approx(alone)
 
 
+def test_a_stored_chain_gives_the_same_scores(spark, chain, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        load_chain(spark, str(tmp_path))
+    save_chain(spark, chain, str(tmp_path))
+    docs = comments(spark, range(1_000, 1_050))
+    assert_rows(score_toxicity(docs, load_chain(spark, str(tmp_path))), score_toxicity(docs, chain))
+
+
 def test_without_labels_nothing_is_rejected(spark):
     docs = documents(spark, awkward_rows())
     scored = score_toxicity(docs, train_chain(docs, frame(spark, LABELS, []), CATEGORIES))

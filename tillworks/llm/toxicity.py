@@ -17,7 +17,7 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.llm.linear import Sparse, fit_logistic, sigmoid
@@ -26,6 +26,7 @@ from tillworks.llm.tasks import Batches, Columns, drop_texts, map_batches, text_
 from tillworks.llm.words import Ragged, offsets_of, positions_in, runs, split_words, starts_run
 from tillworks.operators.frames import record, rows_of
 from tillworks.operators.ordering import top_per_group
+from tillworks.sources import files
 from tillworks.workspace import temporary_spills
 
 _PREFIX_LENGTHS = (3, 4, 5, 6, 7)
@@ -44,6 +45,8 @@ _MIN_EVIDENCE = 5.4
 _DENSE_SCALE = 10.0
 _PENALTY = 1.0
 
+_CHAIN_FILE = "chain.json"
+
 
 @dataclass(frozen=True)
 class ClassifierChain:
@@ -117,6 +120,21 @@ def train_chain(
     return ClassifierChain(features, weights)
 
 
+def save_chain(spark: SparkSession, chain: ClassifierChain, path: str) -> None:
+    """Store a chain as JSON in the folder ``path``, so that later loads are judged alike."""
+    links = [[category, weights.tolist()] for category, weights in chain.weights.items()]
+    note = {"features": chain.features.to_pylist(), "weights": links}
+    files.write_note(spark, f"{path}/{_CHAIN_FILE}", note)
+
+
+def load_chain(spark: SparkSession, path: str) -> ClassifierChain:
+    """The chain that ``save_chain`` stored in the folder ``path``."""
+    if not (note := files.read_note(spark, f"{path}/{_CHAIN_FILE}")):
+        raise FileNotFoundError(f"There is no complete classifier chain in {path}.")
+    weights = {category: np.array(values) for category, values in note["weights"]}
+    return ClassifierChain(pa.array(note["features"], pa.string()), weights)
+
+
 def score_toxicity(docs: DataFrame, chain: ClassifierChain, threshold: float = 0.5) -> DataFrame:
     """Per row: ``doc_id``, ``text_hash``, ``<category>_probability`` for each, and ``rejected``.
 
