@@ -134,6 +134,29 @@ def test_a_missing_or_recased_column_leaves_the_earlier_outputs_intact(
     assert outputs() == before
 
 
+@pytest.mark.parametrize("table", ["events", "products"], ids=["single line", "multi line"])
+def test_the_header_of_every_part_is_checked_before_any_write(
+    spark, tmp_path, deliver, folders, table
+):
+    deliver(**{table: None})
+    header, *records = DELIVERY[table]
+    parts = tmp_path / "raw" / f"{table}.csv"
+    parts.mkdir()
+    (parts / "empty.csv").touch()
+    for number in range(30):
+        (parts / f"{number}.csv").write_text("\n".join([header, *records * 20]))
+    names = header.split(",")
+    for stray in (header.upper(), ",".join(names[1:]), ",".join(reversed(names))):
+        (parts / "stray.csv").write_text(f"{stray}\n{records[0]}")
+        with pytest.raises(BatchFailed, match="(?s)stage inputs.*stray.csv"):
+            run_daily_batch(spark, *folders, strict=False)
+        assert not written(tmp_path)
+
+    (parts / "stray.csv").write_text(f"\ufeff{header}\n")
+    assert_rows(run_daily_batch(spark, *folders).reports.long_form(), FIGURES)
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
 def test_the_gate_and_cleaning_share_one_parse(spark, deliver, folders, monkeypatch):
     deliver()
     plans = {}

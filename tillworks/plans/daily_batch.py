@@ -17,7 +17,7 @@ from tillworks.quality.raw import Gate
 from tillworks.schemas import DECLARED, LOADED_AT, TABLES, loaded_schema
 from tillworks.session import run_together
 from tillworks.sources import files
-from tillworks.sources.csv import conform, read_csv_text
+from tillworks.sources.csv import conform, ensure_header, read_csv_text
 from tillworks.workspace import cached
 
 log = logging.getLogger(__name__)
@@ -88,8 +88,8 @@ class DailyBatch:
     ``multi_line`` names the tables whose quoted fields can hold line breaks; the files of the
     others can be split over many tasks.
 
-    A missing file, or a header without one of the ``NEEDED_COLUMNS``, always fails the run before
-    anything is written.
+    A missing file, a header without one of the ``NEEDED_COLUMNS``, or a folder whose files differ
+    in their headers, always fails the run before anything is written.
     """
 
     spark: SparkSession
@@ -146,6 +146,8 @@ class DailyBatch:
         lacking = {table: NEEDED_COLUMNS[table] - set(text[table].columns) for table in TABLES}
         if missing := {table: sorted(names) for table, names in lacking.items() if names}:
             raise MissingColumns(missing)
+        in_parts = [table for table in TABLES if len(text[table].inputFiles()) > 1]
+        run_together(self.spark, lambda table: self._check_parts(table, text[table]), in_parts)
         return text
 
     def validate(self, text: Mapping[str, DataFrame]) -> dict[str, int]:
@@ -190,6 +192,9 @@ class DailyBatch:
         path = self._raw_path(table)
         return read_csv_text(self.spark, path, self.missing_tokens, table in self.multi_line)
 
+    def _check_parts(self, table: str, text: DataFrame) -> None:
+        ensure_header(self.spark, self._raw_path(table), text.columns, table in self.multi_line)
+
     def _typed(self, text: DataFrame, table: str) -> DataFrame:
         schema = loaded_schema(table) if LOADED_AT in text.columns else DECLARED[table]
         return parse_timestamps(conform(text, schema), RECIPES[table].timestamps, self.time_pattern)

@@ -17,6 +17,7 @@ from tillworks.functions.fields import (
     null_if_missing,
     split_fields,
 )
+from tillworks.session import with_settings
 from tillworks.sources.files import ensure_replaceable
 
 # RFC 4180: a quote is doubled, a backslash is ordinary, and white space belongs to the field.
@@ -34,6 +35,16 @@ _UNUSED_NULL_MARKER = "\ufdd0null\ufdd0"
 # Spark would take a NUL before a quote for an escape, unless another character is named for that.
 _UNUSED_ESCAPE = "\ufdd1"
 
+# Opening a file counts as a full task's work, so no two files share a task. Without pruning, the
+# reader compares all the names of a header, and not just those that a query uses.
+_FILE_BY_FILE = {
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+    "spark.sql.csv.parser.columnPruning.enabled": "false",
+    "spark.sql.caseSensitive": "true",
+}
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace an uncompressed export with headers. Null is an empty field; empty text is quoted."""
@@ -76,6 +87,16 @@ def read_csv_text(
     )
 
 
+def ensure_header(spark: SparkSession, path: str, names: Sequence[str], multi_line: bool) -> None:
+    """Fail, naming the file, unless each file's header is exactly ``names``. Empty files pass.
+
+    The reader compares a header when it opens a file. Here every file has a task of its own, which
+    stops after one record, so this costs far less than a read.
+    """
+    probe = with_settings(spark, _FILE_BY_FILE)
+    _reader(probe).csv(path, _all_text(names), multiLine=multi_line).limit(1).count()
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Bind columns to ``schema`` by exact name and convert them; other columns follow unchanged.
 
@@ -108,8 +129,12 @@ def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(**_DIALECT, **unused, enforceSchema=False)
 
 
+def _all_text(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
 def _scan(spark: SparkSession, path: str, names: list[str], multi_line: bool) -> DataFrame:
-    schema = StructType([StructField(name, StringType()) for name in [*names, "_ragged"]])
+    schema = _all_text([*names, "_ragged"])
     text = _reader(spark).csv(
         path, schema, multiLine=multi_line, columnNameOfCorruptRecord="_ragged"
     )
