@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.patricia import PatriciaTrie, Terminal
-from tillworks.llm.rows import identified, join_lookup, kept_once
+from tillworks.llm.rows import identified, kept_once
 from tillworks.llm.tasks import Batches, in_batches, map_batches, text_slices
 from tillworks.operators.frames import measure
+from tillworks.operators.skew import salted_join
 from tillworks.session import shuffle_partitions
 from tillworks.workspace import spill
 
@@ -151,7 +152,7 @@ def _follow_links(passes: list[DataFrame]) -> DataFrame:
             F.struct("owner", "copies").alias("settled"),
         )
         members = (
-            join_lookup(members.select("*", claim), links, "claim", "left")
+            salted_join(members.select("*", claim), links, "claim", "left")
             .select("id", "text_hash", "digest", latest)
             .select("id", "text_hash", "digest", "latest.*")
         )
