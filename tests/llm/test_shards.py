@@ -48,6 +48,16 @@ def test_an_id_with_a_third_of_the_rows_is_spread_over_ranges(spark):
     assert max(size for _, size in sizes) < 250
 
 
+def test_ranges_rise_with_the_id_when_a_third_of_the_ids_are_null(spark):
+    docs = spark.range(30_000).withColumn("doc_id", F.expr("if(id % 3 = 0, null, id)"))
+    ranges = docs.groupBy(id_range(docs, 9, F.xxhash64("id")))
+    nulls_first = F.coalesce("doc_id", F.lit(-1))
+    rows = sorted(ranges.agg(F.count("*"), F.min(nulls_first), F.max(nulls_first)).collect())
+    limits = [limit for row in rows for limit in row[2:]]
+    assert limits == sorted(limits)
+    assert len(rows) == 9 and max(row[1] for row in rows) < 7_000
+
+
 def test_awkward_documents_are_written_whole(spark, tmp_path):
     write_shards(documents(spark, awkward_rows()), str(tmp_path / "shards"), 3)
     stored = spark.read.parquet(str(tmp_path / "shards"))

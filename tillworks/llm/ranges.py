@@ -10,6 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.llm.expressions import quotient
+
 _SAMPLED_IDS_PER_RANGE = 400
 
 
@@ -19,10 +21,7 @@ def id_range(docs: DataFrame, ranges: int, tie_hash: Column) -> Column:
     An id that fills several ranges is dealt over them in the order of ``tie_hash``, a 64-bit hash.
     """
     key = F.col("doc_id").cast("long")
-    ids = docs.select(key)
-    fraction = min(_SAMPLED_IDS_PER_RANGE * ranges / max(ids.count(), 1), 1.0)
-    sample = ids.sample(fraction, seed=0).toArrow()[0].sort(null_placement="at_start")
-    cuts = [sample[n * len(sample) // ranges].as_py() for n in range(1, ranges) if len(sample)]
+    cuts = _sampled_cuts(docs.select(key.alias("id")), ranges)
     bounds, among_nulls = [cut for cut in cuts if cut is not None], cuts.count(None)
     table = F.lit(bounds).cast("array<long>")
     steps = F.lit([1 << bit for bit in reversed(range(ranges.bit_length()))])
@@ -37,3 +36,18 @@ def id_range(docs: DataFrame, ranges: int, tie_hash: Column) -> Column:
     last = count_bounds(operator.le)
     fraction = F.shiftright(tie_hash, 32) + 2**31
     return first + F.shiftright(fraction * (last - first + 1), 32).cast("int")
+
+
+def _sampled_cuts(ids: DataFrame, ranges: int) -> list[int | None]:
+    """The ``id`` at which each range but the first begins, going by a sample of bounded size."""
+    fraction = min(_SAMPLED_IDS_PER_RANGE * ranges / max(ids.count(), 1), 1.0)
+    # Inside a struct, a null id stays in the list and sorts first.
+    in_order = F.sort_array(F.collect_list(F.struct("id")))
+    sample = ids.sample(fraction, seed=0).agg(in_order.alias("sample")).where(F.size("sample") > 0)
+
+    def first_id(number: Column) -> Column:
+        place = quotient(number.cast("long") * F.size("sample"), ranges)
+        return F.get("sample", place.cast("int"))["id"]
+
+    starts = sample.select(F.transform(F.sequence(F.lit(0), F.lit(ranges - 1)), first_id)).first()
+    return starts[0][1:] if starts else []
