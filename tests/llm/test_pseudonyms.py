@@ -72,6 +72,20 @@ def test_a_valid_value_becomes_another_valid_value_of_the_same_shape(spark):
         assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", value)
 
 
+def test_a_neighbouring_word_or_number_does_not_hide_a_value(spark):
+    cases = [
+        ("IBAN ", "BE68 5390 0754 7034", " BIC GEBABEBB"),
+        ("", "AT61 1904 3002 3457 3201", " 2024"),
+        ("", "ES91 2100 0418 4502 0005 1332", " EUR"),
+        ("", "PL61 1090 1014 0000 0712 1981 2874", " 50 PLN"),
+        ("since 2024 ", "5500-0000-0000-0004", " 0129"),
+    ]
+    alone = [row.text for row in rewritten(spark, [value for _, value, _ in cases])]
+    among_others = rewritten(spark, map("".join, cases))
+    for (before, value, after), new, row in zip(cases, alone, among_others, strict=True):
+        assert new != value and row.text == before + new + after
+
+
 def test_what_fails_validation_is_left_alone(spark):
     assert rewritten(spark, [INVALID]) == [(0, INVALID, [])]
 

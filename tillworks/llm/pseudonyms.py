@@ -29,6 +29,25 @@ _DAYS = (17, 4297)
 # Country calling codes: those of one digit, those of two, and otherwise three.
 _CALLING_CODE = r"^\+([17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 
+# Countries whose IBANs end in a full group of four, by the groups after the check digits. Only the
+# length tells where such an IBAN stops and a word like "BIC" begins.
+_FULL_IBAN_GROUPS = {
+    3: "BE",
+    4: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    6: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    7: "LC",
+}
+_IBAN_GROUP = "(?: [A-Z0-9]{4})"
+_IBAN_ACCOUNTS = (
+    "[A-Z0-9]{11,30}",
+    *(rf"(?<=(?:{codes})\d\d){_IBAN_GROUP}{{{n}}}" for n, codes in _FULL_IBAN_GROUPS.items()),
+    _IBAN_GROUP + "{2,7}(?: [A-Z0-9]{1,3})?",
+)
+
+# A number such as a year, standing before a hyphenated card, is not that card's first group.
+_GROUPED_CARD = r"\d{4}(?! \d{4}(?:-\d{4}){3})(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
+
 # The first value and the number of values of an IPv4 octet with one, two and three digits.
 _OCTET_FIRST = [0, 10, 100]
 _OCTET_COUNT = [10, 90, 156]
@@ -176,18 +195,10 @@ def _date_format(pattern: str, *layouts: str) -> Format:
 
 FORMATS = (
     Format("email", r"(?<![.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,8}", _email),
-    Format(
-        "iban",
-        r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)",
-        _iban,
-    ),
+    Format("iban", rf"[A-Z]{{2}}\d\d(?:{'|'.join(_IBAN_ACCOUNTS)})", _iban),
     Format("phone", r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", _phone),
     Format("phone", r"\+[1-9](?:[ -]?\(?\d\)?){7,14}", _phone),
-    Format(
-        "card",
-        r"\d{15,16}|[2-6]\d{12,18}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}",
-        _card,
-    ),
+    Format("card", r"\d{15,16}|[2-6]\d{12,18}|" + _GROUPED_CARD, _card),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _ssn),
     Format("ipv4", r"\d{1,3}(?:\.\d{1,3}){3}", _ipv4),
     _date_format(r"\d{4}-\d\d-\d\d", "yyyy-MM-dd"),
