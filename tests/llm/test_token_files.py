@@ -43,6 +43,9 @@ def test_a_file_is_compressed_planes_and_needs_no_spark_to_read(spark, tmp_path)
     assert list(first_plane) == (ids[:4_096] % 256).tolist()
     assert len(stored) < 2 * len(ids)
     assert np.array_equal(TokenFile(pa.BufferReader(stored)).read(4_000, 5_000), ids[4_000:9_000])
+    for start, count in [(len(ids) - 1, 2), (-1, 2), (0, 0)]:
+        with pytest.raises(IndexError, match="has no stretch"):
+            TokenFile(pa.BufferReader(stored)).read(start, count)
     with pytest.raises(ValueError, match="not a complete"):
         TokenFile(pa.BufferReader(stored[:-1]))
 

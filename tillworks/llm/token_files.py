@@ -164,8 +164,10 @@ class TokenFile:
         self._latest: dict[int, np.ndarray] = {}
 
     def read(self, start: int, count: int) -> np.ndarray:
-        """``count`` ids, at least one, from position ``start``."""
+        """``count`` ids, at least one, from position ``start``. All must lie in the file."""
         size, stop = self.layout.chunk_ids, start + count
+        if not 0 <= start < stop <= self.n_ids:
+            raise IndexError(f"A file of {self.n_ids} ids has no stretch from {start} to {stop}.")
         parts = [
             self._chunk(first // size)[max(start - first, 0) : stop - first]
             for first in range(start - start % size, stop, size)
