@@ -1,17 +1,25 @@
 """Benchmark decontamination. The questions and answers are made up for these tests."""
 
+import random
 import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import awkward_rows, documents, prose, sample
 from tests.support import assert_rows, data_dir, frame
 from tillworks.llm import queries
 from tillworks.llm.bm25 import FULL_SCORE, BlockMaxIndex
-from tillworks.llm.decontamination import drop_contaminated, find_leaks, split_off_answers
-from tillworks.llm.words import Ragged, offsets_of
+from tillworks.llm.decontamination import (
+    Criteria,
+    _build_matchers,
+    drop_contaminated,
+    find_leaks,
+    split_off_answers,
+)
+from tillworks.llm.words import Ragged, offsets_of, positions_in, split_words
 
 ITEMS = [
     (1, prose(101, 30), prose(102, 20)),
@@ -21,12 +29,17 @@ ITEMS = [
     (None, prose(104, 20), ""),
     (5, None, None),
 ]
+VERIFIED = ["item_id", "question_overlap", "answer_overlap", "question_leaked", "answer_leaked"]
 
 
 def items(spark, rows=ITEMS):
     return frame(spark, "item_id long, question string, answer string", rows)
 
 
+def numbered(prefix: str, start: int, stop: int) -> str:
+    return " ".join(f"{prefix}{n}" for n in range(start, stop))
+
+
 @pytest.mark.parametrize("block_size", [1, 4, 1_000])
 @pytest.mark.parametrize("share", [0.05, 0.45, 0.95])
 def test_the_index_retrieves_what_scoring_every_entry_does(block_size, share):
@@ -89,6 +102,61 @@ def test_questions_and_answers_are_verified_apart(spark, words_per_index):
     )
 
 
+def test_a_short_question_or_answer_is_found_without_the_rest_of_its_item(spark):
+    rows = [
+        (1, numbered("q", 0, 13), numbered("a", 0, 19)),
+        (2, numbered("r", 0, 19), numbered("b", 0, 13)),
+    ]
+    scattered = f"{numbered('q', 0, 5)} {prose(1, 200)} {numbered('q', 8, 13)}"
+    texts = [rows[0][1], rows[1][2], numbered("q", 0, 7), scattered, numbered("q", 0, 6)]
+    docs = documents(spark, [(n, f"{prose(n, 50)} {text} end") for n, text in enumerate(texts)])
+    found = find_leaks(docs, items(spark, rows))
+    assert_rows(
+        found.select("doc_id", "item_id", "question_leaked", "answer_leaked"),
+        [(0, 1, True, False), (1, 2, False, True), (2, 1, True, False), (3, 1, True, False)],
+    )
+    assert_rows(found.where("score = 1").select("doc_id"), [(0,), (1,)])
+    assert_rows(drop_contaminated(docs, items(spark, rows)).select("doc_id"), [(4,)])
+
+
+@pytest.mark.parametrize(
+    "criteria",
+    [Criteria(), Criteria(entry_words=4, min_overlap=0.2), Criteria(run_words=2, min_overlap=0.9)],
+)
+def test_the_leaks_are_those_of_verifying_every_item(spark, criteria):
+    rng = random.Random(1)
+    lengths = [(q, a) for q in (0, 1, 3, 13, 19, 40, 150) for a in (0, 1, 6, 13, 19, 70)]
+    rows = [
+        (n, f"{prose(0, n % 3 * 4)} {prose(200 + n, q)}", prose(300 + n, a, rng.choice([4, 3_000])))
+        for n, (q, a) in enumerate(lengths)
+    ] + [(99, prose(98, 13), prose(99, 19))]
+    texts = ["", rows[-1][1], rows[-1][2]]
+    for _, question, answer in rows * 8:
+        words = f"{question} {answer}".split()
+        starts = [rng.randint(0, len(words)) for _ in range(rng.randint(1, 12))]
+        quotes = [" ".join(words[start : start + rng.choice([5, 5, 7, 20])]) for start in starts]
+        texts.append(f" {numbered('gap', 0, rng.choice([0, 1, 70]))} ".join(quotes))
+
+    matcher = _build_matchers(items(spark, rows), criteria, 10**6)[0].value
+    vocabulary, words = split_words(pa.array(texts))
+    known, expected = positions_in(vocabulary, matcher._vocabulary), []
+    for n in range(len(texts)):
+        text, known_runs = known[words.row(n)], {}
+        verdicts = (matcher._verify(i, text, known_runs) for i in range(len(matcher._item_ids)))
+        expected += [(n, *map(leak.get, VERIFIED)) for leak in verdicts if leak]
+
+    docs = documents(spark, enumerate(texts))
+    found = find_leaks(docs, items(spark, rows), criteria)
+    assert len(expected) > 100
+    assert_rows(found.select("doc_id", *VERIFIED), expected)
+    assert_rows(find_leaks(docs, items(spark, rows), criteria, words_per_index=1_500), found)
+
+
+def test_a_leak_needs_some_overlap():
+    with pytest.raises(ValueError, match="min_overlap"):
+        Criteria(min_overlap=0)
+
+
 def test_only_the_contaminated_rows_go_even_if_they_share_an_id(spark):
     leaks = [(7, ITEMS[1][1]), (7, ITEMS[1][1]), (None, ITEMS[4][1])]
     docs = documents(spark, awkward_rows() + leaks)

@@ -54,6 +54,11 @@ class BlockMaxIndex:
         self._block_last = np.maximum.reduceat(self._keys, self._block_start)
         self._strides = [1 << bit for bit in reversed(range((block_size - 1).bit_length()))]
 
+    def weights(self, entry: np.ndarray, term: np.ndarray) -> np.ndarray:
+        """For pairs of an entry and one of its terms, what the term adds to the entry's score."""
+        keys = self._key(term, np.argsort(self._given_as)[entry])
+        return self._impact[np.searchsorted(self._keys, keys)]
+
     def search(self, query: np.ndarray, term: np.ndarray, threshold: int) -> np.ndarray:
         """Rows of (query, entry, score) for every score of at least ``threshold``, which is over 0.
 

@@ -65,7 +65,7 @@ def _drop_leaks(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     items = read_parquet(spark, args.benchmark)
     if not {"question", "answer"} <= set(items.columns):
         items = split_off_answers(items)
-    criteria = Criteria(min_score=args.min_score, min_overlap=args.min_overlap)
+    criteria = Criteria(min_overlap=args.min_overlap)
     return drop_contaminated(read_parquet(spark, args.input), items, criteria)
 
 
@@ -143,7 +143,6 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("drop-leaks", _drop_leaks)
     option("--benchmark", required=True, help="Parquet: item_id, and text or question and answer")
-    option("--min-score", type=float, default=Criteria.min_score, help="share of an item's BM25")
     option("--min-overlap", type=float, default=Criteria.min_overlap, help="share of its words")
 
     option = command("pseudonymize", _pseudonymize)

@@ -1,18 +1,20 @@
 """Finding benchmark items in training documents.
 
-The items are indexed with BM25. Every passage of every document is a query that retrieves all items
-above a threshold, and each of those is verified against the whole document: how much of its
-question, and how much of its answer, stands there word for word. The corpus is never shuffled.
+Questions and answers are indexed with BM25, and the terms are their runs of words. Every passage of
+every document is a query that retrieves all items above a threshold, and each of those is verified
+against the whole document: how much of its question, and how much of its answer, stands there word
+for word. The threshold follows from the verification, so the result is that of verifying every item
+against every document. The corpus is never shuffled.
 """
 
-import math
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.bm25 import FULL_SCORE, BlockMaxIndex
@@ -35,21 +37,24 @@ _LEAKS = (
 class Criteria:
     """What counts as a leak. Words are compared without case and punctuation.
 
-    ``entry_words``: longer items are indexed in equal parts of at most this many words. Passages
-    are twice as long and overlap by half, so every part fits into one wherever it stands.
-    ``min_score``: the share of a part's own BM25 score at which a passage retrieves the item.
+    ``entry_words``: questions and answers are indexed apart, in equal parts with the runs that
+    start at no more than this many words. Passages are twice as long and overlap by half, so every
+    part fits into one wherever it stands. This affects the score, but not what is found.
     ``run_words``: an item's word is covered if it lies in a run of this many of the item's words
     (all, for a shorter item) that the document has too.
-    ``min_overlap``: the covered share at which a question or an answer has leaked.
+    ``min_overlap``: the covered share, over 0, at which a question or an answer has leaked.
     ``min_words``: a question or an answer with fewer words counts only if all the item has leaked.
     """
 
     entry_words: int = 32
-    min_score: float = 0.5
     run_words: int = 5
     min_overlap: float = 0.5
     min_words: int = 13
 
+    def __post_init__(self) -> None:
+        if self.min_overlap <= 0:
+            raise ValueError("min_overlap must be over 0, or every text would leak every item")
+
 
 def split_off_answers(benchmark: DataFrame) -> DataFrame:
     """For items that are one ``text``: the last sentence is the answer, if there are several."""
@@ -70,7 +75,8 @@ def find_leaks(
 
     Returns ``doc_id``, ``text_hash``, ``item_id``, the best passage's ``score``, and for question
     and answer the ``_overlap`` (null if it has no words) and whether it ``_leaked``. Documents and
-    items without words match nothing, and a repeated item counts once.
+    items without words match nothing, and a repeated item counts once. The score is the share of
+    its own BM25 score that a part of the item reaches.
 
     An index is broadcast, so it holds only about ``words_per_index``. A larger benchmark gets
     several, with one scan of the corpus each. They share their statistics and change no result.
@@ -114,26 +120,28 @@ def _build_matchers(items: DataFrame, criteria: Criteria, words_per_index: int)
         .where(F.size("words") > 0)
         .distinct()
     )
+    parsed = parsed.withColumns(_run_columns(criteria.run_words))
     totals = measure(
         parsed,
         n_items=F.count("*"),
         words=F.zeroifnull(F.sum(F.size("words"))),
-        entries=F.sum(F.ceil(F.size("words") / criteria.entry_words)),
+        runs=F.zeroifnull(F.sum(F.size("runs"))),
+        entries=F.sum(sum(F.ceil(F.get("sections", n) / criteria.entry_words) for n in range(3))),
     )
     indexes = totals.words // words_per_index + 1
     parsed = parsed.withColumn("index", F.pmod(F.xxhash64("item_id", "words"), F.lit(indexes)))
     rarity = F.log1p((totals.n_items - F.count("*") + 0.5) / (F.count("*") + 0.5))
     terms = (
-        parsed.select("index", F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy("word")
+        parsed.select("index", F.explode(F.array_distinct("runs")).alias("run"))
+        .groupBy("run")
         .agg(rarity.alias("idf"), F.collect_set("index").alias("indexes"))
     )
 
     def build(number: int) -> Broadcast:
         matcher = _Matcher(
             parsed.where(F.col("index") == number).toArrow(),
-            terms.where(F.array_contains("indexes", number)).select("word", "idf").toArrow(),
-            totals.words / (totals.entries or 1),
+            terms.where(F.array_contains("indexes", number)).select("run", "idf").toArrow(),
+            totals.runs / (totals.entries or 1),
             criteria,
         )
         return items.sparkSession.sparkContext.broadcast(matcher)
@@ -141,6 +149,24 @@ def _build_matchers(items: DataFrame, criteria: Criteria, words_per_index: int)
     return [build(number) for number in range(indexes)]
 
 
+def _run_columns(run_words: int) -> dict[str, Column]:
+    """The hashes of an item's ``runs``, and in ``sections`` how many of them lie in its question,
+    reach from there into its answer, and lie in its answer."""
+
+    def hashed(start: Column) -> Column:
+        return F.xxhash64(*(F.get("words", start + skip) for skip in range(run_words)))
+
+    words, question_words = F.size("words"), F.col("question_words")
+    whole, question, answer = (
+        F.greatest(length - F.least(words, F.lit(run_words)) + 1, F.lit(0))
+        for length in (words, question_words, words - question_words)
+    )
+    return {
+        "runs": F.transform(F.sequence(F.lit(0), whole - 1), hashed),
+        "sections": F.array(question, whole - question - answer, answer),
+    }
+
+
 def _parse_items(batches: Batches) -> Iterator[Columns]:
     for batch in batches:
         columns = {"item_id": batch["item_id"]}
@@ -150,25 +176,76 @@ def _parse_items(batches: Batches) -> Iterator[Columns]:
         yield columns
 
 
+class _RunFinder:
+    """A trie of runs, which are rows of word numbers, with one sorted array for each depth."""
+
+    def __init__(self, known: Ragged, terms: np.ndarray):
+        self._levels = []
+        run, node = np.arange(len(terms)), np.zeros(len(terms), np.int64)
+        for depth in range(known.lengths.max(initial=0)):
+            words = known.values[known.offsets[run] + depth]
+            edges, node = np.unique(self._edge(node, words), return_inverse=True)
+            ends = known.lengths[run] == depth + 1
+            term_at = np.full(len(edges), -1, np.int32)
+            term_at[node[ends]] = terms[run[ends]]
+            self._levels.append((edges, term_at))
+            run, node = run[~ends], node[~ends]
+
+    def find(self, texts: Ragged) -> np.ndarray:
+        """Rows of (text, position in it, term) for every known run. Unknown words are -1."""
+        # An unknown word after each text keeps runs from reaching into the next.
+        words = np.insert(texts.values, texts.offsets[1:], -1)
+        starts = offsets_of(texts.lengths + 1)
+        place = np.flatnonzero(words >= 0)
+        node, found = np.zeros_like(place), [np.empty((0, 3), np.int64)]
+        for depth, (edges, term_at) in enumerate(self._levels):
+            sought = self._edge(node, words[place + depth])
+            node = np.searchsorted(edges, sought)
+            goes_on = edges.take(node, mode="clip") == sought
+            place, node = place[goes_on], node[goes_on]
+            ends = term_at[node] >= 0
+            row = np.searchsorted(starts, place[ends], side="right") - 1
+            found.append(np.column_stack([row, place[ends] - starts[row], term_at[node[ends]]]))
+        return np.concatenate(found)
+
+    @staticmethod
+    def _edge(node: np.ndarray, word: np.ndarray) -> np.ndarray:
+        return (node << 32) + word
+
+
 class _Matcher:
     """One index, with the items behind its entries."""
 
     def __init__(self, items: pa.Table, terms: pa.Table, mean_length: float, criteria: Criteria):
-        terms, words = terms.sort_by("word"), items["words"].combine_chunks()
+        terms, words = terms.sort_by("run"), items["words"].combine_chunks()
         self._criteria = criteria
-        self._vocabulary = terms["word"].combine_chunks()
+        self._vocabulary = words.flatten().unique()
         self._item_ids = items["item_id"].to_pylist()
         self._question_words = items["question_words"].to_pylist()
         self._items = Ragged(
             positions_in(words.flatten(), self._vocabulary),
             offsets_of(words.value_lengths().to_numpy()),
         )
-        lengths = self._items.lengths
-        parts = runs(np.zeros_like(lengths), -(-lengths // criteria.entry_words))
-        self._item_of = item = parts.row_numbers()
-        starts = self._items.offsets[item] + parts.values * lengths[item] // parts.lengths[item]
-        entries = Ragged(self._items.values, np.append(starts, len(self._items.values)))
+        self._n_terms = max(len(terms), 1)
+        hashes, sections = (
+            items[name].combine_chunks().flatten().to_numpy() for name in ("runs", "sections")
+        )
+        term = np.searchsorted(terms["run"].to_numpy(), hashes)
+        sizes = np.minimum(self._items.lengths, criteria.run_words)
+        firsts = runs(self._items.offsets[:-1], self._items.lengths - sizes + 1)
+        places = runs(firsts.values, sizes[firsts.row_numbers()])
+        self._finder = _RunFinder(Ragged(self._items.values[places.values], places.offsets), term)
+
+        parts = runs(np.zeros(len(sections), np.int64), -(-sections // criteria.entry_words))
+        of = parts.row_numbers()
+        starts = offsets_of(sections)[of] + parts.values * sections[of] // parts.lengths[of]
+        entries = Ragged(term, np.append(starts, len(term)))
+        self._item_of = firsts.row_numbers()[starts]
         self._index = BlockMaxIndex(entries, terms["idf"].to_numpy(), mean_length)
+        weights = Ragged(self._index.weights(entries.row_numbers(), term), firsts.offsets)
+        self._thresholds = np.array(
+            [self._threshold(item, weights.row(item)) for item in range(len(items))], np.int64
+        )
 
     def match(self, docs: pa.RecordBatch) -> list[dict]:
         return [
@@ -188,18 +265,30 @@ class _Matcher:
                 if verdict := self._verify(item, texts.row(row), known_runs):
                     yield row, verdict | {"score": min(score / FULL_SCORE, 1.0)}
 
+    def _threshold(self, item: int, weights: np.ndarray) -> int:
+        """A score that some passage reaches in every text that leaks the item.
+
+        A text may scatter the runs, one to a passage. But all the runs that weigh less than this
+        are together no leak, so it has to hold one that weighs as much or more.
+        """
+
+        def is_leak(heaviest: int) -> bool:
+            return self._judge(item, weights <= heaviest) is not None
+
+        levels = distinct(weights)
+        return levels[bisect_left(levels[:-1], True, key=is_leak)]
+
     def _retrieve(self, texts: Ragged) -> dict[int, dict[int, int]]:
         """For each text, the items that its passages retrieve, with their best scores."""
-        stride, n_terms = self._criteria.entry_words, max(len(self._vocabulary), 1)
+        stride, n_terms = self._criteria.entry_words, self._n_terms
         passages = offsets_of(np.maximum(-(-texts.lengths // stride) - 1, 1))
-        place = np.flatnonzero(texts.values >= 0)
-        row = texts.row_numbers()[place]
-        later = passages[row] + (place - texts.offsets[row]) // stride
+        row, place, term = self._finder.find(texts).T
+        later = passages[row] + place // stride
         both = np.clip([later - 1, later], passages[row], passages[row + 1] - 1)
-        passage, term = np.divmod(distinct((both * n_terms + texts.values[place]).ravel()), n_terms)
+        passage, term = np.divmod(distinct((both * n_terms + term).ravel()), n_terms)
 
-        threshold = max(math.ceil(self._criteria.min_score * FULL_SCORE), 1)
-        passage, entry, score = self._index.search(passage, term, threshold).T
+        hits = self._index.search(passage, term, self._thresholds.min(initial=FULL_SCORE))
+        passage, entry, score = hits[hits[:, 2] >= self._thresholds[self._item_of[hits[:, 1]]]].T
         rows = np.searchsorted(passages, passage, side="right") - 1
         best: dict[int, dict[int, int]] = {}
         for row, item, points in np.column_stack([rows, self._item_of[entry], score]).tolist():
@@ -213,6 +302,11 @@ class _Matcher:
         if size not in known_runs:
             known_runs[size] = set(_runs_of(text, size))
         found = [run in known_runs[size] for run in _runs_of(words, size)]
+        return self._judge(item, np.array(found))
+
+    def _judge(self, item: int, found: np.ndarray) -> dict | None:
+        """The leak, if any, in a text with these of the item's runs. More runs never undo one."""
+        size = min(self._criteria.run_words, len(self._items.row(item)))
         covered = np.convolve(found, np.ones(size, bool))
 
         verdict, all_leaked, telling = {"item_id": self._item_ids[item]}, True, False
