@@ -119,6 +119,21 @@ def test_a_short_question_or_answer_is_found_without_the_rest_of_its_item(spark)
     assert_rows(drop_contaminated(docs, items(spark, rows)).select("doc_id"), [(4,)])
 
 
+def test_a_long_quote_is_a_leak_however_long_the_item(spark):
+    benchmark = items(spark, [(1, numbered("w", 0, 400), numbered("w", 400, 500))])
+    leaks = [(100, 299), (30, 55), (0, 13), (387, 412), (400, 413), (487, 500), (394, 407)]
+    spans = [*leaks, (100, 112), (394, 406)]
+    texts = [numbered("w", *span) for span in spans]
+    texts.append(f"{numbered('w', 0, 12)} changed {numbered('w', 13, 25)}")
+    docs = documents(spark, [(n, f"{prose(n, 50)} {text} end") for n, text in enumerate(texts)])
+    leaked = [(True, False)] * 4 + [(False, True)] * 2 + [(True, True)]
+    assert_rows(
+        find_leaks(docs, benchmark).select("doc_id", "question_leaked", "answer_leaked"),
+        [(n, *fields) for n, fields in enumerate(leaked)],
+    )
+    assert_rows(drop_contaminated(docs, benchmark).select("doc_id"), [(7,), (8,), (9,)])
+
+
 @pytest.mark.parametrize(
     "criteria",
     [Criteria(), Criteria(entry_words=4, min_overlap=0.2), Criteria(run_words=2, min_overlap=0.9)],

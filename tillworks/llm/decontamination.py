@@ -44,12 +44,15 @@ class Criteria:
     (all, for a shorter item) that the document has too.
     ``min_overlap``: the covered share, over 0, at which a question or an answer has leaked.
     ``min_words``: a question or an answer with fewer words counts only if all the item has leaked.
+    ``quote_words``: this many covered words in a row leak a question or an answer of any length.
+    If they reach from one into the other, and the item would otherwise pass, both have leaked.
     """
 
     entry_words: int = 32
     run_words: int = 5
     min_overlap: float = 0.5
     min_words: int = 13
+    quote_words: int = 13
 
     def __post_init__(self) -> None:
         if self.min_overlap <= 0:
@@ -313,11 +316,20 @@ class _Matcher:
         fields = np.split(covered, [self._question_words[item]])
         for name, field in zip(("question", "answer"), fields):
             overlap = float(field.mean()) if len(field) else None
-            leaked = overlap is not None and overlap >= self._criteria.min_overlap
+            quoted = self._has_quote(field)
+            leaked = quoted or (overlap is not None and overlap >= self._criteria.min_overlap)
             verdict |= {f"{name}_overlap": overlap, f"{name}_leaked": leaked}
             all_leaked &= leaked or overlap is None
-            telling |= leaked and len(field) >= self._criteria.min_words
-        return verdict if all_leaked or telling else None
+            telling |= quoted or (leaked and len(field) >= self._criteria.min_words)
+        if all_leaked or telling:
+            return verdict
+        if self._has_quote(covered):
+            return verdict | {"question_leaked": True, "answer_leaked": True}
+        return None
+
+    def _has_quote(self, covered: np.ndarray) -> bool:
+        gaps = np.flatnonzero(np.concatenate([[True], ~covered, [True]]))
+        return bool(np.diff(gaps).max() > self._criteria.quote_words)
 
 
 def _runs_of(terms: np.ndarray, size: int) -> Iterator[tuple[int, ...]]:
