@@ -21,7 +21,7 @@ PLAIN_RULES = [
 
 def base_spans(text: str | None) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, shortest in PLAIN_RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -47,6 +47,14 @@ def test_base_spans_equal_a_plain_search_on_generated_and_awkward_texts(spark):
     assert {secret.kind for row in found for secret in row.secrets} == {"assign", "access", "hex"}
 
 
+def test_an_assignment_spans_its_whole_match_but_is_known_by_its_value(spark):
+    value = "0123456789abcdef"
+    docs = documents(spark, [(1, f'😀 Token" = "{value}", password=too_short')])
+    secrets = scan_secrets(docs, "key", "owner").first().secrets
+    assert [secret[:3] for secret in secrets] == [("assign", 2, 28), ("hex", 12, 28)]
+    assert {secret.sha256 for secret in secrets} == {hashlib.sha256(value.encode()).hexdigest()}
+
+
 def test_further_rules_find_the_value_alone(spark):
     token = random_token(1, 44)
     cases = {

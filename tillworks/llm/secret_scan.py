@@ -18,12 +18,17 @@ from tillworks.workspace import spill
 
 
 class Rule(NamedTuple):
-    """A secret is a ``value`` of at least ``min_length`` characters that follows a ``lead``."""
+    """A secret is a ``value`` of at least ``min_length`` characters that follows a ``lead``.
+
+    Its span is the whole match if ``spans_lead`` is set, and otherwise the value. Either way, only
+    the value is measured, hashed and graded.
+    """
 
     kind: str
     value: str
     lead: str = ""
     min_length: int = 1
+    spans_lead: bool = False
 
 
 BASE_RULES = (
@@ -32,6 +37,7 @@ BASE_RULES = (
         "[A-Za-z0-9+/_.=-]+",
         lead="""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?""",
         min_length=12,
+        spans_lead=True,
     ),
     Rule("access", "AKIA[A-Z0-9]{14,}"),
     Rule("hex", "[0-9a-f]{16,}"),
@@ -119,15 +125,17 @@ def scan_secrets(
 
 def _candidates(rule: Rule, rank: int) -> Column:
     def locate(match: Column, end: Column) -> Column:
-        return record(value=F.regexp_replace(match, f"^{rule.lead}", ""), end=end)
+        value = F.regexp_replace(match, f"^{rule.lead}", "")
+        start = end - F.length(match if rule.spans_lead else value)
+        return record(value=value, start=start, end=end)
 
     def describe(found: Column) -> Column:
-        value, end = found["value"], found["end"]
+        value = found["value"]
         return record(
             kind=rule.kind,
             rank=rank,
-            start=end - F.length(value),
-            end=end,
+            start=found["start"],
+            end=found["end"],
             sha256=F.sha2(value, 256),
             looks_random=(_entropy(value) >= _MIN_BITS_PER_CHARACTER) & ~value.rlike(_PLACEHOLDER),
         )
