@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, data_dir, frame, sql_rows, table
+from tests.support import assert_rows, data_dir, frame, recorded_tasks, sql_rows, table
 from tillworks.models import customers
 from tillworks.models.categories import propose_categories
 from tillworks.models.history import purchases
@@ -215,6 +215,18 @@ def test_a_reseller_is_offered_the_few_products_left(spark):
     assert_rows(offers.select("rec_rank", "product_id"), [(1, 98), (2, 99)])
 
 
+def test_candidates_are_ranked_in_small_tasks_that_pass_on_only_the_best(spark, tmp_path):
+    rng = random.Random(4)
+    owned = [(buyer, product) for buyer in range(400) for product in rng.sample(range(900), 5)]
+    offers = recommend(history_of(spark, owned), rows_per_task=500)
+    with recorded_tasks(spark, tmp_path / "log") as tasks:
+        assert len(offers.collect()) == 4_000
+    last_shuffle = max(task.stage for task in tasks if task.sent)
+    ranking = [task for task in tasks if task.stage == last_shuffle]
+    assert max(task.received for task in ranking) < 1_500
+    assert sum(task.sent for task in ranking) == 4_000
+
+
 def test_the_top_offers_are_those_of_a_ranking_of_the_whole_catalogue(spark):
     rng = random.Random(3)
     owned = {(buyer, int(rng.expovariate(0.05))) for buyer in range(80) for _ in range(buyer % 9)}

@@ -17,6 +17,7 @@ from tillworks.operators.cleaning import drop_missing, rows_between
 from tillworks.operators.frames import union_all
 from tillworks.operators.ordering import top_per_group, with_running_totals
 from tillworks.operators.skew import splittable
+from tillworks.session import ROWS_PER_TASK, partitions_for
 from tillworks.workspace import materialize, spill, temporary_spills
 
 _POPULARITY_WEIGHT = 4.0
@@ -35,12 +36,15 @@ def purchase_history(
     return in_period.select("order_id", "customer_id").distinct().join(contents, "order_id")
 
 
-def recommend(history: DataFrame, n: int = 10, lane_size: int = 10_000) -> DataFrame:
+def recommend(
+    history: DataFrame, n: int = 10, lane_size: int = 10_000, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """Each customer's ``n`` best-scoring products of those that others bought and they did not.
 
     The result is exact over the whole catalogue. Within a family, and outside a customer's
     families, scores follow popularity; so of a list in which they own h products, only the first
-    n + h can matter. Long lists are handled in lanes of ``lane_size``, which changes no row.
+    n + h can matter. Long lists are handled in lanes of ``lane_size``, and a task ranks about
+    ``rows_per_task`` candidates. Neither changes a row.
     """
     history = materialize(history)
     owned = materialize(history.select("customer_id", "product_id").distinct())
@@ -69,30 +73,35 @@ def recommend(history: DataFrame, n: int = 10, lane_size: int = 10_000) -> DataF
     def offers(lists: DataFrame, by: str, first: Column, last: Column) -> DataFrame:
         lane = F.explode(F.sequence(first, last, F.lit(lane_size).cast("bigint")))
         numbers = F.explode(F.sequence("lane", F.least(F.col("lane") + lane_size - 1, last)))
+        score = F.col("buyers") * (F.col("per_buyer") + _POPULARITY_WEIGHT / F.col("purchases"))
         return (
             lists.withColumn("lane", lane)
             .repartition("customer_id", "lane")
-            .select("customer_id", "per_buyer", numbers.alias(by))
-            .join(catalogue, by)
-            .select("customer_id", "product_id", "per_buyer")
+            .select("customer_id", "owned", "per_buyer", numbers.alias(by))
+            # Hashing a share of the catalogue spares a sort of the far more numerous offers.
+            .join(catalogue.hint("shuffle_hash"), by)
+            .select("customer_id", "owned", "product_id", score.alias("score"), "place")
         )
 
     last_seat = F.least(F.col("first") + F.col("in_family") + n - 1, "last")
     anyone = customers.withColumn("per_buyer", F.lit(0.0))
+    unscored = dict.fromkeys(["score", "place"], F.lit(None))
     candidates = [
         offers(tastes, "seat", F.col("first"), last_seat),
         offers(anyone, "place", F.lit(1), F.col("owned") + n),
-        owned.withColumn("per_buyer", F.lit(None)),
+        owned.join(splittable(customers), "customer_id").withColumns(unscored),
     ]
-    score = F.col("buyers") * (F.col("per_buyer") + _POPULARITY_WEIGHT / F.col("purchases"))
-    has_it = F.bool_or(F.isnull("per_buyer"))
+    # Most customers have one lane, so the task that merges their candidates passes on only n.
+    lane = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("owned") / lane_size))
+    tasks = partitions_for(history.sparkSession, owned.count() * (n + 3), rows_per_task)
+    has_it = F.bool_or(F.isnull("score"))
     scored = (
         union_all(candidates)
-        .groupBy("customer_id", "product_id")
-        .agg(F.max("per_buyer").alias("per_buyer"), has_it.alias("has_it"))
+        .withColumn("lane", lane)
+        .repartition(tasks, "customer_id", "lane")
+        .groupBy("customer_id", "lane", "product_id")
+        .agg(F.max("score").alias("score"), F.max("place").alias("place"), has_it.alias("has_it"))
         .where(~F.col("has_it"))
-        .join(catalogue, "product_id")
-        .select("customer_id", "product_id", score.alias("score"), "place")
     )
     best = top_per_group(scored, ["customer_id"], [F.desc("score"), F.asc("place")], n, "rec_rank")
     return best.select("customer_id", "rec_rank", "product_id", "score")

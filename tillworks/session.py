@@ -23,6 +23,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Grouping or sorting this many narrow rows takes a task a few hundred megabytes at most.
+ROWS_PER_TASK = 500_000
+
 
 def build_session(
     app_name: str = "tillworks",
@@ -64,3 +67,12 @@ def run_together(
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions the session uses for a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def partitions_for(spark: SparkSession, rows: int, rows_per_task: int = ROWS_PER_TASK) -> int:
+    """Enough partitions for ``rows`` to come to ``rows_per_task`` each, and to use every core.
+
+    Adaptive execution goes by the compressed bytes that enter a task. That says little about its
+    memory if the rows compress well, or are multiplied before they are grouped.
+    """
+    return max(spark.sparkContext.defaultParallelism, -(-rows // rows_per_task))
