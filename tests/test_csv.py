@@ -54,6 +54,17 @@ def test_an_export_reads_back_unchanged(spark, tmp_path):
     assert_rows(read_csv(spark, str(tmp_path), df.schema, missing_tokens=(), multi_line=True), df)
 
 
+@pytest.mark.parametrize(("text", "multi_line"), EACH_READER)
+def test_a_compressed_export_is_smaller_and_reads_back_unchanged(spark, tmp_path, text, multi_line):
+    df = frame(spark, "n bigint, text string", [(n, text * 5) for n in range(1_000)]).coalesce(2)
+    sizes = {}
+    for codec in ("none", "gzip"):
+        write_csv(df, str(tmp_path / codec), compression=codec)
+        sizes[codec] = sum(part.stat().st_size for part in (tmp_path / codec).glob("part-*"))
+    assert sizes["gzip"] < sizes["none"] / 4
+    assert_rows(read_csv(spark, str(tmp_path / "gzip"), df.schema, multi_line=multi_line), df)
+
+
 def test_columns_bind_by_header_name(spark, csv_file):
     path = csv_file('\ufeffnote,name,Email,customer_id,country\nkept,"a ""q"", b",x,3.0,NA\n')
     df = read_csv(spark, path, DECLARED["customers"])

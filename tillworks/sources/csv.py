@@ -46,13 +46,16 @@ _FILE_BY_FILE = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Replace an uncompressed export with headers. Null is an empty field; empty text is quoted."""
+def write_csv(df: DataFrame, path: str, compression: str = "none") -> None:
+    """Replace an export with headers. Null is an empty field; empty text is quoted.
+
+    ``compression`` is a Spark codec such as gzip, which the readers know by the files' extension.
+    """
     ensure_replaceable(df.sparkSession, path)
     # The writer's own format for times would cut them to milliseconds.
     times = [name for name, kind in df.dtypes if kind == "timestamp_ntz"]
     text = df.withColumns({name: column_named(name).cast("string") for name in times})
-    text.write.mode("overwrite").options(**_DIALECT, compression="none").csv(path)
+    text.write.mode("overwrite").options(**_DIALECT, compression=compression).csv(path)
 
 
 def read_csv(
