@@ -2,6 +2,7 @@
 
 import logging
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import Stopped, assert_rows, at, plan_of
@@ -97,6 +98,14 @@ def test_a_sound_delivery_runs_through_and_a_rerun_changes_nothing(spark, delive
     )
 
 
+def test_the_clean_layer_is_stored_with_zstandard(spark, tmp_path, deliver, folders):
+    deliver()
+    DailyBatch(spark, *folders).run(["clean"])
+    parts = map(pq.read_metadata, (tmp_path / "clean").glob("*/part-*"))
+    codecs = {part.row_group(0).column(0).compression for part in parts if part.num_rows}
+    assert codecs == {"ZSTD"}
+
+
 def test_other_spellings_of_times_and_missing_values_can_be_declared(spark, deliver, folders):
     deliver(orders=[DELIVERY["orders"][0], "1,1,31/01/2025 10:00,card,0,10,10,NA"])
     options = {"missing_tokens": ["NA"], "time_pattern": "dd/MM/yyyy HH:mm"}

@@ -12,6 +12,9 @@ from tillworks.sources.csv import read_csv_text, write_csv
 from tillworks.sources.files import data_files
 from tillworks.sources.parquet import read_parquet, write_parquet
 
+# Every batch rewrites the layer in full, so it is packed tighter than Spark's default would.
+_COMPRESSION = "zstd"
+
 
 def clean_path(clean_dir: str, table: str, file_format: str = "parquet") -> str:
     """Where the layer keeps a table."""
@@ -24,7 +27,8 @@ def store_clean_layer(
     """Clean the raw tables, replace their Parquet datasets and return them as stored."""
 
     def store(table: str) -> DataFrame:
-        return write_parquet(RECIPES[table].clean(raw[table]), clean_path(clean_dir, table))
+        rows = RECIPES[table].clean(raw[table])
+        return write_parquet(rows, clean_path(clean_dir, table), compression=_COMPRESSION)
 
     return run_together(spark, store, raw)
 

@@ -22,10 +22,15 @@ def read_extract(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_parquet(spark, extract_path(data_dir, table))
 
 
-def write_parquet(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Replace the whole dataset at ``path`` and return it, read back."""
+def write_parquet(
+    df: DataFrame, path: str, *partition_by: str, compression: str | None = None
+) -> DataFrame:
+    """Replace the whole dataset at ``path`` and return it, read back.
+
+    Without a ``compression``, the session's codec is used.
+    """
     ensure_replaceable(df.sparkSession, path)
-    _overwrite(df, path, partition_by, "static")
+    _overwrite(df, path, partition_by, "static", compression)
     return read_parquet(df.sparkSession, path, df.schema)
 
 
@@ -34,6 +39,12 @@ def replace_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
     _overwrite(df, path, partition_by, "dynamic")
 
 
-def _overwrite(df: DataFrame, path: str, partition_by: tuple[str, ...], scope: str) -> None:
+def _overwrite(
+    df: DataFrame,
+    path: str,
+    partition_by: tuple[str, ...],
+    scope: str,
+    compression: str | None = None,
+) -> None:
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", scope)
-    writer.parquet(path, partitionBy=list(partition_by) or None)
+    writer.parquet(path, partitionBy=list(partition_by) or None, compression=compression)
