@@ -3,6 +3,7 @@
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.odd_shop import NAMES
@@ -65,6 +66,13 @@ def test_a_compressed_export_is_smaller_and_reads_back_unchanged(spark, tmp_path
     assert_rows(read_csv(spark, str(tmp_path / "gzip"), df.schema, multi_line=multi_line), df)
 
 
+def test_one_large_partition_is_exported_in_parts_that_tasks_can_share(spark, tmp_path):
+    write_csv(spark.range(450_000, numPartitions=1), str(tmp_path))
+    text = read_csv_text(spark, str(tmp_path), multi_line=True)
+    parts = text.select(F.input_file_name().alias("part")).groupBy("part").count()
+    assert_rows(parts.select("count"), [(200_000,), (200_000,), (50_000,)])
+
+
 def test_columns_bind_by_header_name(spark, csv_file):
     path = csv_file('\ufeffnote,name,Email,customer_id,country\nkept,"a ""q"", b",x,3.0,NA\n')
     df = read_csv(spark, path, DECLARED["customers"])

@@ -45,17 +45,24 @@ _FILE_BY_FILE = {
     "spark.sql.caseSensitive": "true",
 }
 
+# About 20 MB of text, at the hundred bytes of a typical record.
+PART_ROWS = 200_000
 
-def write_csv(df: DataFrame, path: str, compression: str = "none") -> None:
+
+def write_csv(
+    df: DataFrame, path: str, compression: str = "none", part_rows: int = PART_ROWS
+) -> None:
     """Replace an export with headers. Null is an empty field; empty text is quoted.
 
     ``compression`` is a Spark codec such as gzip, which the readers know by the files' extension.
+    No file gets over ``part_rows`` records: a compressed or multi-line file is read by one task.
     """
     ensure_replaceable(df.sparkSession, path)
     # The writer's own format for times would cut them to milliseconds.
     times = [name for name, kind in df.dtypes if kind == "timestamp_ntz"]
     text = df.withColumns({name: column_named(name).cast("string") for name in times})
-    text.write.mode("overwrite").options(**_DIALECT, compression=compression).csv(path)
+    writer = text.write.options(**_DIALECT, compression=compression, maxRecordsPerFile=part_rows)
+    writer.mode("overwrite").csv(path)
 
 
 def read_csv(
