@@ -138,6 +138,20 @@ def test_the_cube_is_expanded_without_a_shuffle_of_its_own(spark, sample):
     assert not re.search(r"hashpartitioning\([^)]*customer_id", after_expansion)
 
 
+def test_more_orders_give_the_cube_more_tasks_and_not_larger_ones(spark):
+    cores = spark.sparkContext.defaultParallelism
+    for tasks in (2 * cores, 5 * cores):
+        orders = spark.range(1, 100 * tasks + 1).select(
+            F.col("id").alias("customer_id"),
+            F.lit("2025-01-01").cast("timestamp_ntz").alias("order_time"),
+            F.lit(1.0).alias("total_usd"),
+            *(F.lit("x").alias(name) for name in ("country", "device", "source")),
+        )
+        cube = sales.sales_breakdown(orders, rows_per_task=1_600)
+        assert [row.buyers for row in cube.collect()] == [100 * tasks] * 16
+        assert re.search(rf"\(customer_id#\w+, {tasks}\), REPARTITION_BY_NUM", plan_of(cube))
+
+
 def test_customers_are_ranked_in_parallel_although_a_third_tie(spark, as_if_large, configure):
     configure({"spark.sql.shuffle.partitions": "32"})
     revenue = hot_rows(spark, "total_revenue").withColumnRenamed("id", "customer_id")

@@ -11,6 +11,8 @@ from tillworks.functions.columns import is_known
 from tillworks.functions.money import cents, dollars, rounded_percentage
 from tillworks.functions.text import standard_code
 from tillworks.functions.times import day_of, month_start
+from tillworks.session import ROWS_PER_TASK, partitions_for
+from tillworks.workspace import spill
 
 ROLLING_DAYS = 7
 
@@ -77,14 +79,15 @@ def daily_sales(orders: DataFrame) -> DataFrame:
     return days.dropna(subset="date").orderBy("date")
 
 
-def sales_breakdown(orders: DataFrame) -> DataFrame:
+def sales_breakdown(orders: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Orders, exact buyers and sales for every subset of month, country, device and source.
 
     Dimensions that are left out are null, and ``rolled_up`` adds 8, 4, 2 and 1 for them.
 
     ``cube`` with a distinct count would shuffle sixteen rows per order. Here each customer's cells
     are gathered first (no more of them than the result has rows), so the sixteen roll-ups are made
-    and counted where the customer lies, and only their totals are shuffled.
+    and counted where the customer lies, and only their totals are shuffled. The cells are stored
+    and counted, so that a task makes about ``rows_per_task`` roll-ups however many there are.
     """
     dimensions = {
         "sales_month": month_start("order_time"),
@@ -92,15 +95,17 @@ def sales_breakdown(orders: DataFrame) -> DataFrame:
         "device": F.col("device"),
         "source": F.col("source"),
     }
-    finest = orders.groupBy(
+    cells = orders.groupBy(
         "customer_id", *(value.alias(name) for name, value in dimensions.items())
-    ).agg(F.count("*").alias("order_count"), total_cents().alias("cents"))
+    )
+    finest = spill(cells.agg(F.count("*").alias("order_count"), total_cents().alias("cents")))
+    tasks = partitions_for(orders.sparkSession, 16 * finest.count(), rows_per_task)
     kept = [
         F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)).alias(name)
         for name, bit in zip(dimensions, (8, 4, 2, 1))
     ]
     per_customer = (
-        finest.repartition("customer_id")
+        finest.repartition(tasks, "customer_id")
         .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(15))))
         .groupBy("customer_id", "rolled_up", *kept)
         .agg(F.sum("order_count").alias("order_count"), F.sum("cents").alias("cents"))
