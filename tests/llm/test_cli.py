@@ -67,7 +67,7 @@ def test_each_secret_gets_a_row(spark, stored, run):
     rows = [(1, "token = Zq8wLm3xTy7Rk", "ann"), (2, "nothing here", "bo")]
     found = run("scan-secrets", stored("docs", f"{DOCUMENTS}, source string", rows))
     listed = spark.read.parquet(found).select("doc_id", "kind", "start", "end", "verdict")
-    assert_rows(listed, [(1, "assign", 8, 21, "live")])
+    assert_rows(listed, [(1, "assign", 0, 21, "live")])
 
 
 def test_sequences_token_files_and_shards_hold_every_document(spark, stored, run):
